@@ -1,0 +1,69 @@
+"""Expressions over small arrays and structs."""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Iterable, Mapping, Sequence
+from typing import Any
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def quoted(name: str) -> str:
+    """A column name in backticks, so that dots and spaces in it are taken literally."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def named(columns: Mapping[str, Any]) -> list[Column]:
+    """Each expression or plain value under its name, ready for ``select`` or ``agg``."""
+    return [F.lit(value).alias(name) for name, value in columns.items()]
+
+
+def as_rows(rows: Iterable[Mapping[str, Any]]) -> Column:
+    """A generator that turns each input row into the given output rows."""
+    return F.inline(F.array(*[F.struct(*named(row)) for row in rows]))
+
+
+def each_of(first: Column | int, last: Column | int) -> Column:
+    """A generator that repeats each input row for every number from ``first`` to ``last``."""
+    return F.explode(F.sequence(F.lit(first), F.lit(last)))
+
+
+def computed_once(**columns: Column) -> Column:
+    """Select costly expressions so that each is evaluated once per row.
+
+    Spark copies a projected expression into every later filter that mentions it. It does not look through
+    a generator, so a one-row generator keeps parsing from being repeated.
+    """
+    return as_rows([columns])
+
+
+def constant_array(values: Sequence[Any], element_type: str) -> Column:
+    """An array literal that stays a single node in the plan however long it is."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+
+
+def count_below(edges: Column, value: Column, max_edges: int) -> Column:
+    """How many of at most ``max_edges`` ascending edges lie strictly below ``value``, by bisection."""
+    strides = [1 << power for power in reversed(range(max_edges.bit_length()))]
+
+    def advance(found: Column, stride: Column) -> Column:
+        return F.when(F.try_element_at(edges, found + stride) < value, found + stride).otherwise(found)
+
+    return F.aggregate(constant_array(strides, "int"), F.lit(0), advance)
+
+
+def interpolate(x: Column, knots: Sequence[float], values: Sequence[float]) -> Column:
+    """The curve through strictly ascending ``knots``: linear between them and constant beyond them."""
+    if len(knots) == 1:
+        return F.lit(float(values[0]))
+    xs, ys = constant_array(knots, "double"), constant_array(values, "double")
+    inside = F.least(F.greatest(x, F.lit(knots[0])), F.lit(knots[-1]))
+
+    def on_segment(right: Column) -> Column:
+        x0, x1, y0, y1 = xs[right - 1], xs[right], ys[right - 1], ys[right]
+        return F.least(y0 + (y1 - y0) * ((inside - x0) / (x1 - x0)), F.greatest(y0, y1))
+
+    segment = F.greatest(count_below(xs, inside, len(knots)), F.lit(1))
+    return F.transform(F.array(segment), on_segment)[0]
