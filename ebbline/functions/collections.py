@@ -39,19 +39,23 @@ def computed_once(**columns: Column) -> Column:
     return as_rows([columns])
 
 
-def constant_array(values: Sequence[Any], element_type: str) -> Column:
+def constant_array(values: Iterable[Any], element_type: str) -> Column:
     """An array literal that stays a single node in the plan however long it is."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 
 
+def bisection_strides(size: int) -> list[int]:
+    """The falling powers of two with which a bisection reaches any position from 0 to ``size``."""
+    return [1 << power for power in reversed(range(size.bit_length()))]
+
+
 def count_below(edges: Column, value: Column, max_edges: int) -> Column:
     """How many of at most ``max_edges`` ascending edges lie strictly below ``value``, by bisection."""
-    strides = [1 << power for power in reversed(range(max_edges.bit_length()))]
 
     def advance(found: Column, stride: Column) -> Column:
         return F.when(F.try_element_at(edges, found + stride) < value, found + stride).otherwise(found)
 
-    return F.aggregate(constant_array(strides, "int"), F.lit(0), advance)
+    return F.aggregate(constant_array(bisection_strides(max_edges), "int"), F.lit(0), advance)
 
 
 def interpolate(x: Column, knots: Sequence[float], values: Sequence[float]) -> Column:

@@ -7,6 +7,8 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ebbline.functions.collections import quoted
+
 _COARSE_UNITS = 1e4
 _FINE_UNITS = 1e6
 
@@ -21,9 +23,14 @@ def is_finite(value: Column) -> Column:
     return F.abs(value) < math.inf
 
 
-def zero_if_missing(value: Column) -> Column:
-    """The value as a double, with 0 for null and NaN."""
-    return F.coalesce(F.nanvl(value.cast("double"), F.lit(0.0)), F.lit(0.0))
+def filled_sql(name: str) -> str:
+    """SQL for a column as a double, with 0 for null and NaN."""
+    return f"coalesce(nanvl(double({quoted(name)}), 0D), 0D)"
+
+
+def filled(name: str) -> Column:
+    """A column as a double, with 0 for null and NaN."""
+    return F.expr(filled_sql(name))
 
 
 def ratio(numerator: Column, denominator: Column, otherwise: float = 0.0) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 def wall_clock(moment: datetime) -> Column:
     """A zone-less timestamp literal. A plain ``lit`` would apply the machine's time zone."""
-    return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
+    return F.expr(f"TIMESTAMP_NTZ '{moment}'")
 
 
 def duration(span: timedelta) -> Column:

@@ -10,7 +10,9 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ebbline.functions.collections import quoted
+from ebbline.errors import EmptyInputError
+from ebbline.functions.numeric import filled_sql
+from ebbline.operators.sampling import ClassCounts
 from ebbline.operators.validation import require_columns
 
 
@@ -69,9 +71,11 @@ class AveragedModel(ChurnModel):
         return rows.withColumn(output, total / sum(self.weights)).drop(*parts)
 
 
-def filled_sql(feature: str) -> str:
-    """SQL for a feature as a double with 0 for null and NaN."""
-    return f"coalesce(nanvl(double({quoted(feature)}), 0D), 0D)"
+def single_class_model(counts: ClassCounts, features: Sequence[str]) -> ConstantModel:
+    """The model for training rows that all have the same outcome."""
+    if counts.total == 0:
+        raise EmptyInputError("there are no labelled rows to train on")
+    return ConstantModel(tuple(features), float(counts.churned > 0))
 
 
 def feature_array(features: Sequence[str]) -> Column:

@@ -2,26 +2,33 @@
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Sequence
 from dataclasses import astuple, dataclass, replace
+from functools import partial
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbline.errors import InvalidInputError
-from ebbline.functions.numeric import sigmoid
-from ebbline.models.base import ChurnModel, filled_sql
-from ebbline.models.mllib import single_class_model
+from ebbline.functions.numeric import filled_sql, sigmoid
+from ebbline.kernels.log_loss import SUMS_SCHEMA, partial_sums
+from ebbline.models.base import ChurnModel, single_class_model
 from ebbline.operators.sampling import training_summary
 from ebbline.operators.validation import require_columns
 from ebbline.session import small_frame
 
+log = logging.getLogger(__name__)
+
 INTERCEPT = "intercept"
 MAX_TERMS = 10_000
 
+_TERMS_SCHEMA = "feature string, center double, spread double, weight double, odds_ratio double"
+_MAX_COLLECTED_NUMBERS = 4_000_000
+_LOSS_NOISE = 1e-12
+
 
 @dataclass(frozen=True)
 class Term:
@@ -60,7 +67,7 @@ class LogisticModel(ChurnModel):
     def to_table(self, spark: SparkSession) -> DataFrame:
         """The terms as rows, with the factor ``odds_ratio`` by which one more spread changes the odds."""
         rows = [(*astuple(term), math.exp(term.weight)) for term in self.terms]
-        return small_frame(spark, rows, "feature string, center double, spread double, weight double, odds_ratio double")
+        return small_frame(spark, rows, _TERMS_SCHEMA)
 
     def margin(self, rows: DataFrame, output: str = "margin") -> DataFrame:
         require_columns(rows, self.features, "the rows to score")
@@ -78,33 +85,49 @@ class Logistic:
     """Minimises the class-balanced log loss plus ``penalty`` times half the sum of squared coefficients.
 
     Features are standardised on the training rows, and the intercept is penalised like any coefficient.
+    MLlib's solver cannot do the latter, and on correlated order features it reads the rows about 70 times.
+    Newton's method needs about 8 passes; each is a Spark job that returns one small row of sums per task.
+    For thousands of features, use MLlib's ``LogisticRegression`` through ``MllibLearner`` instead.
     """
 
     name: str = "LogReg (baseline)"
     penalty: float = 1.0
     max_iterations: int = 1_000
-    tolerance: float = 1e-9
+    tolerance: float = 1e-5
 
     def fit(self, train: DataFrame, features: Sequence[str]) -> ChurnModel:
         counts, scales = training_summary(train, features)
         if min(counts) == 0:
             return single_class_model(counts, features)
-        terms = [Term(name, *scales[name], 0.0) for name in features] + [Term(INTERCEPT, 0.0, 1.0, 0.0)]
+        unusable = [name for name, scale in scales.items() if not all(map(math.isfinite, scale))]
+        if unusable:
+            raise InvalidInputError(f"features with infinite values cannot be scaled: {', '.join(unusable)}")
 
-        # MLlib leaves its own intercept unpenalised and ignores a constant column. An active row has the same
-        # loss as its mirror image labelled churned, and mirroring makes the column of ones vary.
-        mirrored = F.expr(f"array({', '.join(f'(2 * churned - 1) * {term.scaled_sql()}' for term in terms)})")
-        examples = train.select(
-            array_to_vector(mirrored).alias("features"), F.lit(1.0).alias("label"), counts.balanced_weight().alias("w")
+        terms = [Term(name, *scales[name], 0.0) for name in features] + [Term(INTERCEPT, 0.0, 1.0, 0.0)]
+        values = F.expr(f"array({', '.join(term.scaled_sql() for term in terms)})")
+        examples = train.select(values.alias("values"), "churned", counts.balanced_weight().alias("weight"))
+        weights = self._minimise(examples.coalesce(math.ceil(_MAX_COLLECTED_NUMBERS / len(terms) ** 2)), len(terms))
+        return LogisticModel(tuple(replace(term, weight=weight) for term, weight in zip(terms, weights.tolist())))
+
+    def _minimise(self, examples: DataFrame, width: int) -> np.ndarray:
+        """Take Newton steps from zero, halving any step that would raise the loss."""
+        point, step, least = np.zeros(width), np.zeros(width), math.inf
+        for _ in range(self.max_iterations):
+            loss, gradient, curvature = self._objective(examples, point + step)
+            if loss <= least * (1 + _LOSS_NOISE):
+                point, least, step = point + step, loss, -np.linalg.lstsq(curvature, gradient, rcond=None)[0]
+            else:
+                step = step / 2
+            if np.abs(step).max() < self.tolerance:
+                return point + step
+        log.warning("%s had not converged after %d iterations", self.name, self.max_iterations)
+        return point
+
+    def _objective(self, examples: DataFrame, point: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        parts = examples.mapInArrow(partial(partial_sums, coefficients=point), SUMS_SCHEMA).collect()
+        loss, gradient, curvature = (np.sum(column, axis=0) for column in zip(*parts))
+        return (
+            loss + self.penalty * (point @ point) / 2,
+            gradient + self.penalty * point,
+            curvature.reshape(len(point), -1) + self.penalty * np.eye(len(point)),
         )
-        fitted = LogisticRegression(
-            weightCol="w",
-            regParam=self.penalty / counts.total,
-            fitIntercept=False,
-            standardization=False,
-            family="binomial",
-            maxIter=self.max_iterations,
-            tol=self.tolerance,
-        ).fit(examples)
-        weights = fitted.coefficients.toArray().tolist()
-        return LogisticModel(tuple(replace(term, weight=weight) for term, weight in zip(terms, weights, strict=True)))

@@ -13,9 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbline.config import SEED
-from ebbline.errors import EmptyInputError
 from ebbline.functions.numeric import repair_score
-from ebbline.models.base import AveragedModel, ChurnModel, ConstantModel, feature_array
+from ebbline.models.base import AveragedModel, ChurnModel, feature_array, single_class_model
 from ebbline.operators.sampling import ClassCounts
 from ebbline.operators.scores import margin_range, scale_margin
 from ebbline.operators.validation import require_columns
@@ -133,13 +132,6 @@ class BoostedTrees:
         return _fit(estimator, train, features, counts.boost_weight())
 
 
-def single_class_model(counts: ClassCounts, features: Sequence[str]) -> ConstantModel:
-    """The model for training rows that all have the same outcome."""
-    if counts.total == 0:
-        raise EmptyInputError("there are no labelled rows to train on")
-    return ConstantModel(tuple(features), float(counts.churned > 0))
-
-
 def _fit(estimator: Estimator, train: DataFrame, features: Sequence[str], weight: Column) -> MllibModel:
     examples = train.select(
         _vector(features).alias("_features", metadata={"ml_attr": {"num_attrs": len(features)}}),

@@ -1,13 +1,18 @@
 """What each customer did before and after a cutoff.
 
 Lifetime, recent, seasonal and future figures are conditional aggregates of a single ``groupBy``. Order
-lines are therefore combined before the only shuffle, nothing is joined, and a customer who holds a third
-of all lines costs one row per task. Several cutoffs share that one pass.
+lines are therefore combined before the shuffle, nothing is joined, and a customer who holds a third of all
+lines costs one row per task.
+
+The aggregates work on bundles. A bundle stands for ``lines`` order lines of one customer, from
+``first_date`` to ``invoice_date``, that share a period and a quarter of the year. A transaction is the
+smallest bundle; several cutoffs and stored state use larger ones.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,52 +21,11 @@ from ebbline.config import FREQUENCY_THRESHOLD
 from ebbline.functions.collections import as_rows, named
 from ebbline.functions.numeric import money_sum, ratio
 from ebbline.functions.temporal import wall_clock, whole_days
-from ebbline.operators.anchors import Anchors
+from ebbline.operators.anchors import Anchors, is_future, is_history, is_recent
 
 QUARTERS = (1, 2, 3, 4)
 
 
-def as_bundles(transactions: DataFrame) -> DataFrame:
-    """Each transaction as a bundle of one line.
-
-    A bundle stands for ``lines`` order lines of one customer that fall in the same period and the same
-    quarter of the year, from ``first_date`` to ``invoice_date``. Stored state keeps larger bundles.
-    """
-    time = F.col("invoice_date")
-    return transactions.select(
-        "customer_id", time.alias("first_date"), time, F.lit(1).cast("long").alias("lines"), "sales_amount"
-    )
-
-
-def lifetime_activity(anchors: Anchors) -> dict[str, Column]:
-    """Aggregates over bundles: first and last purchase, lines and spend up to the cutoff."""
-    history = anchors.is_history()
-    return {
-        "first_purchase": F.min(F.when(history, F.col("first_date"))),
-        "last_purchase": F.max(F.when(history, F.col("invoice_date"))),
-        "frequency_lifetime": _lines(history),
-        "monetary_lifetime": _spend(history),
-    }
-
-
-def recent_activity(anchors: Anchors) -> dict[str, Column]:
-    """Aggregates over bundles: lines and spend in the churn period before the cutoff."""
-    recent = anchors.is_recent()
-    return {"frequency_recent": _lines(recent), "monetary_recent": _spend(recent)}
-
-
-def quarterly_activity(anchors: Anchors) -> dict[str, Column]:
-    """Aggregates over bundles: lines up to the cutoff per calendar quarter, years pooled."""
-    quarter = F.when(anchors.is_history(), F.quarter("invoice_date"))
-    return {f"lines_Q{number}": _lines(quarter == number) for number in QUARTERS}
-
-
-def future_activity(anchors: Anchors) -> dict[str, Column]:
-    """Aggregates over bundles: lines and spend in the churn period after the cutoff."""
-    future = anchors.is_future()
-    return {"frequency_future": _lines(future), "monetary_future": _spend(future)}
-
-
 def customer_activity(transactions: DataFrame, anchors: Anchors) -> DataFrame:
     """One row per customer with history, ending with the label ``churned``.
 
@@ -72,32 +36,41 @@ def customer_activity(transactions: DataFrame, anchors: Anchors) -> DataFrame:
 
 def bundle_activity(bundles: DataFrame, anchors: Anchors) -> DataFrame:
     """:func:`customer_activity` from bundles instead of single transactions."""
-    tallies = bundles.groupBy("customer_id").agg(*named(_tallies(anchors)))
-    return tallies.where(F.col("frequency_lifetime") > 0).select("customer_id", *named(_activity(anchors)))
+    times = anchors.columns()
+    tallies = _tally(bundles.withColumns(times), ["customer_id"])
+    return tallies.withColumns(times).select("customer_id", *_activity_columns())
 
 
-def activity_snapshots(transactions: DataFrame, snapshots: Sequence[Anchors], columns: Sequence[str]) -> DataFrame:
-    """The chosen activity ``columns`` at several cutoffs, from one pass over the transactions.
+def activity_snapshots(transactions: DataFrame, snapshots: Sequence[Anchors]) -> DataFrame:
+    """Customer activity at several cutoffs, with ``snapshot`` (the position in the list) and ``cutoff_time``.
 
-    There is a row per ``snapshot`` (the position in ``snapshots``) and customer with history at its
-    ``cutoff_time``.
+    The transactions are read once and bundled between the anchors of all snapshots. Only the bundles are
+    repeated per snapshot.
     """
-    tallies, rows = {}, []
-    for number, anchors in enumerate(snapshots):
-        prefix = f"s{number}_"
-        tallies |= {prefix + name: tally for name, tally in _tallies(anchors).items()}
-        activity = _activity(anchors, prefix)
-        rows.append(
-            {
-                "snapshot": number,
-                "cutoff_time": wall_clock(anchors.cutoff),
-                "has_history": activity["frequency_lifetime"] > 0,
-                **{name: activity[name] for name in columns},
-            }
-        )
-    wide = as_bundles(transactions).groupBy("customer_id").agg(*named(tallies))
-    stacked = wide.select("customer_id", as_rows(rows)).where("has_history")
-    return stacked.select("snapshot", "customer_id", "cutoff_time", *columns)
+    time = F.col("invoice_date")
+    period_ends = sorted({end for anchors in snapshots for end in anchors.period_ends()})
+    stretch = sum((time > wall_clock(end)).cast("int") for end in period_ends)
+    times = [{"snapshot": number, **anchors.columns()} for number, anchors in enumerate(snapshots)]
+    repeated = merge_bundles(as_bundles(transactions), stretch).select("*", as_rows(times))
+    keys = ["snapshot", "customer_id", "cutoff_time"]
+    return _tally(repeated, [*keys, "churn_days"]).select(*keys, *_activity_columns())
+
+
+def as_bundles(transactions: DataFrame) -> DataFrame:
+    """Each transaction as a bundle of one line."""
+    return transactions.selectExpr(
+        "customer_id", "invoice_date AS first_date", "invoice_date", "1L AS lines", "sales_amount"
+    )
+
+
+def merge_bundles(bundles: DataFrame, stretch: Column) -> DataFrame:
+    """Merge a customer's bundles that share a quarter of the year and a ``stretch`` of time within one period."""
+    return bundles.groupBy("customer_id", F.quarter("invoice_date").alias("_q"), stretch.alias("_s")).agg(
+        F.min("first_date").alias("first_date"),
+        F.max("invoice_date").alias("invoice_date"),
+        F.sum("lines").alias("lines"),
+        money_sum(F.col("sales_amount")).alias("sales_amount"),
+    ).drop("_q", "_s")
 
 
 def lapsed_before_cutoff(churn_days: int | Column, frequency_threshold: int = FREQUENCY_THRESHOLD) -> Column:
@@ -125,38 +98,46 @@ def customer_totals(transactions: DataFrame) -> DataFrame:
     )
 
 
-def _lines(condition: Column) -> Column:
-    return F.sum(F.when(condition, F.col("lines")).otherwise(0))
+def _tally(anchored_bundles: DataFrame, keys: Sequence[str]) -> DataFrame:
+    quarter = F.when(is_history(), F.quarter("invoice_date"))
+    tallies = anchored_bundles.withColumn("history_quarter", quarter).groupBy(*keys).agg(*_tallies())
+    return tallies.where(F.col("frequency_lifetime") > 0)
 
 
-def _spend(condition: Column) -> Column:
-    return money_sum(F.when(condition, F.col("sales_amount")))
+@cache
+def _tallies() -> list[Column]:
+    def lines(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("lines")).otherwise(0))
 
-
-def _tallies(anchors: Anchors) -> dict[str, Column]:
-    parts = (lifetime_activity, recent_activity, quarterly_activity, future_activity)
-    return {name: tally for part in parts for name, tally in part(anchors).items()}
-
-
-def _activity(anchors: Anchors, prefix: str = "") -> dict[str, Column]:
-    """The activity columns in their published order, derived from tallies whose names carry ``prefix``."""
-
-    def tally(name: str) -> Column:
-        return F.col(prefix + name)
-
-    def unchanged(*names: str) -> dict[str, Column]:
-        return {name: tally(name) for name in names}
-
-    cutoff, lines = wall_clock(anchors.cutoff), tally("frequency_lifetime")
-    return {
-        **unchanged("first_purchase", "last_purchase", "frequency_lifetime", "monetary_lifetime"),
-        **unchanged("frequency_recent", "monetary_recent"),
-        **{f"share_Q{number}": ratio(tally(f"lines_Q{number}"), lines) for number in QUARTERS},
-        **unchanged("frequency_future", "monetary_future"),
-        "recency": whole_days(tally("last_purchase"), cutoff),
-        "days_since_first_purchase": whole_days(tally("first_purchase"), cutoff),
-        "avg_order_value_lifetime": ratio(tally("monetary_lifetime"), lines),
-        "avg_order_value_recent": ratio(tally("monetary_recent"), tally("frequency_recent")),
-        "is_weekly_buyer": (tally("frequency_recent") >= anchors.churn_days // 7).cast("int"),
-        "churned": (tally("frequency_future") == 0).cast("int"),
+    tallies = {
+        "first_purchase": F.min(F.when(is_history(), F.col("first_date"))),
+        "last_purchase": F.max(F.when(is_history(), F.col("invoice_date"))),
+        **{f"lines_Q{number}": lines(F.col("history_quarter") == number) for number in QUARTERS},
     }
+    for period, within in {"lifetime": is_history(), "recent": is_recent(), "future": is_future()}.items():
+        tallies[f"frequency_{period}"] = lines(within)
+        tallies[f"monetary_{period}"] = money_sum(F.when(within, F.col("sales_amount")))
+    return named(tallies)
+
+
+@cache
+def _activity_columns() -> list[Column | str]:
+    """The published columns in order, from the tallies and anchors."""
+    cutoff, lines, recent_lines = F.col("cutoff_time"), F.col("frequency_lifetime"), F.col("frequency_recent")
+    return [
+        "first_purchase",
+        "last_purchase",
+        "frequency_lifetime",
+        "monetary_lifetime",
+        "frequency_recent",
+        "monetary_recent",
+        *[ratio(F.col(f"lines_Q{number}"), lines).alias(f"share_Q{number}") for number in QUARTERS],
+        "frequency_future",
+        "monetary_future",
+        whole_days(F.col("last_purchase"), cutoff).alias("recency"),
+        whole_days(F.col("first_purchase"), cutoff).alias("days_since_first_purchase"),
+        ratio(F.col("monetary_lifetime"), lines).alias("avg_order_value_lifetime"),
+        ratio(F.col("monetary_recent"), recent_lines).alias("avg_order_value_recent"),
+        (recent_lines >= F.floor(F.col("churn_days") / 7)).cast("int").alias("is_weekly_buyer"),
+        (F.col("frequency_future") == 0).cast("int").alias("churned"),
+    ]

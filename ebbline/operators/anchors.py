@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ebbline.config import CHURN_DAYS
 from ebbline.errors import EmptyInputError, InvalidInputError
+from ebbline.functions.collections import named, quoted
 from ebbline.functions.temporal import wall_clock
 
 
@@ -43,18 +44,33 @@ class Anchors:
         """The anchors so many churn periods later, or earlier if negative."""
         return replace(self, reference=self.reference + timedelta(days=periods * self.churn_days))
 
-    def is_history(self) -> Column:
-        """Whether a transaction is at or before the cutoff."""
-        return F.col("invoice_date") <= wall_clock(self.cutoff)
+    def period_ends(self) -> list[datetime]:
+        """The last moments of earlier history, recent history and the future."""
+        return [self.lookback - timedelta(microseconds=1), self.cutoff, self.reference]
+
+    def columns(self) -> dict[str, Column]:
+        """The anchors as literal columns, under the names that the period conditions below expect."""
+        return {
+            "reference_time": wall_clock(self.reference),
+            "cutoff_time": wall_clock(self.cutoff),
+            "lookback_time": wall_clock(self.lookback),
+            "churn_days": F.lit(self.churn_days),
+        }
+
+
+def is_history() -> Column:
+    """Whether a transaction is at or before the cutoff."""
+    return F.expr("invoice_date <= cutoff_time")
+
 
-    def is_recent(self) -> Column:
-        """Whether a transaction lies between lookback and cutoff, both included."""
-        return F.col("invoice_date").between(wall_clock(self.lookback), wall_clock(self.cutoff))
+def is_recent() -> Column:
+    """Whether a transaction lies between lookback and cutoff, both included."""
+    return F.expr("invoice_date >= lookback_time AND invoice_date <= cutoff_time")
 
-    def is_future(self) -> Column:
-        """Whether a transaction lies in the churn period that follows the cutoff."""
-        time = F.col("invoice_date")
-        return (time > wall_clock(self.cutoff)) & (time <= wall_clock(self.reference))
+
+def is_future() -> Column:
+    """Whether a transaction lies in the churn period that follows the cutoff."""
+    return F.expr("invoice_date > cutoff_time AND invoice_date <= reference_time")
 
 
 def time_anchors(
@@ -78,12 +94,12 @@ def time_anchors(
 
 def split_by_cutoff(transactions: DataFrame, anchors: Anchors) -> DataFrame:
     """Add the three anchors and each transaction's ``period``: earlier, recent or future."""
-    period = F.when(~anchors.is_history(), "future").when(anchors.is_recent(), "recent").otherwise("earlier")
-    return transactions.withColumns(
-        {
-            "period": period,
-            "reference_time": wall_clock(anchors.reference),
-            "cutoff_time": wall_clock(anchors.cutoff),
-            "lookback_time": wall_clock(anchors.lookback),
-        }
-    )
+    period = F.when(~is_history(), "future").when(is_recent(), "recent").otherwise("earlier")
+    times = named(anchors.columns())
+    periods = transactions.select("*", *times).withColumn("period", period)
+    return periods.select(*map(quoted, transactions.columns), "period", *times).drop("churn_days")
+
+
+def history(transactions: DataFrame, anchors: Anchors) -> DataFrame:
+    """The transactions up to and including the cutoff."""
+    return transactions.where(F.col("invoice_date") <= wall_clock(anchors.cutoff))

@@ -10,14 +10,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbline.config import FREQUENCY_THRESHOLD
-from ebbline.functions.collections import as_rows
-from ebbline.functions.temporal import wall_clock
+from ebbline.functions.temporal import wall_clock, whole_days
 from ebbline.operators.activity import activity_snapshots, lapsed_before_cutoff
 from ebbline.operators.anchors import Anchors
 from ebbline.operators.bands import mean_risk_score
-from ebbline.operators.features import ORDER_FEATURES, feature_matrix
+from ebbline.operators.features import feature_matrix
 from ebbline.operators.rfm import rfm_base, rfm_scores
-from ebbline.session import concurrently
+from ebbline.session import concurrently, small_frame
 from ebbline.storage import materialize
 
 SNAPSHOTS = 4
@@ -32,8 +31,7 @@ def rolling_anchors(anchors: Anchors, snapshots: int = SNAPSHOTS) -> list[Anchor
 
 def rolling_cutoff_features(transactions: DataFrame, anchors: Anchors, snapshots: int = SNAPSHOTS) -> DataFrame:
     """The feature matrix as it stood at each snapshot, labelled by the churn period that followed it."""
-    columns = [name.removeprefix("log_") for name in ORDER_FEATURES]
-    activity = activity_snapshots(transactions, rolling_anchors(anchors, snapshots), [*columns, "churned"])
+    activity = activity_snapshots(transactions, rolling_anchors(anchors, snapshots))
     return feature_matrix(activity, keys=["snapshot", "customer_id", "cutoff_time"])
 
 
@@ -57,31 +55,25 @@ def churn_window_sensitivity(
     frequency_threshold: int = FREQUENCY_THRESHOLD,
 ) -> DataFrame:
     """For each length of the churn period: customers, churners by both definitions and the churn rate."""
-    variants = [replace(anchors, churn_days=days) for days in periods]
-    activity = activity_snapshots(transactions, variants, ["recency", "frequency_lifetime", "churned"])
-
-    def summary(number: int, variant: Anchors) -> dict:
-        member = F.col("snapshot") == number
-        future = member & (F.col("churned") == 1)
-        past = member & (lapsed_before_cutoff(variant.churn_days, frequency_threshold) == 1)
-        return {
-            "churn_days": variant.churn_days,
-            "cutoff_time": wall_clock(variant.cutoff),
-            "customers": F.count_if(member),
-            "churned_future": F.count_if(future),
-            "churned_past": F.count_if(past),
-            "churned_both": F.count_if(future & past),
-            "churn_rate": F.try_divide(F.count_if(future), F.count_if(member)),
-        }
-
-    summaries = activity.select(as_rows(summary(*numbered) for numbered in enumerate(variants)))
-    return summaries.limit(0) if transactions.isEmpty() else summaries
+    variants = [replace(anchors, churn_days=days) for days in dict.fromkeys(periods)]
+    period = whole_days(F.col("cutoff_time"), wall_clock(anchors.reference)).cast("int")
+    future, past = F.col("churned") == 1, lapsed_before_cutoff(period, frequency_threshold) == 1
+    # A placeholder row per period keeps it in the result even if nobody has history at its cutoff.
+    cutoffs = [] if transactions.isEmpty() else [[variant.cutoff] for variant in variants]
+    placeholders = small_frame(transactions.sparkSession, cutoffs, "cutoff_time timestamp_ntz")
+    activity = activity_snapshots(transactions, variants).unionByName(placeholders, allowMissingColumns=True)
+    return activity.groupBy(period.alias("churn_days"), "cutoff_time").agg(
+        F.count("customer_id").alias("customers"),
+        F.count_if(future).alias("churned_future"),
+        F.count_if(past).alias("churned_past"),
+        F.count_if(future & past).alias("churned_both"),
+        F.avg("churned").alias("churn_rate"),
+    )
 
 
 def segment_migration(transactions: DataFrame, anchors: Anchors) -> DataFrame:
     """Customers and churners for each move between the segments one churn period ago and at the cutoff."""
-    columns = ["recency", "frequency_lifetime", "monetary_lifetime", "churned"]
-    activity = activity_snapshots(transactions, rolling_anchors(anchors, 2), columns)
+    activity = activity_snapshots(transactions, rolling_anchors(anchors, 2))
     base = materialize(rfm_base(activity, keep=["snapshot", "customer_id", "churned"]))
     now, before = concurrently(
         base.sparkSession, [partial(rfm_scores, base.where(F.col("snapshot") == number)) for number in (0, 1)]

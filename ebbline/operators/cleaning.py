@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbline.errors import InvalidInputError
-from ebbline.functions.numeric import zero_if_missing
+from ebbline.functions.numeric import filled
 from ebbline.functions.parsing import parse_id, parse_number, parse_time
 from ebbline.functions.temporal import in_utc
 from ebbline.operators.validation import require_columns
@@ -63,14 +63,12 @@ def coerce_types(orders: DataFrame, time_formats: Sequence[str] = ()) -> DataFra
 
 def derive_sales_amount(orders: DataFrame) -> DataFrame:
     """Keep ``sales_amount`` if there is one, else use quantity times unit price. A missing amount is 0."""
-    if "sales_amount" in orders.columns:
-        amount = F.col("sales_amount")
-    elif {"quantity", "unit_price"} <= set(orders.columns):
-        amount = F.col("quantity").cast("double") * F.col("unit_price")
-    else:
-        amount = F.lit(0.0)
+    if "sales_amount" not in orders.columns:
+        has_factors = {"quantity", "unit_price"} <= set(orders.columns)
+        amount = F.col("quantity").cast("double") * F.col("unit_price") if has_factors else F.lit(0.0)
+        orders = orders.withColumn("sales_amount", amount)
     # Adding zero turns the minus zero of a returned free item into plain zero.
-    return orders.withColumn("sales_amount", zero_if_missing(amount) + 0.0)
+    return orders.withColumn("sales_amount", filled("sales_amount") + 0.0)
 
 
 def typed_orders(orders: DataFrame, time_formats: Sequence[str] = ()) -> DataFrame:

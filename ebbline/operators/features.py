@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ebbline.config import FREQUENCY_THRESHOLD
 from ebbline.functions.collections import named, quoted
-from ebbline.functions.numeric import is_missing, zero_if_missing
+from ebbline.functions.numeric import filled, is_missing
 from ebbline.operators.activity import customer_activity, lapsed_before_cutoff
 from ebbline.operators.anchors import Anchors
 from ebbline.operators.rfm import SCORE_COLUMNS, rfm_base, rfm_scores
@@ -77,7 +77,7 @@ def feature_matrix(
 ) -> DataFrame:
     """The ``keys``, the features as doubles without gaps, and ``churned``. Leaky features are left out."""
     safe = drop_leaky_columns(features)
-    columns = {name: zero_if_missing(F.col(quoted(name))) for name in safe}
+    columns = {name: filled(name) for name in safe}
     return with_log_monetary(activity).select(*keys, *named(columns), "churned")
 
 
@@ -95,7 +95,7 @@ def drop_leaky_columns(names: Iterable[str]) -> list[str]:
 
 def fill_missing(rows: DataFrame, features: Iterable[str]) -> DataFrame:
     """Make the features doubles with 0 for null and NaN. Infinite values stay."""
-    return rows.withColumns({name: zero_if_missing(F.col(quoted(name))) for name in features})
+    return rows.withColumns({name: filled(name) for name in features})
 
 
 def guard_model_inputs(inputs: DataFrame) -> GuardedInputs:

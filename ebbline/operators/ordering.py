@@ -13,10 +13,10 @@ import json
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ebbline.functions.collections import constant_array, count_below, named
+from ebbline.functions.collections import bisection_strides, constant_array, named
 
 MIN_SLICE_ROWS = 25_000
 MAX_SLICE_ROWS = 4_000_000
@@ -42,28 +42,20 @@ def running_totals(
     """
     group = F.struct(*named({f"g{i}": F.col(name) for i, name in enumerate(by)} or {"g0": 0}))
     key = F.struct(group.alias("grp"), *named({f"k{i}": column for i, column in enumerate(order)}))
-    keys = rows.select(key.alias("key"))
-    cuts = _sample_cuts(keys)
-    edges = constant_array(cuts, keys.schema["key"].dataType.simpleString())
-    sliced = rows.withColumn("_slice", count_below(edges, key, len(cuts)))
-
-    # Only a slice's first and last group can continue in another slice, so only these parts need offsets.
-    number = F.col("_slice")
-    shared_part = (
-        F.when(F.get(edges, number - 1)["grp"] == group, 2 * number)
-        .when(F.get(edges, number)["grp"] == group, 2 * number + 1)
-    )
-    parts = _shared_parts(sliced, shared_part, group, counts) if cuts else []
-
-    window = Window.partitionBy("_slice", *by).orderBy(*order)
+    keyed = rows.withColumn("_key", key)
+    cuts = _sample_cuts(keyed.select("_key"))
+    parted = _with_part(keyed, cuts)
+    shared = _shared_parts(parted, counts) if cuts else []
+
+    window = Window.partitionBy("_part", *by).orderBy(*order)
     so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     totals = {}
     for name, count in counts.items():
-        before, elsewhere = _offsets(parts, name, 2 * len(cuts) + 2)
-        totals[name] = _shifted(F.sum(count).over(so_far), before, shared_part)
-        totals[f"{name}_total"] = _shifted(F.sum(count).over(whole), elsewhere, shared_part)
-    return sliced.withColumns(totals).drop("_slice")
+        before, elsewhere = _offsets(shared, name, 3 * (len(cuts) + 1))
+        totals[name] = _shifted(F.sum(count).over(so_far), before)
+        totals[f"{name}_total"] = _shifted(F.sum(count).over(whole), elsewhere)
+    return parted.drop("_key").withColumns(totals).drop("_part")
 
 
 def slice_count(spark: SparkSession, size: int) -> int:
@@ -79,27 +71,36 @@ def _sample_cuts(keys: DataFrame) -> list[dict]:
     if slices == 1:
         return []
     sample = keys.sample(min(1.0, slices * _SAMPLES_PER_SLICE / size), seed=0)
-    ordered = json.loads(sample.agg(F.to_json(F.sort_array(F.collect_list("key")))).first()[0])
+    ordered = json.loads(sample.agg(F.to_json(F.sort_array(F.collect_list("_key")))).first()[0])
     step = max(1, len(ordered) // slices)
     return ordered[step - 1 : -1 : step]
 
 
-def _shared_parts(
-    sliced: DataFrame, part: Column, group: Column, counts: Mapping[str, Column]
-) -> list[list[dict]]:
-    """For each group that spans slices, the totals of its parts in order: at most two rows per slice."""
-    totals = (
-        sliced.groupBy(part.alias("_part"), group.alias("_group"))
-        .agg(*named({name: F.sum(count) for name, count in counts.items()}))
-        .where(F.col("_part").isNotNull())
-    )
-    groups: dict[tuple, list[dict]] = {}
-    for row in sorted(totals.collect(), key=lambda row: row["_part"]):
-        groups.setdefault(tuple(row["_group"]), []).append(row.asDict())
+def _with_part(keyed: DataFrame, cuts: list[dict]) -> DataFrame:
+    """Add ``_part``. Each slice has three: for its first group, its inner groups and its last group.
+
+    The slice is found by bisection, one projection per step, which keeps the search in generated code.
+    """
+    key_type = keyed.schema["_key"].dataType.simpleString()
+    rows = keyed.withColumns({"_cuts": constant_array(cuts, key_type), "_slice": F.lit(0)})
+    for stride in bisection_strides(len(cuts)):
+        rows = rows.withColumn("_slice", F.expr(f"_slice + if(get(_cuts, _slice + {stride - 1}) < _key, {stride}, 0)"))
+    place = "CASE _key.grp WHEN get(_cuts, _slice - 1).grp THEN 0 WHEN get(_cuts, _slice).grp THEN 2 ELSE 1 END"
+    return rows.withColumn("_part", F.expr(f"3 * _slice + {place}")).drop("_cuts", "_slice")
+
+
+def _shared_parts(parted: DataFrame, counts: Mapping[str, Column]) -> list[list[Row]]:
+    """For each group that may span slices, the totals of its parts in order. Inner groups never do."""
+    group = F.when(F.col("_part") % 3 != 1, F.col("_key.grp"))
+    totals = parted.groupBy("_part", group.alias("_group")).agg(*named({name: F.sum(n) for name, n in counts.items()}))
+    groups: dict[Row, list[Row]] = {}
+    for part in sorted(totals.collect(), key=lambda part: part["_part"]):
+        if part["_group"] is not None:
+            groups.setdefault(part["_group"], []).append(part)
     return list(groups.values())
 
 
-def _offsets(groups: list[list[dict]], name: str, size: int) -> tuple[list[int], list[int]]:
+def _offsets(groups: list[list[Row]], name: str, size: int) -> tuple[list[int], list[int]]:
     """Per part, how much of a count its group holds in earlier parts, and in all other parts."""
     before, elsewhere = [0] * size, [0] * size
     for parts in groups:
@@ -110,7 +111,5 @@ def _offsets(groups: list[list[dict]], name: str, size: int) -> tuple[list[int],
     return before, elsewhere
 
 
-def _shifted(local: Column, offsets: list[int], part: Column) -> Column:
-    if not any(offsets):
-        return local
-    return local + F.coalesce(F.get(constant_array(offsets, "long"), part), F.lit(0))
+def _shifted(local: Column, offsets: list[int]) -> Column:
+    return local + constant_array(offsets, "long")[F.col("_part")] if any(offsets) else local

@@ -15,8 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbline.config import FOLDS, SEED, TEST_SHARE
-from ebbline.functions.collections import quoted
-from ebbline.functions.numeric import zero_if_missing
+from ebbline.functions.numeric import filled, filled_sql
 from ebbline.operators.ordering import with_rank
 from ebbline.operators.validation import require_unique_customers
 
@@ -98,14 +97,15 @@ def training_summary(train: DataFrame, features: Sequence[str]) -> tuple[ClassCo
 
     A constant feature has spread 1 and so scales to 0. Without rows there are no scales.
     """
-    scales = []
-    for name in features:
-        value = zero_if_missing(F.col(quoted(name)))
-        varying = F.array(F.avg(value), F.stddev_pop(value))
-        scales.append(F.when(F.min(value) < F.max(value), varying).otherwise(F.array(F.min(value), F.lit(1.0))))
-    active, churned, *pairs = train.agg(*ClassCounts.aggregates(), *scales).first()
-    found = {name: Scale(*pair) for name, pair in zip(features, pairs) if pair[0] is not None}
-    return ClassCounts(active, churned), found
+    values = [filled_sql(name) for name in features]
+    moments = [F.expr(f"array(min({value}), max({value}), avg({value}), stddev_pop({value}))") for value in values]
+    active, churned, *found = train.agg(*ClassCounts.aggregates(), *moments).first()
+    scales = {
+        name: Scale(low, 1.0) if low == high else Scale(mean, deviation)
+        for name, (low, high, mean, deviation) in zip(features, found)
+        if low is not None
+    }
+    return ClassCounts(active, churned), scales
 
 
 def standardize_features(rows: DataFrame, features: Sequence[str], scales: Mapping[str, Scale]) -> DataFrame:
@@ -114,6 +114,6 @@ def standardize_features(rows: DataFrame, features: Sequence[str], scales: Mappi
     def standardised(name: str) -> Column:
         if name not in scales:
             return F.lit(None).cast("double")
-        return (zero_if_missing(F.col(quoted(name))) - scales[name].center) / scales[name].spread
+        return (filled(name) - scales[name].center) / scales[name].spread
 
     return rows.withColumns({name: standardised(name) for name in features})

@@ -24,7 +24,7 @@ from ebbline.plans.training import CALIBRATION_REPORT, Holdout, ModelChoice, ass
 from ebbline.session import concurrently, small_frame
 from ebbline.sinks.tables import TableStore
 from ebbline.sources.loader import OrderSources, load_orders
-from ebbline.storage import materialize
+from ebbline.storage import stage
 
 log = logging.getLogger(__name__)
 
@@ -80,13 +80,13 @@ def churn_batch_run(
 def prepare(sources: OrderSources, output_dir: str, config: ChurnConfig, negatives: NegativeAmounts) -> Prepared:
     """Load and clean the orders and build the customer table. Fails at the first stage that has no rows."""
     source, loaded = load_orders(sources, output_dir)
-    orders = materialize(loaded.select(*TRANSACTION_COLUMNS))
+    orders = stage(loaded.select(*TRANSACTION_COLUMNS))
     counts = stage_counts(orders, config.churn_days, negatives)
     stages = counts.collect()
-    for stage in stages:
-        log.info("Orders from %s, stage %s: %d rows, %d customers", source, *stage)
-        if stage.row_count == 0:
-            raise EmptyInputError(f"the orders from {source} leave no rows at stage {stage.stage}")
+    for name, rows, customers in stages:
+        log.info("Orders from %s, stage %s: %d rows, %d customers", source, name, rows, customers)
+        if rows == 0:
+            raise EmptyInputError(f"the orders from {source} leave no rows at stage {name}")
 
     transactions = clean_orders(orders, negatives)
     anchors = time_anchors(transactions, config.churn_days)

@@ -12,9 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbline.config import CHURN_DAYS
-from ebbline.functions.numeric import money_sum
 from ebbline.functions.temporal import wall_clock
-from ebbline.operators.activity import as_bundles, bundle_activity
+from ebbline.operators.activity import as_bundles, bundle_activity, merge_bundles
 from ebbline.operators.anchors import Anchors, time_anchors
 from ebbline.operators.cleaning import clean_orders
 from ebbline.sinks.batch_tables import BatchTable
@@ -64,10 +63,4 @@ class CustomerRefresh:
 
 def _fold(bundles: DataFrame, anchors: Anchors) -> DataFrame:
     time = F.col("invoice_date")
-    unsettled_time = F.when(time >= wall_clock(anchors.lookback), time)
-    return bundles.groupBy("customer_id", F.quarter(time), unsettled_time).agg(
-        F.min("first_date").alias("first_date"),
-        F.max(time).alias("invoice_date"),
-        F.sum("lines").alias("lines"),
-        money_sum(F.col("sales_amount")).alias("sales_amount"),
-    )
+    return merge_bundles(bundles, stretch=F.when(time >= wall_clock(anchors.lookback), time))

@@ -16,7 +16,7 @@ from ebbline.sources.api_client import ApiSettings
 from ebbline.sources.api_pages import read_api_orders
 from ebbline.sources.csv_files import read_order_files
 from ebbline.sources.workbooks import read_workbooks
-from ebbline.storage import materialize
+from ebbline.storage import stage
 
 TRANSACTIONS_TABLE = "transactions"
 REJECTS_TABLE = "rejects"
@@ -25,14 +25,14 @@ UNREADABLE_REPORT = "unreadable_workbooks"
 
 def ingest_api_orders(responses: DataFrame, output_dir: str, api: ApiSettings = ApiSettings()) -> DataFrame:
     """The transactions on the accepted pages of live or logged responses, also kept as a CSV snapshot."""
-    transactions = materialize(clean_orders(read_api_orders(responses, api.date_field, api.max_pages)))
+    transactions = stage(clean_orders(read_api_orders(responses, api.date_field, api.max_pages)))
     snapshot_orders(transactions, output_dir)
     return transactions
 
 
 def ingest_csv_orders(files: DataFrame, output_dir: str) -> DataFrame:
     """Replace the tables of transactions and rejects, and account for every record of every file."""
-    records = materialize(read_order_files(files).withColumn("outcome", line_outcome()))
+    records = stage(read_order_files(files).withColumn("outcome", line_outcome()))
     outcome, store = F.col("outcome"), ParquetTables(output_dir)
     tables = {
         TRANSACTIONS_TABLE: records.where(outcome == KEPT).drop("outcome"),

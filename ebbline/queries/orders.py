@@ -93,7 +93,7 @@ def validate_inputs(spark: SparkSession, data_dir: str, strict: bool = False) ->
     transactions, times = inputs.anchored(spark, data_dir)
     return validation.validate_inputs(
         transactions,
-        history=transactions.where(times.is_history()),
+        history=anchors.history(transactions, times),
         inputs=read_table(spark, data_dir, "model_inputs"),
         outputs=read_table(spark, data_dir, "model_outputs"),
         features=inputs.INPUT_FEATURES,

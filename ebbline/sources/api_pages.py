@@ -18,12 +18,10 @@ MAX_PAGES = 10_000
 DATE_FIELD = "created_at"
 PAGE_KEY = ["pull_id", "page_no"]
 FULL = "full"
-
-
-def records_type(date_field: str = DATE_FIELD) -> str:
-    """The type of a page's ``records``: the fields of an order that are read, as text."""
-    fields = dict.fromkeys(["customer.id", "customer_id", date_field, "order_date", "total", "amount"])
-    return f"array<struct<customer: struct<id: string>, {', '.join(f'{quoted(name)}: string' for name in fields)}>>"
+PAGE_SCHEMA = (
+    "pull_id long, page_no int, verdict string, size int, "
+    "records array<struct<id: string, time: string, amount: string>>"
+)
 
 
 def parse_pages(responses: DataFrame, date_field: str = DATE_FIELD, max_pages: int = MAX_PAGES) -> DataFrame:
@@ -37,8 +35,8 @@ def parse_pages(responses: DataFrame, date_field: str = DATE_FIELD, max_pages: i
     documents = spread(responses, *PAGE_KEY).select(
         "pull_id", reachable.alias("page_no"), "page_limit", "http_status", wrapped.alias("document")
     )
-    lists = [F.try_variant_get("document", path, records_type(date_field)) for path in ("$[0]", "$[0].data")]
-    records = F.when(F.try_variant_get("document", "$[1]", "string") == "end", F.coalesce(*lists))
+    is_one_value = F.try_variant_get("document", "$[1]", "string") == "end"
+    records = F.when(is_one_value, _records(F.col("document"), date_field))
     pages = documents.select(*PAGE_KEY, "page_limit", "http_status", computed_once(records=records))
 
     size, status = F.array_size("records"), F.col("http_status")
@@ -78,25 +76,18 @@ def audit_pulls(responses: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
     )
 
 
-def accepted_orders(pages: DataFrame, walked: DataFrame, date_field: str = DATE_FIELD) -> DataFrame:
+def accepted_orders(pages: DataFrame, walked: DataFrame) -> DataFrame:
     """One row per record on the accepted pages; an unreadable id or time is null.
 
     Records are matched to the walk page by page, so a large pull is spread over many tasks.
     """
     accepted = pages.dropDuplicates(PAGE_KEY).join(walked.where("accepted"), PAGE_KEY, "left_semi")
-    record = F.col("record")
-    text = accepted.select("pull_id", F.explode("records").alias("record")).select(
-        "pull_id",
-        F.coalesce(record["customer"]["id"], record["customer.id"], record["customer_id"]).alias("id"),
-        F.coalesce(record[date_field], record["order_date"]).alias("time"),
-        F.coalesce(record["total"], record["amount"]).alias("amount"),
-    )
     typed = computed_once(
         customer_id=parse_id(F.col("id")),
         invoice_date=parse_instant(F.col("time")),
         sales_amount=F.greatest(F.lit(0.0), parse_number(F.col("amount"))),
     )
-    return text.select("pull_id", typed)
+    return accepted.select("pull_id", F.inline("records")).select("pull_id", typed)
 
 
 def read_api_orders(responses: DataFrame, date_field: str = DATE_FIELD, max_pages: int = MAX_PAGES) -> DataFrame:
@@ -105,4 +96,19 @@ def read_api_orders(responses: DataFrame, date_field: str = DATE_FIELD, max_page
     A missing, unreadable or negative amount is 0. Each response is parsed once.
     """
     pages = materialize(parse_pages(responses, date_field, max_pages))
-    return accepted_orders(pages, walk_pages(pages), date_field)
+    return accepted_orders(pages, walk_pages(pages))
+
+
+def _records(document: Column, date_field: str) -> Column:
+    """Id, time and amount of each listed order as text, from the first field that has each; null if no list."""
+    fields = dict.fromkeys(["customer.id", "customer_id", date_field, "order_date", "total", "amount"])
+    order = f"struct<customer: struct<id: string>, {', '.join(f'{quoted(name)}: string' for name in fields)}>"
+    listed = F.coalesce(*[F.try_variant_get(document, path, f"array<{order}>") for path in ("$[0]", "$[0].data")])
+    return F.transform(
+        listed,
+        lambda record: F.struct(
+            F.coalesce(record["customer"]["id"], record["customer.id"], record["customer_id"]).alias("id"),
+            F.coalesce(record[date_field], record["order_date"]).alias("time"),
+            F.coalesce(record["total"], record["amount"]).alias("amount"),
+        ),
+    )

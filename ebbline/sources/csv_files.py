@@ -6,21 +6,20 @@ Here each file is cut into records and fields by SQL expressions instead, and no
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ebbline.functions.collections import computed_once, named
+from ebbline.functions.collections import computed_once, constant_array, named
+from ebbline.functions.csv_text import split_fields, split_records, unquote
 from ebbline.session import spread
 from ebbline.sources.order_fields import HEADINGS, ORDER_FIELDS, typed_fields
 
-LARGE_FILE_BYTES = 32 << 20
+ENCODING = "ISO-8859-1"
+LARGE_FILE_BYTES = 16 << 20
 BLOCK_RECORDS = 10_000
 
-# A quoted part may hold commas, line breaks and doubled quotes. A quote elsewhere is plain text.
-_QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_QUOTED_TEXT}"?)?+[^,\r\n]*+'
-_RECORD = rf"(?=[ \t]*+[^\r\n]){_FIELD}(?:,{_FIELD})*+"
-
 
 def read_order_files(files: DataFrame) -> DataFrame:
     """One typed row per record of the files in ``file_name`` and ``file_bytes``; none is dropped.
@@ -32,41 +31,32 @@ def read_order_files(files: DataFrame) -> DataFrame:
     ordinary = _record_blocks(spread(files.where(size <= LARGE_FILE_BYTES), "file_name"))
     large = _record_blocks(files.where(size > LARGE_FILE_BYTES)).repartition("file_name", "block_no")
     records = ordinary.union(large).select("file_name", "positions", F.explode("block").alias("record"))
-    split = records.select("file_name", "positions", computed_once(fields=_split_fields(F.col("record"))))
-    positions = F.col("positions")
-    text = {name: F.nullif(_unquote(F.get("fields", positions[name])), F.lit("")) for name in ORDER_FIELDS}
-    has_amount = positions["sales_amount"].isNotNull().alias("has_amount")
-    return typed_fields(split.select("file_name", has_amount, *named(text)))
+    split = records.select("file_name", "positions", computed_once(fields=split_fields(F.col("record"))))
+    return typed_fields(split.select("file_name", *_field_texts()))
 
 
 def _record_blocks(files: DataFrame) -> DataFrame:
-    """Each file's non-blank records after the header, in blocks, with the position of every order field."""
-    found = F.regexp_extract_all(F.decode("file_bytes", "ISO-8859-1"), F.lit(_RECORD), 0)
+    """Each file's records after the header, in blocks, with the position of every order field."""
     records = F.col("records")
-    header = F.transform(_split_fields(F.get(records, 0)), _unquote)
     starts = F.sequence(F.lit(2), F.greatest(F.size(records), F.lit(2)), F.lit(BLOCK_RECORDS))
     blocks = F.transform(starts, lambda start: F.slice(records, start, BLOCK_RECORDS))
     return (
-        files.select("file_name", computed_once(records=found))
-        .withColumn("header", header)
-        .select("file_name", "header", F.posexplode(blocks).alias("block_no", "block"))
-        .select("file_name", "block_no", _field_positions(F.col("header")).alias("positions"), "block")
+        files.select("file_name", computed_once(records=split_records(F.decode("file_bytes", ENCODING))))
+        .withColumn("positions", _field_positions())
+        .select("file_name", "positions", F.posexplode(blocks).alias("block_no", "block"))
     )
 
 
-def _field_positions(header: Column) -> Column:
-    """For each order field, the first position from 0 that has one of its headings, or null."""
-    renamed = F.create_map(*[F.lit(text) for pair in HEADINGS.items() for text in pair])
-    names = F.transform(header, lambda heading: F.try_element_at(renamed, heading))
-    found = {name: F.nullif(F.array_position(names, name).cast("int") - 1, F.lit(-1)) for name in ORDER_FIELDS}
-    return F.struct(*named(found))
-
-
-def _split_fields(record: Column) -> Column:
-    quoted = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
-    return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
+@cache
+def _field_positions() -> Column:
+    """For each order field, the first position from 0 at which the header has one of its names, or -1."""
+    renamed = F.map_from_arrays(constant_array(HEADINGS, "string"), constant_array(HEADINGS.values(), "string"))
+    names = F.transform(split_fields(F.get("records", 0)), lambda heading: F.try_element_at(renamed, unquote(heading)))
+    return F.transform(constant_array(ORDER_FIELDS, "string"), lambda name: F.array_position(names, name).cast("int") - 1)
 
 
-def _unquote(field: Column) -> Column:
-    inner = F.regexp_replace(field, f'^"({_QUOTED_TEXT})"?', "$1")
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+@cache
+def _field_texts() -> list[Column]:
+    positions = {name: F.col("positions")[index] for index, name in enumerate(ORDER_FIELDS)}
+    texts = {name: F.nullif(unquote(F.get("fields", position)), F.lit("")) for name, position in positions.items()}
+    return named({"has_amount": positions["sales_amount"] >= 0, **texts})

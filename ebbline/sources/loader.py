@@ -13,9 +13,10 @@ from ebbline.sinks.reports import snapshot_orders
 from ebbline.sources.api_client import ApiSettings, pull_responses
 from ebbline.sources.api_pages import read_api_orders
 from ebbline.sources.csv_files import read_order_files
+from ebbline.sources.csv_folder import read_csv_folder
 from ebbline.sources.folders import read_folder
 from ebbline.sources.workbooks import read_workbooks
-from ebbline.storage import exists, materialize
+from ebbline.storage import exists, stage
 
 
 @dataclass(frozen=True)
@@ -33,7 +34,7 @@ class OrderSources:
         has_folder = folder is not None and exists(spark, folder)
         return cls(
             api_responses=pull_responses(spark, api) if api.enabled else None,
-            csv_files=read_folder(spark, folder, "*.csv") if has_folder else None,
+            csv_files=read_csv_folder(spark, folder) if has_folder else None,
             workbooks=read_folder(spark, folder, "*.xlsx") if has_folder else None,
             api=api,
         )
@@ -53,7 +54,7 @@ def load_orders(sources: OrderSources, output_dir: str) -> LoadedOrders:
     ``output_dir``. A kind of file is usable if there is one.
     """
     if sources.api_responses is not None:
-        orders = materialize(read_api_orders(sources.api_responses, sources.api.date_field, sources.api.max_pages))
+        orders = stage(read_api_orders(sources.api_responses, sources.api.date_field, sources.api.max_pages))
         if not orders.isEmpty():
             snapshot_orders(clean_orders(orders), output_dir)
             return LoadedOrders("api", orders)

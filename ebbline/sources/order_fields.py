@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,14 +23,16 @@ def typed_fields(text: DataFrame, stored_time: Column | None = None) -> DataFram
     The amount is the file's own where ``has_amount`` says that it has that column, else quantity times
     unit price. ``stored_time`` supplies times that the file did not hold as text.
     """
-    written_time = parse_time(F.col("invoice_date"))
-    parsed = {
-        "quantity": parse_number(F.col("quantity")),
-        "invoice_date": written_time if stored_time is None else F.coalesce(stored_time, written_time),
-        "unit_price": parse_number(F.col("unit_price")),
-        "customer_id": parse_id(F.col("customer_id")),
-        "sales_amount": parse_number(F.col("sales_amount")),
-    }
+    parsed = dict(_parsed_fields())
+    if stored_time is not None:
+        parsed["invoice_date"] = F.coalesce(stored_time, parsed["invoice_date"])
     typed = text.select(*[name for name in text.columns if name not in parsed], computed_once(**parsed))
     amount = F.when(F.col("has_amount"), F.col("sales_amount")).otherwise(F.col("quantity") * F.col("unit_price"))
     return derive_sales_amount(typed.withColumn("sales_amount", amount)).select("file_name", *ORDER_FIELDS)
+
+
+@cache
+def _parsed_fields() -> dict[str, Column]:
+    readers = {"invoice_date": parse_time, "customer_id": parse_id}
+    readers |= dict.fromkeys(["quantity", "unit_price", "sales_amount"], parse_number)
+    return {name: read(F.col(name)) for name, read in readers.items()}

@@ -17,10 +17,13 @@ from ebbline.plans.ingest import TRANSACTIONS_TABLE
 from ebbline.session import concurrently
 from ebbline.sinks.batch_tables import BatchTable, KeyedTable
 from ebbline.sources.api_client import ApiSettings
-from ebbline.sources.api_pages import FULL, PAGE_KEY, accepted_orders, parse_pages, records_type, walk_pages
+from ebbline.sources.api_pages import FULL, PAGE_KEY, PAGE_SCHEMA, accepted_orders, parse_pages, walk_pages
 from ebbline.storage import materialize
 from ebbline.streaming.job import StreamJob
 
+_TRANSACTIONS = "pull_id long, customer_id long, invoice_date timestamp_ntz, sales_amount double"
+_PROGRESS = "pull_id long, next_page long, stopped boolean"
+
 
 class ApiOrderStream(StreamJob):
     """Appends the transactions of each page once all earlier pages of its pull have arrived full.
@@ -34,11 +37,9 @@ class ApiOrderStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, api: ApiSettings = ApiSettings()) -> None:
         super().__init__(spark, folder)
         self.api = api
-        released = "pull_id long, customer_id long, invoice_date timestamp_ntz, sales_amount double"
-        pages = f"pull_id long, page_no int, verdict string, size int, records {records_type(api.date_field)}"
-        self.transactions = BatchTable(spark, self._path(TRANSACTIONS_TABLE), released)
-        self.progress = KeyedTable(spark, self._path("pulls"), "pull_id long, next_page long, stopped boolean", ["pull_id"])
-        self.waiting = BatchTable(spark, self._path("waiting_pages"), pages)
+        self.transactions = BatchTable(spark, self._path(TRANSACTIONS_TABLE), _TRANSACTIONS)
+        self.progress = KeyedTable(spark, self._path("pulls"), _PROGRESS, ["pull_id"])
+        self.waiting = BatchTable(spark, self._path("waiting_pages"), PAGE_SCHEMA)
 
     def _writers(self, arrivals: DataFrame) -> list[DataStreamWriter]:
         return [self._per_batch(arrivals, "api_orders", self._store)]
@@ -61,7 +62,7 @@ class ApiOrderStream(StreamJob):
         )
         ahead = walked.where(~reached).join(progress.where("stopped"), "pull_id", "left_anti")
         waiting = pages.join(ahead, PAGE_KEY, "left_semi").dropDuplicates(PAGE_KEY)
-        released = clean_orders(accepted_orders(pages, walked, self.api.date_field))
+        released = clean_orders(accepted_orders(pages, walked))
         writes = [
             partial(self.transactions.append, released, number),
             partial(self.progress.upsert, progress, number),
