@@ -86,7 +86,8 @@ def _train(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     )
     learners = dict(zip(MODEL_KINDS, default_candidates(config.seed), strict=True))
     candidates = [learner for kind, learner in learners.items() if kind in options.models]
-    return options.job(_sources(spark, options), options.output, config, candidates, options.calibrated, _store(options))
+    sources = _sources(spark, options)
+    return options.job(sources, options.output, config, candidates, options.calibrated, _store(options))
 
 
 def _score(spark: SparkSession, options: argparse.Namespace) -> DataFrame:

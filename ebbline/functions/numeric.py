@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -33,6 +34,11 @@ def filled(name: str) -> Column:
     return F.expr(filled_sql(name))
 
 
+def edges_below(name: str, edges: Iterable[float]) -> Column:
+    """How many of a few edges lie strictly below a column's value, so that a bin includes its upper edge."""
+    return F.expr(" + ".join(["0", *[f"int({quoted(name)} > double('{edge!r}'))" for edge in edges]]))
+
+
 def ratio(numerator: Column, denominator: Column, otherwise: float = 0.0) -> Column:
     """The quotient, or ``otherwise`` if the denominator is 0."""
     return F.coalesce(F.try_divide(numerator, denominator), F.lit(otherwise))

@@ -1,26 +1,43 @@
-"""A partition's share of the weighted log loss of a linear model, with its first and second derivatives."""
+"""A partition's share of the log loss of several linear models, with its first and second derivatives."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-SUMS_SCHEMA = "loss double, gradient array<double>, curvature array<double>"
+SUMS_SCHEMA = "left_out long, loss double, gradient array<double>, curvature array<double>"
 
 
-def partial_sums(batches: Iterable[pa.RecordBatch], coefficients: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """One row of sums over all rows of ``values``, ``churned`` and ``weight``."""
-    width = len(coefficients)
-    loss, gradient, curvature = 0.0, np.zeros(width), np.zeros((width, width))
+class Trial(NamedTuple):
+    """Coefficients to evaluate, with the scaling and the two class weights of their training rows."""
+
+    coefficients: np.ndarray
+    centers: np.ndarray
+    spreads: np.ndarray
+    class_weights: np.ndarray
+
+
+def partial_sums(batches: Iterable[pa.RecordBatch], trials: Mapping[int, Trial]) -> Iterator[pa.RecordBatch]:
+    """One row of sums per trial, over the ``values`` and ``churned`` of the rows outside its ``fold``."""
+    totals = {}
     for batch in batches:
-        values = batch["values"].flatten().to_numpy().reshape(-1, width)
-        labels, weights = batch["churned"].to_numpy(), batch["weight"].to_numpy()
-        margins = values @ coefficients
-        softplus = np.logaddexp(0, margins)
-        fitted = np.exp(margins - softplus)
-        loss += weights @ (softplus - labels * margins)
-        gradient += (weights * (fitted - labels)) @ values
-        curvature += (values.T * (weights * fitted * (1 - fitted))) @ values
-    yield pa.record_batch({"loss": [loss], "gradient": [gradient], "curvature": [curvature.ravel()]})
+        values = batch["values"].flatten().to_numpy()
+        labels, folds = batch["churned"].to_numpy(), batch["fold"].to_numpy()
+        for left_out, trial in trials.items():
+            used = folds != left_out
+            sums = _sums(values.reshape(-1, len(trial.centers))[used], labels[used], trial)
+            totals[left_out] = [old + new for old, new in zip(totals.get(left_out, (0, 0, 0)), sums)]
+    if totals:
+        yield pa.record_batch([list(totals), *zip(*totals.values())], ["left_out", "loss", "gradient", "curvature"])
+
+
+def _sums(values: np.ndarray, labels: np.ndarray, trial: Trial) -> tuple[float, np.ndarray, np.ndarray]:
+    scaled, weights = (values - trial.centers) / trial.spreads, trial.class_weights[labels]
+    margins = scaled @ trial.coefficients
+    softplus = np.logaddexp(0, margins)
+    fitted = np.exp(margins - softplus)
+    curvature = (scaled.T * (weights * fitted * (1 - fitted))) @ scaled
+    return weights @ (softplus - labels * margins), (weights * (fitted - labels)) @ scaled, curvature.ravel()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import Protocol
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +14,10 @@ from ebbline.errors import EmptyInputError
 from ebbline.functions.numeric import filled_sql
 from ebbline.operators.sampling import ClassCounts
 from ebbline.operators.validation import require_columns
+from ebbline.session import concurrently
+
+# No row is in this fold, so leaving it out means fitting on all rows.
+NO_FOLD = -1
 
 
 class ChurnModel(ABC):
@@ -35,14 +39,20 @@ class ChurnModel(ABC):
         """Add the churn probability to rows that have all features."""
 
 
-class Learner(Protocol):
+class Learner(ABC):
     """A way to train a model."""
 
     name: str
 
+    @abstractmethod
     def fit(self, train: DataFrame, features: Sequence[str]) -> ChurnModel:
         """Fit on rows that have the features and ``churned`` of 0 or 1."""
 
+    def fit_without(self, rows: DataFrame, features: Sequence[str], folds: Sequence[int]) -> dict[int, ChurnModel]:
+        """For each of ``folds``, a model fitted on the rows with any other ``fold``."""
+        fits = [partial(self.fit, rows.where(F.col("fold") != fold), features) for fold in folds]
+        return dict(zip(folds, concurrently(rows.sparkSession, fits)))
+
 
 @dataclass(frozen=True)
 class ConstantModel(ChurnModel):

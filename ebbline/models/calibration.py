@@ -22,7 +22,6 @@ from ebbline.models.folds import FoldFits, Folds, fit_folds
 from ebbline.models.isotonic import isotonic_blocks
 from ebbline.models.mllib import single_class_model
 from ebbline.models.platt import sigmoid_curves
-from ebbline.operators.sampling import ClassCounts
 
 Method = Literal["isotonic", "sigmoid"]
 UNCALIBRATED = "none"
@@ -80,10 +79,10 @@ def calibrate(
     seed: int = SEED,
 ) -> Calibration:
     """Fit and calibrate ``learner``. With a single class the model is constant and the method is none."""
-    classes = ClassCounts.of(train)
-    if min(classes) == 0:
-        return Calibration(single_class_model(classes, features), UNCALIBRATED)
-    return calibrate_fits(fit_folds([learner], Folds.deal(train, features, folds, seed))[0], method)
+    dealt = Folds.deal(train, features, folds, seed)
+    if min(dealt.classes) == 0:
+        return Calibration(single_class_model(dealt.classes, features), UNCALIBRATED)
+    return calibrate_fits(fit_folds([learner], dealt)[0], method)
 
 
 def calibrate_fits(fits: FoldFits, method: Method = "isotonic") -> Calibration:

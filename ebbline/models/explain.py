@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ebbline.config import DECISION_THRESHOLD, PERMUTATION_REPEATS, SEED
 from ebbline.functions.collections import constant_array, each_of, quoted
+from ebbline.functions.numeric import sigmoid
 from ebbline.models.base import ChurnModel, feature_array
 from ebbline.models.trees import NotTreesError, TreeEnsemble
 from ebbline.operators.sampling import shuffle_key
@@ -56,6 +57,26 @@ def customer_shapley_values(trees: TreeEnsemble, rows: DataFrame) -> DataFrame:
     return explained.select("customer_id", F.inline(triples), F.lit(trees.base_value).alias("base_value"))
 
 
+def risk_reasons(trees: TreeEnsemble, rows: DataFrame, reasons: int = 3) -> DataFrame:
+    """Per customer, the few features that raise their ``score`` the most, in order of ``place``."""
+    explained = trees.shapley_values(rows.select("customer_id", *map(quoted, trees.features)))
+    margin = F.aggregate("contributions", F.lit(trees.base_value), lambda total, part: total + part)
+    entries = F.arrays_zip(
+        F.transform("contributions", lambda part: -part).alias("negated"),
+        constant_array(trees.features, "string").alias("feature"),
+        feature_array(trees.features).alias("feature_value"),
+    )
+    strongest = F.posexplode(F.slice(F.sort_array(entries), 1, reasons)).alias("position", "reason")
+    return explained.select("customer_id", sigmoid(margin).alias("score"), strongest).select(
+        "customer_id",
+        "score",
+        (F.col("position") + 1).alias("place"),
+        "reason.feature",
+        "reason.feature_value",
+        (-F.col("reason.negated")).alias("contribution"),
+    ).where(F.col("contribution") > 0)
+
+
 def shapley_importance(trees: TreeEnsemble, rows: DataFrame) -> DataFrame:
     """Each feature's mean absolute Shapley value over all rows, and its ``place``; no rows give no rows."""
     explained = trees.shapley_values(rows.select(*map(quoted, trees.features)))

@@ -33,8 +33,6 @@ class Folds:
         narrow = train.select("customer_id", "churned", *map(quoted, features))
         rows = materialize(stratified_folds(narrow, count, seed))
         classes = ClassCounts.of(rows)
-        if classes.total < 2:
-            raise EmptyInputError("folds need at least two labelled rows")
         return cls(rows, tuple(features), min(count, classes.total), classes)
 
 
@@ -50,16 +48,13 @@ class FoldFits:
 
 def fit_folds(learners: Sequence[Learner], folds: Folds) -> list[FoldFits]:
     """Fit every learner on every fold's complement, all side by side."""
-    numbers = range(folds.count)
+    if folds.count < 2:
+        raise EmptyInputError("folds need at least two labelled rows")
+    return concurrently(folds.rows.sparkSession, [partial(_fit, learner, folds) for learner in learners], limit=4)
 
-    def fit(learner: Learner, fold: int) -> ChurnModel:
-        return learner.fit(folds.rows.where(F.col("fold") != fold), folds.features)
 
-    def fit_all(learner: Learner) -> FoldFits:
-        models = dict(enumerate(concurrently(spark, [partial(fit, learner, fold) for fold in numbers])))
-        margins = [models[fold].margin(folds.rows.where(F.col("fold") == fold), "x") for fold in numbers]
-        held_out = reduce(DataFrame.union, margins).select("customer_id", "churned", "fold", "x")
-        return FoldFits(learner, folds, models, materialize(held_out))
-
-    spark = folds.rows.sparkSession
-    return concurrently(spark, [partial(fit_all, learner) for learner in learners], limit=4)
+def _fit(learner: Learner, folds: Folds) -> FoldFits:
+    models = learner.fit_without(folds.rows, folds.features, range(folds.count))
+    margins = [model.margin(folds.rows.where(F.col("fold") == fold), "x") for fold, model in models.items()]
+    held_out = reduce(DataFrame.union, margins).select("customer_id", "churned", "fold", "x")
+    return FoldFits(learner, folds, models, materialize(held_out))

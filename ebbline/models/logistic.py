@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Sequence
-from dataclasses import astuple, dataclass, replace
+from collections.abc import Mapping, Sequence
+from dataclasses import astuple, dataclass
 from functools import partial
 
 import numpy as np
@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from ebbline.errors import InvalidInputError
 from ebbline.functions.numeric import filled_sql, sigmoid
-from ebbline.kernels.log_loss import SUMS_SCHEMA, partial_sums
-from ebbline.models.base import ChurnModel, single_class_model
-from ebbline.operators.sampling import training_summary
+from ebbline.kernels.log_loss import SUMS_SCHEMA, Trial, partial_sums
+from ebbline.models.base import NO_FOLD, ChurnModel, Learner, feature_array, single_class_model
+from ebbline.operators.sampling import ClassCounts, Scale, training_summaries
 from ebbline.operators.validation import require_columns
 from ebbline.session import small_frame
 
@@ -39,10 +39,11 @@ class Term:
     spread: float
     weight: float
 
-    def scaled_sql(self) -> str:
-        """SQL for the term's standardised value."""
+    def sql(self) -> str:
+        """The term as a SQL expression."""
         value = "1D" if self.feature == INTERCEPT else filled_sql(self.feature)
-        return f"({value} - double('{self.center!r}')) / double('{self.spread!r}')"
+        center, spread, weight = (f"double('{number!r}')" for number in (self.center, self.spread, self.weight))
+        return f"{weight} * ({value} - {center}) / {spread}"
 
 
 @dataclass(frozen=True)
@@ -77,11 +78,11 @@ class LogisticModel(ChurnModel):
         return rows.withColumn(output, F.nanvl(sigmoid(self._margin()), F.lit(0.0)))
 
     def _margin(self) -> Column:
-        return F.expr(" + ".join(f"double('{term.weight!r}') * {term.scaled_sql()}" for term in self.terms) or "0D")
+        return F.expr(" + ".join(term.sql() for term in self.terms) or "0D")
 
 
 @dataclass(frozen=True)
-class Logistic:
+class Logistic(Learner):
     """Minimises the class-balanced log loss plus ``penalty`` times half the sum of squared coefficients.
 
     Features are standardised on the training rows, and the intercept is penalised like any coefficient.
@@ -96,38 +97,66 @@ class Logistic:
     tolerance: float = 1e-5
 
     def fit(self, train: DataFrame, features: Sequence[str]) -> ChurnModel:
-        counts, scales = training_summary(train, features)
-        if min(counts) == 0:
-            return single_class_model(counts, features)
-        unusable = [name for name, scale in scales.items() if not all(map(math.isfinite, scale))]
-        if unusable:
-            raise InvalidInputError(f"features with infinite values cannot be scaled: {', '.join(unusable)}")
+        return self.fit_without(train.withColumn("fold", F.lit(0)), features, [NO_FOLD])[NO_FOLD]
+
+    def fit_without(self, rows: DataFrame, features: Sequence[str], folds: Sequence[int]) -> dict[int, ChurnModel]:
+        """All the fits share their passes over the rows, so five folds cost little more than one."""
+        subsets = rows.withColumn("left_out", F.explode(F.lit(list(folds)))).where("left_out != fold")
+        summaries = training_summaries(subsets, features, "left_out")
+        models, searches = {}, {}
+        for fold in folds:
+            counts, scales = summaries.get(fold, (ClassCounts(0, 0), {}))
+            if min(counts) == 0:
+                models[fold] = single_class_model(counts, features)
+            else:
+                searches[fold] = _NewtonSearch(counts, scales, self.penalty)
 
-        terms = [Term(name, *scales[name], 0.0) for name in features] + [Term(INTERCEPT, 0.0, 1.0, 0.0)]
-        values = F.expr(f"array({', '.join(term.scaled_sql() for term in terms)})")
-        examples = train.select(values.alias("values"), "churned", counts.balanced_weight().alias("weight"))
-        weights = self._minimise(examples.coalesce(math.ceil(_MAX_COLLECTED_NUMBERS / len(terms) ** 2)), len(terms))
-        return LogisticModel(tuple(replace(term, weight=weight) for term, weight in zip(terms, weights.tolist())))
+        values = F.concat(feature_array(features), F.array(F.lit(1.0)))
+        tasks = math.ceil(_MAX_COLLECTED_NUMBERS / len(folds) / (len(features) + 1) ** 2)
+        examples = rows.select(values.alias("values"), F.col("churned").cast("int"), "fold").coalesce(tasks)
+        self._converge(examples, searches)
+        return models | {fold: search.model() for fold, search in searches.items()}
 
-    def _minimise(self, examples: DataFrame, width: int) -> np.ndarray:
-        """Take Newton steps from zero, halving any step that would raise the loss."""
-        point, step, least = np.zeros(width), np.zeros(width), math.inf
+    def _converge(self, examples: DataFrame, searches: Mapping[int, _NewtonSearch]) -> None:
         for _ in range(self.max_iterations):
-            loss, gradient, curvature = self._objective(examples, point + step)
-            if loss <= least * (1 + _LOSS_NOISE):
-                point, least, step = point + step, loss, -np.linalg.lstsq(curvature, gradient, rcond=None)[0]
-            else:
-                step = step / 2
-            if np.abs(step).max() < self.tolerance:
-                return point + step
-        log.warning("%s had not converged after %d iterations", self.name, self.max_iterations)
-        return point
-
-    def _objective(self, examples: DataFrame, point: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-        parts = examples.mapInArrow(partial(partial_sums, coefficients=point), SUMS_SCHEMA).collect()
-        loss, gradient, curvature = (np.sum(column, axis=0) for column in zip(*parts))
-        return (
-            loss + self.penalty * (point @ point) / 2,
-            gradient + self.penalty * point,
-            curvature.reshape(len(point), -1) + self.penalty * np.eye(len(point)),
-        )
+            trials = {fold: search.trial() for fold, search in searches.items() if search.is_moving(self.tolerance)}
+            if not trials:
+                return
+            parts = examples.mapInArrow(partial(partial_sums, trials=trials), SUMS_SCHEMA).collect()
+            for fold in trials:
+                sums = zip(*[part[1:] for part in parts if part.left_out == fold])
+                searches[fold].advance(*[np.sum(column, axis=0) for column in sums])
+        log.warning("%s stopped at its limit of %d iterations", self.name, self.max_iterations)
+
+
+class _NewtonSearch:
+    """One fit in progress: Newton steps from zero, where a step that would raise the loss is halved."""
+
+    def __init__(self, counts: ClassCounts, scales: Mapping[str, Scale], penalty: float) -> None:
+        unusable = [name for name, scale in scales.items() if not all(map(math.isfinite, scale))]
+        if unusable:
+            raise InvalidInputError(f"features with infinite values cannot be scaled: {', '.join(unusable)}")
+        self.scales = {**scales, INTERCEPT: Scale(0.0, 1.0)}
+        self.class_weights, self.penalty = counts.total / (2 * np.array(counts)), penalty
+        self.point = self.step = np.zeros(len(self.scales))
+        self.loss = math.inf
+
+    def is_moving(self, tolerance: float) -> bool:
+        return self.loss == math.inf or np.abs(self.step).max() >= tolerance
+
+    def trial(self) -> Trial:
+        return Trial(self.point + self.step, *np.transpose(list(self.scales.values())), self.class_weights)
+
+    def advance(self, loss: float, gradient: np.ndarray, curvature: np.ndarray) -> None:
+        point = self.point + self.step
+        loss += self.penalty * (point @ point) / 2
+        if loss > self.loss * (1 + _LOSS_NOISE):
+            self.step = self.step / 2
+            return
+        curvature = curvature.reshape(len(point), -1) + self.penalty * np.eye(len(point))
+        self.point, self.loss = point, loss
+        self.step = -np.linalg.lstsq(curvature, gradient + self.penalty * point, rcond=None)[0]
+
+    def model(self) -> LogisticModel:
+        weights = dict(zip(self.scales, (self.point + self.step).tolist()))
+        return LogisticModel(tuple(Term(name, *scale, weights[name]) for name, scale in self.scales.items()))

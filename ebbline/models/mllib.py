@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ebbline.config import SEED
 from ebbline.functions.numeric import repair_score
-from ebbline.models.base import AveragedModel, ChurnModel, feature_array, single_class_model
+from ebbline.models.base import AveragedModel, ChurnModel, Learner, feature_array, single_class_model
 from ebbline.operators.sampling import ClassCounts
 from ebbline.operators.scores import margin_range, scale_margin
 from ebbline.operators.validation import require_columns
@@ -57,7 +57,7 @@ class MllibModel(ChurnModel):
 
 
 @dataclass(frozen=True)
-class MllibLearner:
+class MllibLearner(Learner):
     """Any ``pyspark.ml`` classifier. Classes are balanced if it takes row weights."""
 
     name: str
@@ -71,7 +71,7 @@ class MllibLearner:
 
 
 @dataclass(frozen=True)
-class RandomForest:
+class RandomForest(Learner):
     """A class-balanced forest on bootstrap samples that tries the square root of the features per split.
 
     ``max_depth`` keeps the model's size independent of the number of customers. MLlib sends every tree it is
@@ -106,7 +106,7 @@ class RandomForest:
 
 
 @dataclass(frozen=True)
-class BoostedTrees:
+class BoostedTrees(Learner):
     """Gradient-boosted trees for log loss, in which churners weigh the ratio of active to churned rows."""
 
     name: str = "GBT"

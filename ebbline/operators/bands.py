@@ -13,6 +13,7 @@ from ebbline.functions.numeric import money_sum, round_half_even
 from ebbline.operators.activity import customer_totals
 from ebbline.operators.joins import join_group_facts
 from ebbline.operators.ordering import with_rank
+from ebbline.operators.scores import riskiest_first
 from ebbline.storage import materialize
 
 # The bands from lowest to highest risk, and the percentile of the ranking at which each lower band ends.
@@ -23,6 +24,7 @@ SCORE_PLACES = 4
 
 _SCORE_UNITS = 10.0**SCORE_PLACES
 _SKETCH_ACCURACY = 5_000
+_SHORT_LIST = 1_000
 
 
 def band_order(band: Column) -> Column:
@@ -96,11 +98,16 @@ def risk_band_summary(banded: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def top_risk_customers(scored: DataFrame, transactions: DataFrame, size: int, by: Sequence[str] = ()) -> DataFrame:
     """The ``size`` highest scores per group with ``place``, last purchase and total spend.
 
-    Each task keeps only its own best rows before the shuffle, and only the listed customers' transactions
-    are aggregated.
+    For a short list, Spark has each task keep only its own best rows before the shuffle; a long one is ranked
+    in slices. Only the listed customers' transactions are aggregated.
     """
-    place = F.row_number().over(Window.partitionBy(*by).orderBy(F.desc("score"), "customer_id"))
-    top = materialize(scored.select(*by, place.alias("place"), "customer_id", "score").where(F.col("place") <= size))
+    order, narrow = riskiest_first(), scored.select(*by, "customer_id", "score")
+    if size <= _SHORT_LIST:
+        ranked = narrow.withColumn("rank", F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
+    else:
+        ranked = with_rank(narrow, order, by)
+    place = F.col("rank").cast("int").alias("place")
+    top = materialize(ranked.where(F.col("rank") <= size).select(*by, place, "customer_id", "score"))
     purchases = join_group_facts(transactions, top.select("customer_id").distinct(), ["customer_id"])
     return top.join(customer_totals(purchases), "customer_id", "left").select(
         *top.columns, "last_purchase", F.coalesce("monetary", F.lit(0.0)).alias("monetary")

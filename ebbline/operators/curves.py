@@ -1,4 +1,4 @@
-"""The data behind ROC, precision-recall and reliability charts. Inputs are as in the metrics module."""
+"""The data behind ROC, precision-recall, reliability and gains charts. Inputs are as in the metrics module."""
 
 from __future__ import annotations
 
@@ -7,8 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ebbline.functions.numeric import ratio
+from ebbline.functions.numeric import edges_below, ratio
 from ebbline.operators.metrics import threshold_sweep
+from ebbline.operators.ordering import running_totals
+from ebbline.operators.scores import riskiest_first
 
 RELIABILITY_BINS = 10
 
@@ -50,12 +52,25 @@ def pr_curve(cases: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def reliability_curve(cases: DataFrame, by: Sequence[str] = (), bins: int = RELIABILITY_BINS) -> DataFrame:
     """Mean score against observed churn in equal score bins, each of which includes its upper edge."""
-    edges_below = sum(((F.col("score") > edge / bins).cast("int") for edge in range(1, bins)), F.lit(0))
-    return cases.groupBy(*by, edges_below.alias("bin")).agg(
+    return cases.groupBy(*by, edges_below("score", [edge / bins for edge in range(1, bins)]).alias("bin")).agg(
         F.count("*").alias("cases"), F.avg("score").alias("mean_score"), F.avg("churned").alias("churn_share")
     )
 
 
+def cumulative_gains(cases: DataFrame, by: Sequence[str] = (), steps: int = 10) -> DataFrame:
+    """Churn in each equal ``step`` down the ranking, with its ``lift`` and the share of churners reached."""
+    narrow = cases.select(*by, "customer_id", "score", "churned")
+    ranked = running_totals(narrow, riskiest_first(), {"rank": F.lit(1), "reached": F.col("churned")}, by)
+    step = F.expr(f"int((rank - 1) * {steps} div rank_total) + 1")
+    return ranked.groupBy(*by, step.alias("step")).agg(
+        F.count("*").alias("cases"),
+        F.count_if(F.col("churned") == 1).alias("churners"),
+        F.min("score").alias("lowest_score"),
+        F.try_divide(F.avg("churned") * F.max("rank_total"), F.max("reached_total")).alias("lift"),
+        F.try_divide(F.max("reached"), F.max("reached_total")).alias("churners_reached"),
+    )
+
+
 def _with_origin(sweep: DataFrame, by: Sequence[str]) -> DataFrame:
     """Let each group's highest threshold also emit the point at which nobody is flagged."""
     flagged = F.col("tp") + F.col("fp")

@@ -33,6 +33,8 @@ class GroupFacts:
 
     def attach_to(self, rows: DataFrame) -> DataFrame:
         """Inner-join the facts to ``rows``: by broadcast if small, else salted so that hot groups split."""
+        if not self.keys:
+            return rows.select("*", *[self.table.select(name).scalar().alias(name) for name in self.table.columns])
         if self.is_small:
             return rows.join(F.broadcast(self.table), list(self.keys))
         salted = rows.withColumn("_salt", F.pmod(F.hash("*"), F.lit(_SALTS)))

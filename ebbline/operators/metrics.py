@@ -16,6 +16,7 @@ from ebbline.config import DECISION_THRESHOLD, TOP_PERCENT
 from ebbline.functions.collections import as_rows, named
 from ebbline.functions.numeric import ratio, round_half_even
 from ebbline.operators.ordering import running_totals, with_rank
+from ebbline.operators.scores import riskiest_first
 from ebbline.storage import materialize
 
 # Report headings for the columns of evaluate_scores.
@@ -60,7 +61,7 @@ def average_precision(cases: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def precision_at_k(cases: DataFrame, percents: Sequence[int] = (TOP_PERCENT,), by: Sequence[str] = ()) -> DataFrame:
     """Churners reached by contacting the top ``k_percent`` of customers. Ties go to the lower id."""
-    ranked = with_rank(cases.select(*by, "customer_id", "score", "churned"), _riskiest_first(), by)
+    ranked = with_rank(cases.select(*by, "customer_id", "score", "churned"), riskiest_first(), by)
 
     def campaign(percent: int) -> dict:
         contacted = _is_in_top(F.col("rank"), F.col("rank_total"), percent)
@@ -80,7 +81,7 @@ def evaluate_scores(
     """The headline metrics from one ranking: AUC, F1 at ``threshold``, best F1 and precision at the top."""
     label = F.col("churned")
     narrow = cases.select(*by, "customer_id", "score", "churned")
-    ranked = running_totals(narrow, _riskiest_first(), {"tp": label, "fp": 1 - label}, by)
+    ranked = running_totals(narrow, riskiest_first(), {"tp": label, "fp": 1 - label}, by)
     contacted = _is_in_top(F.col("tp") + F.col("fp"), F.col("tp_total") + F.col("fp_total"), top_percent)
     sweep = ranked.groupBy(*by, F.col("score").alias("threshold")).agg(
         *_class_counts(),
@@ -190,10 +191,6 @@ def f1_score(tp: Column, fp: Column, fn: Column) -> Column:
     return ratio(2 * tp, 2 * tp + fp + fn)
 
 
-def _riskiest_first() -> list[Column]:
-    return [-F.col("score"), F.col("customer_id")]
-
-
 def _is_in_top(rank: Column, size: Column, percent: int) -> Column:
     return (rank == 1) | (rank * 100 <= size * percent)
 

@@ -16,7 +16,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ebbline.functions.collections import bisection_strides, constant_array, named
+from ebbline.functions.collections import bisection_strides, computed_once, constant_array, named
 
 MIN_SLICE_ROWS = 25_000
 MAX_SLICE_ROWS = 4_000_000
@@ -86,7 +86,7 @@ def _with_part(keyed: DataFrame, cuts: list[dict]) -> DataFrame:
     for stride in bisection_strides(len(cuts)):
         rows = rows.withColumn("_slice", F.expr(f"_slice + if(get(_cuts, _slice + {stride - 1}) < _key, {stride}, 0)"))
     place = "CASE _key.grp WHEN get(_cuts, _slice - 1).grp THEN 0 WHEN get(_cuts, _slice).grp THEN 2 ELSE 1 END"
-    return rows.withColumn("_part", F.expr(f"3 * _slice + {place}")).drop("_cuts", "_slice")
+    return rows.select("*", computed_once(_part=F.expr(f"3 * _slice + {place}"))).drop("_cuts", "_slice")
 
 
 def _shared_parts(parted: DataFrame, counts: Mapping[str, Column]) -> list[list[Row]]:

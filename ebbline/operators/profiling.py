@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbline.config import CHURN_DAYS
@@ -129,6 +129,21 @@ def dataset_profile(transactions: DataFrame, source: str) -> DataFrame:
     return tallies.dropna(subset="customer_id").agg(*named(profile))
 
 
+def cohort_retention(transactions: DataFrame) -> DataFrame:
+    """For the customers who first bought in each month: how many bought, and how much, so many months on."""
+    month, spend = month_number(F.col("invoice_date")).alias("month"), money_sum(F.col("sales_amount"))
+    visits = transactions.groupBy("customer_id", month).agg(spend.alias("sales_amount"))
+    joined = F.min("month").over(Window.partitionBy("customer_id"))
+    cells = (
+        visits.withColumn("joined", joined)
+        .groupBy("joined", (F.col("month") - F.col("joined")).alias("months_later"))
+        .agg(F.count("*").alias("customers"), spend.alias("sales_amount"))
+    )
+    retention = F.col("customers") / F.max("customers").over(Window.partitionBy("joined"))
+    cohort = month_label(F.col("joined")).alias("cohort")
+    return cells.select(cohort, "months_later", "customers", retention.alias("retention"), "sales_amount")
+
+
 def recency_status(transactions: DataFrame, churn_days: int = CHURN_DAYS) -> DataFrame:
     """Each customer's last purchase, the days since, and whether they count as churned today."""
     latest = transactions.groupBy("customer_id").agg(F.max("invoice_date").alias("last_purchase"))

@@ -15,7 +15,7 @@ from operator import or_
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from ebbline.functions.collections import as_rows
+from ebbline.functions.collections import as_rows, quoted
 from ebbline.operators.ordering import running_totals
 from ebbline.storage import materialize
 
@@ -28,9 +28,8 @@ def exact_quantiles(
     Nulls are ignored. ``weight`` names a column that tells how many values each row stands for.
     """
     copies = F.col(weight) if weight else F.lit(1)
-    values = rows.select(
-        as_rows({"measure": name, "value": F.col(name).cast("double"), "copies": copies} for name in columns)
-    )
+    numbers = {name: F.col(quoted(name)).cast("double") for name in columns}
+    values = rows.select(as_rows({"measure": name, "value": numbers[name], "copies": copies} for name in columns))
     tallies = values.dropna(subset="value").groupBy("measure", "value").agg(F.sum("copies").alias("copies"))
     ranked = running_totals(materialize(tallies), [F.col("value")], {"seen": F.col("copies")}, ["measure"])
 

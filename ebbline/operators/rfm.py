@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbline.functions.collections import as_rows, named
-from ebbline.functions.numeric import round_half_even, rounded_ratio
+from ebbline.functions.numeric import edges_below, round_half_even, rounded_ratio
 from ebbline.operators.quantiles import exact_quantiles
 
 SEGMENTS = ("Loyal", "Growth", "Standard", "Inactive")
@@ -80,7 +80,7 @@ def segment_distribution(customers: DataFrame) -> DataFrame:
 
 
 def _bucket(measure: str, inner_edges: Sequence[float]) -> Column:
-    return sum(((F.col(measure) > edge).cast("int") for edge in inner_edges), F.lit(1))
+    return edges_below(measure, inner_edges) + 1
 
 
 def _with_scores(base: DataFrame, buckets: Mapping[str, Column]) -> DataFrame:

@@ -7,9 +7,9 @@ or retried tasks, and sizes are exact because customers are ranked by that hash
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from fractions import Fraction
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -92,28 +92,26 @@ def class_weights(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"balanced_weight": counts.balanced_weight(), "boost_weight": counts.boost_weight()})
 
 
-def training_summary(train: DataFrame, features: Sequence[str]) -> tuple[ClassCounts, dict[str, Scale]]:
-    """Class sizes, and each feature's mean and population deviation with gaps taken as 0, in one pass.
+def training_summaries(
+    train: DataFrame, features: Sequence[str], group: Column | str
+) -> dict[Any, tuple[ClassCounts, dict[str, Scale]]]:
+    """For each of a few groups, its class sizes and each feature's mean and population deviation.
 
-    A constant feature has spread 1 and so scales to 0. Without rows there are no scales.
+    Gaps count as 0. A constant feature has spread 1 and so scales to 0.
     """
     values = [filled_sql(name) for name in features]
     moments = [F.expr(f"array(min({value}), max({value}), avg({value}), stddev_pop({value}))") for value in values]
-    active, churned, *found = train.agg(*ClassCounts.aggregates(), *moments).first()
-    scales = {
-        name: Scale(low, 1.0) if low == high else Scale(mean, deviation)
-        for name, (low, high, mean, deviation) in zip(features, found)
-        if low is not None
-    }
-    return ClassCounts(active, churned), scales
-
-
-def standardize_features(rows: DataFrame, features: Sequence[str], scales: Mapping[str, Scale]) -> DataFrame:
-    """Replace each feature by its standardised value, or by null if it has no scale."""
-
-    def standardised(name: str) -> Column:
-        if name not in scales:
-            return F.lit(None).cast("double")
-        return (filled(name) - scales[name].center) / scales[name].spread
-
-    return rows.withColumns({name: standardised(name) for name in features})
+    summaries = {}
+    for key, active, churned, *found in train.groupBy(group).agg(*ClassCounts.aggregates(), *moments).collect():
+        scales = [Scale(low, 1.0) if low == high else Scale(mean, deviation) for low, high, mean, deviation in found]
+        summaries[key] = ClassCounts(active, churned), dict(zip(features, scales))
+    return summaries
+
+
+def standardize_features(rows: DataFrame, train: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Scale the features of ``rows`` by their mean and deviation in ``train``; null if that is empty."""
+    summaries = training_summaries(train, features, F.lit("all"))
+    if not summaries:
+        return rows.withColumns(dict.fromkeys(features, F.lit(None).cast("double")))
+    _, scales = summaries["all"]
+    return rows.withColumns({name: (filled(name) - center) / spread for name, (center, spread) in scales.items()})

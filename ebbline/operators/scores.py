@@ -16,6 +16,11 @@ def labelled(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("churned").isin(0, 1))
 
 
+def riskiest_first() -> list[Column]:
+    """Sort keys that put the highest score first, and the lowest id first among equal scores."""
+    return [-F.col("score"), F.col("customer_id")]
+
+
 def probability_scores(outputs: DataFrame) -> DataFrame:
     """The rows that have a ``probability``, with it as a ``score`` free of NaN and infinities."""
     probability = F.col("probability")

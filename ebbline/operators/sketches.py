@@ -65,7 +65,8 @@ def approx_roc_auc(cases: DataFrame, by: Sequence[str]) -> DataFrame:
     """
     churned, score = F.col("churned") == 1, F.col("score")
     levels = F.lit(np.linspace(0, 1, _AUC_BINS + 1))
-    edges = cases.groupBy(*by).agg(F.percentile_approx(F.when(churned, score), levels, _QUANTILE_ACCURACY).alias("edges"))
+    quantiles = F.percentile_approx(F.when(churned, score), levels, _QUANTILE_ACCURACY)
+    edges = cases.groupBy(*by).agg(quantiles.alias("edges"))
 
     placed = join_group_facts(cases, edges, by).withColumn("below", count_below(F.col("edges"), score, _AUC_BINS + 1))
     on_edge = F.get("edges", F.col("below")).eqNullSafe(score)

@@ -20,7 +20,14 @@ from ebbline.operators.features import customer_table
 from ebbline.operators.profiling import stage_counts
 from ebbline.plans.export import Population, fit_release, publish_run
 from ebbline.plans.scoring import Release
-from ebbline.plans.training import CALIBRATION_REPORT, Holdout, ModelChoice, assess_winner, compare_candidates, comparison
+from ebbline.plans.training import (
+    CALIBRATION_REPORT,
+    Holdout,
+    ModelChoice,
+    assess_winner,
+    compare_candidates,
+    comparison,
+)
 from ebbline.session import concurrently, small_frame
 from ebbline.sinks.tables import TableStore
 from ebbline.sources.loader import OrderSources, load_orders
@@ -52,10 +59,11 @@ class Modelled(NamedTuple):
     def reports(self, explained: ChurnModel) -> dict[str, DataFrame]:
         """The leaderboard, the effect of calibration, and the feature importance of ``explained``."""
         config = self.holdout.config
+        importance = feature_importance(explained, self.holdout.test, config.permutation_repeats, config.seed)
         return {
             CV_REPORT: leaderboard_report(self.choice.cross_validation.leaderboard),
             CALIBRATION_REPORT: comparison(self.choice.cases),
-            IMPORTANCE_REPORT: feature_importance(explained, self.holdout.test, config.permutation_repeats, config.seed),
+            IMPORTANCE_REPORT: importance,
         }
 
 

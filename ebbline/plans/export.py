@@ -132,11 +132,11 @@ def publish_run(
     if not trend.isEmpty() or exists(spark, report_path(output_dir, TREND_TABLE)):
         reports[TREND_TABLE] = trend.orderBy("ReferenceDate", band_order(F.col("RiskBand")))
 
-    model_dir = child(output_dir, MODEL_FOLDER)
+    provenance = release.name, release.calibration, anchors.reference, config
     writes = [
         partial(write_reports, reports, output_dir),
         partial(publish_tables, scores, trend, store or ParquetTables(output_dir)),
-        partial(save_model, spark, release.model, model_dir, release.name, release.calibration, anchors.reference, config),
+        partial(save_model, spark, release.model, child(output_dir, MODEL_FOLDER), *provenance),
     ]
     concurrently(spark, writes)
     return scores

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ebbline.models.logistic import Logistic
-from ebbline.operators import backtesting
+from ebbline.operators import backtesting, drift
 from ebbline.operators.bands import risk_bands
 from ebbline.operators.features import ORDER_FEATURES
 from ebbline.plans import training
@@ -18,6 +18,12 @@ def rolling_cutoff_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtesting.rolling_cutoff_features(*inputs.anchored(spark, data_dir))
 
 
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature's distribution has moved in one churn period, as a sign that retraining is due."""
+    snapshots = materialize(backtesting.rolling_cutoff_features(*inputs.anchored(spark, data_dir), snapshots=2))
+    return drift.feature_drift(snapshots.where("snapshot = 1"), snapshots.where("snapshot = 0"), ORDER_FEATURES)
+
+
 def saved_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The churn that followed in each of the saved model's risk bands, at four past cutoffs."""
     scored = inputs.saved_logistic(spark, data_dir).model.score(rolling_cutoff_features(spark, data_dir))

@@ -12,6 +12,33 @@ FROM ({features_at(cutoff)})
     for snapshot, cutoff in enumerate(SNAPSHOT_CUTOFFS)
 )
 
+FEATURE_DRIFT = f"""
+WITH stacked AS (
+    UNPIVOT (SELECT * EXCLUDE (customer_id, cutoff_time, churned) FROM ({ROLLING_CUTOFF_FEATURES}) WHERE snapshot < 2)
+    ON COLUMNS(* EXCLUDE (snapshot)) INTO NAME feature VALUE amount
+),
+sorted AS (SELECT feature, list(amount ORDER BY amount) AS amounts FROM stacked WHERE snapshot = 1 GROUP BY ALL),
+positions AS (SELECT *, (len(amounts) - 1) * unnest(range(1, 10)) AS tenths FROM sorted),
+deciles AS (
+    SELECT feature, amounts[tenths // 10 + 1] AS low, low + (amounts[(tenths + 9) // 10 + 1] - low) * (tenths % 10 / 10)
+           AS edge
+    FROM positions
+),
+bins AS (
+    SELECT feature, len(list_filter(edges, lambda edge: edge < amount)) AS bin,
+           count(*) FILTER (snapshot = 1) + 0.5 AS earlier, count(*) FILTER (snapshot = 0) + 0.5 AS later
+    FROM stacked JOIN (SELECT feature, list(edge) AS edges FROM deciles GROUP BY ALL) USING (feature) GROUP BY ALL
+),
+shares AS (
+    SELECT feature, earlier / sum(earlier) OVER whole AS p, later / sum(later) OVER whole AS q
+    FROM bins WINDOW whole AS (PARTITION BY feature)
+)
+SELECT feature, avg(amount) FILTER (snapshot = 1) AS baseline_mean, avg(amount) FILTER (snapshot = 0) AS current_mean,
+       stability_index, stability_index > 0.25 AS drifted
+FROM stacked JOIN (SELECT feature, sum((q - p) * ln(q / p)) AS stability_index FROM shares GROUP BY ALL) USING (feature)
+GROUP BY feature, stability_index
+"""
+
 SAVED_MODEL_BACKTEST = f"""
 SELECT snapshot, risk_band, count(*) AS customers, sum(churned)::BIGINT AS churners, avg(churned) AS churn_rate,
        avg(round(risk_score * 10000)) / 10000 AS avg_score, avg(churned) / nullif(any_value(overall), 0) AS lift

@@ -100,6 +100,21 @@ FROM (SELECT *, avg(churned) OVER (PARTITION BY model_name ORDER BY score DESC)
 GROUP BY ALL
 """
 
+CUMULATIVE_GAINS = f"""
+WITH stepped AS (
+    SELECT *, avg(churned) OVER everyone AS overall,
+           (row_number() OVER (everyone ORDER BY score DESC, customer_id) - 1) * 10 // count(*) OVER everyone AS tenth
+    FROM ({CASES}) WINDOW everyone AS (PARTITION BY model_name)
+),
+steps AS (
+    SELECT model_name, tenth::INT + 1 AS step, count(*) AS cases, sum(churned)::BIGINT AS churners,
+           min(score) AS lowest_score, avg(churned) / nullif(any_value(overall), 0) AS lift
+    FROM stepped GROUP BY ALL
+)
+SELECT *, sum(churners) OVER (everyone ORDER BY step) / nullif(sum(churners) OVER everyone, 0) AS churners_reached
+FROM steps WINDOW everyone AS (PARTITION BY model_name)
+"""
+
 RELIABILITY_CURVE = f"""
 SELECT model_name, len(list_filter(range(1, 10), lambda edge: edge / 10 < score))::INT AS bin,
        count(*) AS cases, avg(score) AS mean_score, avg(churned) AS churn_share

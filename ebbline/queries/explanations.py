@@ -40,6 +40,11 @@ def customer_shapley_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return explain.customer_shapley_values(inputs.saved_trees(spark, data_dir), inputs.order_features(spark, data_dir))
 
 
+def customer_risk_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three features that raise each customer's risk the most, as talking points for outreach."""
+    return explain.risk_reasons(inputs.saved_trees(spark, data_dir), inputs.order_features(spark, data_dir))
+
+
 def explain_trained_models(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, candidates: list[Learner] | None = None
 ) -> DataFrame:

@@ -18,6 +18,11 @@ def monthly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.monthly_volume(inputs.transactions(spark, data_dir))
 
 
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each month's new customers bought again in the months after, and what they spent."""
+    return profiling.cohort_retention(inputs.transactions(spark, data_dir))
+
+
 def recency_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long ago each customer last bought, and whether they count as churned today."""
     return profiling.recency_status(inputs.transactions(spark, data_dir))

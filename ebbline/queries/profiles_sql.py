@@ -19,6 +19,16 @@ SELECT 'order_lines' AS source, count(*) AS row_count, count(DISTINCT customer_i
 FROM ({CLEAN_ORDERS})
 """
 
+COHORT_RETENTION = f"""
+WITH cohorts AS (
+    SELECT customer_id, date_trunc('month', min(invoice_date)) AS joined, count(*) OVER (PARTITION BY joined) AS size
+    FROM ({CLEAN_ORDERS}) GROUP BY customer_id
+)
+SELECT strftime(joined, '%Y-%m') AS cohort, date_diff('month', joined, invoice_date)::INT AS months_later,
+       count(DISTINCT customer_id) AS customers, customers / any_value(size) AS retention, {EXACT_SPEND} AS sales_amount
+FROM ({CLEAN_ORDERS}) JOIN cohorts USING (customer_id) GROUP BY cohort, months_later
+"""
+
 RECENCY_STATUS = f"""
 SELECT *, date_sub('day', last_purchase, {REFERENCE_TIME}) AS recency,
        (date_sub('day', last_purchase, {REFERENCE_TIME}) > 90)::INT AS churned
@@ -28,7 +38,8 @@ FROM (SELECT customer_id, max(invoice_date) AS last_purchase FROM ({CLEAN_ORDERS
 RECENCY_HISTOGRAM = f"""
 WITH status AS ({RECENCY_STATUS}),
 extent AS (
-    SELECT if(min(recency) = max(recency), 0.5, 0) AS padding, min(recency) - padding AS lo, max(recency) + padding AS hi
+    SELECT if(min(recency) = max(recency), 0.5, 0) AS padding,
+           min(recency) - padding AS lo, max(recency) + padding AS hi
     FROM status HAVING count(*) > 0
 ),
 bins AS (SELECT lo, hi, unnest(generate_series(1, 40))::INT AS bin FROM extent)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ebbline.operators import bands, scores, trends
@@ -38,7 +40,8 @@ def approx_risk_bands(spark: SparkSession, data_dir: str, output_dir: str | None
 def risk_band_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Customers and mean score per model and band, also written as a CSV report."""
     summary = materialize(bands.risk_band_summary(risk_bands(spark, data_dir), PER_MODEL))
-    write_report(summary.orderBy("model_name", "band_order"), inputs.output_folder(spark, output_dir), "riskband_summary")
+    report = summary.orderBy("model_name", "band_order")
+    write_report(report, inputs.output_folder(spark, output_dir), "riskband_summary")
     return summary
 
 
@@ -50,7 +53,7 @@ def top_risk_customers(spark: SparkSession, data_dir: str, size: int = 100) -> D
 
 def segment_risk_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """RFM segments crossed with each model's risk bands, to show where valuable customers are at risk."""
-    segmented, banded = concurrently(spark, [lambda: rfm_segments(spark, data_dir), lambda: risk_bands(spark, data_dir)])
+    segmented, banded = concurrently(spark, [partial(query, spark, data_dir) for query in (rfm_segments, risk_bands)])
     return bands.segment_risk_matrix(segmented, banded, PER_MODEL)
 
 

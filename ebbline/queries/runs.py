@@ -17,7 +17,7 @@ from ebbline.sources.loader import OrderSources
 from ebbline.sources.tables import read_table
 
 _HISTORY = ("customer_id", "recency", "frequency_lifetime")
-_VERDICT = ("churned", "risk_score", "risk_band")
+_OUTCOME = ("churned", "risk_score", "risk_band")
 
 
 def churn_batch_run(
@@ -26,7 +26,7 @@ def churn_batch_run(
     """Load orders, choose, calibrate and explain a model, and publish risk scores, reports and the model."""
     folder = inputs.output_folder(spark, output_dir)
     scores = batch_run.churn_batch_run(stored_sources(spark, data_dir), folder, candidates=candidates)
-    return scores.select(*_HISTORY, "monetary_lifetime", "segment", *_VERDICT, "reference_date", "model_name")
+    return scores.select(*_HISTORY, "monetary_lifetime", "segment", *_OUTCOME, "reference_date", "model_name")
 
 
 def churn_study_run(
@@ -35,7 +35,8 @@ def churn_study_run(
     """The analyst's study of the CSV files with refunds kept: profile, segments, models and chart data."""
     sources = OrderSources(csv_files=read_table(spark, data_dir, "order_csv_files"))
     scores = study.churn_study_run(sources, inputs.output_folder(spark, output_dir), candidates=candidates)
-    return scores.select(*_HISTORY, F.col("monetary").alias("monetary_lifetime"), *_VERDICT, "reference_date", "model_name")
+    rounded_spend = F.col("monetary").alias("monetary_lifetime")
+    return scores.select(*_HISTORY, rounded_spend, *_OUTCOME, "reference_date", "model_name")
 
 
 def export_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -43,7 +44,7 @@ def export_scores(spark: SparkSession, data_dir: str, output_dir: str | None = N
     folder = inputs.output_folder(spark, output_dir)
     scores = export.export_scores(Logistic(), _population(spark, data_dir), folder)
     written = read_report(spark, folder, SCORES_TABLE, scores.drop("model_name", "model_version").schema)
-    return written.select("customer_id", "recency", *_VERDICT, "reference_date")
+    return written.select("customer_id", "recency", *_OUTCOME, "reference_date")
 
 
 def export_calibrated_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -52,7 +53,7 @@ def export_calibrated_scores(spark: SparkSession, data_dir: str, output_dir: str
     release = export.fit_release(Logistic(), population, calibrated=True)
     scores = export.publish_run(release, population, inputs.output_folder(spark, output_dir))
     method = F.lit(release.calibration).alias("calibration_used")
-    return scores.select("customer_id", "recency", *_VERDICT, "model_name", method)
+    return scores.select("customer_id", "recency", *_OUTCOME, "model_name", method)
 
 
 def _population(spark: SparkSession, data_dir: str) -> export.Population:

@@ -13,7 +13,7 @@ from ebbline.models.logistic import Logistic
 from ebbline.operators.activity import customer_activity
 from ebbline.operators.backtesting import rolling_anchors, rolling_cutoff_features
 from ebbline.operators.bands import risk_bands
-from ebbline.operators.features import customer_table
+from ebbline.operators.features import customer_table, feature_matrix
 from ebbline.operators.trends import churn_trend_snapshot
 from ebbline.plans import scoring
 from ebbline.plans.scheduled import ScoreLedger
@@ -32,7 +32,8 @@ def score_with_saved_model(
     """Score and band all customers at the cutoff with the saved logistic model, and store the scores."""
     release = replace(inputs.saved_logistic(spark, data_dir), name=model_name, version=model_version)
     transactions, anchors = inputs.anchored(spark, data_dir)
-    scores = scoring.score_activity(release, customer_activity(transactions, anchors), anchors.reference.date())
+    matrix = feature_matrix(customer_activity(transactions, anchors)).drop("churned")
+    scores = scoring.score_customers(release, matrix, anchors.reference.date())
     store = ParquetTables(inputs.output_folder(spark, output_dir))
     return store.replace("risk_scores", scores.select("customer_id", *scoring.SCORE_COLUMNS)).drop("scored_at")
 
@@ -54,7 +55,8 @@ def publish_bi_tables(spark: SparkSession, data_dir: str, output_dir: str | None
     """Replace the reporting tables of scores and monthly trend, and return the scores as published."""
     transactions, anchors = inputs.anchored(spark, data_dir, allow_empty=False)
     customers = customer_table(transactions, anchors)
-    scores = materialize(scoring.score_activity(inputs.saved_logistic(spark, data_dir), customers, anchors.reference.date()))
+    release = inputs.saved_logistic(spark, data_dir)
+    scores = materialize(scoring.score_activity(release, customers, anchors.reference.date()))
     store = ParquetTables(inputs.output_folder(spark, output_dir))
     return publish_tables(scores, churn_trend_snapshot(scores), store).drop("ScoredAt")
 
@@ -63,7 +65,8 @@ def scheduled_score_upsert(spark: SparkSession, data_dir: str, output_dir: str |
     """The table of current scores after a run at each of four cutoffs. Finished runs are not repeated."""
     ledger = ScoreLedger(spark, inputs.output_folder(spark, output_dir))
     transactions, anchors = inputs.anchored(spark, data_dir)
-    due = [(number, run.cutoff) for number, run in enumerate(rolling_anchors(anchors)) if not ledger.has_run(run.cutoff)]
+    runs = enumerate(rolling_anchors(anchors))
+    due = [(number, run.cutoff) for number, run in runs if not ledger.has_run(run.cutoff)]
     if due:
         scored = inputs.saved_logistic(spark, data_dir).model.score(rolling_cutoff_features(transactions, anchors))
         banded = materialize(risk_bands(materialize(scored.select("snapshot", "customer_id", "score")), ["snapshot"]))

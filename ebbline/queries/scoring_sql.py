@@ -59,9 +59,10 @@ FROM ({CUSTOMER_TABLE}) JOIN ({SAVED_MODEL_SCORES}) USING (customer_id)
 """
 
 SCORE_LEDGER = f"""
-SELECT *, coalesce(list_position({BAND_NAMES}, risk_band) > list_position({BAND_NAMES}, previous_band), false) AS escalated
+SELECT *, (list_position({BAND_NAMES}, risk_band) > list_position({BAND_NAMES}, previous_band)) IS TRUE AS escalated
 FROM (
-    SELECT customer_id, arg_min(scores.risk_score, snapshot) AS risk_score, arg_min(scores.risk_band, snapshot) AS risk_band,
+    SELECT customer_id, arg_min(scores.risk_score, snapshot) AS risk_score,
+           arg_min(scores.risk_band, snapshot) AS risk_band,
            max(scores.risk_band) FILTER (snapshot = 1) AS previous_band, count(*)::INT AS runs
     FROM ({SNAPSHOT_SCORES}) AS scores GROUP BY customer_id
 )

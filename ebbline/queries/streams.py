@@ -26,7 +26,8 @@ def stream_clean_orders(spark: SparkSession, data_dir: str, output_dir: str | No
     """Every arrived order line with its outcome, from the tables of transactions and rejects together."""
     job = _caught_up(CleanOrderStream, "order_lines", spark, data_dir, output_dir)
     lines = job.transactions().withColumn("outcome", F.lit(KEPT)).unionByName(job.rejects())
-    return lines.select("invoice_no", "stock_code", "customer_id", "invoice_date", "received_at", "sales_amount", "outcome")
+    identity = ["invoice_no", "stock_code", "customer_id", "invoice_date", "received_at"]
+    return lines.select(*identity, "sales_amount", "outcome")
 
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -52,7 +52,8 @@ def _field_positions() -> Column:
     """For each order field, the first position from 0 at which the header has one of its names, or -1."""
     renamed = F.map_from_arrays(constant_array(HEADINGS, "string"), constant_array(HEADINGS.values(), "string"))
     names = F.transform(split_fields(F.get("records", 0)), lambda heading: F.try_element_at(renamed, unquote(heading)))
-    return F.transform(constant_array(ORDER_FIELDS, "string"), lambda name: F.array_position(names, name).cast("int") - 1)
+    wanted = constant_array(ORDER_FIELDS, "string")
+    return F.transform(wanted, lambda name: F.array_position(names, name).cast("int") - 1)
 
 
 @cache

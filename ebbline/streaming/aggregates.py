@@ -47,7 +47,9 @@ class CustomerTotalsStream(AggregateStream):
     """Each customer's first and last purchase, lines and spend, from arriving order lines."""
 
     name, key = "customer_totals", "customer_id"
-    schema = "customer_id long, first_purchase timestamp_ntz, last_purchase timestamp_ntz, frequency long, monetary double"
+    schema = (
+        "customer_id long, first_purchase timestamp_ntz, last_purchase timestamp_ntz, frequency long, monetary double"
+    )
 
     def status(self, churn_days: int = CHURN_DAYS) -> DataFrame:
         """The totals with ``recency`` and ``churned``. Any new order changes those for all, so they aren't stored."""
@@ -77,7 +79,9 @@ class ModelMonitorStream(AggregateStream):
     """Each model's confusion counts, F1 and calibration, from arriving labelled outputs."""
 
     name, key = "model_metrics", "model_name"
-    schema = "model_name string, tp long, fp long, fn long, tn long, f1_05 double, mean_score double, churn_share double"
+    schema = (
+        "model_name string, tp long, fp long, fn long, tn long, f1_05 double, mean_score double, churn_share double"
+    )
 
     def _aggregate(self, arrivals: DataFrame) -> DataFrame:
         return threshold_metrics(labelled(probability_scores(arrivals)), [self.key])

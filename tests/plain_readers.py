@@ -87,7 +87,8 @@ def _sheet_rows(archive):
         return text(cell, "t") if kind == "inlineStr" else Decimal(text(cell, "v"))
 
     shared = tags("sharedStrings.xml", "si") if "xl/sharedStrings.xml" in archive.namelist() else []
-    links = {link.getAttribute("Id"): link.getAttribute("Target") for link in tags("_rels/workbook.xml.rels", "Relationship")}
+    relations = tags("_rels/workbook.xml.rels", "Relationship")
+    links = {link.getAttribute("Id"): link.getAttribute("Target") for link in relations}
     rows = tags(links[tags("workbook.xml", "sheet")[0].getAttribute("r:id")], "row")
     return [{cell.getAttribute("r")[0]: value(cell) for cell in row.getElementsByTagName("c")} for row in rows]
 

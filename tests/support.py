@@ -1,7 +1,10 @@
 """Comparisons and plain single-machine versions of calculations, shared by the tests."""
 
+import contextlib
 import csv
+import io
 import math
+import re
 from pathlib import Path
 
 import duckdb
@@ -43,10 +46,26 @@ def assert_same_rows(actual, expected, tolerance=1e-9):
 
 
 def assert_matches_sql(result, data_dir, sql):
-    """Compare a DataFrame with a DuckDB statement in column names, types and rows."""
+    """Compare a DataFrame with a DuckDB statement in column names, types and rows. Returns the row count."""
     actual, expected = result.toArrow(), run_sql(data_dir, sql)
-    assert list(zip(actual.schema.names, actual.schema.types)) == list(zip(expected.schema.names, expected.schema.types))
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     assert_same_rows(actual, expected)
+    return actual.num_rows
+
+
+def plan_of(result):
+    """The physical plan of a DataFrame as text."""
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
+
+
+def assert_scalable_plan(result):
+    """Check that a plan pairs no rows without a key, runs no Python per row and has no window over all rows."""
+    plan = plan_of(result)
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
+    assert not re.search(r"windowspecdefinition\((specifiedwindowframe|[^,]* (ASC|DESC) )", plan)
 
 
 def report_rows(output_dir, name):

@@ -59,9 +59,9 @@ def test_only_a_valid_list_is_a_page(spark):
 
 
 def test_each_record_uses_its_first_present_field(spark, tmp_path):
-    time = "2024-01-01 12:00:00"
+    time, zoned_time = "2024-01-01 12:00:00", "2024-01-01T14:00:00+02:00"
     records = [
-        {"customer": {"id": 1}, "customer.id": 9, "created_at": "2024-01-01T14:00:00+02:00", "total": "3.5", "amount": 9},
+        {"customer": {"id": 1}, "customer.id": 9, "created_at": zoned_time, "total": "3.5", "amount": 9},
         {"customer": None, "customer.id": 2.0, "customer_id": 9, "order_date": time, "total": None, "amount": 4},
         {"customer": "guest", "customer_id": " 3 ", "created_at": None, "order_date": time, "total": -1},
         {"customer_id": 2**63 - 1, "order_date": time, "total": "n/a", "amount": 9},
@@ -116,8 +116,9 @@ def test_each_setup_reads_its_first_usable_source(spark, data_dir):
     def kept(lines):
         return [(line[7], line[5], line[9]) for line in lines if plain_readers.is_kept(line)]
 
+    pulled = plain_readers.api_transactions(table_rows(data_dir, "order_api_pages"))
     expected = [
-        summary("all", "api", [row[1:] for row in plain_readers.api_transactions(table_rows(data_dir, "order_api_pages"))]),
+        summary("all", "api", [row[1:] for row in pulled]),
         summary("files", "csv", kept(plain_readers.csv_lines(table_rows(data_dir, "order_csv_files")))),
         summary("workbooks", "xlsx", kept(plain_readers.workbook_lines(table_rows(data_dir, "order_workbooks")))),
     ]

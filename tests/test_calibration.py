@@ -52,8 +52,8 @@ def solved_sigmoids(outputs):
 
 @pytest.fixture(scope="module")
 def outputs(data_dir):
-    sql = "SELECT model_name, customer_id, coalesce(margin, probability) AS x, churned FROM model_outputs WHERE isfinite(x)"
-    return run_sql(data_dir, sql).to_pandas()
+    columns = "model_name, customer_id, coalesce(margin, probability) AS x, churned"
+    return run_sql(data_dir, f"SELECT {columns} FROM model_outputs WHERE isfinite(x)").to_pandas()
 
 
 @pytest.fixture(scope="module")

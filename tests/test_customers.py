@@ -45,7 +45,8 @@ def exported_text(spark):
         ("abc", "2010-12-03 09:00:00", "1", "1", "till 4"),
         ("17853", "nope", "1", "1", "till 5"),
     ]
-    return small_frame(spark, rows, "CustomerID string, InvoiceDate string, Quantity string, UnitPrice string, Till string")
+    schema = "CustomerID string, InvoiceDate string, Quantity string, UnitPrice string, Till string"
+    return small_frame(spark, rows, schema)
 
 
 @pytest.mark.parametrize("negatives, refund", [("drop", []), ("keep", [-6.0]), ("clip", [0.0])])
@@ -122,7 +123,8 @@ def test_anchors_need_typed_transactions(boundary_orders):
     ],
 )
 def test_quintile_scores(spark, values, buckets):
-    base = small_frame(spark, [(value, value, 1.0) for value in values], "recency long, frequency long, monetary double")
+    rows = [(value, value, 1.0) for value in values]
+    base = small_frame(spark, rows, "recency long, frequency long, monetary double")
     expected = [(value, 6 - bucket, bucket, 3) for value, bucket in zip(values, buckets)]
     assert_same_rows(rfm_scores(base).select("frequency", "R_score", "F_score", "M_score"), expected)
 
@@ -141,7 +143,8 @@ def test_a_single_recency_sits_in_the_middle_of_the_histogram(spark):
 
 def test_guards_apply_to_whatever_columns_there_are(spark):
     schema = "customer_id long, `a.b` double, TargetAge int, monetary_churn double, visits int, churned int"
-    guarded = guard_model_inputs(small_frame(spark, [(1, math.nan, 1, 1.0, None, None), (2, math.inf, 1, 1.0, 3, 1)], schema))
+    rows = [(1, math.nan, 1, 1.0, None, None), (2, math.inf, 1, 1.0, 3, 1)]
+    guarded = guard_model_inputs(small_frame(spark, rows, schema))
     assert (guarded.features, guarded.removed) == (["a.b", "visits"], ["TargetAge", "monetary_churn"])
     assert_same_rows(guarded.rows, [(1, 0.0, 0.0, None, 2), (2, math.inf, 3.0, 1, 0)])
 

@@ -22,7 +22,7 @@ from ebbline.queries.customers_sql import FEATURE_MATRIX
 from ebbline.queries.inputs import INPUT_FEATURES
 from ebbline.session import small_frame
 from ebbline.sources.tables import SCHEMAS
-from tests.support import as_tuples, report_rows, run_sql, sigmoid, table_rows
+from tests.support import as_tuples, assert_same_rows, report_rows, run_sql, sigmoid, table_rows
 
 
 def shapley_by_definition(trees, rows, features):
@@ -88,6 +88,15 @@ def test_saved_trees_are_explained_exactly(spark, small_data_dir, tmp_path):
     assert [row["feature"] for row in report_rows(tmp_path, "feature_importance")] == in_order
 
 
+def test_reasons_are_the_largest_positive_contributions(spark, small_data_dir):
+    values = explanations.customer_shapley_values(spark, small_data_dir).toPandas()
+    values["score"] = sigmoid(values.groupby("customer_id").contribution.transform("sum") + values.base_value)
+    values["place"] = values.groupby("customer_id").contribution.rank(ascending=False).astype(int)
+    reasons = explanations.customer_risk_reasons(spark, small_data_dir)
+    expected = values[(values.place <= 3) & (values.contribution > 0)][reasons.columns]
+    assert_same_rows(reasons, list(expected.itertuples(index=False)))
+
+
 @pytest.mark.parametrize("nodes_per_task, rows_per_tile", [(10_000, 1_000), (60, 7)], ids=["whole", "in tiles"])
 def test_deep_trees_with_repeated_features(spark, monkeypatch, nodes_per_task, rows_per_tile):
     monkeypatch.setattr(tree_models, "NODES_PER_TASK", nodes_per_task)
@@ -125,7 +134,8 @@ def test_contributions_of_trained_trees_add_up_to_their_output(spark, small_data
     model = learner.fit(rows, INPUT_FEATURES)
     ensemble = TreeEnsemble.from_model(spark, model)
     found = model.score(ensemble.shapley_values(rows)).toPandas()
-    np.testing.assert_allclose(link(np.stack(found.contributions).sum(axis=1) + ensemble.base_value), found.score, atol=1e-12)
+    totals = np.stack(found.contributions).sum(axis=1) + ensemble.base_value
+    np.testing.assert_allclose(link(totals), found.score, atol=1e-12)
 
 
 def test_permutation_importance_is_near_its_expectation(spark, data_dir, tmp_path):
@@ -152,7 +162,8 @@ def test_permutation_importance_is_near_its_expectation(spark, data_dir, tmp_pat
 def test_each_kind_of_model_gets_its_method(spark, data_dir):
     candidates = [Logistic(), RandomForest(trees=6, max_depth=5, groves=2), BoostedTrees(trees=3)]
     found = explanations.explain_trained_models(spark, data_dir, candidates=candidates).toPandas()
-    assert dict(zip(found.model, found.method)) == {Logistic.name: "permutation", "RandomForest": "shapley", "GBT": "shapley"}
+    methods = {Logistic.name: "permutation", "RandomForest": "shapley", "GBT": "shapley"}
+    assert dict(zip(found.model, found.method)) == methods
     assert (found.importance_std.isna() == (found.method == "shapley")).all()
     for _, model in found.set_index("feature").groupby("model"):
         assert set(model.importance.nlargest(3).index) <= {"f0", "f1", "f2", "f3"}
@@ -161,7 +172,8 @@ def test_each_kind_of_model_gets_its_method(spark, data_dir):
 
 def test_calibrated_trees_fall_back_to_permutation_and_say_so(spark, small_data_dir, caplog):
     rows = inputs.training_rows(spark, small_data_dir)
-    model = CalibratedModel(INPUT_FEATURES, BoostedTrees(trees=1).fit(rows, INPUT_FEATURES), SigmoidCurve(0.5, 4.0, 0.0))
+    boosted = BoostedTrees(trees=1).fit(rows, INPUT_FEATURES)
+    model = CalibratedModel(INPUT_FEATURES, boosted, SigmoidCurve(0.5, 4.0, 0.0))
     with caplog.at_level(logging.INFO, "ebbline"):
         assert {row.method for row in feature_importance(model, rows).collect()} == {"permutation"}
     assert "Explaining by permutation" in caplog.text

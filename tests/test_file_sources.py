@@ -30,7 +30,9 @@ CSV_FILES = {
         ",,,,,,,\r\n"
         "End of export,4"
     ),
-    "reordered.csv": "CustomerID,Till,UnitPrice,Quantity,sales_amount,InvoiceDate\n5,t,2,3,,1/2/2024 0:00\nguest,t,2,3,9,x\n",
+    "reordered.csv": (
+        "CustomerID,Till,UnitPrice,Quantity,sales_amount,InvoiceDate\n5,t,2,3,,1/2/2024 0:00\nguest,t,2,3,9,x\n"
+    ),
     "with space.csv": '\n"customer_id",invoice_date,sales_amount\n7,2024-01-01 00:00:00,4.25\n',
     "header only.csv": "InvoiceNo,CustomerID\n",
     "no bytes.csv": "",
@@ -61,7 +63,9 @@ def workbook(rows, shared="", target="worksheets/sheet2.xml"):
     main = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
     relation = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
     parts = {
-        "workbook.xml": f'<workbook {main} xmlns:r="{relation}"><sheets><sheet r:id="b"/><sheet r:id="a"/></sheets></workbook>',
+        "workbook.xml": (
+            f'<workbook {main} xmlns:r="{relation}"><sheets><sheet r:id="b"/><sheet r:id="a"/></sheets></workbook>'
+        ),
         "_rels/workbook.xml.rels": (
             f'<Relationships><Relationship Id="a" Type="{relation}/worksheet" Target="worksheets/sheet1.xml"/>'
             f'<Relationship Id="b" Type="{relation}/worksheet" Target="{target}"/>'

@@ -68,7 +68,8 @@ def six_customers(spark):
 
 
 def test_the_batch_job_publishes_everything(spark, data_dir, tmp_path):
-    scores = runs.churn_batch_run(spark, data_dir, tmp_path, [BoostedTrees(trees=1, max_depth=1), Logistic()]).toPandas()
+    candidates = [BoostedTrees(trees=1, max_depth=1), Logistic()]
+    scores = runs.churn_batch_run(spark, data_dir, tmp_path, candidates).toPandas()
     purchases = [row[1:3] for row in plain_readers.api_transactions(table_rows(data_dir, "order_api_pages"))]
     assert sorted(scores.customer_id) == customers_with_history(purchases)
     assert_useful_scores(scores)
@@ -96,7 +97,8 @@ def test_the_study_keeps_refunds_and_writes_chart_data(spark, data_dir, tmp_path
     "records, stage", [("", "loaded"), ("guest,1/1/2024 0:00", "cleaned"), ("1,1/1/2024 0:00", "features")]
 )
 def test_the_batch_job_names_the_stage_that_ran_dry(spark, tmp_path, records, stage):
-    files = small_frame(spark, [("f", f"CustomerID,InvoiceDate\n{records}".encode())], "file_name string, file_bytes binary")
+    content = f"CustomerID,InvoiceDate\n{records}".encode()
+    files = small_frame(spark, [("orders.csv", content)], "file_name string, file_bytes binary")
     with pytest.raises(EmptyInputError, match=stage):
         churn_batch_run(OrderSources(csv_files=files), tmp_path / "out")
     assert names(tmp_path) == set()
@@ -111,7 +113,8 @@ def test_exported_scores_are_those_of_the_exact_minimiser(spark, data_dir, tmp_p
     written = report_rows(tmp_path, "churn_scores")
     assert list(written[0])[30:] == ["risk_score", "risk_band", "scored_at", "reference_date"]
     assert len({row["scored_at"] for row in written}) == 1 and written[0]["scored_at"].endswith("Z")
-    assert [row["risk_band"] for row in report_rows(tmp_path, "riskband_summary")] == ["Low", "Medium", "High", "Critical"]
+    summary = report_rows(tmp_path, "riskband_summary")
+    assert [row["risk_band"] for row in summary] == ["Low", "Medium", "High", "Critical"]
     assert manifest(tmp_path)["reference_date"].startswith(written[0]["reference_date"])
 
 
@@ -133,7 +136,8 @@ def test_a_rerun_replaces_every_output(spark, tmp_path, six_customers):
     newcomer = six_customers.limit(1).withColumn("first_purchase", F.col("last_purchase"))
     export.export_scores(Logistic(), export.Population.checked(newcomer, ANCHORS, ["recency"]), tmp_path)
     for name, size in {"churn_scores": 1, "churn_over_time": 0}.items():
-        assert len(report_rows(tmp_path, name)) == spark.read.parquet(ParquetTables(tmp_path).path(name)).count() == size
+        assert len(report_rows(tmp_path, name)) == size
+        assert spark.read.parquet(ParquetTables(tmp_path).path(name)).count() == size
     assert manifest(tmp_path)["model_class"] == "ConstantModel"
 
 

@@ -43,7 +43,8 @@ def test_one_group_with_one_score_is_still_shared_among_tasks(spark, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rows = spark.range(600_000).select("id", (F.col("id") < 0).alias("team"), (F.col("id") * 0.0).alias("score"))
     ranked = with_rank(rows, [F.col("score"), F.col("id")], ["team"])
-    tasks = ranked.groupBy(F.spark_partition_id()).agg(F.count("*"), F.every(F.col("rank") == F.col("id") + 1)).collect()
+    in_id_order = F.every(F.col("rank") == F.col("id") + 1)
+    tasks = ranked.groupBy(F.spark_partition_id()).agg(F.count("*"), in_id_order).collect()
     assert all(is_right for _, _, is_right in tasks)
     assert max(size for _, size, _ in tasks) < 300_000
 

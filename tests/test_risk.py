@@ -50,7 +50,7 @@ def test_the_snapshot_trend_leaves_out_the_unfinished_month(spark):
     rows = [(datetime(2010, 12, 15), datetime(2011, *last), "Low") for last in lasts]
     scores = small_frame(spark, rows, "first_purchase timestamp_ntz, last_purchase timestamp_ntz, risk_band string")
     trend = churn_trend_snapshot(scores)
-    expected = [("2011-05", 1, 0.0), ("2011-06", 2, 0.0), ("2011-07", 3, 0.0), ("2011-08", 4, 0.25), ("2011-09", 5, 0.4)]
+    expected = [(f"2011-0{4 + size}", size, stale / size) for size, stale in enumerate([0, 0, 0, 1, 2], start=1)]
     assert_same_rows(trend.where("RiskBand = 'Low'").select("YearMonth", "Customers", "ChurnRate"), expected)
     assert trend.where("Customers = 0 AND ChurnRate IS NULL").count() == 15
 

@@ -54,7 +54,8 @@ def test_a_long_silence_has_no_active_customers(spark):
 def test_rfm_buckets(spark, data_dir):
     scores = customers.approx_rfm_scores(spark, data_dir).toPandas()
     error = 0.01 + 1 / len(scores)
-    for measure, bucket in {"recency": 6 - scores.R_score, "frequency": scores.F_score, "monetary": scores.M_score}.items():
+    buckets = {"recency": 6 - scores.R_score, "frequency": scores.F_score, "monetary": scores.M_score}
+    for measure, bucket in buckets.items():
         assert share_below(scores[measure]).between((bucket - 1) / 5 - error, bucket / 5 + error).all()
         assert bucket[scores[measure].sort_values().index].is_monotonic_increasing
 

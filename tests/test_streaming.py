@@ -58,7 +58,7 @@ def test_interrupted_batches_are_neither_lost_nor_doubled(spark, small_data_dir,
     for number, part in enumerate(shuffled_thirds(rows)):
         write_table(data, table, part, small_data_dir, part=number)
         if number < 2:
-            with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped by the test"):
+            with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="by the test"):
                 fail_at_commit(patch, after_marker=number == 1)
                 query(spark, data, out)
         result = query(spark, data, out)
@@ -76,7 +76,8 @@ def test_clean_orders_resume(spark, small_data_dir, tmp_path):
 
 def test_each_stored_csv_file_is_taken_once(spark, data_dir, tmp_path):
     files = table_rows(data_dir, "order_csv_files")
-    result = run_in_parts(spark, streams.stream_csv_ingest, "order_csv_files", shuffled_thirds(files), tmp_path, data_dir)
+    parts = shuffled_thirds(files)
+    result = run_in_parts(spark, streams.stream_csv_ingest, "order_csv_files", parts, tmp_path, data_dir)
     kept = filter(plain_readers.is_kept, plain_readers.csv_lines(files))
     assert_same_rows(result, [(line[0], line[7], line[5], line[9]) for line in kept])
 
@@ -103,7 +104,7 @@ def test_a_late_line_unites_two_spells(spark, small_data_dir, tmp_path):
 
     for number, (days, spells) in enumerate([([0, 91, 182], [1, 1, 1]), ([1], [3, 1])]):
         write_table(tmp_path / "data", "order_lines", [line(day) for day in days], small_data_dir, part=number)
-        found = streams.stream_activity_spells(spark, tmp_path / "data", tmp_path / "out").orderBy("spell_start").collect()
+        found = sorted(streams.stream_activity_spells(spark, tmp_path / "data", tmp_path / "out").collect())
         assert [row.frequency for row in found] == spells
     assert [row.lapsed for row in found] == [True, False]
 
