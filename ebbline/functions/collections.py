@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping
 from typing import Any
 
 from pyspark.sql import Column
@@ -42,32 +42,3 @@ def computed_once(**columns: Column) -> Column:
 def constant_array(values: Iterable[Any], element_type: str) -> Column:
     """An array literal that stays a single node in the plan however long it is."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
-
-
-def bisection_strides(size: int) -> list[int]:
-    """The falling powers of two with which a bisection reaches any position from 0 to ``size``."""
-    return [1 << power for power in reversed(range(size.bit_length()))]
-
-
-def count_below(edges: Column, value: Column, max_edges: int) -> Column:
-    """How many of at most ``max_edges`` ascending edges lie strictly below ``value``, by bisection."""
-
-    def advance(found: Column, stride: Column) -> Column:
-        return F.when(F.try_element_at(edges, found + stride) < value, found + stride).otherwise(found)
-
-    return F.aggregate(constant_array(bisection_strides(max_edges), "int"), F.lit(0), advance)
-
-
-def interpolate(x: Column, knots: Sequence[float], values: Sequence[float]) -> Column:
-    """The curve through strictly ascending ``knots``: linear between them and constant beyond them."""
-    if len(knots) == 1:
-        return F.lit(float(values[0]))
-    xs, ys = constant_array(knots, "double"), constant_array(values, "double")
-    inside = F.least(F.greatest(x, F.lit(knots[0])), F.lit(knots[-1]))
-
-    def on_segment(right: Column) -> Column:
-        x0, x1, y0, y1 = xs[right - 1], xs[right], ys[right - 1], ys[right]
-        return F.least(y0 + (y1 - y0) * ((inside - x0) / (x1 - x0)), F.greatest(y0, y1))
-
-    segment = F.greatest(count_below(xs, inside, len(knots)), F.lit(1))
-    return F.transform(F.array(segment), on_segment)[0]

@@ -10,18 +10,17 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Literal, NamedTuple, get_args
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbline.config import FOLDS, SEED
 from ebbline.errors import InvalidInputError
-from ebbline.functions.collections import interpolate
 from ebbline.functions.numeric import sigmoid
-from ebbline.models.base import AveragedModel, ChurnModel, Learner
+from ebbline.models.base import AveragedModel, ChurnModel, Learner, single_class_model
 from ebbline.models.folds import FoldFits, Folds, fit_folds
 from ebbline.models.isotonic import isotonic_blocks
-from ebbline.models.mllib import single_class_model
 from ebbline.models.platt import sigmoid_curves
+from ebbline.operators.search import interpolate
 
 Method = Literal["isotonic", "sigmoid"]
 UNCALIBRATED = "none"
@@ -35,8 +34,9 @@ class IsotonicCurve:
     knots: tuple[float, ...]
     values: tuple[float, ...]
 
-    def __call__(self, x: Column) -> Column:
-        return interpolate(x, self.knots, self.values)
+    def apply(self, rows: DataFrame, column: str) -> DataFrame:
+        """Replace a column of margins by probabilities."""
+        return interpolate(rows, column, self.knots, self.values)
 
 
 @dataclass(frozen=True)
@@ -47,8 +47,9 @@ class SigmoidCurve:
     slope: float
     offset: float
 
-    def __call__(self, x: Column) -> Column:
-        return sigmoid(self.slope * (x - self.center) + self.offset)
+    def apply(self, rows: DataFrame, column: str) -> DataFrame:
+        """Replace a column of margins by probabilities."""
+        return rows.withColumn(column, sigmoid(self.slope * (F.col(column) - self.center) + self.offset))
 
 
 @dataclass(frozen=True)
@@ -60,7 +61,7 @@ class CalibratedModel(ChurnModel):
     curve: IsotonicCurve | SigmoidCurve
 
     def _score(self, rows: DataFrame, output: str) -> DataFrame:
-        return self.base.margin(rows, output).withColumn(output, self.curve(F.col(output)))
+        return self.curve.apply(self.base.margin(rows, output), output)
 
 
 class Calibration(NamedTuple):

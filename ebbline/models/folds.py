@@ -55,6 +55,11 @@ def fit_folds(learners: Sequence[Learner], folds: Folds) -> list[FoldFits]:
 
 def _fit(learner: Learner, folds: Folds) -> FoldFits:
     models = learner.fit_without(folds.rows, folds.features, range(folds.count))
-    margins = [model.margin(folds.rows.where(F.col("fold") == fold), "x") for fold, model in models.items()]
-    held_out = reduce(DataFrame.union, margins).select("customer_id", "churned", "fold", "x")
-    return FoldFits(learner, folds, models, materialize(held_out))
+
+    # A job per fold means that no task has to load more than one fold's model.
+    def held_out(fold: int) -> DataFrame:
+        margins = models[fold].margin(folds.rows.where(F.col("fold") == fold), "x")
+        return materialize(margins.select("customer_id", "churned", "fold", "x"))
+
+    parts = concurrently(folds.rows.sparkSession, [partial(held_out, fold) for fold in models])
+    return FoldFits(learner, folds, models, reduce(DataFrame.union, parts))

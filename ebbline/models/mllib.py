@@ -107,7 +107,10 @@ class RandomForest(Learner):
 
 @dataclass(frozen=True)
 class BoostedTrees(Learner):
-    """Gradient-boosted trees for log loss, in which churners weigh the ratio of active to churned rows."""
+    """Gradient-boosted trees for log loss, in which churners weigh the ratio of active to churned rows.
+
+    MLlib does not shrink the values of thinly covered leaves, so ``min_leaf_rows`` keeps them from arising.
+    """
 
     name: str = "GBT"
     trees: int = 400
@@ -115,6 +118,7 @@ class BoostedTrees(Learner):
     learning_rate: float = 0.05
     row_share: float = 0.9
     feature_share: float = 0.9
+    min_leaf_rows: int = 20
     seed: int = SEED
 
     def fit(self, train: DataFrame, features: Sequence[str]) -> ChurnModel:
@@ -126,6 +130,7 @@ class BoostedTrees(Learner):
             maxDepth=self.max_depth,
             stepSize=self.learning_rate,
             subsamplingRate=self.row_share,
+            minInstancesPerNode=self.min_leaf_rows,
             featureSubsetStrategy=str(float(self.feature_share)),
             seed=self.seed,
         )

@@ -16,9 +16,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ebbline.functions.collections import bisection_strides, computed_once, constant_array, named
+from ebbline.functions.collections import constant_array, named
+from ebbline.operators.search import count_below
 
-MIN_SLICE_ROWS = 25_000
+MIN_SLICE_ROWS = 50_000
 MAX_SLICE_ROWS = 4_000_000
 _SLICES_PER_TASK = 4
 _SAMPLES_PER_SLICE = 32
@@ -77,16 +78,11 @@ def _sample_cuts(keys: DataFrame) -> list[dict]:
 
 
 def _with_part(keyed: DataFrame, cuts: list[dict]) -> DataFrame:
-    """Add ``_part``. Each slice has three: for its first group, its inner groups and its last group.
-
-    The slice is found by bisection, one projection per step, which keeps the search in generated code.
-    """
-    key_type = keyed.schema["_key"].dataType.simpleString()
-    rows = keyed.withColumns({"_cuts": constant_array(cuts, key_type), "_slice": F.lit(0)})
-    for stride in bisection_strides(len(cuts)):
-        rows = rows.withColumn("_slice", F.expr(f"_slice + if(get(_cuts, _slice + {stride - 1}) < _key, {stride}, 0)"))
+    """Add ``_part``. Each slice has three: for its first group, its inner groups and its last group."""
+    ascending = F.sort_array(constant_array(cuts, keyed.schema["_key"].dataType.simpleString()))
+    rows = count_below(keyed.withColumn("_cuts", ascending), "_slice", "_cuts", "_key", len(cuts))
     place = "CASE _key.grp WHEN get(_cuts, _slice - 1).grp THEN 0 WHEN get(_cuts, _slice).grp THEN 2 ELSE 1 END"
-    return rows.select("*", computed_once(_part=F.expr(f"3 * _slice + {place}"))).drop("_cuts", "_slice")
+    return rows.withColumn("_part", F.expr(f"3 * _slice + {place}")).drop("_cuts", "_slice")
 
 
 def _shared_parts(parted: DataFrame, counts: Mapping[str, Column]) -> list[list[Row]]:

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbline.config import CHURN_DAYS
-from ebbline.functions.collections import count_below
 from ebbline.functions.numeric import money_sum
 from ebbline.functions.temporal import month_label, month_number
 from ebbline.operators.joins import join_group_facts
+from ebbline.operators.search import count_below
 from ebbline.storage import materialize
 
 # 2^14 HyperLogLog buckets give a standard error of about 0.8%.
@@ -22,13 +22,22 @@ _AUC_BINS = 254
 
 
 def approx_order_profile(transactions: DataFrame) -> DataFrame:
-    """Per month and for ``all``: exact size and mean amount, approximate customers and median amount."""
-    amount = F.col("sales_amount")
-    periods = transactions.withColumn("month", month_number(F.col("invoice_date"))).rollup("month").agg(
-        F.count("*").alias("row_count"),
-        F.try_divide(money_sum(amount), F.count("*")).alias("mean_amount"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", _HLL_LOG_BUCKETS)).alias("approx_customers"),
-        F.percentile_approx(amount, 0.5, _QUANTILE_ACCURACY).alias("approx_median_amount"),
+    """Per month and for ``all``: exact size and mean amount, approximate customers and median amount.
+
+    Each transaction enters its month's sketches only; the overall row merges those.
+    """
+    months = transactions.groupBy(month_number(F.col("invoice_date")).alias("month")).agg(
+        F.count("*").alias("n"),
+        money_sum(F.col("sales_amount")).alias("spend"),
+        F.hll_sketch_agg("customer_id", _HLL_LOG_BUCKETS).alias("buyers"),
+        F.kll_sketch_agg_double("sales_amount", _QUANTILE_ACCURACY).alias("amounts"),
+    )
+    median = F.kll_sketch_get_quantile_double(F.kll_merge_agg_double("amounts", _QUANTILE_ACCURACY), F.lit(0.5))
+    periods = months.rollup("month").agg(
+        F.sum("n").alias("row_count"),
+        F.try_divide(money_sum(F.col("spend")), F.sum("n")).alias("mean_amount"),
+        F.hll_sketch_estimate(F.hll_union_agg("buyers")).alias("approx_customers"),
+        F.when(F.sum("n") > 0, median).alias("approx_median_amount"),
     )
     period = F.coalesce(month_label(F.col("month")), F.lit("all"))
     return periods.where(F.col("row_count") > 0).select(period.alias("period"), *periods.columns[1:])
@@ -68,7 +77,7 @@ def approx_roc_auc(cases: DataFrame, by: Sequence[str]) -> DataFrame:
     quantiles = F.percentile_approx(F.when(churned, score), levels, _QUANTILE_ACCURACY)
     edges = cases.groupBy(*by).agg(quantiles.alias("edges"))
 
-    placed = join_group_facts(cases, edges, by).withColumn("below", count_below(F.col("edges"), score, _AUC_BINS + 1))
+    placed = count_below(join_group_facts(cases, edges, by), "below", "edges", "score", _AUC_BINS + 1)
     on_edge = F.get("edges", F.col("below")).eqNullSafe(score)
     bins = placed.groupBy(*by, "below", on_edge.alias("on_edge")).agg(
         F.count_if(churned).alias("churners"), F.count_if(~churned).alias("actives")

@@ -124,9 +124,9 @@ def publish_run(
     trend = materialize(trend_of(scores, anchors.churn_days))
 
     reports = {
-        **(reports or {}),
         SCORES_TABLE: scores.drop("model_name", "model_version"),
         BAND_REPORT: risk_band_summary(scores).orderBy("band_order").drop("band_order"),
+        **(reports or {}),
     }
     # An empty trend is written only to replace an earlier run's, which would otherwise look current.
     if not trend.isEmpty() or exists(spark, report_path(output_dir, TREND_TABLE)):

@@ -7,16 +7,18 @@ skipped. No file is ever changed or removed. Each table must have a single write
 
 from __future__ import annotations
 
+import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ebbline.errors import InvalidInputError
 from ebbline.session import small_frame
-from ebbline.storage import child, list_names, write_text
+from ebbline.storage import child, names_descending, touch
 
 _WHOLE, _CHANGE = "whole", "change"
 
@@ -39,15 +41,11 @@ class BatchTable:
 
     def commits(self) -> list[Commit]:
         """The finished batches, oldest first."""
-        commits = []
-        for name in list_names(self.spark, child(self.folder, "commits")):
-            number, kind, _, label = name.split("_", 3)
-            commits.append(Commit(int(number), kind, label, name))
-        return commits
+        return list(self._newest_first())[::-1]
 
     def has(self, number: int) -> bool:
         """Whether that batch is finished."""
-        return any(commit.number == number for commit in self.commits())
+        return any(self._newest_first(f"{number:012d}_*"))
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is, or as it was before a batch. Replays read the latter to repeat their result."""
@@ -65,14 +63,24 @@ class BatchTable:
         """Folders that neither a reader nor a replay needs any more, for a retention job to clear."""
         newest = max((commit.number for commit in self.commits()), default=0)
         needed = {commit.name for commit in self._live() + self._live(before=newest)}
-        names = list_names(self.spark, child(self.folder, "data"))
+        names = sorted(names_descending(self.spark, child(self.folder, "data")))
         older = [name for name in names if int(name.partition("_")[0]) <= newest]
         return [child(self.folder, "data", name) for name in older if name not in needed]
 
+    def _newest_first(self, pattern: str = "*") -> Iterator[Commit]:
+        for name in names_descending(self.spark, child(self.folder, "commits"), pattern):
+            number, kind, _, label = name.split("_", 3)
+            yield Commit(int(number), kind, label, name)
+
     def _live(self, before: int | None = None) -> list[Commit]:
-        commits = [commit for commit in self.commits() if before is None or commit.number < before]
-        start = max((index for index, commit in enumerate(commits) if commit.kind == _WHOLE), default=0)
-        return commits[start:]
+        """The batches that make up the table: back to the last one that held all of it."""
+        live = []
+        for commit in self._newest_first():
+            if before is None or commit.number < before:
+                live.append(commit)
+                if commit.kind == _WHOLE:
+                    break
+        return live
 
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:
         if not commits:
@@ -81,10 +89,12 @@ class BatchTable:
         return self.spark.read.schema(self.schema).parquet(*folders)
 
     def _commit(self, rows: DataFrame, number: int, kind: str, label: str) -> None:
+        if not re.fullmatch(r"[\w.-]*", label):
+            raise InvalidInputError(f"the label {label!r} may hold only letters, digits, '_', '.' and '-'")
         if not self.has(number):
             name = f"{number:012d}_{kind}_{uuid.uuid4().hex}_{label}"
             rows.select(*self.schema.names).write.parquet(child(self.folder, "data", name))
-            write_text(self.spark, child(self.folder, "commits", name), "")
+            touch(self.spark, child(self.folder, "commits", name))
 
 
 class KeyedTable(BatchTable):

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ebbline.functions.collections import computed_once, quoted
 from ebbline.functions.parsing import parse_id, parse_instant, parse_number
 from ebbline.session import spread
-from ebbline.storage import materialize
+from ebbline.storage import stage
 
 MAX_PAGES = 10_000
 DATE_FIELD = "created_at"
@@ -95,7 +95,7 @@ def read_api_orders(responses: DataFrame, date_field: str = DATE_FIELD, max_page
 
     A missing, unreadable or negative amount is 0. Each response is parsed once.
     """
-    pages = materialize(parse_pages(responses, date_field, max_pages))
+    pages = stage(parse_pages(responses, date_field, max_pages))
     return accepted_orders(pages, walk_pages(pages))
 
 

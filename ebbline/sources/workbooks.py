@@ -16,7 +16,7 @@ from ebbline.functions.temporal import duration, wall_clock
 from ebbline.kernels.xlsx import decode_workbooks
 from ebbline.session import spread
 from ebbline.sources.order_fields import HEADINGS, ORDER_FIELDS, typed_fields
-from ebbline.storage import materialize
+from ebbline.storage import stage
 
 # Spreadsheets store a time as days since this moment.
 _DAY_ZERO = datetime(1899, 12, 30)
@@ -39,7 +39,7 @@ def read_workbooks(files: DataFrame) -> WorkbookOrders:
     A file is one unit of work, which the format limits to about a million rows.
     """
     decode = partial(decode_workbooks, headings=HEADINGS, schema=to_arrow_schema(_CELLS))
-    cells = materialize(spread(files.select("file_name", "file_bytes"), "file_name").mapInArrow(decode, _CELLS))
+    cells = stage(spread(files.select("file_name", "file_bytes"), "file_name").mapInArrow(decode, _CELLS))
 
     day = parse_number(F.col("invoice_day"))
     in_calendar = day.between((datetime.min - _DAY_ZERO).days, (datetime.max - _DAY_ZERO).days)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,12 +56,11 @@ def exists(spark: SparkSession, location: str) -> bool:
     return system.exists(path)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """Sorted names of a folder's entries; none if the folder does not exist."""
-    system, path = _resolve(spark, folder)
-    if not system.exists(path):
-        return []
-    return sorted(status.getPath().getName() for status in system.listStatus(path))
+def names_descending(spark: SparkSession, folder: str, pattern: str = "*") -> Iterator[str]:
+    """The matching names in a folder from last to first, each fetched from the JVM only when it is needed."""
+    system, path = _resolve(spark, child(folder, pattern))
+    matches = system.globStatus(path) or []
+    return (matches[index].getPath().getName() for index in reversed(range(len(matches))))
 
 
 def read_text(spark: SparkSession, file: str) -> str:
@@ -74,13 +74,24 @@ def read_text(spark: SparkSession, file: str) -> str:
 
 
 def write_text(spark: SparkSession, file: str, text: str) -> None:
-    """Write a small UTF-8 file, creating its folder if needed."""
+    """Write a small UTF-8 file under a hidden name and then move it in place, so that it is never seen in part."""
     system, path = _resolve(spark, file)
-    stream = system.create(path)
+    files = spark._jvm.org.apache.hadoop.fs
+    draft = files.Path(path.getParent(), f".draft-{uuid.uuid4().hex}")
+    stream = system.create(draft)
     try:
         stream.write(bytearray(text.encode()))
     finally:
         stream.close()
+    replacing = spark.sparkContext._gateway.new_array(files.Options.Rename, 1)
+    replacing[0] = files.Options.Rename.OVERWRITE
+    files.FileContext.getFileContext(system.getUri(), system.getConf()).rename(draft, path, replacing)
+
+
+def touch(spark: SparkSession, file: str) -> None:
+    """Create an empty file, and its folder if needed."""
+    system, path = _resolve(spark, file)
+    system.create(path, False).close()
 
 
 def _resolve(spark: SparkSession, location: str) -> tuple[Any, Any]:

@@ -1,16 +1,13 @@
 """Column expressions on the values that trip up their obvious alternatives."""
 
-import bisect
 import math
 import random
 from datetime import datetime
 from decimal import Decimal
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ebbline.functions.collections import constant_array, count_below, interpolate
 from ebbline.functions.numeric import money_sum, repair_score, round_half_even, rounded_ratio, sigmoid
 from ebbline.functions.parsing import parse_id, parse_instant, parse_number, parse_time
 from ebbline.functions.temporal import wall_clock, whole_days
@@ -95,15 +92,3 @@ def test_money_adds_up_exactly_in_any_order(spark):
 def test_money_does_not_overflow(spark):
     rows = small_frame(spark, [[1e200], [3e200], [None]], "amount double")
     assert rows.agg(money_sum(F.col("amount"))).first()[0] == pytest.approx(4e200)
-
-
-@pytest.mark.parametrize("edges", [[], [2], [1, 1, 3, 3, 3, 6, 7], list(range(8))])
-def test_bisection_counts_edges_strictly_below(spark, edges):
-    cases = {value: bisect.bisect_left(edges, value) for value in range(-1, 10)}
-    assert_maps(spark, lambda value: count_below(constant_array(edges, "int"), value, len(edges)), cases, "int")
-
-
-@pytest.mark.parametrize("knots, values", [([1.0], [0.4]), ([-1.0, 0.0, 2.0, 2.5], [0.0, 0.25, 0.25, 1.0])])
-def test_interpolation_is_linear_inside_and_flat_outside(spark, knots, values):
-    cases = {x: float(np.interp(x, knots, values)) for x in (-9.0, -1.0, -0.5, 0.0, 1.0, 2.25, 2.5, 9.0)}
-    assert_maps(spark, lambda x: interpolate(x, knots, values), cases, "double")

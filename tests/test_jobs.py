@@ -182,16 +182,16 @@ def test_any_division_into_loads_gives_the_same_customers(spark, small_data_dir,
 def test_a_stop_in_mid_load_leaves_the_last_finished_state(spark, tmp_path, interrupted_table):
     schema = "customer_id long, invoice_date timestamp_ntz, sales_amount double"
     load = small_frame(spark, [(1, datetime(2024, 1, 1), 1.0), (1, datetime(2024, 9, 1), 1.0)], schema)
-    refresh, write_marker = CustomerRefresh(spark, tmp_path), batch_tables.write_text
+    refresh, write_marker = CustomerRefresh(spark, tmp_path), batch_tables.touch
 
-    def interrupted(session, file, text):
+    def interrupted(session, file):
         if f"/{interrupted_table}-90d/" in file:
             raise OSError("stopped by the test")
-        write_marker(session, file, text)
+        write_marker(session, file)
 
     refresh.merge("first", load)
     with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(batch_tables, "write_text", interrupted)
+        patch.setattr(batch_tables, "touch", interrupted)
         refresh.merge("second", load)
     assert (refresh.finished_loads(), refresh.customers.read().first().frequency_lifetime) == (["first"], 1)
     refresh.merge("second", load)

@@ -1,5 +1,6 @@
-"""Sliced ranks, quantiles and group joins must equal their single-machine versions."""
+"""Sliced ranks, quantiles, group joins and searches must equal their single-machine versions."""
 
+import bisect
 import itertools
 from fractions import Fraction
 
@@ -9,11 +10,13 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from ebbline.functions.collections import constant_array
 from ebbline.operators import joins
 from ebbline.operators.ordering import running_totals, with_rank
 from ebbline.operators.quantiles import exact_quantiles
+from ebbline.operators.search import count_below, interpolate
 from ebbline.session import small_frame
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, assert_scalable_plan
 
 few_examples = settings(max_examples=12, deadline=None, database=None, suppress_health_check=list(HealthCheck))
 groups = st.sampled_from(["hot", "hot", "hot", "Hot", "", "é\"\\", "😀", None])
@@ -66,3 +69,24 @@ def test_group_facts_are_broadcast_only_up_to_the_limit(spark, monkeypatch, limi
     joined = facts.attach_to(spark.range(60).selectExpr("id % 6 AS team", "id"))
     assert facts.is_small == is_small
     assert_same_rows(joined, [(number % 6, number, number % 6 * 10) for number in range(60) if number % 6 < 5])
+
+
+def test_facts_without_keys_reach_every_row(spark):
+    rows = spark.range(3)
+    joined = joins.join_group_facts(rows, rows.agg(F.max("id").alias("top")), keys=[])
+    assert_scalable_plan(joined)
+    assert_same_rows(joined, [(0, 2), (1, 2), (2, 2)])
+
+
+@pytest.mark.parametrize("edges", [[], [2], [1, 1, 3, 3, 3, 6, 7], list(range(8))])
+def test_bisection_counts_edges_strictly_below(spark, edges):
+    rows = spark.range(-1, 10).withColumn("edges", constant_array(edges, "long"))
+    found = count_below(rows, "below", "edges", "id", len(edges)).drop("edges")
+    assert_same_rows(found, [(value, bisect.bisect_left(edges, value)) for value in range(-1, 10)])
+
+
+@pytest.mark.parametrize("knots, values", [([1.0], [0.4]), ([-1.0, 0.0, 2.0, 2.5], [0.0, 0.25, 0.25, 1.0])])
+def test_interpolation_is_linear_inside_and_flat_outside(spark, knots, values):
+    xs = [-np.inf, -9.0, -1.0, -0.5, 0.0, 1.0, 2.25, 2.5, 9.0, np.inf]
+    found = interpolate(small_frame(spark, zip(xs, xs), "x double, y double"), "y", knots, values)
+    assert_same_rows(found, [(x, float(np.interp(x, knots, values))) for x in xs])

@@ -25,6 +25,16 @@ def test_band_sizes_depend_only_on_the_number_of_customers(spark, tiny_slices, s
     assert [row.avg_score is None for row in summary] == [size == 0 for size in sizes]
 
 
+@pytest.mark.parametrize("size", [3, 1200])
+def test_short_and_long_top_lists(spark, tiny_slices, size):
+    scored = spark.range(1500).selectExpr("id AS customer_id", "double(id % 2) AS score")
+    purchase = (3, datetime(2024, 1, 1), 9.5)
+    purchases = small_frame(spark, [purchase], "customer_id long, invoice_date timestamp_ntz, sales_amount double")
+    top = sorted(bands.top_risk_customers(scored, purchases, size).collect())
+    assert [row.customer_id for row in top] == [*range(1, 1500, 2), *range(0, 1500, 2)][:size]
+    assert top[:2] == [(1, 1, 1.0, None, 0.0), (2, 3, 1.0, *purchase[1:])]
+
+
 def test_headline_metrics(spark):
     cases = as_cases(spark, [(0.9, 1), (0.8, 0), (0.8, 1), (0.6, 1), (0.5, 0), (0.3, 1), (0.2, 0), (0.1, 0)])
     assert_same_rows(metrics.evaluate_scores(cases), [(8, 0.78125, 2 / 3, 0.8, 0.3, 1.0)], tolerance=1e-8)

@@ -32,14 +32,14 @@ def shuffled_thirds(rows):
 
 def fail_at_commit(monkeypatch, after_marker):
     """Stop the job just before a batch becomes visible, or just after but before the stream records it."""
-    write_marker = batch_tables.write_text
+    write_marker = batch_tables.touch
 
     def interrupted(*arguments):
         if after_marker:
             write_marker(*arguments)
         raise OSError("stopped by the test")
 
-    monkeypatch.setattr(batch_tables, "write_text", interrupted)
+    monkeypatch.setattr(batch_tables, "touch", interrupted)
 
 
 @pytest.mark.parametrize(
