@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Leaves are handled in chunks whose working arrays hold about this many numbers, to stay in the CPU cache.
-_CHUNK_CELLS = 1 << 17
+_CHUNK_CELLS = 1 << 19
 
 
 class Forest:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 import math
 import statistics
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from ebbline.models.base import ChurnModel, feature_array
 from ebbline.models.trees import NotTreesError, TreeEnsemble
 from ebbline.operators.sampling import shuffle_key
 from ebbline.operators.validation import require_columns
-from ebbline.session import small_frame
+from ebbline.session import shuffle_width, small_frame
 
 log = logging.getLogger(__name__)
 
@@ -89,15 +90,13 @@ def shapley_importance(trees: TreeEnsemble, rows: DataFrame) -> DataFrame:
 def permutation_importance(
     model: ChurnModel,
     rows: DataFrame,
-    features: tuple[str, ...] | None = None,
+    features: Sequence[str] | None = None,
     repeats: int = PERMUTATION_REPEATS,
     seed: int = SEED,
 ) -> DataFrame:
     """The mean and deviation of the fall in accuracy when a feature's values are shuffled among customers.
 
-    Each repeat deals the customers into random groups, seats each group in a random circle, and lets
-    everyone borrow from their neighbour. That is a true permutation with a uniformly drawn lender, and it
-    needs no global order. All features and repeats are then scored in one pass.
+    All features and repeats are scored in one pass. ``features`` defaults to those of the model.
     """
     features = features or model.features
     require_columns(rows, [*model.features, *features], "the rows to explain")
@@ -106,27 +105,39 @@ def permutation_importance(
     if size == 0:
         return small_frame(rows.sparkSession, [], schema)
 
-    inputs = list(dict.fromkeys([*features, *model.features]))
-    repeat, own = F.col("repeat"), F.col("own")
-    group = F.pmod(shuffle_key(seed, "group", repeat), F.lit(math.ceil(size / _SHUFFLE_GROUP_ROWS)))
-    circle = Window.partitionBy(repeat, group).orderBy(shuffle_key(seed, "seat", repeat), "customer_id")
-    seated = rows.select(
-        "customer_id", "churned", feature_array(inputs).alias("own"), each_of(0, repeats - 1).alias("repeat")
-    ).withColumn("borrowed", F.coalesce(F.lead(own).over(circle), F.first(own).over(circle)))
-
-    first_variant = F.when(repeat == 0, _UNSHUFFLED).otherwise(0)
-    variants = seated.withColumn("_shuffled", each_of(first_variant, len(features) - 1)).selectExpr(
-        "churned",
-        "repeat AS _repeat",
-        "_shuffled",
-        *[f"if(_shuffled = {i}, borrowed[{i}], own[{i}]) AS {quoted(name)}" for i, name in enumerate(inputs)],
-    )
+    variants = _shuffled_copies(rows, features, model.features, math.ceil(size / _SHUFFLE_GROUP_ROWS), repeats, seed)
     is_right = (F.col("_score") >= DECISION_THRESHOLD) == (F.col("churned") == 1)
     tallies = model.score(variants, "_score").groupBy("_shuffled", "_repeat").agg(F.count_if(is_right))
-    right = {(feature, number): count for feature, number, count in tallies.collect()}
+    right = {(feature, repeat): count for feature, repeat, count in tallies.collect()}
 
     baseline, table = right[_UNSHUFFLED, 0], []
     for index, name in enumerate(features):
-        drops = [(baseline - right[index, number]) / size for number in range(repeats)]
+        drops = [(baseline - right[index, repeat]) / size for repeat in range(repeats)]
         table.append((name, baseline / size, statistics.fmean(drops), statistics.pstdev(drops)))
     return small_frame(rows.sparkSession, table, schema)
+
+
+def _shuffled_copies(
+    rows: DataFrame, shuffled: Sequence[str], needed: Sequence[str], groups: int, repeats: int, seed: int
+) -> DataFrame:
+    """The rows once as they are, and once per ``_repeat`` and ``_shuffled`` feature with that value borrowed.
+
+    Each repeat deals the customers into random groups, seats each group in a random circle, and lets
+    everyone borrow from their neighbour. That is a true permutation with a uniformly drawn lender, and it
+    needs no global order.
+    """
+    inputs, repeat = list(dict.fromkeys([*shuffled, *needed])), F.col("_repeat")
+    narrow = rows.select("customer_id", "churned", feature_array(inputs).alias("own"))
+    dealt = (
+        narrow.withColumn("_repeat", each_of(0, repeats - 1))
+        .withColumn("group", F.pmod(shuffle_key(seed, "group", repeat), F.lit(groups)))
+        # Spark would size these tasks by their input, which is yet to be multiplied by the features.
+        .repartition(shuffle_width(rows.sparkSession), repeat, "group")
+    )
+    circle = Window.partitionBy(repeat, "group").orderBy(shuffle_key(seed, "seat", repeat), "customer_id")
+    seated = dealt.withColumn("borrowed", F.coalesce(F.lead("own").over(circle), F.first("own").over(circle)))
+
+    first_variant = F.when(repeat == 0, _UNSHUFFLED).otherwise(0)
+    values = [f"if(_shuffled = {i}, borrowed[{i}], own[{i}]) AS {quoted(name)}" for i, name in enumerate(inputs)]
+    copies = seated.withColumn("_shuffled", each_of(first_variant, len(shuffled) - 1))
+    return copies.selectExpr("churned", "_repeat", "_shuffled", *values)

@@ -18,7 +18,7 @@ from ebbline.kernels.trees import Forest, Measure, evaluate_batches, tile_evalua
 from ebbline.models.base import AveragedModel, ChurnModel, feature_array
 from ebbline.models.mllib import MllibModel
 from ebbline.operators.validation import require_columns
-from ebbline.session import concurrently
+from ebbline.session import concurrently, shuffle_width
 from ebbline.storage import child, materialize, new_folder
 
 # The most nodes that one task holds, and the most rows that it meets them with when trees are shared out.
@@ -91,7 +91,7 @@ class TreeEnsemble(ChurnModel):
         numbered = materialize(inputs.select(F.monotonically_increasing_id().alias("_row"), "*"))
         blocks = max(1, math.ceil(numbered.count() / ROWS_PER_TILE))
         shares = math.ceil(self.size / NODES_PER_TASK)
-        tasks = min(2 * blocks * shares, 4 * int(inputs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        tasks = min(2 * blocks * shares, 4 * shuffle_width(inputs.sparkSession))
 
         own_block, own_share = F.pmod(F.hash("_row"), F.lit(blocks)), F.pmod(F.hash("tree_id"), F.lit(shares))
         rows = numbered.select(own_block.alias("_block"), each_of(0, shares - 1).alias("_share"), "_row", "_values")

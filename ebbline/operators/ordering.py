@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ebbline.functions.collections import constant_array, named
 from ebbline.operators.search import count_below
+from ebbline.session import shuffle_width
 
 MIN_SLICE_ROWS = 50_000
 MAX_SLICE_ROWS = 4_000_000
@@ -61,8 +62,8 @@ def running_totals(
 
 def slice_count(spark: SparkSession, size: int) -> int:
     """Into how many ranges to cut ``size`` rows: enough to fill the cluster, and none too large or tiny."""
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(1, min(size // MIN_SLICE_ROWS, _SLICES_PER_TASK * tasks), math.ceil(size / MAX_SLICE_ROWS))
+    filling = min(size // MIN_SLICE_ROWS, _SLICES_PER_TASK * shuffle_width(spark))
+    return max(1, filling, math.ceil(size / MAX_SLICE_ROWS))
 
 
 def _sample_cuts(keys: DataFrame) -> list[dict]:

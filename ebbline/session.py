@@ -52,6 +52,11 @@ def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], T]], limit: in
         pool.shutdown(cancel_futures=True)
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """The number of tasks that the session is set up to shuffle into."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Share rows among all cores ahead of CPU-heavy work, unless the scan is already wide enough."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

@@ -24,26 +24,24 @@ BLOCK_RECORDS = 10_000
 def read_order_files(files: DataFrame) -> DataFrame:
     """One typed row per record of the files in ``file_name`` and ``file_bytes``; none is dropped.
 
-    Ordinary files are parsed where they are read. A large file is only cut into blocks of records there, and
-    the blocks are shared out, so that one file does not hold up the job. Also works on a stream.
+    Ordinary files are parsed where they are read. A large file is only cut into records there, which are
+    shared out in blocks, so that one file does not hold up the job. Also works on a stream.
     """
     size = F.col("file_size") if "file_size" in files.columns else F.length("file_bytes")
-    ordinary = _record_blocks(spread(files.where(size <= LARGE_FILE_BYTES), "file_name"))
-    large = _record_blocks(files.where(size > LARGE_FILE_BYTES)).repartition("file_name", "block_no")
-    records = ordinary.union(large).select("file_name", "positions", F.explode("block").alias("record"))
+    ordinary = _records(spread(files.where(size <= LARGE_FILE_BYTES), "file_name"))
+    large = _records(files.where(size > LARGE_FILE_BYTES))
+    records = ordinary.union(large.repartition("file_name", F.floor(F.col("record_no") / BLOCK_RECORDS)))
     split = records.select("file_name", "positions", computed_once(fields=split_fields(F.col("record"))))
     return typed_fields(split.select("file_name", *_field_texts()))
 
 
-def _record_blocks(files: DataFrame) -> DataFrame:
-    """Each file's records after the header, in blocks, with the position of every order field."""
-    records = F.col("records")
-    starts = F.sequence(F.lit(2), F.greatest(F.size(records), F.lit(2)), F.lit(BLOCK_RECORDS))
-    blocks = F.transform(starts, lambda start: F.slice(records, start, BLOCK_RECORDS))
+def _records(files: DataFrame) -> DataFrame:
+    """Each file's records after the header, with the position of every order field."""
     return (
         files.select("file_name", computed_once(records=split_records(F.decode("file_bytes", ENCODING))))
         .withColumn("positions", _field_positions())
-        .select("file_name", "positions", F.posexplode(blocks).alias("block_no", "block"))
+        .select("file_name", "positions", F.posexplode("records").alias("record_no", "record"))
+        .where(F.col("record_no") > 0)
     )
 
 
