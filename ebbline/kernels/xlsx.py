@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import lzma
 import posixpath
 import zipfile
 import zlib
@@ -14,13 +15,18 @@ import pyarrow as pa
 
 Cell = str | Decimal | None
 
+# A workbook may say that it counts days from 1904-01-01 instead of 1899-12-30.
+_DAYS_BEFORE_1904 = 1462
+
 _UNREADABLE = (
     zipfile.BadZipFile,
     zlib.error,
+    lzma.LZMAError,
     ElementTree.ParseError,
     ArithmeticError,
     EOFError,
     LookupError,
+    OSError,
     RuntimeError,
     ValueError,
 )
@@ -44,7 +50,9 @@ def decode_workbooks(
 
 def _order_rows(content: bytes, headings: Mapping[str, str]) -> Iterator[dict]:
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
-        rows = _first_sheet(archive)
+        workbook = ElementTree.fromstring(archive.read("xl/workbook.xml"))
+        counts_from_1904 = any(part.get("date1904") in ("1", "true") for part in workbook)
+        rows = _first_sheet(archive, workbook)
         columns: dict[str, int] = {}
         for position, heading in next(rows, {}).items():
             if heading in headings:
@@ -52,11 +60,11 @@ def _order_rows(content: bytes, headings: Mapping[str, str]) -> Iterator[dict]:
         for cells in rows:
             row = {name: cells.get(position) for name, position in columns.items()}
             if isinstance(row.get("invoice_date"), Decimal):
-                row["invoice_day"] = row.pop("invoice_date")
+                row["invoice_day"] = row.pop("invoice_date") + counts_from_1904 * _DAYS_BEFORE_1904
             yield {"has_amount": "sales_amount" in columns, **{name: _as_text(cell) for name, cell in row.items()}}
 
 
-def _first_sheet(archive: zipfile.ZipFile) -> Iterator[dict[int, Cell]]:
+def _first_sheet(archive: zipfile.ZipFile, workbook: ElementTree.Element) -> Iterator[dict[int, Cell]]:
     """The rows of the sheet that the workbook lists first, as cells by column number."""
     parts, strings = {}, []
     for link in ElementTree.fromstring(archive.read("xl/_rels/workbook.xml.rels")):
@@ -64,7 +72,7 @@ def _first_sheet(archive: zipfile.ZipFile) -> Iterator[dict[int, Cell]]:
         parts[link.attrib["Id"]] = path
         if link.attrib["Type"].endswith("/sharedStrings") and path in archive.namelist():
             strings = [_rich_text(item) for item in _elements(archive, path, "si")]
-    sheet = ElementTree.fromstring(archive.read("xl/workbook.xml")).findall("{*}sheets/{*}sheet")[0]
+    sheet = workbook.findall("{*}sheets/{*}sheet")[0]
     link_id = [value for key, value in sheet.items() if key.endswith("}id")][0]
 
     for row in _elements(archive, parts[link_id], "row"):

@@ -14,6 +14,7 @@ from ebbline.errors import EmptyInputError
 from ebbline.functions.collections import quoted
 from ebbline.models.base import ChurnModel, Learner
 from ebbline.operators.sampling import ClassCounts, stratified_folds
+from ebbline.operators.validation import require_features
 from ebbline.session import concurrently
 from ebbline.storage import materialize
 
@@ -30,6 +31,7 @@ class Folds:
     @classmethod
     def deal(cls, train: DataFrame, features: Sequence[str], count: int = FOLDS, seed: int = SEED) -> Folds:
         """Divide labelled rows into stratified folds; with very few rows there are fewer folds."""
+        require_features(train, features)
         narrow = train.select("customer_id", "churned", *map(quoted, features))
         rows = materialize(stratified_folds(narrow, count, seed))
         classes = ClassCounts.of(rows)

@@ -17,7 +17,7 @@ from ebbline.functions.numeric import filled_sql, sigmoid
 from ebbline.kernels.log_loss import SUMS_SCHEMA, Trial, partial_sums
 from ebbline.models.base import NO_FOLD, ChurnModel, Learner, feature_array, single_class_model
 from ebbline.operators.sampling import ClassCounts, Scale, training_summaries
-from ebbline.operators.validation import require_columns
+from ebbline.operators.validation import require_columns, require_features
 from ebbline.session import small_frame
 
 log = logging.getLogger(__name__)
@@ -101,8 +101,9 @@ class Logistic(Learner):
 
     def fit_without(self, rows: DataFrame, features: Sequence[str], folds: Sequence[int]) -> dict[int, ChurnModel]:
         """All the fits share their passes over the rows, so five folds cost little more than one."""
-        subsets = rows.withColumn("left_out", F.explode(F.lit(list(folds)))).where("left_out != fold")
-        summaries = training_summaries(subsets, features, "left_out")
+        require_features(rows, features)
+        subsets = rows.withColumn("_left_out", F.explode(F.lit(list(folds)))).where("_left_out != fold")
+        summaries = training_summaries(subsets, features, "_left_out")
         models, searches = {}, {}
         for fold in folds:
             counts, scales = summaries.get(fold, (ClassCounts(0, 0), {}))

@@ -21,12 +21,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 import ebbline
 from ebbline.config import ChurnConfig
+from ebbline.errors import InvalidInputError
 from ebbline.models.base import AveragedModel, ChurnModel, ConstantModel
 from ebbline.models.calibration import UNCALIBRATED, CalibratedModel, IsotonicCurve, SigmoidCurve
 from ebbline.models.logistic import LogisticModel, Term
 from ebbline.models.mllib import MllibModel
 from ebbline.models.trees import TreeEnsemble
-from ebbline.storage import child, read_text, write_text
+from ebbline.storage import child, exists, read_text, write_text
 
 MANIFEST_FILE = "manifest.json"
 
@@ -101,12 +102,14 @@ def save_model(
     )
     home = child(folder, manifest.model_folder)
     write_text(spark, child(home, "model.json"), json.dumps(_encode(model, home)))
-    write_text(spark, child(folder, MANIFEST_FILE), json.dumps(dataclasses.asdict(manifest), indent=2))
+    write_text(spark, child(folder, MANIFEST_FILE), json.dumps(dataclasses.asdict(manifest), indent=2) + "\n")
     return manifest
 
 
 def load_model(spark: SparkSession, folder: str) -> SavedModel:
     """Load the current model of ``folder``. It refuses to score rows that lack a manifest feature."""
+    if not exists(spark, child(folder, MANIFEST_FILE)):
+        raise InvalidInputError(f"there is no saved model in {folder}")
     manifest = Manifest(**json.loads(read_text(spark, child(folder, MANIFEST_FILE))))
     home = child(folder, manifest.model_folder)
     return SavedModel(_decode(json.loads(read_text(spark, child(home, "model.json"))), spark, home), manifest)

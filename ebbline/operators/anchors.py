@@ -19,7 +19,7 @@ class Anchors:
     """A reference time, with a cutoff one churn period before it and a lookback one period before that.
 
     Features use history, which ends at the cutoff. The label uses the future, from there to the reference
-    time. The anchors enter plans as literals, so conditions on them are pushed down to the scan.
+    time. The anchors enter plans as literals, so no table has to be joined to them.
     """
 
     reference: datetime

@@ -41,10 +41,10 @@ def risk_bands(
     score. Band sizes therefore depend only on the number of customers.
     """
     ranked = with_rank(scored, [F.col("score"), F.col("customer_id")], by)
-    band = _first_band([F.col("rank") * 100 <= F.col("rank_total") * limit for limit in percentiles])
+    band = _first_band([F.col("_rank") * 100 <= F.col("_rank_total") * limit for limit in percentiles])
     return ranked.withColumns(
-        {"risk_rank": F.col("rank"), "risk_score": round_half_even(F.col("score"), SCORE_PLACES), "risk_band": band}
-    ).drop("score", "rank", "rank_total")
+        {"risk_rank": F.col("_rank"), "risk_score": round_half_even(F.col("score"), SCORE_PLACES), "risk_band": band}
+    ).drop("score", "_rank", "_rank_total")
 
 
 def band_cut_points(scored: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -103,11 +103,11 @@ def top_risk_customers(scored: DataFrame, transactions: DataFrame, size: int, by
     """
     order, narrow = riskiest_first(), scored.select(*by, "customer_id", "score")
     if size <= _SHORT_LIST:
-        ranked = narrow.withColumn("rank", F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
+        ranked = narrow.withColumn("_rank", F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
     else:
         ranked = with_rank(narrow, order, by)
-    place = F.col("rank").cast("int").alias("place")
-    top = materialize(ranked.where(F.col("rank") <= size).select(*by, place, "customer_id", "score"))
+    place = F.col("_rank").cast("int").alias("place")
+    top = materialize(ranked.where(F.col("_rank") <= size).select(*by, place, "customer_id", "score"))
     purchases = join_group_facts(transactions, top.select("customer_id").distinct(), ["customer_id"])
     return top.join(customer_totals(purchases), "customer_id", "left").select(
         *top.columns, "last_purchase", F.coalesce("monetary", F.lit(0.0)).alias("monetary")

@@ -11,6 +11,7 @@ from ebbline.functions.numeric import edges_below, ratio
 from ebbline.operators.metrics import threshold_sweep
 from ebbline.operators.ordering import running_totals
 from ebbline.operators.scores import riskiest_first
+from ebbline.storage import materialize
 
 RELIABILITY_BINS = 10
 
@@ -22,7 +23,7 @@ def roc_curve(cases: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     their successor by joining on the number flagged, so no window has to span a whole model.
     """
     step = F.col("churners") + F.col("actives")
-    points = threshold_sweep(cases, by).withColumn("flagged", F.col("tp") + F.col("fp"))
+    points = materialize(threshold_sweep(cases, by)).withColumn("flagged", F.col("tp") + F.col("fp"))
     keys = [*by, "flagged", "churners", "actives"]
     steps_out = points.withColumn("flagged", F.col("flagged") - step).where(F.col("flagged") > step)
     corners = points.join(steps_out.select(*keys), keys, "left_anti")

@@ -64,7 +64,7 @@ def precision_at_k(cases: DataFrame, percents: Sequence[int] = (TOP_PERCENT,), b
     ranked = with_rank(cases.select(*by, "customer_id", "score", "churned"), riskiest_first(), by)
 
     def campaign(percent: int) -> dict:
-        contacted = _is_in_top(F.col("rank"), F.col("rank_total"), percent)
+        contacted = _is_in_top(F.col("_rank"), F.col("_rank_total"), percent)
         return {
             "k_percent": percent,
             "contacted": F.count_if(contacted),
@@ -182,7 +182,7 @@ def leaderboard(fold_aucs: DataFrame, name: str = "model_name", tie_break: Colum
         F.count("*").cast("int").alias("folds"),
     )
     ranked = with_rank(materialize(summary), [-F.col("auc_mean"), F.col(name) if tie_break is None else tie_break])
-    place = F.col("rank").cast("int")
+    place = F.col("_rank").cast("int")
     return ranked.select(*summary.columns, place.alias("place"), (place == 1).alias("selected"))
 
 

@@ -1,7 +1,7 @@
 """Exact ranks and running totals that never put a large group into one task.
 
 A window ordered over all customers, or over all customers of one model, runs in a single task. Here the
-sort order is cut into slices of similar size at sampled keys. Each slice is windowed on its own and then
+sort order is cut into slices of similar size at sampled keys. Each slice is windowed in its own task and
 shifted by what the slices before it hold. The sample decides only how even the slices are, never the result.
 
 The input is read up to four times, so it must be repeatable; materialize it first if it is costly.
@@ -26,9 +26,9 @@ _SLICES_PER_TASK = 4
 _SAMPLES_PER_SLICE = 32
 
 
-def with_rank(rows: DataFrame, order: Sequence[Column], by: Sequence[str] = ()) -> DataFrame:
-    """Add each row's ``rank`` from 1 within its ``by`` group, and the group's size as ``rank_total``."""
-    return running_totals(rows, order, {"rank": F.lit(1)}, by)
+def with_rank(rows: DataFrame, order: Sequence[Column], by: Sequence[str] = (), name: str = "_rank") -> DataFrame:
+    """Add each row's rank from 1 within its ``by`` group, and the group's size as ``<name>_total``."""
+    return running_totals(rows, order, {name: F.lit(1)}, by)
 
 
 def running_totals(
@@ -47,9 +47,12 @@ def running_totals(
     keyed = rows.withColumn("_key", key)
     cuts = _sample_cuts(keyed.select("_key"))
     parted = _with_part(keyed, cuts)
-    shared = _shared_parts(parted, counts) if cuts else []
+    shared = []
+    if cuts:
+        shared = _shared_parts(parted, counts)
+        parted = parted.drop("_key").repartitionById(len(cuts) + 1, "_slice")
 
-    window = Window.partitionBy("_part", *by).orderBy(*order)
+    window = Window.partitionBy("_slice", *by).orderBy(*order)
     so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     totals = {}
@@ -57,7 +60,7 @@ def running_totals(
         before, elsewhere = _offsets(shared, name, 3 * (len(cuts) + 1))
         totals[name] = _shifted(F.sum(count).over(so_far), before)
         totals[f"{name}_total"] = _shifted(F.sum(count).over(whole), elsewhere)
-    return parted.drop("_key").withColumns(totals).drop("_part")
+    return parted.drop("_key").withColumns(totals).drop("_slice", "_part")
 
 
 def slice_count(spark: SparkSession, size: int) -> int:
@@ -79,11 +82,11 @@ def _sample_cuts(keys: DataFrame) -> list[dict]:
 
 
 def _with_part(keyed: DataFrame, cuts: list[dict]) -> DataFrame:
-    """Add ``_part``. Each slice has three: for its first group, its inner groups and its last group."""
+    """Add ``_slice`` and ``_part``. A slice has three parts: its first group, its inner groups and its last."""
     ascending = F.sort_array(constant_array(cuts, keyed.schema["_key"].dataType.simpleString()))
     rows = count_below(keyed.withColumn("_cuts", ascending), "_slice", "_cuts", "_key", len(cuts))
     place = "CASE _key.grp WHEN get(_cuts, _slice - 1).grp THEN 0 WHEN get(_cuts, _slice).grp THEN 2 ELSE 1 END"
-    return rows.withColumn("_part", F.expr(f"3 * _slice + {place}")).drop("_cuts", "_slice")
+    return rows.withColumn("_part", F.expr(f"3 * _slice + {place}")).drop("_cuts")
 
 
 def _shared_parts(parted: DataFrame, counts: Mapping[str, Column]) -> list[list[Row]]:

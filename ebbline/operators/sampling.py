@@ -70,9 +70,9 @@ def stratified_split(rows: DataFrame, test_share: float = TEST_SHARE, seed: int
     ranked = with_rank(rows, [shuffle_key(seed, "split"), F.col("customer_id")], ["churned"])
     # With two classes, largest remainder means rounding to nearest; an exact half goes to the churners.
     wide = "decimal(19, 0)"
-    claim = F.col("rank_total").cast(wide) * (2 * places) + F.col("churned")
-    is_test = (2 * F.col("rank") - 1).cast(wide) * size < claim
-    return ranked.withColumn("split", F.when(is_test, "test").otherwise("train")).drop("rank", "rank_total")
+    claim = F.col("_rank_total").cast(wide) * (2 * places) + F.col("churned")
+    is_test = (2 * F.col("_rank") - 1).cast(wide) * size < claim
+    return ranked.withColumn("split", F.when(is_test, "test").otherwise("train")).drop("_rank", "_rank_total")
 
 
 def split_summary(rows: DataFrame) -> DataFrame:
@@ -83,7 +83,7 @@ def split_summary(rows: DataFrame) -> DataFrame:
 def stratified_folds(rows: DataFrame, folds: int = FOLDS, seed: int = SEED) -> DataFrame:
     """Add ``fold`` by dealing out one shuffled class after the other, which evens out classes and totals."""
     ranked = with_rank(rows, [F.col("churned"), shuffle_key(seed, "fold"), F.col("customer_id")])
-    return ranked.withColumn("fold", ((F.col("rank") - 1) % folds).cast("int")).drop("rank", "rank_total")
+    return ranked.withColumn("fold", ((F.col("_rank") - 1) % folds).cast("int")).drop("_rank", "_rank_total")
 
 
 def class_weights(rows: DataFrame) -> DataFrame:

@@ -13,14 +13,17 @@ from ebbline.functions.collections import computed_once, constant_array, quoted
 def count_below(rows: DataFrame, output: str, edges: str, value: str, max_edges: int) -> DataFrame:
     """Add how many of the ascending ``edges`` lie strictly below ``value``.
 
-    The search is a bisection with one projection per step. A loop in a higher-order function would be
+    The search is a bisection with one column per step. A loop in a higher-order function would be
     shorter, but Spark interprets those, which is many times slower.
     """
-    searching = rows.withColumn("_below", F.lit(0))
-    for power in reversed(range(max_edges.bit_length())):
-        probe = f"get({quoted(edges)}, _below + {2**power - 1})"
-        searching = searching.withColumn("_below", F.expr(f"_below + if({probe} < {quoted(value)}, {2**power}, 0)"))
-    return searching.select("*", computed_once(**{output: F.col("_below")})).drop("_below")
+    steps = max_edges.bit_length()
+    found = [f"_found_{step}" for step in range(steps + 1)]
+    chain = [f"0 AS {found[0]}"]
+    for step in range(steps):
+        stride = 2 ** (steps - step - 1)
+        probe = f"get({quoted(edges)}, {found[step]} + {stride - 1})"
+        chain.append(f"{found[step]} + if({probe} < {quoted(value)}, {stride}, 0) AS {found[step + 1]}")
+    return rows.selectExpr("*", *chain).select("*", computed_once(**{output: F.col(found[-1])})).drop(*found)
 
 
 def interpolate(rows: DataFrame, name: str, knots: Sequence[float], values: Sequence[float]) -> DataFrame:

@@ -13,6 +13,8 @@ from ebbline.functions.collections import as_rows, named, quoted
 from ebbline.functions.numeric import is_missing
 from ebbline.session import small_frame
 
+RESERVED_NAMES = ("customer_id", "churned", "split", "fold", "intercept")
+
 
 def require_columns(rows: DataFrame, names: Iterable[str], what: str) -> None:
     """Fail unless ``rows`` has all the columns. ``what`` names the table in the message."""
@@ -22,6 +24,14 @@ def require_columns(rows: DataFrame, names: Iterable[str], what: str) -> None:
         raise InvalidInputError(f"missing columns in {what}: {', '.join(missing)}")
 
 
+def require_features(rows: DataFrame, features: Sequence[str]) -> None:
+    """Fail unless ``rows`` can be trained on: they have a label and the features, and no name is taken."""
+    require_columns(rows, ["churned", *features], "the training rows")
+    taken = [name for name in features if name.lower() in RESERVED_NAMES]
+    if taken:
+        raise InvalidInputError(f"rename these features, whose names training uses itself: {', '.join(taken)}")
+
+
 def require_rows(rows: DataFrame, what: str) -> DataFrame:
     """Return ``rows``, or fail if there are none. Reads only as far as the first row."""
     if rows.isEmpty():

@@ -32,7 +32,8 @@ def report_path(output_dir: str, name: str) -> str:
 
 def write_report(rows: DataFrame, output_dir: str, name: str) -> None:
     """Replace a report. If ``rows`` are sorted, the files keep that order when read by name."""
-    rows.write.mode("overwrite").options(**_CSV_OPTIONS).csv(report_path(output_dir, name))
+    files = rows.coalesce(1) if rows.isLocal() else rows
+    files.write.mode("overwrite").options(**_CSV_OPTIONS).csv(report_path(output_dir, name))
 
 
 def write_reports(reports: Mapping[str, DataFrame], output_dir: str) -> None:

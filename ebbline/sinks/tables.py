@@ -18,34 +18,31 @@ from ebbline.storage import child
 SCORES_TABLE = "churn_scores"
 TREND_TABLE = "churn_over_time"
 
-# The score columns that dashboards know by capitalised names; all others keep theirs.
-_CAPITALISED_COLUMNS = (
-    "first_purchase",
-    "last_purchase",
-    "frequency_lifetime",
-    "monetary_lifetime",
-    "frequency_recent",
-    "monetary_recent",
-    "share_Q1",
-    "share_Q2",
-    "share_Q3",
-    "share_Q4",
-    "frequency_future",
-    "monetary_future",
-    "recency",
-    "days_since_first_purchase",
-    "avg_order_value_lifetime",
-    "avg_order_value_recent",
-    "is_weekly_buyer",
-    "churned",
-    "risk_score",
-    "risk_band",
-    "scored_at",
-    "reference_date",
-)
+# The names under which dashboards know the score columns; all other columns keep theirs.
 REPORTING_NAMES = {
     "customer_id": "CustomerID",
-    **{name: name.title().replace("_", "") for name in _CAPITALISED_COLUMNS},
+    "first_purchase": "FirstPurchase",
+    "last_purchase": "LastPurchase",
+    "frequency_lifetime": "FrequencyLifetime",
+    "monetary_lifetime": "MonetaryLifetime",
+    "frequency_recent": "FrequencyRecent",
+    "monetary_recent": "MonetaryRecent",
+    "share_Q1": "ShareQ1",
+    "share_Q2": "ShareQ2",
+    "share_Q3": "ShareQ3",
+    "share_Q4": "ShareQ4",
+    "frequency_future": "FrequencyFuture",
+    "monetary_future": "MonetaryFuture",
+    "recency": "Recency",
+    "days_since_first_purchase": "DaysSinceFirstPurchase",
+    "avg_order_value_lifetime": "AvgOrderValueLifetime",
+    "avg_order_value_recent": "AvgOrderValueRecent",
+    "is_weekly_buyer": "IsWeeklyBuyer",
+    "churned": "Churned",
+    "risk_score": "RiskScore",
+    "risk_band": "RiskBand",
+    "scored_at": "ScoredAt",
+    "reference_date": "ReferenceDate",
 }
 
 

@@ -1,12 +1,16 @@
 """The paged order API: logged responses, live pulls through a stand-in transport, and the choice of source."""
 
+import io
 import json
 from datetime import datetime
+from urllib.error import HTTPError
 from urllib.parse import parse_qs, urlsplit
+from urllib.response import addinfourl
 
 import pytest
 
 from ebbline.errors import NoSourceError
+from ebbline.kernels.paging import http_get
 from ebbline.plans.ingest import ingest_api_orders
 from ebbline.queries import orders
 from ebbline.session import small_frame
@@ -108,6 +112,21 @@ def test_a_live_pull_asks_properly_retries_and_stops(spark, tmp_path):
     assert TOKEN not in repr(api) + repr(responses.collect())
 
 
+@pytest.mark.parametrize(
+    "failure, expected",
+    [(None, (200, SHORT)), (HTTPError(URL, 429, "slow down", None, None), (429, None)), (TimeoutError(), (None, None))],
+)
+def test_the_default_transport_turns_failures_into_responses(monkeypatch, failure, expected):
+    def urlopen(request, timeout):
+        assert (request.full_url, request.unredirected_hdrs, timeout) == (URL, {"Authorization": TOKEN}, 30)
+        if failure:
+            raise failure
+        return addinfourl(io.BytesIO(SHORT.encode()), {}, URL, 200)
+
+    monkeypatch.setattr("urllib.request.urlopen", urlopen)
+    assert http_get(URL, {"Authorization": TOKEN}, 30) == expected
+
+
 def test_each_setup_reads_its_first_usable_source(spark, data_dir):
     def summary(setup, source, rows):
         customers, times, amounts = zip(*rows)

@@ -59,12 +59,13 @@ def csv_bytes():
     return {name: text.encode("latin-1") for name, text in CSV_FILES.items()}
 
 
-def workbook(rows, shared="", target="worksheets/sheet2.xml"):
+def workbook(rows, shared="", target="worksheets/sheet2.xml", date1904="false"):
     main = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
     relation = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
     parts = {
         "workbook.xml": (
-            f'<workbook {main} xmlns:r="{relation}"><sheets><sheet r:id="b"/><sheet r:id="a"/></sheets></workbook>'
+            f'<workbook {main} xmlns:r="{relation}"><workbookPr date1904="{date1904}"/>'
+            '<sheets><sheet r:id="b"/><sheet r:id="a"/></sheets></workbook>'
         ),
         "_rels/workbook.xml.rels": (
             f'<Relationships><Relationship Id="a" Type="{relation}/worksheet" Target="worksheets/sheet1.xml"/>'
@@ -174,6 +175,24 @@ def test_every_kind_of_cell_is_read_from_the_first_sheet(spark, target):
     assert_same_rows(found.orders, expected)
 
 
+def test_a_workbook_may_count_days_from_1904(spark):
+    found = read_workbooks(file_table(spark, {"f": workbook(SHEET, SHARED_TEXT, date1904="1")}))
+    assert found.orders.where("customer_id = 417").first().invoice_date == datetime(2028, 1, 2, 12)
+
+
+def test_no_damage_to_a_workbook_stops_the_job(spark, small_data_dir):
+    # Made-up damage: a few random bytes of a sound workbook are overwritten.
+    chance, sound = random.Random(9), table_rows(small_data_dir, "order_workbooks")[0]["file_bytes"]
+    files = {}
+    for number in range(300):
+        content = bytearray(sound)
+        for _ in range(3):
+            content[-chance.randrange(1, chance.choice([600, len(sound)]))] = chance.randrange(256)
+        files[str(number)] = bytes(content)
+    found = read_workbooks(file_table(spark, files))
+    assert found.unreadable.count() + found.orders.select("file_name").distinct().count() == len(files)
+
+
 def test_unreadable_workbooks_are_listed_and_give_no_rows(spark, tmp_path):
     good = workbook(SHEET, SHARED_TEXT)
     damaged = {

@@ -104,6 +104,15 @@ def test_the_batch_job_names_the_stage_that_ran_dry(spark, tmp_path, records, st
     assert names(tmp_path) == set()
 
 
+def test_the_batch_job_copes_with_a_handful_of_customers_who_all_churned(spark, tmp_path):
+    records = ["CustomerID,InvoiceDate", *[f"{customer},1/{customer}/2024 0:00" for customer in range(1, 6)]]
+    content = "\n".join([*records, "9,12/1/2024 0:00"]).encode()
+    files = small_frame(spark, [("orders.csv", content)], "file_name string, file_bytes binary")
+    scores = churn_batch_run(OrderSources(csv_files=files), tmp_path).toPandas()
+    assert list(scores.risk_score) == [1.0] * 5
+    assert_banded(scores)
+
+
 def test_exported_scores_are_those_of_the_exact_minimiser(spark, data_dir, tmp_path):
     scores = runs.export_scores(spark, data_dir, tmp_path).toPandas().sort_values("customer_id")
     matrix = run_sql(data_dir, FEATURE_MATRIX).to_pandas().sort_values("customer_id")
@@ -225,6 +234,7 @@ def test_the_command_line_trains_and_then_scores(spark, small_data_dir, tmp_path
     for file in table_rows(small_data_dir, "order_csv_files"):
         (drop / file["file_name"]).write_bytes(file["file_bytes"])
 
+    assert cli.main(["score", "--input", str(drop), "--output", str(today), "--model", str(out / "model")]) == 1
     settings = ["--models", "logistic", "--seed", "7", "--churn-days", "60", "--model-version", "spring"]
     assert cli.main(["batch", "--input", str(drop), "--output", str(out), *settings]) == 0
     assert (manifest(out)["random_state"], manifest(out)["churn_days"]) == (7, 60)

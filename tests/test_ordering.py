@@ -16,7 +16,7 @@ from ebbline.operators.ordering import running_totals, with_rank
 from ebbline.operators.quantiles import exact_quantiles
 from ebbline.operators.search import count_below, interpolate
 from ebbline.session import small_frame
-from tests.support import assert_same_rows, assert_scalable_plan
+from tests.support import assert_same_rows, assert_scalable_plan, plan_of
 
 few_examples = settings(max_examples=12, deadline=None, database=None, suppress_health_check=list(HealthCheck))
 groups = st.sampled_from(["hot", "hot", "hot", "Hot", "", "é\"\\", "😀", None])
@@ -41,15 +41,14 @@ def test_ranking_nothing_gives_nothing(spark):
     assert with_rank(spark.range(0), [F.col("id")]).collect() == []
 
 
-def test_one_group_with_one_score_is_still_shared_among_tasks(spark, configure):
-    # These rows compress so well that Spark would merge their tasks again.
-    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+def test_one_group_with_one_score_is_still_shared_evenly_in_one_shuffle(spark):
     rows = spark.range(600_000).select("id", (F.col("id") < 0).alias("team"), (F.col("id") * 0.0).alias("score"))
-    ranked = with_rank(rows, [F.col("score"), F.col("id")], ["team"])
+    ranked = with_rank(rows, [F.col("score"), F.col("id")], ["team"], name="rank")
     in_id_order = F.every(F.col("rank") == F.col("id") + 1)
     tasks = ranked.groupBy(F.spark_partition_id()).agg(F.count("*"), in_id_order).collect()
     assert all(is_right for _, _, is_right in tasks)
-    assert max(size for _, size, _ in tasks) < 300_000
+    assert max(size for _, size, _ in tasks) < 100_000
+    assert plan_of(ranked).count(") Exchange") == 1
 
 
 @few_examples
