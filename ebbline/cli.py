@@ -1,8 +1,9 @@
-"""The command line: the batch job, the analyst's study, and scoring with a saved model."""
+"""The command line: the batch job, the analyst's study, scoring with a saved model and ready-made queries."""
 
 from __future__ import annotations
 
 import argparse
+import inspect
 import logging
 import os
 from collections.abc import Sequence
@@ -18,6 +19,7 @@ from ebbline.operators.cleaning import TRANSACTION_COLUMNS, clean_orders
 from ebbline.plans.batch_run import churn_batch_run
 from ebbline.plans.scoring import Release, score_current_customers
 from ebbline.plans.study import churn_study_run
+from ebbline.queries.catalog import all_queries
 from ebbline.session import build_session
 from ebbline.sinks.tables import CatalogTables, ParquetTables, TableStore
 from ebbline.sources.api_client import ApiSettings
@@ -36,18 +38,19 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("ebbline").setLevel(logging.INFO)
     try:
-        scores = options.run(SparkSession.getActiveSession() or build_session(options.master), options)
+        options.run(options)
     except (InvalidInputError, NoSourceError) as error:
         log.error("%s", error)
         return 1
-    risk_band_summary(scores).drop("band_order").show()
-    log.info("Results are in %s", options.output)
     return 0
 
 
 def build_parser() -> argparse.ArgumentParser:
     """The commands and their options."""
-    places = argparse.ArgumentParser(add_help=False)
+    cluster = argparse.ArgumentParser(add_help=False)
+    cluster.add_argument("--master", help="Spark master; leave it out under spark-submit")
+
+    places = argparse.ArgumentParser(add_help=False, parents=[cluster])
     places.add_argument("--input", metavar="FOLDER", help="drop folder with order CSV files or workbooks")
     places.add_argument("--output", metavar="FOLDER", required=True, help="receives reports, tables and the model")
     places.add_argument("--namespace", help="publish the tables to this catalog namespace instead of --output")
@@ -55,7 +58,6 @@ def build_parser() -> argparse.ArgumentParser:
     places.add_argument("--api-from", metavar="DATE", help="start of the period to pull")
     places.add_argument("--api-to", metavar="DATE", help="end of the period to pull")
     places.add_argument("--api-page-size", metavar="N", type=int, default=ApiSettings.page_size)
-    places.add_argument("--master", help="Spark master; leave it out under spark-submit")
 
     modelling = argparse.ArgumentParser(add_help=False)
     modelling.add_argument("--seed", type=int, default=ChurnConfig.seed)
@@ -74,10 +76,16 @@ def build_parser() -> argparse.ArgumentParser:
     score = commands.add_parser("score", parents=[places], help="score today's customers with a saved model")
     score.add_argument("--model", metavar="FOLDER", required=True, help="the model folder of an earlier run")
     score.set_defaults(run=_score)
+    query = commands.add_parser("query", parents=[cluster], help="run a ready-made query and store its result")
+    query.add_argument("name", choices=all_queries(), metavar="NAME", help="see the list command")
+    query.add_argument("--data", metavar="FOLDER", required=True, help="holds the Parquet tables")
+    query.add_argument("--output", metavar="FOLDER", required=True, help="receives the result and any reports")
+    query.set_defaults(run=_query)
+    commands.add_parser("list", help="describe the ready-made queries").set_defaults(run=_list)
     return parser
 
 
-def _train(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+def _train(options: argparse.Namespace) -> None:
     config = ChurnConfig(
         seed=options.seed,
         churn_days=options.churn_days,
@@ -86,16 +94,37 @@ def _train(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     )
     learners = dict(zip(MODEL_KINDS, default_candidates(config.seed), strict=True))
     candidates = [learner for kind, learner in learners.items() if kind in options.models]
-    sources = _sources(spark, options)
-    return options.job(sources, options.output, config, candidates, options.calibrated, _store(options))
+    sources = _sources(_session(options), options)
+    _show_bands(options.job(sources, options.output, config, candidates, options.calibrated, _store(options)))
 
 
-def _score(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+def _score(options: argparse.Namespace) -> None:
+    spark = _session(options)
     model, manifest = load_model(spark, options.model)
     release = Release(model, manifest.model_name, manifest.model_version, manifest.calibration_used)
     orders = load_orders(_sources(spark, options), options.output).orders
     transactions = stage(clean_orders(orders).select(*TRANSACTION_COLUMNS))
-    return score_current_customers(release, transactions, _store(options), manifest.churn_days)
+    _show_bands(score_current_customers(release, transactions, _store(options), manifest.churn_days))
+
+
+def _query(options: argparse.Namespace) -> None:
+    query = all_queries()[options.name]
+    places = {"output_dir": options.output} if "output_dir" in inspect.signature(query).parameters else {}
+    result = query(_session(options), options.data, **places)
+    ParquetTables(options.output).replace(f"{options.name}_result", result).show()
+
+
+def _list(options: argparse.Namespace) -> None:
+    for name, query in all_queries().items():
+        print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
+
+
+def _session(options: argparse.Namespace) -> SparkSession:
+    return SparkSession.getActiveSession() or build_session(options.master)
+
+
+def _show_bands(scores: DataFrame) -> None:
+    risk_band_summary(scores).drop("band_order").show()
 
 
 def _sources(spark: SparkSession, options: argparse.Namespace) -> OrderSources:

@@ -1,14 +1,24 @@
-"""Expressions over small arrays and structs."""
+"""Helpers for naming, stacking and reusing columns."""
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Mapping
-from typing import Any
+from collections.abc import Callable, Iterable, Mapping
+from functools import lru_cache, wraps
+from typing import Any, TypeVar
 
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+T = TypeVar("T")
+
+
+def reused(build: Callable[[], T]) -> Callable[[], T]:
+    """Build large fixed expressions once per Spark context, since each of their nodes is a call to the JVM."""
+    for_context = lru_cache(maxsize=1)(lambda context: build())
+    return wraps(build)(lambda: for_context(SparkContext.getOrCreate()))
+
 
 def quoted(name: str) -> str:
     """A column name in backticks, so that dots and spaces in it are taken literally."""

@@ -8,7 +8,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ebbline.functions.collections import quoted
+from ebbline.functions.columns import quoted
 
 _COARSE_UNITS = 1e4
 _FINE_UNITS = 1e6

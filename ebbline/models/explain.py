@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbline.config import DECISION_THRESHOLD, PERMUTATION_REPEATS, SEED
-from ebbline.functions.collections import constant_array, each_of, quoted
+from ebbline.functions.columns import constant_array, each_of, quoted
 from ebbline.functions.numeric import sigmoid
 from ebbline.models.base import ChurnModel, feature_array
 from ebbline.models.trees import NotTreesError, TreeEnsemble

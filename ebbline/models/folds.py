@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ebbline.config import FOLDS, SEED
 from ebbline.errors import EmptyInputError
-from ebbline.functions.collections import quoted
+from ebbline.functions.columns import quoted
 from ebbline.models.base import ChurnModel, Learner
 from ebbline.operators.sampling import ClassCounts, stratified_folds
 from ebbline.operators.validation import require_features

@@ -1,18 +1,17 @@
-"""Choose among learners, or among settings of one, by cross-validated ROC AUC."""
+"""Choose among learners by cross-validated ROC AUC."""
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbline.config import SEED
 from ebbline.errors import InvalidInputError
-from ebbline.functions.collections import constant_array
+from ebbline.functions.columns import constant_array
 from ebbline.models.base import Learner
 from ebbline.models.folds import FoldFits, Folds, fit_folds
 from ebbline.models.logistic import Logistic
@@ -57,18 +56,3 @@ def cross_validate(candidates: Sequence[Learner], folds: Folds) -> CrossValidati
 def leaderboard_report(board: DataFrame, name: str = "model") -> DataFrame:
     """A leaderboard as it is reported, best first."""
     return board.orderBy("place").select(F.col(name).alias("model"), "auc_mean", "auc_std", "folds")
-
-
-def settings_grid(learner: Learner, **choices: Sequence) -> list[Learner]:
-    """A copy of ``learner`` for each combination of settings, named ``<name>: <settings>``."""
-    grid = [dict(zip(choices, values)) for values in itertools.product(*choices.values())]
-    labels = [", ".join(f"{key}={value}" for key, value in settings.items()) for settings in grid]
-    return [replace(learner, name=f"{learner.name}: {label}", **settings) for label, settings in zip(labels, grid)]
-
-
-def tune(grid: Sequence[Learner], folds: Folds) -> DataFrame:
-    """Cross-validate the learners of :func:`settings_grid`, and mark the ``best`` settings of each model."""
-    parts = F.split("model", ": ", 2)
-    board = cross_validate(grid, folds).leaderboard.withColumns({"model": parts[0], "settings": parts[1]})
-    is_best = F.row_number().over(Window.partitionBy("model").orderBy("place")) == 1
-    return board.select("model", "settings", "auc_mean", "auc_std", "folds", "place", is_best.alias("best"))

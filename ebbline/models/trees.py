@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbline.errors import InvalidInputError
-from ebbline.functions.collections import constant_array, each_of, named, quoted
+from ebbline.functions.columns import constant_array, each_of, named, quoted
 from ebbline.functions.numeric import sigmoid
 from ebbline.kernels.trees import Forest, Measure, evaluate_batches, tile_evaluator
 from ebbline.models.base import AveragedModel, ChurnModel, feature_array

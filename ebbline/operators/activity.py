@@ -12,13 +12,12 @@ smallest bundle; several cutoffs and stored state use larger ones.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbline.config import FREQUENCY_THRESHOLD
-from ebbline.functions.collections import as_rows, named
+from ebbline.functions.columns import as_rows, named, reused
 from ebbline.functions.numeric import money_sum, ratio
 from ebbline.functions.temporal import wall_clock, whole_days
 from ebbline.operators.anchors import Anchors, is_future, is_history, is_recent
@@ -104,7 +103,7 @@ def _tally(anchored_bundles: DataFrame, keys: Sequence[str]) -> DataFrame:
     return tallies.where(F.col("frequency_lifetime") > 0)
 
 
-@cache
+@reused
 def _tallies() -> list[Column]:
     def lines(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("lines")).otherwise(0))
@@ -120,7 +119,7 @@ def _tallies() -> list[Column]:
     return named(tallies)
 
 
-@cache
+@reused
 def _activity_columns() -> list[Column | str]:
     """The published columns in order, from the tallies and anchors."""
     cutoff, lines, recent_lines = F.col("cutoff_time"), F.col("frequency_lifetime"), F.col("frequency_recent")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ebbline.config import CHURN_DAYS
 from ebbline.errors import EmptyInputError, InvalidInputError
-from ebbline.functions.collections import named, quoted
+from ebbline.functions.columns import named, quoted
 from ebbline.functions.temporal import wall_clock
 
 

@@ -8,7 +8,7 @@ from datetime import date, datetime, timezone
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ebbline.functions.collections import as_rows, constant_array, named
+from ebbline.functions.columns import as_rows, constant_array, named
 from ebbline.functions.numeric import money_sum, round_half_even
 from ebbline.operators.activity import customer_totals
 from ebbline.operators.joins import join_group_facts

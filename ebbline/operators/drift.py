@@ -8,7 +8,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ebbline.functions.collections import as_rows, quoted
+from ebbline.functions.columns import as_rows, quoted
 from ebbline.functions.numeric import edges_below
 from ebbline.operators.quantiles import exact_quantiles
 

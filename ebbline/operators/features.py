@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbline.config import FREQUENCY_THRESHOLD
-from ebbline.functions.collections import named, quoted
+from ebbline.functions.columns import named, quoted
 from ebbline.functions.numeric import filled, is_missing
 from ebbline.operators.activity import customer_activity, lapsed_before_cutoff
 from ebbline.operators.anchors import Anchors

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ebbline.functions.collections import each_of
+from ebbline.functions.columns import each_of
 from ebbline.storage import materialize
 
 MAX_BROADCAST_ROWS = 10_000

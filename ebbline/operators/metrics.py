@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbline.config import DECISION_THRESHOLD, TOP_PERCENT
-from ebbline.functions.collections import as_rows, named
+from ebbline.functions.columns import as_rows, named
 from ebbline.functions.numeric import ratio, round_half_even
 from ebbline.operators.ordering import running_totals, with_rank
 from ebbline.operators.scores import riskiest_first

@@ -16,7 +16,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ebbline.functions.collections import constant_array, named
+from ebbline.functions.columns import constant_array, named
 from ebbline.operators.search import count_below
 from ebbline.session import shuffle_width
 

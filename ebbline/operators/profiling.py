@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbline.config import CHURN_DAYS
-from ebbline.functions.collections import as_rows, named
+from ebbline.functions.columns import as_rows, named
 from ebbline.functions.numeric import money_sum, round_half_even, rounded_ratio
 from ebbline.functions.temporal import month_label, month_number, wall_clock, whole_days
 from ebbline.operators.anchors import time_anchors

@@ -15,7 +15,7 @@ from operator import or_
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from ebbline.functions.collections import as_rows, quoted
+from ebbline.functions.columns import as_rows, quoted
 from ebbline.operators.ordering import running_totals
 from ebbline.storage import materialize
 

@@ -8,7 +8,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ebbline.functions.collections import as_rows, named
+from ebbline.functions.columns import as_rows, named
 from ebbline.functions.numeric import edges_below, round_half_even, rounded_ratio
 from ebbline.operators.quantiles import exact_quantiles
 

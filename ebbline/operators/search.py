@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ebbline.functions.collections import computed_once, constant_array, quoted
+from ebbline.functions.columns import computed_once, constant_array, quoted
 
 
 def count_below(rows: DataFrame, output: str, edges: str, value: str, max_edges: int) -> DataFrame:

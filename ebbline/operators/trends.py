@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbline.config import CHURN_DAYS
-from ebbline.functions.collections import as_rows
+from ebbline.functions.columns import as_rows
 from ebbline.functions.temporal import duration, month_label, month_number, month_start
 from ebbline.operators.bands import BANDS
 

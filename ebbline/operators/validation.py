@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbline.errors import EmptyInputError, InvalidInputError
-from ebbline.functions.collections import as_rows, named, quoted
+from ebbline.functions.columns import as_rows, named, quoted
 from ebbline.functions.numeric import is_missing
 from ebbline.session import small_frame
 

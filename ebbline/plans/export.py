@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ebbline.config import ChurnConfig
 from ebbline.errors import InvalidInputError
-from ebbline.functions.collections import quoted
+from ebbline.functions.columns import quoted
 from ebbline.models.base import Learner
 from ebbline.models.calibration import calibrate
 from ebbline.models.store import save_model

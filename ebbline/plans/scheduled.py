@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbline.errors import InvalidInputError
-from ebbline.functions.collections import named
+from ebbline.functions.columns import named
 from ebbline.operators.bands import band_order
 from ebbline.sinks.batch_tables import BatchTable
 from ebbline.storage import child

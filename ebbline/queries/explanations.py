@@ -12,7 +12,6 @@ from ebbline.models.base import Learner
 from ebbline.models.selection import default_candidates
 from ebbline.operators.features import ORDER_FEATURES
 from ebbline.queries import inputs
-from ebbline.queries.training import holdout
 from ebbline.session import concurrently
 from ebbline.sinks.reports import write_report
 from ebbline.storage import materialize
@@ -49,7 +48,7 @@ def explain_trained_models(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, candidates: list[Learner] | None = None
 ) -> DataFrame:
     """Train the candidates on one split and explain each on the held-out customers; also a CSV report."""
-    split = holdout(spark, data_dir)
+    split = inputs.holdout(spark, data_dir)
 
     def explained(learner: Learner) -> DataFrame:
         importance = explain.feature_importance(learner.fit(split.train, split.features), split.test)

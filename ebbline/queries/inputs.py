@@ -14,6 +14,8 @@ from ebbline.operators.cleaning import TRANSACTION_COLUMNS, clean_orders
 from ebbline.operators.features import ORDER_FEATURES, feature_matrix
 from ebbline.operators.scores import labelled, probability_scores
 from ebbline.plans.scoring import Release
+from ebbline.plans.training import Holdout
+from ebbline.sources.loader import OrderSources
 from ebbline.sources.tables import read_table
 from ebbline.storage import new_folder
 
@@ -32,6 +34,12 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return folder
 
 
+def stored_sources(spark: SparkSession, data_dir: str) -> OrderSources:
+    """The logged API responses, CSV files and workbooks."""
+    tables = ("order_api_pages", "order_csv_files", "order_workbooks")
+    return OrderSources(*[read_table(spark, data_dir, name) for name in tables])
+
+
 def transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer, time and amount of the clean order lines."""
     return clean_orders(read_table(spark, data_dir, "order_lines")).select(*TRANSACTION_COLUMNS)
@@ -69,6 +77,11 @@ def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled(read_table(spark, data_dir, "model_inputs"))
 
 
+def holdout(spark: SparkSession, data_dir: str) -> Holdout:
+    """Those rows, split into training and test customers."""
+    return Holdout.draw(read_table(spark, data_dir, "model_inputs"), INPUT_FEATURES)
+
+
 def saved_logistic(spark: SparkSession, data_dir: str) -> Release:
     """The saved logistic model."""
     return Release(LogisticModel.from_table(read_table(spark, data_dir, "model_terms")), Logistic.name)

@@ -16,12 +16,6 @@ from ebbline.sources import api_pages, csv_files, loader
 from ebbline.sources.tables import read_table
 
 
-def stored_sources(spark: SparkSession, data_dir: str) -> loader.OrderSources:
-    """The logged API responses, CSV files and workbooks of a data folder."""
-    tables = ("order_api_pages", "order_csv_files", "order_workbooks")
-    return loader.OrderSources(*[read_table(spark, data_dir, name) for name in tables])
-
-
 def api_pull_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each API pull got and why it stopped, so that partial pulls are noticed."""
     return api_pages.audit_pulls(read_table(spark, data_dir, "order_api_pages"))
@@ -52,7 +46,7 @@ def ingest_workbook_orders(spark: SparkSession, data_dir: str, output_dir: str |
 
 def load_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Which source is used, and what it holds, with all sources, without the API, and with only workbooks."""
-    folder, sources = inputs.output_folder(spark, output_dir), stored_sources(spark, data_dir)
+    folder, sources = inputs.output_folder(spark, output_dir), inputs.stored_sources(spark, data_dir)
     setups = {
         "all": sources,
         "files": replace(sources, api_responses=None),

@@ -10,7 +10,6 @@ from ebbline.models.logistic import Logistic
 from ebbline.operators.features import customer_table
 from ebbline.plans import batch_run, export, study
 from ebbline.queries import inputs
-from ebbline.queries.orders import stored_sources
 from ebbline.sinks.reports import read_report
 from ebbline.sinks.tables import SCORES_TABLE
 from ebbline.sources.loader import OrderSources
@@ -25,7 +24,7 @@ def churn_batch_run(
 ) -> DataFrame:
     """Load orders, choose, calibrate and explain a model, and publish risk scores, reports and the model."""
     folder = inputs.output_folder(spark, output_dir)
-    scores = batch_run.churn_batch_run(stored_sources(spark, data_dir), folder, candidates=candidates)
+    scores = batch_run.churn_batch_run(inputs.stored_sources(spark, data_dir), folder, candidates=candidates)
     return scores.select(*_HISTORY, "monetary_lifetime", "segment", *_OUTCOME, "reference_date", "model_name")
 
 

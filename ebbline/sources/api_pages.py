@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ebbline.functions.collections import computed_once, quoted
+from ebbline.functions.columns import computed_once, quoted
 from ebbline.functions.parsing import parse_id, parse_instant, parse_number
 from ebbline.session import spread
 from ebbline.storage import stage

@@ -6,12 +6,10 @@ Here each file is cut into records and fields by SQL expressions instead, and no
 
 from __future__ import annotations
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ebbline.functions.collections import computed_once, constant_array, named
+from ebbline.functions.columns import computed_once, constant_array, named, reused
 from ebbline.functions.csv_text import split_fields, split_records, unquote
 from ebbline.session import spread
 from ebbline.sources.order_fields import HEADINGS, ORDER_FIELDS, typed_fields
@@ -45,7 +43,7 @@ def _records(files: DataFrame) -> DataFrame:
     )
 
 
-@cache
+@reused
 def _field_positions() -> Column:
     """For each order field, the first position from 0 at which the header has one of its names, or -1."""
     renamed = F.map_from_arrays(constant_array(HEADINGS, "string"), constant_array(HEADINGS.values(), "string"))
@@ -54,7 +52,7 @@ def _field_positions() -> Column:
     return F.transform(wanted, lambda name: F.array_position(names, name).cast("int") - 1)
 
 
-@cache
+@reused
 def _field_texts() -> list[Column]:
     positions = {name: F.col("positions")[index] for index, name in enumerate(ORDER_FIELDS)}
     texts = {name: F.nullif(unquote(F.get("fields", position)), F.lit("")) for name, position in positions.items()}

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ebbline.functions.collections import computed_once
+from ebbline.functions.columns import computed_once, reused
 from ebbline.functions.parsing import parse_id, parse_number, parse_time
 from ebbline.operators.cleaning import STANDARD_NAMES, derive_sales_amount
 
@@ -31,7 +29,7 @@ def typed_fields(text: DataFrame, stored_time: Column | None = None) -> DataFram
     return derive_sales_amount(typed.withColumn("sales_amount", amount)).select("file_name", *ORDER_FIELDS)
 
 
-@cache
+@reused
 def _parsed_fields() -> dict[str, Column]:
     readers = {"invoice_date": parse_time, "customer_id": parse_id}
     readers |= dict.fromkeys(["quantity", "unit_price", "sales_amount"], parse_number)

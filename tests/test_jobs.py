@@ -242,3 +242,12 @@ def test_the_command_line_trains_and_then_scores(spark, small_data_dir, tmp_path
     assert cli.main(["score", "--input", str(drop), "--output", str(today), "--model", str(out / "model")]) == 0
     current = spark.read.parquet(ParquetTables(today).path("current_scores")).toPandas()
     assert len(current) > len(report_rows(out, "churn_scores")) and set(current.model_version) == {"spring"}
+
+
+def test_the_command_line_lists_and_runs_queries(spark, small_data_dir, tmp_path, capsys):
+    assert cli.main(["list"]) == 0
+    assert "\nmonthly_volume: Transactions per calendar month" in capsys.readouterr().out
+    for name in ("monthly_volume", "risk_band_summary"):
+        assert cli.main(["query", name, "--data", small_data_dir, "--output", str(tmp_path)]) == 0
+    assert names(tmp_path / "tables") == {"monthly_volume_result", "risk_band_summary_result"}
+    assert names(tmp_path / "reports") == {"riskband_summary"}

@@ -10,7 +10,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from ebbline.functions.collections import constant_array
+from ebbline.functions.columns import constant_array
 from ebbline.operators import joins
 from ebbline.operators.ordering import running_totals, with_rank
 from ebbline.operators.quantiles import exact_quantiles
