@@ -58,6 +58,7 @@ def build_parser() -> argparse.ArgumentParser:
     places.add_argument("--api-from", metavar="DATE", help="start of the period to pull")
     places.add_argument("--api-to", metavar="DATE", help="end of the period to pull")
     places.add_argument("--api-page-size", metavar="N", type=int, default=ApiSettings.page_size)
+    places.add_argument("--api-strict", action="store_true", help="fail if a pull breaks off before its last page")
 
     modelling = argparse.ArgumentParser(add_help=False)
     modelling.add_argument("--seed", type=int, default=ChurnConfig.seed)
@@ -134,6 +135,7 @@ def _sources(spark: SparkSession, options: argparse.Namespace) -> OrderSources:
         from_date=options.api_from,
         to_date=options.api_to,
         page_size=options.api_page_size,
+        require_complete=options.api_strict,
     )
     if options.api_url and not api.enabled:
         log.warning("Not using the API, because %s is not set", API_KEY_VARIABLE)

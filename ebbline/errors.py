@@ -11,3 +11,7 @@ class EmptyInputError(InvalidInputError):
 
 class NoSourceError(FileNotFoundError):
     """None of the enabled order sources has any input."""
+
+
+class PartialPullError(InvalidInputError):
+    """The order API stopped answering properly before the last page."""

@@ -19,7 +19,7 @@ from ebbline.models.base import AveragedModel, ChurnModel, feature_array
 from ebbline.models.mllib import MllibModel
 from ebbline.operators.validation import require_columns
 from ebbline.session import concurrently, shuffle_width
-from ebbline.storage import child, materialize, new_folder
+from ebbline.storage import child, materialize, scratch_folder
 
 # The most nodes that one task holds, and the most rows that it meets them with when trees are shared out.
 NODES_PER_TASK = 20_000
@@ -123,7 +123,7 @@ def _tree_table(spark: SparkSession, model: ChurnModel, scale: float = 1.0) -> D
     else:
         raise NotTreesError(f"{type(getattr(model, 'fitted', model)).__name__} is not a sum of trees")
 
-    folder = new_folder(spark, "trees")
+    folder = scratch_folder(spark, "trees")
     model.fitted.write().session(spark).save(folder)
     splits = node["leftChild"] >= 0
     fields = {

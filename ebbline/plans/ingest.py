@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ebbline.functions.numeric import money_sum
 from ebbline.operators.cleaning import KEPT, OUTCOMES, clean_orders, line_outcome
 from ebbline.session import concurrently
-from ebbline.sinks.reports import snapshot_orders, write_report
+from ebbline.sinks.reports import UNREADABLE_WORKBOOKS, snapshot_orders, write_report
 from ebbline.sinks.tables import ParquetTables
 from ebbline.sources.api_client import ApiSettings
 from ebbline.sources.api_pages import read_api_orders
@@ -20,7 +20,6 @@ from ebbline.storage import stage
 
 TRANSACTIONS_TABLE = "transactions"
 REJECTS_TABLE = "rejects"
-UNREADABLE_REPORT = "unreadable_workbooks"
 
 
 def ingest_api_orders(responses: DataFrame, output_dir: str, api: ApiSettings = ApiSettings()) -> DataFrame:
@@ -53,6 +52,6 @@ def ingest_workbook_orders(files: DataFrame, output_dir: str) -> DataFrame:
     orders, unreadable = read_workbooks(files)
     writes = [
         partial(ParquetTables(output_dir).replace, TRANSACTIONS_TABLE, clean_orders(orders)),
-        partial(write_report, unreadable, output_dir, UNREADABLE_REPORT),
+        partial(write_report, unreadable, output_dir, UNREADABLE_WORKBOOKS),
     ]
     return concurrently(files.sparkSession, writes)[0]

@@ -62,3 +62,54 @@ checks AS (
 )
 SELECT *, violations = 0 AS passed FROM checks
 """
+
+_JUDGED_PAGES = """
+SELECT pull_id, page_no, records,
+       CASE WHEN http_status IS NULL OR http_status >= 400 THEN 'failed' WHEN records IS NULL THEN 'malformed'
+            WHEN len(records) = 0 THEN 'empty' WHEN len(records) < page_limit THEN 'short' ELSE 'full' END AS verdict
+FROM (
+    SELECT *, if(json_valid(response_body), response_body, NULL)::JSON AS body,
+           if(json_type(body) = 'ARRAY', body, body -> 'data') AS listed,
+           if(json_type(listed) = 'ARRAY', json_extract(listed, '$[*]'), NULL) AS records
+    FROM (SELECT DISTINCT * FROM order_api_pages WHERE page_no BETWEEN 1 AND 10000)
+)
+"""
+
+API_PULL_AUDIT = f"""
+WITH judged AS ({_JUDGED_PAGES}),
+asked AS (
+    SELECT pull_id, 1 AS page_no FROM order_api_pages
+    UNION SELECT pull_id, page_no + 1 FROM judged WHERE verdict = 'full'
+),
+stops AS (
+    SELECT pull_id, arg_min(coalesce(verdict, 'missing'), page_no) AS reason, min(page_no) AS stop
+    FROM asked LEFT JOIN judged USING (pull_id, page_no) WHERE verdict IS DISTINCT FROM 'full' GROUP BY ALL
+)
+SELECT stops.pull_id, if(stop > 10000, 'max_pages', reason) AS stop_reason, least(stop, 10000) AS stop_page,
+       count(page_no) AS pages_accepted, coalesce(sum(len(judged.records)), 0)::BIGINT AS records
+FROM stops LEFT JOIN judged ON stops.pull_id = judged.pull_id AND page_no < stop + (reason = 'short')::INT
+GROUP BY ALL
+"""
+
+API_TRANSACTIONS = rf"""
+WITH accepted AS (
+    SELECT pull_id, unnest(judged.records) AS record
+    FROM ({_JUDGED_PAGES}) AS judged JOIN ({API_PULL_AUDIT}) USING (pull_id) WHERE page_no <= pages_accepted
+),
+texts AS (
+    SELECT pull_id,
+           trim(coalesce(record ->> '$.customer.id', record ->> '$."customer.id"', record ->> 'customer_id')) AS id,
+           trim(coalesce(record ->> 'created_at', record ->> 'order_date')) AS written,
+           try_cast(coalesce(record ->> 'total', record ->> 'amount') AS DOUBLE) AS amount
+    FROM accepted
+),
+typed AS (
+    SELECT *, try_cast(id AS DECIMAL(38, 19)) AS number, regexp_extract(written, '[+-]\d\d:\d\d$') AS zone,
+           try_cast(regexp_replace(written, '(Z|[+-]\d\d:\d\d)$', '') AS TIMESTAMP)
+           - to_minutes(if(zone = '', 0, zone[1:3]::INT * 60 + (zone[1] || zone[5:6])::INT)) AS invoice_date
+    FROM texts WHERE regexp_full_match(written, '\d\d\d\d-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)?')
+)
+SELECT pull_id, try_cast(number AS BIGINT) AS customer_id, invoice_date,
+       if(isfinite(amount) AND amount > 0, amount, 0) AS sales_amount
+FROM typed WHERE number = customer_id AND invoice_date IS NOT NULL
+"""

@@ -80,7 +80,10 @@ walk AS (
     SELECT customer_id, tree_id, if(amount <= threshold, left_pos, right_pos)
     FROM walk JOIN nodes USING (tree_id, pos) JOIN amounts USING (customer_id, feature)
 ),
-sums AS (SELECT customer_id, sum(leaf_value) AS total FROM walk JOIN nodes USING (tree_id, pos) GROUP BY ALL)
+sums AS (
+    SELECT customer_id, list_reduce(list(leaf_value ORDER BY tree_id), lambda total, leaf: total + leaf) AS total
+    FROM walk JOIN nodes USING (tree_id, pos) WHERE feature IS NULL GROUP BY customer_id
+)
 SELECT customer_id, coalesce(total, 0) AS margin, 1 / (1 + exp(-margin)) AS score, churned
 FROM matrix LEFT JOIN sums USING (customer_id)
 """

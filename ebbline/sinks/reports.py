@@ -13,6 +13,7 @@ from ebbline.session import concurrently
 from ebbline.storage import child
 
 API_SNAPSHOT = "orders_api_export"
+UNREADABLE_WORKBOOKS = "unreadable_workbooks"
 
 _CSV_OPTIONS = {
     "header": True,

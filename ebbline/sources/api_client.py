@@ -11,6 +11,7 @@ from urllib.parse import urlencode
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ebbline.errors import PartialPullError
 from ebbline.functions.temporal import in_utc
 from ebbline.kernels.paging import Transport, fetch_pages, http_get
 from ebbline.sources.api_pages import DATE_FIELD, FULL, MAX_PAGES, parse_pages
@@ -29,6 +30,7 @@ class ApiSettings:
         api_key: Bearer token. It stays out of plans, logs and stored responses.
         from_date: Optional start of the period to pull.
         to_date: Optional end of the period to pull.
+        require_complete: Fail if a pull breaks off, instead of going on with the pages before the break.
         connections: Most requests in flight at once.
         retry_waits: Seconds to wait before each further attempt at a page.
         transport: Makes one request. Replace it to use a proxy or another HTTP client.
@@ -43,6 +45,7 @@ class ApiSettings:
     max_pages: int = MAX_PAGES
     date_field: str = DATE_FIELD
     timeout_seconds: float = 30
+    require_complete: bool = False
     connections: int = 8
     retry_waits: tuple[float, ...] = (1, 5)
     transport: Transport = http_get
@@ -79,8 +82,8 @@ def pull_responses(spark: SparkSession, api: ApiSettings) -> DataFrame:
         "fetched_at": in_utc(F.current_timestamp()),
     }
     logged = spark.read.schema(SCHEMAS["order_api_pages"])
-    folder, waves, first = new_folder(spark, "api-pull"), [], 1
-    while first <= api.max_pages:
+    folder, waves, first, stop = new_folder(spark, "api-pull"), [], 1, None
+    while stop is None and first <= api.max_pages:
         end = min(first + max(api.connections, first // 4), api.max_pages + 1)
         numbers = spark.range(first, end, numPartitions=api.connections).selectExpr("int(id) AS page_no")
         responses = numbers.mapInArrow(fetch, "page_no int, http_status int, response_body string")
@@ -89,9 +92,11 @@ def pull_responses(spark: SparkSession, api: ApiSettings) -> DataFrame:
 
         pages = parse_pages(logged.parquet(waves[-1]), api.date_field, api.max_pages)
         stop = pages.where(F.col("verdict") != FULL).select("page_no", "verdict").orderBy("page_no").first()
-        if stop:
-            complete = stop.verdict in ("short", "empty")
-            log.log(logging.INFO if complete else logging.WARNING, "The pull stopped at page %d: %s", *stop)
-            break
         first = end
+
+    page, reason = stop or (api.max_pages, "max_pages")
+    if reason not in ("short", "empty"):
+        if api.require_complete:
+            raise PartialPullError(f"the pull broke off at page {page}: {reason}")
+        log.warning("The pull broke off at page %d (%s), so later orders are missing", page, reason)
     return logged.parquet(*waves)

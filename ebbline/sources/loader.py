@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ebbline.errors import NoSourceError
 from ebbline.operators.cleaning import clean_orders
-from ebbline.sinks.reports import snapshot_orders
+from ebbline.sinks.reports import UNREADABLE_WORKBOOKS, snapshot_orders, write_report
 from ebbline.sources.api_client import ApiSettings, pull_responses
 from ebbline.sources.api_pages import read_api_orders
 from ebbline.sources.csv_files import read_order_files
@@ -18,14 +20,19 @@ from ebbline.sources.folders import read_folder
 from ebbline.sources.workbooks import read_workbooks
 from ebbline.storage import exists, stage
 
+Source = DataFrame | Callable[[], DataFrame] | None
+
 
 @dataclass(frozen=True)
 class OrderSources:
-    """The enabled sources: logged API responses, and tables of ``file_name`` and ``file_bytes``."""
+    """Logged API responses, and tables of ``file_name`` and ``file_bytes``.
+
+    A source is None if it is off. It may be a function, which is called only if that source's turn comes.
+    """
 
-    api_responses: DataFrame | None = None
-    csv_files: DataFrame | None = None
-    workbooks: DataFrame | None = None
+    api_responses: Source = None
+    csv_files: Source = None
+    workbooks: Source = None
     api: ApiSettings = ApiSettings()
 
     @classmethod
@@ -33,9 +40,9 @@ class OrderSources:
         """The files of a drop folder, and a fresh pull if the API is enabled."""
         has_folder = folder is not None and exists(spark, folder)
         return cls(
-            api_responses=pull_responses(spark, api) if api.enabled else None,
-            csv_files=read_csv_folder(spark, folder) if has_folder else None,
-            workbooks=read_folder(spark, folder, "*.xlsx") if has_folder else None,
+            api_responses=partial(pull_responses, spark, api) if api.enabled else None,
+            csv_files=partial(read_csv_folder, spark, folder) if has_folder else None,
+            workbooks=partial(read_folder, spark, folder, "*.xlsx") if has_folder else None,
             api=api,
         )
 
@@ -50,20 +57,23 @@ class LoadedOrders(NamedTuple):
 def load_orders(sources: OrderSources, output_dir: str) -> LoadedOrders:
     """Read the first usable source whole; sources are never mixed.
 
-    The API is usable if it delivered a record, and its orders are then also kept as a CSV snapshot in
-    ``output_dir``. A kind of file is usable if there is one.
+    The API is usable if it delivered a record, and a kind of file if there is one. ``output_dir`` receives a
+    snapshot of what the API delivered, or the list of workbooks that could not be read.
     """
-    if sources.api_responses is not None:
-        orders = stage(read_api_orders(sources.api_responses, sources.api.date_field, sources.api.max_pages))
+    if (responses := _if_filled(sources.api_responses)) is not None:
+        orders = stage(read_api_orders(responses, sources.api.date_field, sources.api.max_pages))
         if not orders.isEmpty():
             snapshot_orders(clean_orders(orders), output_dir)
             return LoadedOrders("api", orders)
-    if _has_files(sources.csv_files):
-        return LoadedOrders("csv", read_order_files(sources.csv_files))
-    if _has_files(sources.workbooks):
-        return LoadedOrders("xlsx", read_workbooks(sources.workbooks).orders)
+    if (files := _if_filled(sources.csv_files)) is not None:
+        return LoadedOrders("csv", read_order_files(files))
+    if (files := _if_filled(sources.workbooks)) is not None:
+        orders, unreadable = read_workbooks(files)
+        write_report(unreadable, output_dir, UNREADABLE_WORKBOOKS)
+        return LoadedOrders("xlsx", orders)
     raise NoSourceError("no orders found: the API is off or delivered nothing, and there is no CSV file or workbook")
 
 
-def _has_files(files: DataFrame | None) -> bool:
-    return files is not None and not files.isEmpty()
+def _if_filled(source: Source) -> DataFrame | None:
+    rows = source() if callable(source) else source
+    return None if rows is None or rows.isEmpty() else rows

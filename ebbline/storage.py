@@ -13,6 +13,9 @@ from ebbline.errors import InvalidInputError
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# A reader may unpack a whole row group at once, which matters when rows hold pages or pieces of files.
+_ROW_GROUP_BYTES = 16 << 20
+
 
 def child(folder: str, *names: str) -> str:
     """The path of ``names`` inside ``folder``, which may be a URI."""
@@ -37,6 +40,15 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return child(shared_folder(spark), "ebbline", f"{purpose}-{uuid.uuid4().hex}")
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path in a folder that is made here and now, and removed when the application ends."""
+    folder = new_folder(spark, "scratch")
+    system, path = _resolve(spark, folder)
+    system.mkdirs(path)
+    system.deleteOnExit(path)
+    return child(folder, purpose)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where the result outlives lost executors."""
     shared_folder(rows.sparkSession)
@@ -45,8 +57,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def stage(rows: DataFrame) -> DataFrame:
     """Like :func:`materialize`, but as Parquet: slower to start, and far quicker to read again when large."""
-    folder = new_folder(rows.sparkSession, "stage")
-    rows.write.parquet(folder)
+    folder = scratch_folder(rows.sparkSession, "stage")
+    rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

@@ -1,5 +1,6 @@
 """A small made-up data folder full of ties, gaps and values that sit exactly on a boundary."""
 
+import json
 import math
 import random
 import shutil
@@ -21,6 +22,7 @@ def write_awkward_tables(folder, template_dir):
         "order_lines": _order_lines(chance),
         "model_outputs": _model_outputs(chance),
         "model_inputs": _model_inputs(chance),
+        "order_api_pages": _api_pages(chance),
     }.items():
         write_table(folder, name, list(rows), template_dir)
     for name in ("model_terms", "model_trees"):
@@ -80,3 +82,27 @@ def _model_inputs(chance):
     for customer in range(60):
         values = {f"f{number}": chance.choice([chance.gauss(number, 2)] * 6 + [math.nan, None]) for number in range(5)}
         yield {"customer_id": customer, **values, "f5": 0.1, "churned": chance.choice([0, 0, 0, 1, 1, 3, None])}
+
+
+def _api_pages(chance):
+    ids = [5, 5.0, " 6 ", 2**62, 5.5, "guest", None]
+    times = ["2024-03-10T02:30:00Z", "2024-11-03 01:30:00.25-05:30", "2024-01-01T00:00:00+02:00", "2023-02-29 00:00:00"]
+
+    def order():
+        named = {"customer": {"id": chance.choice(ids)}, "customer.id": chance.choice(ids), "customer_id": 9}
+        dated = {"created_at": chance.choice([*times, "pending", None]), "order_date": times[0]}
+        priced = {"total": chance.choice([2.5, "1.5e1", -1, "n/a", None]), "amount": 7}
+        return {key: value for key, value in (named | dated | priced).items() if chance.random() < 0.8}
+
+    for pull in range(40):
+        for page_no in chance.sample(range(-1, 7), 7):
+            orders = [order() for _ in range(chance.choice([3] * 8 + [0, 2, 4]))]
+            body = json.dumps(chance.choice([orders, {"data": orders}]))
+            row = {
+                "pull_id": pull,
+                "page_no": page_no,
+                "page_limit": 3,
+                "http_status": chance.choice([200] * 20 + [400, None]),
+                "response_body": chance.choice([body] * 20 + [body[:-1], "{}", None]),
+            }
+            yield from [row] * chance.choice([1, 1, 2])

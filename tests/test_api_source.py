@@ -2,6 +2,7 @@
 
 import io
 import json
+from dataclasses import replace
 from datetime import datetime
 from urllib.error import HTTPError
 from urllib.parse import parse_qs, urlsplit
@@ -9,7 +10,7 @@ from urllib.response import addinfourl
 
 import pytest
 
-from ebbline.errors import NoSourceError
+from ebbline.errors import NoSourceError, PartialPullError
 from ebbline.kernels.paging import http_get
 from ebbline.plans.ingest import ingest_api_orders
 from ebbline.queries import orders
@@ -112,6 +113,17 @@ def test_a_live_pull_asks_properly_retries_and_stops(spark, tmp_path):
     assert TOKEN not in repr(api) + repr(responses.collect())
 
 
+@pytest.mark.parametrize("max_pages, reason", [(2, "max_pages"), (9, "failed")])
+def test_a_pull_that_breaks_off_is_noticed(spark, caplog, max_pages, reason):
+    body = FULL
+    api = ApiSettings(URL, TOKEN, page_size=2, max_pages=max_pages, connections=2)
+    api = replace(api, transport=lambda url, *_: (404, None) if url.endswith("page=3") else (200, body))
+    assert audit_pulls(pull_responses(spark, api), max_pages).first().records == 4
+    assert reason in caplog.text
+    with pytest.raises(PartialPullError, match=reason):
+        pull_responses(spark, replace(api, require_complete=True))
+
+
 @pytest.mark.parametrize(
     "failure, expected",
     [(None, (200, SHORT)), (HTTPError(URL, 429, "slow down", None, None), (429, None)), (TimeoutError(), (None, None))],

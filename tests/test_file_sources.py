@@ -15,6 +15,7 @@ from ebbline.sinks.tables import ParquetTables
 from ebbline.sources import csv_files
 from ebbline.sources.csv_folder import read_csv_folder
 from ebbline.sources.folders import read_folder
+from ebbline.sources.loader import OrderSources, load_orders
 from ebbline.sources.workbooks import read_workbooks
 from tests import plain_readers
 from tests.support import assert_same_rows, report_rows, table_rows
@@ -205,3 +206,6 @@ def test_unreadable_workbooks_are_listed_and_give_no_rows(spark, tmp_path):
     transactions = ingest.ingest_workbook_orders(read_folder(spark, folder, "*.xlsx"), tmp_path / "out")
     assert [row.file_name for row in transactions.collect()] == ["good.xlsx"]
     assert {row["file_name"] for row in report_rows(tmp_path / "out", "unreadable_workbooks")} == set(damaged)
+
+    assert load_orders(OrderSources.open(spark, folder), tmp_path / "run").source == "xlsx"
+    assert len(report_rows(tmp_path / "run", "unreadable_workbooks")) == len(damaged)

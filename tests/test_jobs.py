@@ -10,19 +10,22 @@ from pyspark.sql import functions as F
 
 from ebbline import cli
 from ebbline.errors import EmptyInputError, InvalidInputError
-from ebbline.models.logistic import Logistic
+from ebbline.models.logistic import Logistic, LogisticModel, Term
 from ebbline.models.mllib import BoostedTrees, RandomForest
 from ebbline.operators.anchors import Anchors
 from ebbline.operators.features import ORDER_FEATURES
+from ebbline.operators.trends import churn_trend_snapshot
 from ebbline.plans import export
 from ebbline.plans.batch_run import churn_batch_run
 from ebbline.plans.incremental import CustomerRefresh
 from ebbline.plans.scheduled import ScoreLedger
-from ebbline.queries import runs
+from ebbline.plans.scoring import Release, score_customers
+from ebbline.queries import runs, scoring
 from ebbline.queries.customers_sql import FEATURE_MATRIX, LABELLED_ACTIVITY
+from ebbline.queries.scoring_sql import SCORE_LEDGER
 from ebbline.session import small_frame
 from ebbline.sinks import batch_tables
-from ebbline.sinks.tables import CatalogTables, ParquetTables
+from ebbline.sinks.tables import CatalogTables, ParquetTables, publish_tables
 from ebbline.sources.loader import OrderSources
 from ebbline.sources.tables import SCHEMAS
 from tests import plain_readers
@@ -174,6 +177,42 @@ def test_an_export_refuses_bad_input(six_customers):
             export.Population.checked(customers, ANCHORS, features, matrix)
 
 
+def test_publishing_refuses_scores_without_ids(tmp_path, six_customers):
+    scores = six_customers.withColumns({"risk_score": F.lit(0.5), "risk_band": F.lit("Low")})
+    with pytest.raises(InvalidInputError, match="customer_id"):
+        publish_tables(scores.drop("customer_id"), churn_trend_snapshot(scores), ParquetTables(tmp_path))
+    assert names(tmp_path) == set()
+
+
+def test_a_saved_model_must_find_its_features_but_may_be_extreme(six_customers):
+    def scores(feature):
+        release = Release(LogisticModel((Term(feature, 75.0, 1e-300, 1e300),)), "steep")
+        return score_customers(release, six_customers, ANCHORS.reference.date()).orderBy("customer_id").collect()
+
+    assert [row.risk_score for row in scores("recency")] == [0, 0, 0, 1, 1, 1]
+    with pytest.raises(InvalidInputError, match="tenure"):
+        scores("tenure")
+
+
+def test_scheduled_scoring_resumes_with_the_first_unfinished_run(spark, small_data_dir, tmp_path):
+    write_marker, markers = batch_tables.touch, []
+
+    def interrupted_once(session, file):
+        markers.append(file)
+        if len(markers) == 3:
+            raise OSError("stopped by the test")
+        write_marker(session, file)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(batch_tables, "touch", interrupted_once)
+        with pytest.raises(OSError):
+            scoring.scheduled_score_upsert(spark, small_data_dir, tmp_path)
+        for _ in range(2):
+            ledger = scoring.scheduled_score_upsert(spark, small_data_dir, tmp_path)
+            assert_matches_sql(ledger, small_data_dir, SCORE_LEDGER)
+    assert len(markers) == 5
+
+
 def test_any_division_into_loads_gives_the_same_customers(spark, small_data_dir, tmp_path):
     rows = [tuple(row.values()) for row in table_rows(small_data_dir, "order_lines")]
     late = random.Random(4).sample(rows[1::2], len(rows) // 2)
