@@ -98,11 +98,12 @@ def page_through(responses):
     pages = {(row["pull_id"], row["page_no"]): row for row in responses}
     for pull in {pull for pull, _ in pages}:
         page_no, records, reason = 0, [], None
-        while reason is None:
+        while reason is None and page_no < 10_000:
             page_no += 1
             reason, found = _judge(pages.get((pull, page_no)))
             records += found
-        yield (pull, reason, page_no, page_no - (reason != "short"), len(records)), records
+        accepted = page_no if reason in (None, "short") else page_no - 1
+        yield (pull, reason or "max_pages", page_no, accepted, len(records)), records
 
 
 def _judge(page):

@@ -55,6 +55,13 @@ def test_every_reason_to_stop(spark):
     assert_same_rows(audit, [(pull, *outcome) for pull, outcome in enumerate(pulls)])
 
 
+def test_an_endless_pull_is_cut_at_the_page_limit(spark, tmp_path):
+    responses = small_frame(spark, [(1, page, 2, 200, FULL) for page in range(10_050, 0, -1)], RESPONSE)
+    logged = [row.asDict() for row in responses.collect()]
+    assert_same_rows(audit_pulls(responses), [(1, "max_pages", 10_000, 10_000, 20_000)])
+    assert_same_rows(ingest_api_orders(responses, tmp_path), plain_readers.api_transactions(logged))
+
+
 def test_only_a_valid_list_is_a_page(spark):
     # Made-up bodies, each damaged in its own way.
     bodies = [None, "", "null", "7", '"[1]"', FULL[:-1], SHORT[:-1], "[1] x", "[1],[2]", "[1,]", "['a']", "[NaN]"]
