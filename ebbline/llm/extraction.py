@@ -46,7 +46,7 @@ def deduce_templates(pages: DataFrame, min_pages: int = 3, min_share: float = 0.
     sums = [F.sum(name).alias(name) for name in ("n", "prose", "linked")]
     found = checked.mapInArrow(evidence, from_arrow_schema(EVIDENCE)).groupBy("host", "ordered", "slot").agg(*sums)
     valid = F.collect_list(F.when(F.col("n") >= _NEARLY_ALL * F.col("ordered.support"), F.col("ordered")))
-    slots = F.collect_list(F.when(F.col("slot").isNotNull(), F.struct("slot", "n", "prose", "linked")))
+    slots = F.collect_list(F.when(F.col("slot").isNotNull(), F.struct("slot", "prose", "linked")))
     template = F.to_json(F.struct(F.sort_array(valid).alias("classes"), F.sort_array(slots).alias("slots")))
     return materialize(found.groupBy("host").agg(template.alias("template")))
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -38,8 +39,8 @@ class Template:
         known = json.loads(description) if description else {"classes": [], "slots": []}
         self.tokens = {token for each in known["classes"] for token in each["tokens"]}
         self.slots = {slot["slot"]: slot for slot in known["slots"] if slot["slot"] in self.tokens}
-        pages = max([each["support"] for each in known["classes"]], default=1)
-        self.prose_per_page = sum(slot["prose"] for slot in known["slots"]) / pages
+        self.pages = max([each["support"] for each in known["classes"]], default=1)
+        self.prose_per_page = sum(slot["prose"] for slot in known["slots"]) / self.pages
         # A class of several elements that recurs on a page is a list of records, such as comments or teasers.
         self.records = set()
         for each in known["classes"]:
@@ -47,10 +48,16 @@ class Template:
             if each["total"] > each["support"] and len(opened) > 2:
                 self.records.update(opened)
 
-    def sizes(self, block: Block) -> tuple[float, float]:
-        """The characters outside and inside links that a block in this slot usually has."""
+    def link_share(self, block: Block) -> float:
+        """How much of the text in a block's slot lies in links. In an unknown slot the block speaks for itself."""
         slot = self.slots.get(block.slot)
-        return (slot["prose"] / slot["n"], slot["linked"] / slot["n"]) if slot else (block.prose, block.linked)
+        return slot["linked"] / (slot["prose"] + slot["linked"]) if slot else block.linked / len(block.text)
+
+    def weights(self, blocks: list[Block]) -> list[float]:
+        """The prose of each block, such that the blocks in a slot add up to what it holds on an average page."""
+        sharing = Counter(block.slot for block in blocks)
+        known = {slot: self.slots[slot]["prose"] / self.pages / n for slot, n in sharing.items() if slot in self.slots}
+        return [known.get(block.slot, block.prose) for block in blocks]
 
 
 def extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,8 +89,8 @@ def main_text(page: Page, template: Template) -> str:
 def _region(page: Page, blocks: list[Block], template: Template) -> int:
     """The innermost element around the headline, or the weightiest block, that is an article or has half the weight."""
     in_record = _inherited(page, [element.path in template.records for element in page.elements])
-    weights = [template.sizes(block)[0] * (_RECORD_WEIGHT if in_record[block.element] else 1) for block in blocks]
-    totals = _totals(page, zip([block.element for block in blocks], weights))
+    weights = zip([block.element for block in blocks], template.weights(blocks))
+    totals = _totals(page, ((at, weight * (_RECORD_WEIGHT if in_record[at] else 1)) for at, weight in weights))
     core = max(number for number, total in enumerate(totals) if 2 * total > totals[0] or number == 0)
     headline = _headline(page, blocks)
     number = headline.element if headline else core
@@ -113,8 +120,8 @@ def _furniture(page: Page) -> list[bool]:
 
 
 def _is_menu(page: Page, block: Block, template: Template) -> bool:
-    tag, (prose, linked) = page.elements[block.element].tag, template.sizes(block)
-    return block.linked > block.prose and linked > _MENU_LINK_SHARE * (prose + linked) and tag not in _HEADINGS
+    is_heading = page.elements[block.element].tag in _HEADINGS
+    return block.linked > block.prose and template.link_share(block) > _MENU_LINK_SHARE and not is_heading
 
 
 def _headline(page: Page, blocks: list[Block]) -> Block | None:
