@@ -13,9 +13,9 @@ from ebbline.storage import materialize
 def connected_components(links: DataFrame) -> DataFrame:
     """For links given as two columns of numbers, each ``node`` with the smallest node it can reach, its ``root``.
 
-    Roots themselves get no row. In each round every node takes its smallest neighbour as its parent. A link to
+    Roots themselves get no row. In each step every node takes its smallest neighbour as its parent. A link to
     the parent then moves up to the grandparent, and any other link moves to the parents of its ends. Links never
-    grow in number, and they form stars after O(log^2 n) rounds (algorithm A of Liu and Tarjan, 2019).
+    grow in number, and they form stars after O(log^2 n) steps (algorithm A of Liu and Tarjan, 2019).
     """
     links = _downward(links, *map(F.col, links.columns))
     while True:

@@ -147,8 +147,8 @@ class _Corpus:
     def _roots(self) -> DataFrame:
         """The components of the link graph, found without listing the pairs inside a group of near copies.
 
-        Each round lets an entry propose a quota of partners from other groups, verifies the new pairs and merges
-        the groups. The quota grows, and the rounds end only when one of them has looked at every remaining pair.
+        Each turn lets an entry propose a quota of partners from other groups, verifies the new pairs and merges
+        the groups. The quota grows, and the turns end only when one of them has looked at every remaining pair.
         """
         spark = self.sets.sparkSession
         entries = self.entries()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ebbline.functions.columns import each_of
+from ebbline.functions.columns import each_of, quoted
 from ebbline.session import shuffle_width
 
 HOT_KEY_ROWS = 250
@@ -22,16 +22,16 @@ def look_up(
     key holds at most a quarter of a task's share and is joined as it is, so bucketed facts stay in place.
 
     Args:
-        rows: A stored table, since it is read more than once and its rows are salted by their position.
+        rows: Read more than once. They are salted by their content, so a repeated task deals them out alike.
         facts: The table to look keys up in.
         key: The column that both share.
         how: "inner" or "left".
-        keys: If ``rows`` are not stored, a stored table of some of their columns that tell them apart.
+        keys: A cheaper table with some columns of the same rows, to count keys in and to take the salt from.
     """
     spark = rows.sparkSession
     width = shuffle_width(spark)
-    stored, identity = (rows, [F.monotonically_increasing_id()]) if keys is None else (keys, keys.columns)
-    sizes = stored.groupBy(F.col(key).alias("_hot")).count().where(F.col("count") > HOT_KEY_ROWS)
+    keys = rows if keys is None else keys
+    sizes = keys.groupBy(F.col(key).alias("_hot")).count().where(F.col("count") > HOT_KEY_ROWS)
     ways = F.least(F.ceil(F.col("count") / HOT_KEY_ROWS), F.lit(width)).alias("_ways")
     largest = sizes.orderBy(F.desc("count")).limit(_HOT_KEYS_PER_TASK * width).select("_hot", ways)
     found = largest.toArrow()
@@ -39,7 +39,7 @@ def look_up(
         return rows.join(facts, key, how)
 
     hot, is_hot = F.broadcast(spark.createDataFrame(found, largest.schema)), F.col(key).eqNullSafe(F.col("_hot"))
-    salt = F.pmod(F.xxhash64(*identity), F.col("_ways"))
+    salt = F.pmod(F.xxhash64(*map(quoted, keys.columns)), F.col("_ways"))
     salted = rows.join(hot, is_hot).withColumn("_salt", salt).drop("_hot", "_ways")
     copies = facts.join(hot, is_hot).withColumn("_salt", each_of(0, F.col("_ways") - 1)).drop("_hot", "_ways")
     plain = rows.join(hot, is_hot, "left_anti").join(facts, key, how)

@@ -139,7 +139,9 @@ class Network:
         return network
 
 
-def _crf_gradients(scores: np.ndarray, transitions: np.ndarray, tags: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+def _crf_gradients(
+    scores: np.ndarray, transitions: np.ndarray, tags: np.ndarray
+) -> tuple[float, np.ndarray, np.ndarray]:
     """The loss, and expected minus observed counts of tags and of transitions, by the forward-backward algorithm."""
     peak = scores.max(axis=1, keepdims=True)
     evidence, moves = np.exp((scores - peak).astype(float)), np.exp(transitions.astype(float))

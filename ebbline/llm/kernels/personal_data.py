@@ -31,17 +31,13 @@ class Span(NamedTuple):
 
 def pattern_spans(text: str) -> list[Span]:
     """Per kind, the leftmost matches of its pattern that do not overlap, without those that fail its check."""
-    if not has_marks(text):
+    if not any(mark in text for mark in "@0123456789"):
         return []
-    matches = ((kind, match) for kind in KINDS if kind != "email" or "@" in text for match in _PATTERNS[kind].finditer(text))
+    kinds = [kind for kind in KINDS if kind != "email" or "@" in text]
+    matches = ((kind, match) for kind in kinds for match in _PATTERNS[kind].finditer(text))
     return in_order([Span(kind, *match.span()) for kind, match in matches if _passes(kind, match[0])])
 
 
-def has_marks(text: str) -> bool:
-    """Whether a text has a digit or an at sign, without which no pattern matches."""
-    return any(mark in text for mark in "@0123456789")
-
-
 def in_order(spans: list[Span]) -> list[Span]:
     """Spans by their start, and then by the order of the kinds."""
     return sorted(spans, key=lambda span: (span.start, KINDS.index(span.kind)))

@@ -17,7 +17,7 @@ from ebbline.llm.kernels.words import Words, window_hashes
 SETS = "block long, row long, doc_id long, size long, shared array<long>"
 # A suffix is summarised by four 64-bit words: the parity of its number of shingles in each of 256 hash ranges.
 SUFFIX = ("suffix_0", "suffix_1", "suffix_2", "suffix_3")
-ENTRIES = ", ".join(["shingle long, row long, size long, position long, indexed boolean", *map("{} long".format, SUFFIX)])
+ENTRIES = "shingle long, row long, size long, position long, indexed boolean" + "".join(f", {n} long" for n in SUFFIX)
 CANDIDATES = "left long, right long, more boolean"
 
 _SHINGLES_AT_ONCE = 1 << 20

@@ -26,7 +26,7 @@ _WINDOWS_AT_ONCE = 1024
 
 @dataclass(frozen=True)
 class Shingles:
-    """The shingles of consecutive texts. ``weight_before`` sums their weights, and text ``i`` begins at ``bounds[i]``."""
+    """The shingles of consecutive texts, and the running sum of their weights. Text ``i`` begins at ``bounds[i]``."""
 
     hashes: np.ndarray
     weight_before: np.ndarray

@@ -13,7 +13,9 @@ from ebbline.llm.kernels.arrays import offsets_of, owners, ranges, small_batches
 from ebbline.llm.kernels.words import Words, utf8
 
 TOKENIZED = "doc_id long, curve_key long, doc_tokens long, ids binary"
-PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long, curve_key long"
+PIECES = """
+    doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long, curve_key long
+"""
 
 MAX_REMEMBERED_WORDS = 2_000_000
 _WORDS_PER_CALL = 1024

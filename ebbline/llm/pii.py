@@ -22,6 +22,7 @@ from ebbline.llm.columns import of_text, whole_text
 from ebbline.llm.kernels.examples import EXAMPLES, made_examples
 from ebbline.llm.kernels.personal_data import KINDS
 from ebbline.llm.kernels.tagging import SPANS, WINDOWS, Tagger, training_windows
+from ebbline.llm.sampling import smallest_lots
 from ebbline.storage import materialize
 
 
@@ -52,10 +53,10 @@ def fit_tagger(examples: DataFrame, training: TaggerTraining = TaggerTraining())
     """
     usable = F.filter("spans", lambda span: span.kind.isin(*KINDS) & (span.start >= 0) & (span.end > span.start))
     labelled = examples.select(whole_text(), F.coalesce(usable, F.array()).alias("spans"))
-    windows = materialize(labelled.mapInArrow(training_windows, WINDOWS).distinct())
     lot = F.xxhash64(F.lit(training.seed), "symbols", "tags")
+    windows = materialize(labelled.mapInArrow(training_windows, WINDOWS).distinct().withColumn("lot", lot))
     halves = [windows.where(F.col("positive") == positive) for positive in (True, False)]
-    sample = pa.concat_tables([half.orderBy(lot).limit(training.max_windows // 2).toArrow() for half in halves])
+    sample = pa.concat_tables([smallest_lots(half, training.max_windows // 2) for half in halves])
     return Tagger.fit(sample, training.hidden, training.steps, training.rate, training.seed)
 
 
@@ -66,7 +67,7 @@ def examples_from(docs: DataFrame, size: int = 12_000) -> DataFrame:
     spellings are put in, among them look-alikes such as dates, versions and keys, which stay unlabelled.
     """
     texts = docs.select(whole_text()).withColumn("lot", F.xxhash64("text"))
-    lots = texts.select("lot").distinct().orderBy("lot").limit(max(1, size // 4)).toArrow()
+    lots = smallest_lots(materialize(texts.select("lot").distinct()), max(1, size // 4))
     drawn = texts.join(F.broadcast(docs.sparkSession.createDataFrame(lots, "lot long")), "lot").distinct()
     per_text = math.ceil(size / max(1, len(lots)))
     return drawn.mapInArrow(lambda batches: made_examples(batches, per_text), from_arrow_schema(EXAMPLES))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ebbline.errors import InvalidInputError
 from ebbline.llm.columns import doc_id, of_text, whole_text
 from ebbline.llm.kernels.subwords import SubwordModel
+from ebbline.llm.sampling import smallest_lots
 from ebbline.storage import materialize
 
 THRESHOLD = 0.5
@@ -91,7 +92,7 @@ def _sample(docs: DataFrame, labels: DataFrame, training: QualityTraining) -> pa
     chosen = []
     for label in (0, 1):
         members = eligible.where((F.col("label") == label) & (F.col("size") <= class_bytes))
-        drawn = members.orderBy("lot").limit(class_rows).toArrow()
+        drawn = smallest_lots(members, class_rows)
         chosen.append(drawn.filter(np.cumsum(drawn["size"].to_numpy()) <= class_bytes))
     lots = F.broadcast(docs.sparkSession.createDataFrame(pa.concat_tables(chosen), eligible.schema))
     return texts.join(lots, "lot").select("lot", "label", "text").distinct().toArrow().sort_by("lot")

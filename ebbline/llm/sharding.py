@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbline.errors import InvalidInputError
-from ebbline.functions.columns import each_of, quoted
+from ebbline.functions.columns import each_of, named, quoted
 from ebbline.llm.joins import look_up
 from ebbline.operators.ordering import running_totals
 from ebbline.storage import materialize, stage
@@ -72,9 +72,8 @@ def assign_shards(rows: DataFrame, max_bytes: int, key: str = "doc_id", size: Co
         raise InvalidInputError("a shard must have room for at least two bytes")
     names = [name for name in rows.columns if name.lower() not in SHARD_COLUMNS]
     row_bytes = F.greatest((F.octet_length("text") if size is None else size).cast("long"), F.lit(0))
-    sized = rows.select(
-        F.struct(*map(quoted, names)).alias("_row"), address(quoted(key)).alias("_address"), row_bytes.alias("row_bytes")
-    )
+    whole = F.struct(*map(quoted, names))
+    sized = rows.select(*named({"_row": whole, "_address": address(quoted(key)), "row_bytes": row_bytes}))
     directory = build_directory(sized.select("_address", "row_bytes"), max_bytes)
     count, largest = directory.buckets.agg(F.count("*"), F.max("bytes")).first()
 
@@ -82,7 +81,7 @@ def assign_shards(rows: DataFrame, max_bytes: int, key: str = "doc_id", size: Co
     if 2**directory.bits + count <= MAX_BROADCAST_SLOTS:
         slotted = slotted.join(F.broadcast(directory.slots()), "_slot")
     else:
-        slotted = look_up(slotted, materialize(directory.slots()), "_slot")
+        slotted = look_up(slotted, materialize(directory.slots()), "_slot", keys=slotted.drop("_row"))
     own_bucket = F.expr(f"filter(_buckets, b -> shiftright(_address, {ADDRESS_BITS} - b.depth) = b.prefix)")
     name = F.expr("concat('s', substr(bin(shiftleft(1L, depth) | prefix), 2))")
     placed = slotted.select("_row", "row_bytes", F.inline(own_bucket)).withColumn("shard", name)

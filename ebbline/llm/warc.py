@@ -71,7 +71,8 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     payloads = read_bucketed(spark, child(folder, "payloads"), StructType.fromDDL(_PAYLOADS), "digest", buckets)
     joined = look_up(spark.read.schema(_HEADERS).parquet(child(folder, "headers")), payloads, "digest", "left")
     damage = F.raise_error(F.concat(F.lit("missing or altered payload "), F.hex("digest")))
-    verified = joined.withColumn("payload", F.when(_sha256("payload") == F.col("digest"), F.col("payload")).otherwise(damage))
+    is_intact = _sha256("payload") == F.col("digest")
+    verified = joined.withColumn("payload", F.when(is_intact, F.col("payload")).otherwise(damage))
     block = F.when(F.col("refers"), F.lit(b"")).otherwise(F.col("payload"))
     return verified.select("header", "payload", F.concat("header", block, F.lit(BLANK_LINE)).alias("record"))
 

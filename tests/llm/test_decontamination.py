@@ -1,5 +1,6 @@
 """Benchmark matches against a comparison of every window with every item."""
 
+import itertools
 import random
 import re
 from collections import Counter
@@ -48,7 +49,8 @@ def leaks():
     texts = [*ODD_TEXTS[:5], items[0][1], items[2][1][:150], items[2][1][150:], f"{items[1][1]} {items[3][1]} " * 2]
     for _, item in items:
         texts.append(f"{prose(chance, 9)} “{item.replace('a', 'A').replace('é', 'É').replace(' ', ',' + chr(10))}”—end")
-        texts += [f"{prose(chance, 4)} {' '.join(edited(chance, item.split(), n))} {prose(chance, 4)}" for n in (1, 1, 2, 6)]
+        variants = [" ".join(edited(chance, item.split(), edits)) for edits in (1, 1, 2, 6)]
+        texts += [f"{prose(chance, 4)} {variant} {prose(chance, 4)}" for variant in variants]
     return items, [*enumerate(texts), (None, items[1][1]), (5, texts[5])]
 
 
@@ -70,10 +72,11 @@ def test_matches_are_those_of_all_windows(spark, monkeypatch, tiny_blocks, leaks
 def test_the_index_returns_exactly_the_fingerprints_within_its_radius(radius):
     chance = random.Random(radius)
     prints = [chance.getrandbits(64) for _ in range(60)]
-    queries = [own ^ sum(1 << bit for bit in chance.sample(range(64), radius + far)) for own in prints for far in (0, 1)]
-    queries.append(prints[0] ^ sum(1 << 8 * (bit % 8) + bit // 8 for bit in range(radius)))
-    expected = {(q, p) for q, one in enumerate(queries) for p, other in enumerate(prints) if (one ^ other).bit_count() <= radius}
-    found = HammingIndex.of(np.array(prints, np.uint64), radius).near(np.array(queries, np.uint64))
+    probes = [own ^ sum(1 << n for n in chance.sample(range(64), radius + far)) for own in prints for far in (0, 1)]
+    probes.append(prints[0] ^ sum(1 << 8 * (bit % 8) + bit // 8 for bit in range(radius)))
+    pairs = itertools.product(enumerate(probes), enumerate(prints))
+    expected = {(i, j) for (i, probe), (j, own) in pairs if (probe ^ own).bit_count() <= radius}
+    found = HammingIndex.of(np.array(prints, np.uint64), radius).near(np.array(probes, np.uint64))
     assert set(zip(*found)) == expected
 
 

@@ -45,10 +45,11 @@ def site():
 def test_the_template_finds_articles_that_markup_alone_does_not(spark, monkeypatch, tiny_blocks, site, broadcast_bytes):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
     assert not any(main_text(Page(markup), Template(None)) == article for markup, article in site)
-    cases = [(f"https://user@News.example:80/{n}" if n % 2 else f"//news.example?{n}", *page) for n, page in enumerate(site)]
+    urls = "https://user@News.example:80/", "//news.example?"
+    cases = [(f"{urls[number % 2]}{number}", *page) for number, page in enumerate(site)]
     cases += [cases[0]] * 40
     mirrored = "<div>Seen {} times</div><div class=a><h1>Title</h1><p>The one article of this site</div>"
-    cases += [("http://mirror.example/", mirrored.format(n), "Title\n\nThe one article of this site") for n in range(12)]
+    cases += [("//mirror.example/", mirrored.format(n), "Title\n\nThe one article of this site") for n in range(12)]
     cases += [(None, "<p>No host", "No host"), ("not a url", "", ""), ("https://news.example/gone", None, "")]
     rows = [(number or None, url, markup) for number, (url, markup, _) in enumerate(cases)]
     expected = [(number or None, url, article) for number, (url, _, article) in enumerate(cases)]
@@ -65,7 +66,8 @@ def test_classes_are_the_tokens_with_equal_occurrence_vectors(spark, site):
     assert [token for token in parsed[0].tokens if token in max(classes, key=len)] == max(classes, key=len)
 
     later = pages(spark, [(number, "http://a.example", markup) for number, (markup, _) in enumerate(site[20:])])
-    assert [row.text for row in sorted(extract_main_text(later, templates).collect())] == [text for _, text in site[20:]]
+    found = sorted(extract_main_text(later, templates).collect())
+    assert [row.text for row in found] == [text for _, text in site[20:]]
 
 
 def test_a_class_must_be_ordered_and_nested():
@@ -91,9 +93,9 @@ def test_a_class_must_be_ordered_and_nested():
             "</main><aside>Side</aside>",
             "Title\n\nShort, see this.\n\none\n\ntwo",
         ),
-        ("<form><div class=with-sidebar><h1>Title</h1><p>Body text</div><div class=sidebar>Side</div>", "Title\n\nBody text"),
+        ("<form><div class=with-sidebar><h1>Title</h1><p>Body</div><div class=sidebar>Side</div>", "Title\n\nBody"),
         ("<table><tr><td>a<td>b<tr><td>c</table>", "a\n\nb\n\nc"),
-        ("<div><h2>Title</h2><p>A long first paragraph of text<p>End</div><div><a href=x>Home</a></div>", "Title\n\nA long first paragraph of text\n\nEnd"),
+        ("<div><h2>Title</h2><p>The longest part</div><div><a href=x>Home</a></div>", "Title\n\nThe longest part"),
         ("<nav>Only a menu</nav><div class=ad>And an advert</div><article></article>", ""),
         ("<div>" * 20_000 + "deep &#" + "9" * 5000 + ";<a href='" + "<" * 50_000, "deep �"),
     ],

@@ -55,7 +55,7 @@ def families():
 
 def test_groups_are_those_of_all_pairs_also_with_split_lists_and_odd_ids(spark, monkeypatch, tiny_blocks, families):
     monkeypatch.setattr(jaccard, "TILE_ENTRIES", 4)
-    rows = [*families, families[30], families[30], (None, families[31][1]), (None, "alone"), (families[0][0], "twin id")]
+    rows = [*families, families[30], families[30], (None, families[31][1]), (None, "alone"), (families[0][0], "twin")]
     assert_same_rows(jaccard.near_duplicate_groups(documents(spark, rows), 3, 0.7), all_groups(rows, 3, 0.7))
 
 

@@ -16,7 +16,7 @@ from tests.support import assert_same_rows, plan_of
 def test_a_hot_key_is_shared_among_tasks_with_the_same_result(spark, configure, how):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     configure("spark.sql.adaptive.enabled", "false")
-    rows = spark.range(9000).selectExpr("CASE WHEN id < 6000 THEN 1 WHEN id < 8000 THEN id END AS key")
+    rows = spark.range(9000).selectExpr("CASE WHEN id < 6000 THEN 1 WHEN id < 8000 THEN id END AS key", "id")
     facts = spark.range(7000).selectExpr("id AS key", "-id AS fact")
     found = joins.look_up(rows, facts, "key", how)
     assert_same_rows(found, rows.join(facts, "key", how))

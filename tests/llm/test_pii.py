@@ -32,6 +32,7 @@ PLAIN_PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 CARD = "4111111111111111"
+FRAGMENTS = [*"@..+- (_é1٣", "a", "x.y", "255", "256", "0007", "1.2.3.4", "+49 30 ", CARD]
 
 
 def plain_spans(text):
@@ -62,7 +63,7 @@ def small_network():
     return Network(*[weight + random.normal(0, 0.5, weight.shape) for weight in shapes])
 
 
-@given(st.lists(st.sampled_from([*"@..+- (_é1٣", "a", "x.y", "255", "256", "0007", "1.2.3.4", "+49 30 ", CARD]), max_size=14))
+@given(st.lists(st.sampled_from(FRAGMENTS), max_size=14))
 @settings(max_examples=1500, deadline=None, database=None)
 def test_the_linear_patterns_find_what_the_plain_ones_find(pieces):
     assert pattern_spans("".join(pieces)) == plain_spans("".join(pieces))

@@ -46,7 +46,8 @@ def test_held_out_documents_are_classified_without_their_labels(spark, data_dir,
 
     flipped = [{**row, "quality": row["quality"] ^ is_held_out(row["doc_id"])} for row in labels]
     write_table(tmp_path, "labels", flipped, data_dir)
-    write_table(tmp_path, "documents", [{**row, "lang": None} for row in table_rows(data_dir, "documents")[::-1]], data_dir)
+    reordered = [{**row, "lang": None} for row in reversed(table_rows(data_dir, "documents"))]
+    write_table(tmp_path, "documents", reordered, data_dir)
     assert_same_rows(queries.quality_scores(spark, str(tmp_path)), scores)
 
 

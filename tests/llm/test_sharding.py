@@ -48,7 +48,7 @@ def test_new_rows_move_old_ones_only_into_parts_of_their_bucket(spark):
         rows = sharding.assign_shards(spark.range(count), 500, key="id", size=F.lit(10))
         return dict(rows.select("id", "shard").collect())
 
-    before, after = shards(400), shards(440)
+    before, after = shards(400), shards(560)
     assert all(after[key].startswith(name) for key, name in before.items())
     assert 0 < sum(after[key] != name for key, name in before.items()) < len(before)
     assert set(shards(50).values()) == {"s"}

@@ -22,7 +22,8 @@ def without_repeats(rows, size):
         for window in windows(text, size):
             first[window] = min(first.get(window, math.inf), math.inf if doc is None else doc)
     for doc, text in rows:
-        seen = [at for at, window in enumerate(windows(text, size)) if first[window] < (math.inf if doc is None else doc)]
+        rank = math.inf if doc is None else doc
+        seen = [at for at, window in enumerate(windows(text, size)) if first[window] < rank]
         gone, words = {at + step for at in seen for step in range(size)}, words_of(text)
         edges = sorted(gone ^ {at + 1 for at in gone})
         spans = [{"start": start, "end": end} for start, end in zip(edges[::2], edges[1::2])]

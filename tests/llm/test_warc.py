@@ -44,8 +44,10 @@ def parsed(record):
 def described(rows):
     payloads = {page: (html or "").encode() for page, _, html in rows}
     latest = {payload: page for page, payload in sorted(payloads.items())}
-    kinds = {page: ("response", None) if latest[body] == page else ("revisit", latest[body]) for page, body in payloads.items()}
-    return [(page, len(payload), sha1(payload), *kinds[page]) for page, payload in payloads.items()]
+    return [
+        (page, len(body), sha1(body), *(("response", None) if latest[body] == page else ("revisit", latest[body])))
+        for page, body in payloads.items()
+    ]
 
 
 def test_pages_become_valid_records_whose_payloads_are_stored_once(spark, tmp_path, configure, tiny_blocks):
@@ -57,12 +59,13 @@ def test_pages_become_valid_records_whose_payloads_are_stored_once(spark, tmp_pa
     found = [(fields.get("Page-ID"), full) for fields, _, full in records]
     assert_same_rows(found, [(page and str(page), (html or "").encode()) for page, _, html in rows])
 
-    responses = {fields["WARC-Record-ID"]: (fields, own) for fields, own, _ in records if fields["WARC-Type"] == "response"}
+    responses = {head["WARC-Record-ID"]: (head, own) for head, own, _ in records if head["WARC-Type"] == "response"}
     assert sorted(int(fields["Page-ID"]) for fields, _ in responses.values()) == [-4, 1, 2, 3, 29]
     for fields, own, full in records:
         assert (fields["WARC-Payload-Digest"], fields["WARC-Date"]) == (f"sha1:{sha1(full)}", "2024-05-01T12:00:00Z")
         assert re.fullmatch(r"<urn:uuid:\w{8}(-\w{4}){3}-\w{12}>", fields["WARC-Record-ID"])
-        assert own == full if fields["WARC-Type"] == "response" else (own, full) == (b"", responses[fields["WARC-Refers-To"]][1])
+        assert own == (full if fields["WARC-Type"] == "response" else b"")
+        assert full == responses[fields.get("WARC-Refers-To", fields["WARC-Record-ID"])][1]
     assert pq.read_table(tmp_path / "it's" / "payloads").num_rows == 4
     assert not re.search("Python|Arrow", plan_of(archive))
 
@@ -104,7 +107,7 @@ def test_an_altered_or_missing_payload_is_an_error(spark, tmp_path, column):
 
 def test_payloads_with_one_digest_are_not_merged_blindly(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(warc, "_sha256", lambda payload: F.substring(payload, 1, 1))
-    records = small_frame(spark, [(b"", b"same start"), (None, b"same start, other end")], "header binary, payload binary")
+    records = small_frame(spark, [(b"", b"same start"), (None, b"same first byte")], "header binary, payload binary")
     with pytest.raises(Exception, match="different payloads share the digest"):
         warc.archive_records(records, str(tmp_path))
     with pytest.raises(InvalidInputError, match="not a complete archive"):
