@@ -13,7 +13,7 @@ from ebbline.session import concurrently
 from ebbline.sinks.reports import UNREADABLE_WORKBOOKS, snapshot_orders, write_report
 from ebbline.sinks.tables import ParquetTables
 from ebbline.sources.api_client import ApiSettings
-from ebbline.sources.api_pages import read_api_orders
+from ebbline.sources.api_pages import ParsedPulls
 from ebbline.sources.csv_files import read_order_files
 from ebbline.sources.workbooks import read_workbooks
 from ebbline.storage import stage
@@ -23,9 +23,10 @@ REJECTS_TABLE = "rejects"
 
 
 def ingest_api_orders(responses: DataFrame, output_dir: str, api: ApiSettings = ApiSettings()) -> DataFrame:
-    """The transactions on the accepted pages of live or logged responses, also kept as a CSV snapshot."""
-    transactions = stage(clean_orders(read_api_orders(responses, api.date_field, api.max_pages)))
-    snapshot_orders(transactions, output_dir)
+    """The transactions on the accepted pages of live or logged responses. Reports them and each pull's audit."""
+    pulls = ParsedPulls.of(responses, api.date_field, api.max_pages)
+    transactions = stage(clean_orders(pulls.orders()))
+    snapshot_orders(transactions, pulls.audit(), output_dir)
     return transactions
 
 

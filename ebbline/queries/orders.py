@@ -14,6 +14,7 @@ from ebbline.queries import inputs
 from ebbline.session import concurrently
 from ebbline.sources import api_pages, csv_files, loader
 from ebbline.sources.tables import read_table
+from ebbline.storage import child
 
 
 def api_pull_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +55,7 @@ def load_orders(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     }
 
     def summary(setup: str) -> DataFrame:
-        source, orders = loader.load_orders(setups[setup], folder)
+        source, orders = loader.load_orders(setups[setup], child(folder, setup))
         totals = profiling.source_summary(cleaning.clean_orders(orders))
         return totals.select(F.lit(setup).alias("setup"), F.lit(source).alias("source"), "*")
 

@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ebbline.operators.cleaning import TRANSACTION_COLUMNS
-from ebbline.session import concurrently
-from ebbline.storage import child
+from ebbline.session import concurrently, small_frame
+from ebbline.storage import child, exists
 
 API_SNAPSHOT = "orders_api_export"
+PULL_AUDIT = "api_pull_audit"
 UNREADABLE_WORKBOOKS = "unreadable_workbooks"
 
+_SOURCE_REPORTS = {
+    API_SNAPSHOT: TRANSACTION_COLUMNS,
+    PULL_AUDIT: ("pull_id", "stop_reason", "stop_page", "pages_accepted", "records"),
+    UNREADABLE_WORKBOOKS: ("file_name", "problem"),
+}
 _CSV_OPTIONS = {
     "header": True,
     "escape": '"',
@@ -49,6 +55,13 @@ def read_report(spark: SparkSession, output_dir: str, name: str, schema: StructT
     return spark.read.options(**_CSV_OPTIONS).csv(report_path(output_dir, name), schema=schema)
 
 
-def snapshot_orders(transactions: DataFrame, output_dir: str) -> None:
-    """Keep what the API delivered, apart from the drop folder so that it is never loaded as input."""
-    write_report(transactions.select(*TRANSACTION_COLUMNS), output_dir, API_SNAPSHOT)
+def snapshot_orders(transactions: DataFrame, audit: DataFrame, output_dir: str) -> None:
+    """Keep what the API delivered and how far each pull got, apart from the drop folder so that neither is loaded."""
+    write_reports({API_SNAPSHOT: transactions.select(*TRANSACTION_COLUMNS), PULL_AUDIT: audit}, output_dir)
+
+
+def supersede_source_reports(spark: SparkSession, output_dir: str, current: Collection[str]) -> None:
+    """Replace an earlier run's reports on other sources by ones without rows, so that they do not look current."""
+    for name, columns in _SOURCE_REPORTS.items():
+        if name not in current and exists(spark, report_path(output_dir, name)):
+            write_report(small_frame(spark, [], ", ".join(f"{column} string" for column in columns)), output_dir, name)

@@ -6,11 +6,15 @@ malformed, empty or short. Responses may be logged in any order and more than on
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ebbline.functions.columns import computed_once, quoted
+from ebbline.functions.columns import computed_once
+from ebbline.functions.json_text import list_items, object_fields, single_value
 from ebbline.functions.parsing import parse_id, parse_instant, parse_number
+from ebbline.operators.joins import GroupFacts
 from ebbline.session import spread
 from ebbline.storage import stage
 
@@ -27,17 +31,18 @@ PAGE_SCHEMA = (
 def parse_pages(responses: DataFrame, date_field: str = DATE_FIELD, max_pages: int = MAX_PAGES) -> DataFrame:
     """One row per response with its ``records``, their number ``size``, and a ``verdict`` on the page alone.
 
-    Page numbers that no client would reach become null.
+    The verdict depends on no setting of the session. Page numbers that no client would reach become null.
     """
-    # The parser stops after one value. Only if the body is exactly one does the marker come second.
-    wrapped = F.try_parse_json(F.concat(F.lit("["), "response_body", F.lit(',"end"]')))
     reachable = F.when(F.col("page_no").between(1, max_pages), F.col("page_no"))
-    documents = spread(responses, *PAGE_KEY).select(
-        "pull_id", reachable.alias("page_no"), "page_limit", "http_status", wrapped.alias("document")
+    kept, value = [*PAGE_KEY, "page_limit", "http_status"], F.col("value")
+    listed = F.when(value.startswith("{"), object_fields(value, ["data"])["data"]).otherwise(value)
+    pages = (
+        spread(responses, *PAGE_KEY)
+        .withColumn("page_no", reachable)
+        .select(*kept, computed_once(value=single_value(F.col("response_body"))))
+        .select(*kept, computed_once(value=listed))
+        .select(*kept, computed_once(records=_records(list_items(value), date_field)))
     )
-    is_one_value = F.try_variant_get("document", "$[1]", "string") == "end"
-    records = F.when(is_one_value, _records(F.col("document"), date_field))
-    pages = documents.select(*PAGE_KEY, "page_limit", "http_status", computed_once(records=records))
 
     size, status = F.array_size("records"), F.col("http_status")
     verdict = (
@@ -65,50 +70,79 @@ def walk_pages(pages: DataFrame, first_page: Column | int = 1) -> DataFrame:
 
 def audit_pulls(responses: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
     """Per pull: why and at which page it stopped, and how many pages and records were accepted."""
-    reached, accepted, verdict = F.col("reached"), F.col("accepted"), F.col("verdict")
-    full_pages = F.count_if(reached & (verdict == FULL))
-    ran_out = F.when(full_pages == max_pages, "max_pages").otherwise("missing")
-    return walk_pages(parse_pages(responses, max_pages=max_pages)).groupBy("pull_id").agg(
-        F.coalesce(F.max(F.when(reached & (verdict != FULL), verdict)), ran_out).alias("stop_reason"),
-        F.least(full_pages + 1, F.lit(max_pages)).cast("int").alias("stop_page"),
-        F.count_if(accepted).alias("pages_accepted"),
-        F.sum(F.when(accepted, F.col("size")).otherwise(0)).alias("records"),
-    )
+    return _audit(parse_pages(responses, max_pages=max_pages), max_pages)
 
 
-def accepted_orders(pages: DataFrame, walked: DataFrame) -> DataFrame:
-    """One row per record on the accepted pages; an unreadable id or time is null.
+def page_orders(pages: DataFrame) -> DataFrame:
+    """``pull_id``, ``customer_id``, UTC ``invoice_date`` and ``sales_amount`` of every record on parsed pages.
 
-    Records are matched to the walk page by page, so a large pull is spread over many tasks.
+    An unreadable id or time is null, and a missing, unreadable or negative amount is 0.
     """
-    accepted = pages.dropDuplicates(PAGE_KEY).join(walked.where("accepted"), PAGE_KEY, "left_semi")
     typed = computed_once(
         customer_id=parse_id(F.col("id")),
         invoice_date=parse_instant(F.col("time")),
         sales_amount=F.greatest(F.lit(0.0), parse_number(F.col("amount"))),
     )
-    return accepted.select("pull_id", F.inline("records")).select("pull_id", typed)
+    return pages.select("pull_id", F.inline("records")).select("pull_id", typed)
+
+
+@dataclass(frozen=True)
+class ParsedPulls:
+    """Responses that have been parsed once and stored, each with a number of its own, ``response``."""
+
+    pages: DataFrame
+    max_pages: int
+
+    @classmethod
+    def of(cls, responses: DataFrame, date_field: str = DATE_FIELD, max_pages: int = MAX_PAGES) -> ParsedPulls:
+        """Parse and store live or logged responses."""
+        pages = parse_pages(responses, date_field, max_pages)
+        return cls(stage(pages.withColumn("response", F.monotonically_increasing_id())), max_pages)
+
+    def audit(self) -> DataFrame:
+        """See :func:`audit_pulls`."""
+        return _audit(self.pages.drop("response"), self.max_pages)
+
+    def orders(self) -> DataFrame:
+        """The orders on one copy of each accepted page.
+
+        Which responses to skip is worked out without their records. If they are few, as usual, no record is shuffled.
+        """
+        copies = self.pages.drop("records")
+        firsts = copies.groupBy(*PAGE_KEY, "verdict", "size").agg(F.min("response").alias("response"))
+        used = walk_pages(firsts).where("accepted")
+        skipped = GroupFacts.compute(copies.join(used, "response", "left_anti").select("response"), ["response"])
+        table = F.broadcast(skipped.table) if skipped.is_small else skipped.table
+        return page_orders(self.pages.join(table, "response", "left_anti"))
 
 
 def read_api_orders(responses: DataFrame, date_field: str = DATE_FIELD, max_pages: int = MAX_PAGES) -> DataFrame:
-    """``pull_id``, ``customer_id``, UTC ``invoice_date`` and ``sales_amount`` of every accepted record.
+    """The orders on the accepted pages; see :func:`page_orders`."""
+    return ParsedPulls.of(responses, date_field, max_pages).orders()
 
-    A missing, unreadable or negative amount is 0. Each response is parsed once.
-    """
-    pages = stage(parse_pages(responses, date_field, max_pages))
-    return accepted_orders(pages, walk_pages(pages))
-
-
-def _records(document: Column, date_field: str) -> Column:
-    """Id, time and amount of each listed order as text, from the first field that has each; null if no list."""
-    fields = dict.fromkeys(["customer.id", "customer_id", date_field, "order_date", "total", "amount"])
-    order = f"struct<customer: struct<id: string>, {', '.join(f'{quoted(name)}: string' for name in fields)}>"
-    listed = F.coalesce(*[F.try_variant_get(document, path, f"array<{order}>") for path in ("$[0]", "$[0].data")])
-    return F.transform(
-        listed,
-        lambda record: F.struct(
-            F.coalesce(record["customer"]["id"], record["customer.id"], record["customer_id"]).alias("id"),
-            F.coalesce(record[date_field], record["order_date"]).alias("time"),
-            F.coalesce(record["total"], record["amount"]).alias("amount"),
-        ),
+
+def _audit(pages: DataFrame, max_pages: int) -> DataFrame:
+    reached, accepted, verdict = F.col("reached"), F.col("accepted"), F.col("verdict")
+    full_pages = F.count_if(reached & (verdict == FULL))
+    ran_out = F.when(full_pages == max_pages, "max_pages").otherwise("missing")
+    return walk_pages(pages).groupBy("pull_id").agg(
+        F.coalesce(F.max(F.when(reached & (verdict != FULL), verdict)), ran_out).alias("stop_reason"),
+        F.least(full_pages + 1, F.lit(max_pages)).cast("int").alias("stop_page"),
+        F.count_if(accepted).alias("pages_accepted"),
+        F.sum(F.when(accepted, F.col("size")).otherwise(0)).alias("records"),
     )
+
+
+def _records(items: Column, date_field: str) -> Column:
+    """Id, time and amount of each listed order as text, from the first field that has each."""
+    names = dict.fromkeys(["customer", "customer.id", "customer_id", date_field, "order_date", "total", "amount"])
+
+    def chosen(order: Column) -> Column:
+        nested_id = object_fields(order["customer"], ["id"])["id"]
+        return F.struct(
+            F.coalesce(nested_id, order["customer.id"], order["customer_id"]).alias("id"),
+            F.coalesce(order[date_field], order["order_date"]).alias("time"),
+            F.coalesce(order["total"], order["amount"]).alias("amount"),
+        )
+
+    return F.transform(F.transform(items, lambda item: object_fields(item, names)), chosen)

@@ -10,10 +10,17 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from ebbline.errors import NoSourceError
-from ebbline.operators.cleaning import clean_orders
-from ebbline.sinks.reports import UNREADABLE_WORKBOOKS, snapshot_orders, write_report
+from ebbline.operators.cleaning import TRANSACTION_COLUMNS, clean_orders
+from ebbline.sinks.reports import (
+    API_SNAPSHOT,
+    PULL_AUDIT,
+    UNREADABLE_WORKBOOKS,
+    snapshot_orders,
+    supersede_source_reports,
+    write_report,
+)
 from ebbline.sources.api_client import ApiSettings, pull_responses
-from ebbline.sources.api_pages import read_api_orders
+from ebbline.sources.api_pages import ParsedPulls
 from ebbline.sources.csv_files import read_order_files
 from ebbline.sources.csv_folder import read_csv_folder
 from ebbline.sources.folders import read_folder
@@ -53,25 +60,35 @@ class LoadedOrders(NamedTuple):
     source: str
     orders: DataFrame
 
+    def stored(self) -> LoadedOrders:
+        """Only customer, time and amount, ready to be read many times. API orders have been stored already."""
+        narrow = self.orders.select(*TRANSACTION_COLUMNS)
+        return LoadedOrders(self.source, narrow if self.source == "api" else stage(narrow))
+
 
 def load_orders(sources: OrderSources, output_dir: str) -> LoadedOrders:
     """Read the first usable source whole; sources are never mixed.
 
     The API is usable if it delivered a record, and a kind of file if there is one. ``output_dir`` receives a
-    snapshot of what the API delivered, or the list of workbooks that could not be read.
+    snapshot and an audit of what the API delivered, or the list of workbooks that could not be read. Such reports
+    from an earlier run are replaced even if their source is not used this time.
     """
+    loaded, reported = None, []
     if (responses := _if_filled(sources.api_responses)) is not None:
-        orders = stage(read_api_orders(responses, sources.api.date_field, sources.api.max_pages))
-        if not orders.isEmpty():
-            snapshot_orders(clean_orders(orders), output_dir)
-            return LoadedOrders("api", orders)
-    if (files := _if_filled(sources.csv_files)) is not None:
-        return LoadedOrders("csv", read_order_files(files))
-    if (files := _if_filled(sources.workbooks)) is not None:
+        pulls = ParsedPulls.of(responses, sources.api.date_field, sources.api.max_pages)
+        orders = stage(pulls.orders())
+        snapshot_orders(clean_orders(orders), pulls.audit(), output_dir)
+        loaded, reported = None if orders.isEmpty() else LoadedOrders("api", orders), [API_SNAPSHOT, PULL_AUDIT]
+    if loaded is None and (files := _if_filled(sources.csv_files)) is not None:
+        loaded = LoadedOrders("csv", read_order_files(files))
+    if loaded is None and (files := _if_filled(sources.workbooks)) is not None:
         orders, unreadable = read_workbooks(files)
         write_report(unreadable, output_dir, UNREADABLE_WORKBOOKS)
-        return LoadedOrders("xlsx", orders)
-    raise NoSourceError("no orders found: the API is off or delivered nothing, and there is no CSV file or workbook")
+        loaded, reported = LoadedOrders("xlsx", orders), [*reported, UNREADABLE_WORKBOOKS]
+    if loaded is None:
+        raise NoSourceError("no orders found: the API is off or gave nothing, and there is no CSV file or workbook")
+    supersede_source_reports(loaded.orders.sparkSession, output_dir, reported)
+    return loaded
 
 
 def _if_filled(source: Source) -> DataFrame | None:

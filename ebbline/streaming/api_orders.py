@@ -17,7 +17,7 @@ from ebbline.plans.ingest import TRANSACTIONS_TABLE
 from ebbline.session import concurrently
 from ebbline.sinks.batch_tables import BatchTable, KeyedTable
 from ebbline.sources.api_client import ApiSettings
-from ebbline.sources.api_pages import FULL, PAGE_KEY, PAGE_SCHEMA, accepted_orders, parse_pages, walk_pages
+from ebbline.sources.api_pages import FULL, PAGE_KEY, PAGE_SCHEMA, page_orders, parse_pages, walk_pages
 from ebbline.storage import materialize
 from ebbline.streaming.job import StreamJob
 
@@ -31,7 +31,7 @@ class ApiOrderStream(StreamJob):
     Attributes:
         transactions: The released transactions.
         progress: Per pull, the next page it needs and whether it has ``stopped``.
-        waiting: Parsed pages that arrived ahead of their turn.
+        waiting: Parsed pages that arrived ahead of their turn. Those that ``progress`` has passed no longer count.
     """
 
     def __init__(self, spark: SparkSession, folder: str, api: ApiSettings = ApiSettings()) -> None:
@@ -46,8 +46,8 @@ class ApiOrderStream(StreamJob):
 
     def _store(self, responses: DataFrame, number: int) -> None:
         """Advance the pulls. All tables are read as they were before the batch, so a replay agrees."""
-        arrived = parse_pages(responses, self.api.date_field, self.api.max_pages)
-        pages = materialize(arrived).unionByName(self.waiting.read(before=number))
+        stored = self.waiting.read(before=number)
+        pages = materialize(parse_pages(responses, self.api.date_field, self.api.max_pages)).unionByName(stored)
         due = (
             pages.join(self.progress.read(before=number), "pull_id", "left")
             .fillna({"next_page": 1, "stopped": False})
@@ -61,11 +61,22 @@ class ApiOrderStream(StreamJob):
             F.bool_or(reached & ~full).alias("stopped"),
         )
         ahead = walked.where(~reached).join(progress.where("stopped"), "pull_id", "left_anti")
-        waiting = pages.join(ahead, PAGE_KEY, "left_semi").dropDuplicates(PAGE_KEY)
-        released = clean_orders(accepted_orders(pages, walked))
+        released = clean_orders(page_orders(_one_copy(pages, walked.where("accepted"))))
         writes = [
             partial(self.transactions.append, released, number),
             partial(self.progress.upsert, progress, number),
-            partial(self.waiting.replace, waiting, number),
+            partial(self._keep_waiting, pages, ahead, stored, number),
         ]
         concurrently(self.spark, writes)
+
+    def _keep_waiting(self, pages: DataFrame, ahead: DataFrame, stored: DataFrame, number: int) -> None:
+        """Append the pages that newly have to wait. The table is rewritten only once most of it has been released."""
+        new = ahead.join(stored, PAGE_KEY, "left_anti")
+        if stored.count() > 2 * stored.join(ahead, PAGE_KEY, "left_semi").count():
+            self.waiting.replace(_one_copy(pages, ahead), number)
+        elif not new.isEmpty():
+            self.waiting.append(_one_copy(pages, new), number)
+
+
+def _one_copy(pages: DataFrame, wanted: DataFrame) -> DataFrame:
+    return pages.join(wanted, PAGE_KEY, "left_semi").dropDuplicates(PAGE_KEY)

@@ -9,18 +9,20 @@ from urllib.parse import parse_qs, urlsplit
 from urllib.response import addinfourl
 
 import pytest
+from pyspark.sql import functions as F
 
 from ebbline.errors import NoSourceError, PartialPullError
 from ebbline.kernels.paging import http_get
+from ebbline.operators import joins
 from ebbline.plans.ingest import ingest_api_orders
 from ebbline.queries import orders
 from ebbline.session import small_frame
-from ebbline.sinks.reports import API_SNAPSHOT, read_report
+from ebbline.sinks.reports import API_SNAPSHOT, PULL_AUDIT, UNREADABLE_WORKBOOKS, read_report
 from ebbline.sources.api_client import ApiSettings, pull_responses
 from ebbline.sources.api_pages import audit_pulls, read_api_orders
 from ebbline.sources.loader import OrderSources, load_orders
 from tests import plain_readers
-from tests.support import assert_same_rows, report_rows, table_rows
+from tests.support import assert_same_rows, plan_of, report_rows, table_rows
 
 RESPONSE = "pull_id long, page_no int, page_limit int, http_status int, response_body string"
 ORDER = {"customer": {"id": 1}, "created_at": "2024-01-01T00:00:00Z", "total": 2.5}
@@ -66,10 +68,31 @@ def test_only_a_valid_list_is_a_page(spark):
     # Made-up bodies, each damaged in its own way.
     bodies = [None, "", "null", "7", '"[1]"', FULL[:-1], SHORT[:-1], "[1] x", "[1],[2]", "[1,]", "['a']", "[NaN]"]
     bodies += ['{"data": {"id": 1}}', '{"data": null}', '{"Data": [1]}', '{"data": "[1]"}', "<html>"]
+    bodies += ['[1],"end"', '[1]]', '{"data": [1]}}', r'"\u005b1]"', r'{"data": "\u005B1]"}', '["a\tb"]', "[01]"]
     audit = audit_pulls(small_frame(spark, [(pull, 1, 2, 200, body) for pull, body in enumerate(bodies)], RESPONSE))
     assert [bodies[row.pull_id] for row in audit.collect() if row.stop_reason != "malformed"] == []
 
 
+def test_repeated_keys_depth_and_size_do_not_make_a_page_malformed(spark):
+    order = '"customer_id": 7, "order_date": "2024-01-01 00:00:00"'
+    notes = ['"a", "note": "b", "total": 1', "[" * 900 + "]" * 900, "9" * 2000]
+    bodies = [F.lit(f'{{"data": 5, "data": [{{"note": {note}, {order}, "total": 2}}]}}') for note in notes]
+    huge = F.repeat(F.col("id").cast("string"), 140 << 20)
+    bodies.append(F.concat(F.lit('[{"note": "'), huge, F.lit(f'", {order}}}]')))
+    body = F.coalesce(*[F.when(F.col("id") == pull, body) for pull, body in enumerate(bodies)])
+    page = ["id AS pull_id", "1 AS page_no", "2 AS page_limit", "200 AS http_status", "response_body"]
+    found = read_api_orders(spark.range(len(bodies)).withColumn("response_body", body).selectExpr(*page))
+    assert sorted(found.drop("invoice_date").collect()) == [(0, 7, 2.0), (1, 7, 2.0), (2, 7, 2.0), (3, 7, 0.0)]
+
+
+@pytest.mark.parametrize("broadcast_limit", [100, 0])
+def test_records_are_not_shuffled_to_skip_a_few_pages(spark, monkeypatch, configure, broadcast_limit):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", broadcast_limit)
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    found = read_api_orders(small_frame(spark, [(0, page, 2, 200, FULL) for page in (1, 1, 2, 4)], RESPONSE))
+    assert found.count() == 4 and ("hashpartitioning" in plan_of(found)) == (broadcast_limit == 0)
+
+
 def test_each_record_uses_its_first_present_field(spark, tmp_path):
     time, zoned_time = "2024-01-01 12:00:00", "2024-01-01T14:00:00+02:00"
     records = [
@@ -82,6 +105,7 @@ def test_each_record_uses_its_first_present_field(spark, tmp_path):
         {"customer_id": 9, "created_at": "pending", "order_date": time},
         {"Customer_ID": 9, "order_date": time},
         json.dumps({"customer_id": 9, "order_date": time}),
+        {"customer": json.dumps({"id": 9}), "order_date": time},
     ]
     responses = small_frame(spark, [(0, 1, 99, 200, json.dumps(records))], RESPONSE)
     found = ingest_api_orders(responses, tmp_path)
@@ -174,7 +198,18 @@ def test_the_api_is_used_only_if_it_is_set_up_and_delivers(spark, tmp_path, url,
     sources = OrderSources.open(spark, tmp_path / "drop", ApiSettings(url, key, transport=lambda *_: answer))
     loaded = load_orders(sources, tmp_path / "out")
     assert (loaded.source, loaded.orders.count()) == (source, 1)
-    assert (tmp_path / "out").exists() == (source == "api")
+    assert (tmp_path / "out").exists() == bool(url and key)
+    if url and key:
+        assert report_rows(tmp_path / "out", PULL_AUDIT)[0]["stop_reason"] == ("short" if source == "api" else "failed")
+
+
+def test_a_run_from_another_source_leaves_no_stale_report(spark, tmp_path):
+    files = small_frame(spark, [("orders", b"CustomerID\n1")], "file_name string, file_bytes binary")
+    pulled = OrderSources(api_responses=small_frame(spark, [(0, 1, 2, 200, SHORT)], RESPONSE))
+    load_orders(OrderSources(workbooks=files), tmp_path)
+    for sources, sizes in [(pulled, [1, 1, 0]), (OrderSources(csv_files=files), [0, 0, 0])]:
+        load_orders(sources, tmp_path)
+        assert [len(report_rows(tmp_path, name)) for name in (API_SNAPSHOT, PULL_AUDIT, UNREADABLE_WORKBOOKS)] == sizes
 
 
 @pytest.mark.parametrize("folder", [".", "absent"])

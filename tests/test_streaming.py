@@ -126,6 +126,14 @@ def test_pages_wait_for_earlier_ones_and_never_pass_a_stop(spark, small_data_dir
         assert sorted(row.customer_id for row in found.collect()) == released
 
 
+def test_a_page_behind_a_lasting_gap_is_written_once(spark, small_data_dir, tmp_path):
+    full = {"pull_id": 1, "page_limit": 1, "http_status": 200, "response_body": "[1]"}
+    pages = [[{**full, "page_no": number}] for number in (2, 3, 2)]
+    assert run_in_parts(spark, streams.stream_api_orders, "order_api_pages", pages, tmp_path, small_data_dir).isEmpty()
+    written = spark.read.parquet(*map(str, tmp_path.glob("out/tables/waiting_pages/data/*")))
+    assert sorted(row.page_no for row in written.collect()) == [2, 3]
+
+
 def test_a_batch_counts_once_and_earlier_versions_stay_readable(spark, tmp_path):
     table = BatchTable(spark, tmp_path, "id long")
     assert table.read().count() == 0
