@@ -19,6 +19,17 @@ def split_records(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_RECORD), 0)
 
 
+def first_record(text: Column) -> Column:
+    """The first non-blank record of a text; the rest is not looked at."""
+    return F.regexp_extract(text, _RECORD, 0)
+
+
+def split_pieces(text: Column, lines: int) -> Column:
+    """The text in consecutive pieces of whole records, cut after every so many line feeds outside quotes."""
+    line = rf'(?:[^"\n]++|(?<![^,\r\n])"{_QUOTED_TEXT}"?|")*+\n?'
+    return F.regexp_extract_all(text, F.lit(rf"(?!\z)(?>{line}){{1,{lines}}}+"), 0)
+
+
 def split_fields(record: Column) -> Column:
     """The fields of a record, still in their quotes."""
     quoted = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)

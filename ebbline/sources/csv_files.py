@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbline.functions.columns import computed_once, constant_array, named, reused
-from ebbline.functions.csv_text import split_fields, split_records, unquote
-from ebbline.session import spread
+from ebbline.functions.csv_text import first_record, split_fields, split_pieces, split_records, unquote
+from ebbline.session import shuffle_width, spread
 from ebbline.sources.order_fields import HEADINGS, ORDER_FIELDS, typed_fields
 
 ENCODING = "ISO-8859-1"
@@ -22,32 +22,44 @@ BLOCK_RECORDS = 10_000
 def read_order_files(files: DataFrame) -> DataFrame:
     """One typed row per record of the files in ``file_name`` and ``file_bytes``; none is dropped.
 
-    Ordinary files are parsed where they are read. A large file is only cut into records there, which are
-    shared out in blocks, so that one file does not hold up the job. Also works on a stream.
+    Every byte is read once. A large file is only cut into pieces where it is read, and many tasks then take the
+    pieces apart, so that one file does not hold up the job. If ``file_size`` tells the ordinary files apart
+    beforehand, they are parsed in place; otherwise they are shared out too. Also works on a stream.
     """
-    size = F.col("file_size") if "file_size" in files.columns else F.length("file_bytes")
-    ordinary = _records(spread(files.where(size <= LARGE_FILE_BYTES), "file_name"))
-    large = _records(files.where(size > LARGE_FILE_BYTES))
-    records = ordinary.union(large.repartition("file_name", F.floor(F.col("record_no") / BLOCK_RECORDS)))
-    split = records.select("file_name", "positions", computed_once(fields=split_fields(F.col("record"))))
+    if "file_size" in files.columns:
+        is_large = F.col("file_size") > LARGE_FILE_BYTES
+        ordinary = _pieces(spread(files.where(~is_large), "file_name"))
+        pieces = ordinary.union(_shared_out(_pieces(files.where(is_large))))
+    else:
+        pieces = _shared_out(_pieces(files))
+    records = pieces.select("*", F.posexplode(split_records(F.col("piece"))).alias("record_no", "record"))
+    below_header = records.where((F.col("piece_no") > 0) | (F.col("record_no") > 0))
+    split = below_header.select("file_name", "positions", computed_once(fields=split_fields(F.col("record"))))
     return typed_fields(split.select("file_name", *_field_texts()))
 
 
-def _records(files: DataFrame) -> DataFrame:
-    """Each file's records after the header, with the position of every order field."""
+def _pieces(files: DataFrame) -> DataFrame:
+    """Each file as pieces of whole records, the first beginning with the header, and where its order fields are."""
+    text = F.col("text")
+    from_header = F.regexp_replace(F.decode("file_bytes", ENCODING), r"\A[ \t\r\n]*[\r\n]", "")
+    pieces = F.when(F.octet_length(text) > LARGE_FILE_BYTES, split_pieces(text, BLOCK_RECORDS)).otherwise(F.array(text))
     return (
-        files.select("file_name", computed_once(records=split_records(F.decode("file_bytes", ENCODING))))
-        .withColumn("positions", _field_positions())
-        .select("file_name", "positions", F.posexplode("records").alias("record_no", "record"))
-        .where(F.col("record_no") > 0)
+        files.select("file_name", computed_once(text=from_header))
+        .select("file_name", computed_once(header=first_record(text), pieces=pieces))
+        .select("file_name", "pieces", computed_once(positions=_field_positions()))
+        .select("file_name", "positions", F.posexplode("pieces").alias("piece_no", "piece"))
     )
 
 
+def _shared_out(pieces: DataFrame) -> DataFrame:
+    return pieces.repartition(shuffle_width(pieces.sparkSession), "file_name", "piece_no")
+
+
 @reused
 def _field_positions() -> Column:
     """For each order field, the first position from 0 at which the header has one of its names, or -1."""
     renamed = F.map_from_arrays(constant_array(HEADINGS, "string"), constant_array(HEADINGS.values(), "string"))
-    names = F.transform(split_fields(F.get("records", 0)), lambda heading: F.try_element_at(renamed, unquote(heading)))
+    names = F.transform(split_fields(F.col("header")), lambda heading: F.try_element_at(renamed, unquote(heading)))
     wanted = constant_array(ORDER_FIELDS, "string")
     return F.transform(wanted, lambda name: F.array_position(names, name).cast("int") - 1)
 

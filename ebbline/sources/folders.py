@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbline.session import small_frame
+from ebbline.storage import empty_file_names
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -15,11 +14,10 @@ _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content
 def read_folder(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     """One row per file whose name matches ``pattern``. Executors read the contents."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(str(folder))
-    # Spark's scan passes over files without bytes, but they have to be accounted for as well.
-    names = [(unquote(path.rpartition("/")[2]), 0, b"") for path in files.inputFiles()]
     filled = _as_file_table(files)
-    empty = small_frame(spark, names, filled.schema).join(filled.select("file_name"), "file_name", "left_anti")
-    return filled.union(empty)
+    # Spark's scan passes over files without bytes, but they have to be accounted for as well.
+    empty = [(name, 0, b"") for name in empty_file_names(spark, folder, pattern)]
+    return filled.union(small_frame(spark, empty, filled.schema))
 
 
 def watch_folder(spark: SparkSession, folder: str, pattern: str, files_per_batch: int = 10_000) -> DataFrame:

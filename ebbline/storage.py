@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator
+from pathlib import Path
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,13 +24,18 @@ def child(folder: str, *names: str) -> str:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach. Only a single-machine session may leave it unset."""
+    """The folder that every executor can reach.
+
+    Only a single-machine session may leave it unset. It then gets a temporary one until the application ends.
+    """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder is None:
         if context.master.partition("[")[0] != "local":
             raise InvalidInputError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="ebbline-")
+        folder = Path(tempfile.mkdtemp(prefix="ebbline-")).as_uri()
+        system, path = _resolve(spark, folder)
+        system.deleteOnExit(path)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -75,6 +81,13 @@ def names_descending(spark: SparkSession, folder: str, pattern: str = "*") -> It
     return (matches[index].getPath().getName() for index in reversed(range(len(matches))))
 
 
+def empty_file_names(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
+    """The names of the matching files without bytes, other than those that Spark takes as hidden."""
+    system, path = _resolve(spark, child(folder, pattern))
+    empty = (status for status in system.globStatus(path) or [] if status.getLen() == 0 and status.isFile())
+    return (name for status in empty if not (name := status.getPath().getName()).startswith((".", "_")))
+
+
 def read_text(spark: SparkSession, file: str) -> str:
     """Read a small UTF-8 file."""
     system, path = _resolve(spark, file)
@@ -106,6 +119,19 @@ def touch(spark: SparkSession, file: str) -> None:
     system.create(path, False).close()
 
 
+class NewFolder:
+    """A folder that this run has made. Only such a folder can be removed again through the library."""
+
+    def __init__(self, rows: DataFrame, folder: str) -> None:
+        """Write ``rows`` as Parquet; this fails if the folder exists."""
+        rows.write.parquet(folder)
+        self._system, self._path = _resolve(rows.sparkSession, folder)
+
+    def remove(self) -> None:
+        """Remove the folder with its files."""
+        self._system.delete(self._path, True)
+
+
 def _resolve(spark: SparkSession, location: str) -> tuple[Any, Any]:
     path = spark._jvm.org.apache.hadoop.fs.Path(str(location))
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -7,6 +7,7 @@ from collections import Counter
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from ebbline.plans import ingest
 from ebbline.queries import orders
@@ -103,6 +104,27 @@ def test_stored_csv_files_match_a_plain_reader(spark, data_dir):
     assert_same_rows(orders.read_order_files(spark, data_dir), expected)
 
 
+def test_stored_csv_files_are_accounted_for_like_a_plain_reader_does(spark, data_dir, tmp_path):
+    files, expected = table_rows(data_dir, "order_csv_files"), []
+    for file in files:
+        lines = plain_readers.csv_lines([file])
+        kept = [line[9] for line in lines if plain_readers.is_kept(line)]
+        expected.append((file["file_name"], len(lines), len(kept), float(sum(kept))))
+    ledger = orders.ingest_csv_orders(spark, data_dir, tmp_path)
+    assert_same_rows(ledger.select("file_name", "records", "kept", "kept_amount"), expected)
+    stored = spark.read.parquet(ParquetTables(tmp_path).path("transactions"))
+    assert_same_rows(stored, list(filter(plain_readers.is_kept, plain_readers.csv_lines(files))))
+
+
+def test_the_records_of_one_large_cell_are_parsed_by_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 1000)
+    content = b"\n" * 20_000 + b"CustomerID,Description\n" + b"".join(b'%d,"a\n""b"\n' % n for n in range(80_000))
+    found = csv_files.read_order_files(file_table(spark, {"f": content}))
+    rows = found.select("customer_id", "description", F.spark_partition_id().alias("task")).toPandas()
+    assert sorted(rows.customer_id) == list(range(80_000)) and set(rows.description) == {'a\n"b'}
+    assert rows.task.value_counts().max() <= 40_000
+
+
 def test_awkward_csv_files_match_a_plain_reader(spark, csv_bytes):
     expected = plain_readers.csv_lines(file_rows(csv_bytes))
     assert expected[0][3:] == (' Tray, 9" \r\nround ', 2.0, datetime(2024, 3, 7, 9, 5), 15.0, 417, "Åland", 30.0)

@@ -30,8 +30,11 @@ def test_line_by_line_work_needs_no_shuffle(spark, small_data_dir, query):
     assert "Exchange" not in plan_of(query(spark, small_data_dir))
 
 
-@pytest.mark.parametrize("query", [orders.negative_amount_treatments, profiles.monthly_volume, orders.api_pull_audit])
-def test_summaries_scan_their_table_once(spark, small_data_dir, query):
+@pytest.mark.parametrize(
+    "query",
+    [orders.negative_amount_treatments, profiles.monthly_volume, orders.api_pull_audit, orders.read_order_files],
+)
+def test_summaries_and_readers_scan_their_table_once(spark, small_data_dir, query):
     assert steps(plan_of(query(spark, small_data_dir)), "Scan") == 1
 
 
