@@ -9,6 +9,10 @@ class EmptyInputError(InvalidInputError):
     """A stage that needs rows received none."""
 
 
+class NoConvergenceError(ArithmeticError):
+    """A fit did not settle within its limit of passes."""
+
+
 class NoSourceError(FileNotFoundError):
     """None of the enabled order sources has any input."""
 

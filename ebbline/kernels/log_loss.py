@@ -22,14 +22,28 @@ class Trial(NamedTuple):
 
 def partial_sums(batches: Iterable[pa.RecordBatch], trials: Mapping[int, Trial]) -> Iterator[pa.RecordBatch]:
     """One row of sums per trial, over the ``values`` and ``churned`` of the rows outside its ``fold``."""
+
+    def per_batch() -> Iterator[tuple]:
+        for batch in batches:
+            values = batch["values"].flatten().to_numpy()
+            labels, folds = batch["churned"].to_numpy(), batch["fold"].to_numpy()
+            for left_out, trial in trials.items():
+                used = folds != left_out
+                yield left_out, *_sums(values.reshape(-1, len(trial.centers))[used], labels[used], trial)
+
+    return _totals(per_batch())
+
+
+def added_sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row of sums per trial, from several such rows."""
+    columns = ([column.to_numpy(zero_copy_only=False) for column in batch.columns] for batch in batches)
+    return _totals(row for batch in columns for row in zip(*batch))
+
+
+def _totals(rows: Iterable[tuple]) -> Iterator[pa.RecordBatch]:
     totals = {}
-    for batch in batches:
-        values = batch["values"].flatten().to_numpy()
-        labels, folds = batch["churned"].to_numpy(), batch["fold"].to_numpy()
-        for left_out, trial in trials.items():
-            used = folds != left_out
-            sums = _sums(values.reshape(-1, len(trial.centers))[used], labels[used], trial)
-            totals[left_out] = [old + new for old, new in zip(totals.get(left_out, (0, 0, 0)), sums)]
+    for left_out, *sums in rows:
+        totals[left_out] = [old + new for old, new in zip(totals.get(left_out, (0, 0, 0)), sums)]
     if totals:
         yield pa.record_batch([list(totals), *zip(*totals.values())], ["left_out", "loss", "gradient", "curvature"])
 

@@ -15,16 +15,22 @@ from pyspark.sql import functions as F
 
 from ebbline.config import FOLDS, SEED
 from ebbline.errors import InvalidInputError
+from ebbline.functions.columns import constant_array, each_of
 from ebbline.functions.numeric import sigmoid
 from ebbline.models.base import AveragedModel, ChurnModel, Learner, single_class_model
 from ebbline.models.folds import FoldFits, Folds, fit_folds
 from ebbline.models.isotonic import isotonic_blocks
 from ebbline.models.platt import sigmoid_curves
-from ebbline.operators.search import interpolate
+from ebbline.operators.joins import GroupFacts
+from ebbline.operators.search import count_below, interpolate, interpolate_per_row
+from ebbline.storage import materialize
 
 Method = Literal["isotonic", "sigmoid"]
 UNCALIBRATED = "none"
-MAX_ISOTONIC_BLOCKS = 100_000
+
+# Curves with more blocks than this are kept as tables instead of literals. Both forms give the same scores.
+MAX_LITERAL_BLOCKS = 100_000
+BLOCKS_PER_RANGE = 256
 
 
 @dataclass(frozen=True)
@@ -39,6 +45,34 @@ class IsotonicCurve:
         return interpolate(rows, column, self.knots, self.values)
 
 
+@dataclass(frozen=True)
+class IsotonicTable:
+    """An :class:`IsotonicCurve` of any size: one row of knots for each range of margins between the ``cuts``."""
+
+    ranges: DataFrame
+    cuts: tuple[float, ...]
+    max_knots: int
+
+    @classmethod
+    def of(cls, blocks: DataFrame) -> IsotonicTable:
+        """Divide one curve's blocks into ranges. The first block of a range also closes the range before it."""
+        place = F.col("block_no") - 1
+        own, is_first = F.floor(place / BLOCKS_PER_RANGE), (place > 0) & (place % BLOCKS_PER_RANGE == 0)
+        spread = blocks.withColumn("_range", each_of(own - is_first.cast("int"), own))
+        points = spread.select("_range", F.explode(F.array("x_min", "x_max")).alias("x"), "calibrated")
+        curve = F.sort_array(F.collect_set(F.struct("x", "calibrated")))
+        ranges = points.groupBy("_range").agg(curve["x"].alias("_knots"), curve["calibrated"].alias("_heights"))
+        cuts = sorted(block.x_min for block in blocks.where(is_first).select("x_min").collect())
+        return cls(materialize(ranges), tuple(cuts), 2 * BLOCKS_PER_RANGE + 2)
+
+    def apply(self, rows: DataFrame, column: str) -> DataFrame:
+        """Replace a column of margins by probabilities, through a salted join on their range."""
+        with_cuts = rows.withColumn("_cuts", constant_array(self.cuts, "double"))
+        placed = count_below(with_cuts, "_range", "_cuts", column, len(self.cuts)).drop("_cuts")
+        joined = GroupFacts(self.ranges, ("_range",), is_small=False).attach_to(placed)
+        return interpolate_per_row(joined.drop("_range"), column, self.max_knots)
+
+
 @dataclass(frozen=True)
 class SigmoidCurve:
     """The curve ``sigmoid(slope * (x - center) + offset)``."""
@@ -58,7 +92,7 @@ class CalibratedModel(ChurnModel):
 
     features: tuple[str, ...]
     base: ChurnModel
-    curve: IsotonicCurve | SigmoidCurve
+    curve: IsotonicCurve | IsotonicTable | SigmoidCurve
 
     def _score(self, rows: DataFrame, output: str) -> DataFrame:
         return self.curve.apply(self.base.margin(rows, output), output)
@@ -89,26 +123,28 @@ def calibrate(
 def calibrate_fits(fits: FoldFits, method: Method = "isotonic") -> Calibration:
     """Calibrate models that have already been fitted per fold.
 
-    An isotonic curve needs both classes in its fold and must be small enough to keep in a model. Otherwise
-    the sigmoid is used, which always can be fitted.
+    An isotonic curve needs both classes in its fold. If a class has too few rows for that, the sigmoid is used.
     """
     if method not in get_args(Method):
         raise InvalidInputError(f"method must be one of {get_args(Method)}, not {method!r}")
     folds = fits.folds
     if min(folds.classes) == 0:
         return Calibration(single_class_model(folds.classes, folds.features), UNCALIBRATED)
-    curves = _isotonic_curves(fits.held_out) if method == "isotonic" and min(folds.classes) >= folds.count else None
-    if curves is None:
+    if method == "isotonic" and min(folds.classes) >= folds.count:
+        curves = _isotonic_curves(fits.held_out, folds.count)
+    else:
         rows = sigmoid_curves(fits.held_out, ["fold"]).collect()
         method, curves = "sigmoid", {row.fold: SigmoidCurve(row.center, row.slope, row.offset) for row in rows}
-    members = tuple(CalibratedModel(folds.features, model, curves[fold]) for fold, model in fits.models.items())
+    members = tuple(CalibratedModel(folds.features, fits.models[fold], curves[fold]) for fold in range(folds.count))
     return Calibration(AveragedModel(folds.features, members, (1,) * len(members)), method)
 
 
-def _isotonic_curves(held_out: DataFrame) -> dict[int, IsotonicCurve] | None:
-    blocks = isotonic_blocks(held_out, ["fold"]).take(MAX_ISOTONIC_BLOCKS + 1)
-    if len(blocks) > MAX_ISOTONIC_BLOCKS:
-        return None
+def _isotonic_curves(held_out: DataFrame, folds: int) -> dict[int, IsotonicCurve | IsotonicTable]:
+    table = isotonic_blocks(held_out, ["fold"])
+    blocks = table.take(MAX_LITERAL_BLOCKS + 1)
+    if len(blocks) > MAX_LITERAL_BLOCKS:
+        table = materialize(table)
+        return {fold: IsotonicTable.of(table.where(F.col("fold") == fold)) for fold in range(folds)}
     points: dict[int, dict[float, float]] = {}
     for block in sorted(blocks, key=lambda block: block.block_no):
         points.setdefault(block.fold, {}).update({block.x_min: block.calibrated, block.x_max: block.calibrated})

@@ -14,7 +14,7 @@ from ebbline.config import DECISION_THRESHOLD, PERMUTATION_REPEATS, SEED
 from ebbline.functions.columns import constant_array, each_of, quoted
 from ebbline.functions.numeric import sigmoid
 from ebbline.models.base import ChurnModel, feature_array
-from ebbline.models.trees import NotTreesError, TreeEnsemble
+from ebbline.models.trees import NotTreesError, TreeEnsemble, last_stage
 from ebbline.operators.sampling import shuffle_key
 from ebbline.operators.validation import require_columns
 from ebbline.session import shuffle_width, small_frame
@@ -30,13 +30,14 @@ def feature_importance(
 ) -> DataFrame:
     """Explain a model on labelled rows, most important feature first. ``method`` says how it was done."""
     try:
-        trees = model if isinstance(model, TreeEnsemble) else TreeEnsemble.from_model(rows.sparkSession, model)
+        last, inputs = last_stage(model, rows)
+        trees = last if isinstance(last, TreeEnsemble) else TreeEnsemble.from_model(rows.sparkSession, last)
     except NotTreesError as reason:
         log.info("Explaining by permutation, because %s", reason)
         method, importance = "permutation", permutation_importance(model, rows, repeats=repeats, seed=seed)
     else:
         method = "shapley"
-        importance = shapley_importance(trees, rows).withColumn("importance_std", F.lit(None).cast("double"))
+        importance = shapley_importance(trees, inputs).withColumn("importance_std", F.lit(None).cast("double"))
     return most_important_first(importance).select(
         "feature", F.lit(method).alias("method"), "importance", "importance_std"
     )
@@ -47,15 +48,15 @@ def most_important_first(importance: DataFrame) -> DataFrame:
     return importance.orderBy(F.desc("importance"), "feature")
 
 
-def customer_shapley_values(trees: TreeEnsemble, rows: DataFrame) -> DataFrame:
-    """One row per customer and feature with its value, its contribution and the model's base value."""
-    explained = trees.shapley_values(rows.select("customer_id", *map(quoted, trees.features)))
+def customer_shapley_values(trees: TreeEnsemble, rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per customer and feature with its value, its contribution, the base value and the ``keep`` columns."""
+    explained = trees.shapley_values(rows.select("customer_id", *keep, *map(quoted, trees.features)))
     triples = F.arrays_zip(
         constant_array(trees.features, "string").alias("feature"),
         feature_array(trees.features).alias("feature_value"),
         F.col("contributions").alias("contribution"),
     )
-    return explained.select("customer_id", F.inline(triples), F.lit(trees.base_value).alias("base_value"))
+    return explained.select("customer_id", F.inline(triples), F.lit(trees.base_value).alias("base_value"), *keep)
 
 
 def risk_reasons(trees: TreeEnsemble, rows: DataFrame, reasons: int = 3) -> DataFrame:

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from ebbline.config import FOLDS, SEED
 from ebbline.errors import EmptyInputError
 from ebbline.functions.columns import quoted
-from ebbline.models.base import ChurnModel, Learner
+from ebbline.models.base import NO_FOLD, ChurnModel, Learner
+from ebbline.models.logistic import LogisticModel
 from ebbline.operators.sampling import ClassCounts, stratified_folds
 from ebbline.operators.validation import require_features
 from ebbline.session import concurrently
@@ -48,20 +49,32 @@ class FoldFits:
     held_out: DataFrame
 
 
-def fit_folds(learners: Sequence[Learner], folds: Folds) -> list[FoldFits]:
-    """Fit every learner on every fold's complement, all side by side."""
+def fit_folds(
+    learners: Sequence[Learner], folds: Folds, also_whole: bool = False, keep_models: bool = True
+) -> list[FoldFits]:
+    """Fit every learner on every fold's complement, all side by side.
+
+    ``also_whole`` adds the model of all rows under ``NO_FOLD``, in the same passes where the learner can. Without
+    ``keep_models``, each learner's models are released as soon as their held-out margins are stored.
+    """
     if folds.count < 2:
         raise EmptyInputError("folds need at least two labelled rows")
-    return concurrently(folds.rows.sparkSession, [partial(_fit, learner, folds) for learner in learners], limit=4)
+
+    def fit(learner: Learner) -> FoldFits:
+        models = learner.fit_without(folds.rows, folds.features, [*range(folds.count), *[NO_FOLD] * also_whole])
+        return FoldFits(learner, folds, models if keep_models else {}, _held_out(models, folds))
+
+    return concurrently(folds.rows.sparkSession, [partial(fit, learner) for learner in learners], limit=4)
 
 
-def _fit(learner: Learner, folds: Folds) -> FoldFits:
-    models = learner.fit_without(folds.rows, folds.features, range(folds.count))
+def _held_out(models: Mapping[int, ChurnModel], folds: Folds) -> DataFrame:
+    columns, numbers = ("customer_id", "churned", "fold", "x"), range(folds.count)
+    if all(isinstance(models[fold], LogisticModel) for fold in numbers):
+        margin = F.coalesce(*[F.when(F.col("fold") == fold, models[fold].margin_column()) for fold in numbers])
+        return folds.rows.withColumn("x", margin).select(*columns)
 
     # A job per fold means that no task has to load more than one fold's model.
-    def held_out(fold: int) -> DataFrame:
-        margins = models[fold].margin(folds.rows.where(F.col("fold") == fold), "x")
-        return materialize(margins.select("customer_id", "churned", "fold", "x"))
+    def margins(fold: int) -> DataFrame:
+        return materialize(models[fold].margin(folds.rows.where(F.col("fold") == fold), "x").select(*columns))
 
-    parts = concurrently(folds.rows.sparkSession, [partial(held_out, fold) for fold in models])
-    return FoldFits(learner, folds, models, reduce(DataFrame.union, parts))
+    return reduce(DataFrame.union, concurrently(folds.rows.sparkSession, [partial(margins, fold) for fold in numbers]))

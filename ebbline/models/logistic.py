@@ -14,19 +14,19 @@ from pyspark.sql import functions as F
 
 from ebbline.errors import InvalidInputError
 from ebbline.functions.numeric import filled_sql, sigmoid
-from ebbline.kernels.log_loss import SUMS_SCHEMA, Trial, partial_sums
+from ebbline.kernels.log_loss import SUMS_SCHEMA, Trial, added_sums, partial_sums
 from ebbline.models.base import NO_FOLD, ChurnModel, Learner, feature_array, single_class_model
 from ebbline.operators.sampling import ClassCounts, Scale, training_summaries
 from ebbline.operators.validation import require_columns, require_features
-from ebbline.session import small_frame
+from ebbline.session import shuffle_width, small_frame
 
 log = logging.getLogger(__name__)
 
 INTERCEPT = "intercept"
 MAX_TERMS = 10_000
+MAX_COLLECTED_NUMBERS = 4_000_000
 
 _TERMS_SCHEMA = "feature string, center double, spread double, weight double, odds_ratio double"
-_MAX_COLLECTED_NUMBERS = 4_000_000
 _LOSS_NOISE = 1e-12
 
 
@@ -72,14 +72,15 @@ class LogisticModel(ChurnModel):
 
     def margin(self, rows: DataFrame, output: str = "margin") -> DataFrame:
         require_columns(rows, self.features, "the rows to score")
-        return rows.withColumn(output, self._margin())
+        return rows.withColumn(output, self.margin_column())
 
-    def _score(self, rows: DataFrame, output: str) -> DataFrame:
-        return rows.withColumn(output, F.nanvl(sigmoid(self._margin()), F.lit(0.0)))
-
-    def _margin(self) -> Column:
+    def margin_column(self) -> Column:
+        """The margin as an expression over the feature columns."""
         return F.expr(" + ".join(term.sql() for term in self.terms) or "0D")
 
+    def _score(self, rows: DataFrame, output: str) -> DataFrame:
+        return rows.withColumn(output, F.nanvl(sigmoid(self.margin_column()), F.lit(0.0)))
+
 
 @dataclass(frozen=True)
 class Logistic(Learner):
@@ -113,17 +114,20 @@ class Logistic(Learner):
                 searches[fold] = _NewtonSearch(counts, scales, self.penalty)
 
         values = F.concat(feature_array(features), F.array(F.lit(1.0)))
-        tasks = math.ceil(_MAX_COLLECTED_NUMBERS / len(folds) / (len(features) + 1) ** 2)
+        # Where the sums of all tasks would be too many numbers to collect, fewer tasks add them up first.
+        collectable = math.ceil(MAX_COLLECTED_NUMBERS / len(folds) / (len(features) + 1) ** 2)
+        tasks = max(collectable, shuffle_width(rows.sparkSession))
         examples = rows.select(values.alias("values"), F.col("churned").cast("int"), "fold").coalesce(tasks)
-        self._converge(examples, searches)
+        self._converge(examples, searches, collectable if collectable < tasks else None)
         return models | {fold: search.model() for fold, search in searches.items()}
 
-    def _converge(self, examples: DataFrame, searches: Mapping[int, _NewtonSearch]) -> None:
+    def _converge(self, examples: DataFrame, searches: Mapping[int, _NewtonSearch], adders: int | None) -> None:
         for _ in range(self.max_iterations):
             trials = {fold: search.trial() for fold, search in searches.items() if search.is_moving(self.tolerance)}
             if not trials:
                 return
-            parts = examples.mapInArrow(partial(partial_sums, trials=trials), SUMS_SCHEMA).collect()
+            per_task = examples.mapInArrow(partial(partial_sums, trials=trials), SUMS_SCHEMA)
+            parts = (per_task.repartition(adders).mapInArrow(added_sums, SUMS_SCHEMA) if adders else per_task).collect()
             for fold in trials:
                 sums = zip(*[part[1:] for part in parts if part.left_out == fold])
                 searches[fold].advance(*[np.sum(column, axis=0) for column in sums])

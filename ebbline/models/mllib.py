@@ -1,97 +1,143 @@
-"""Learners backed by MLlib: a random forest, boosted trees, and any classifier of your own."""
+"""Learners backed by MLlib: a random forest, boosted trees, and any classifier or pipeline of your own."""
 
 from __future__ import annotations
 
+import math
+import threading
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.ml import Estimator, Model
-from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
+from pyspark.ml import Estimator, Model, Pipeline, PipelineModel, classification
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.param import Params
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbline.config import SEED
-from ebbline.functions.numeric import repair_score
+from ebbline.functions.columns import named
+from ebbline.functions.numeric import filled, repair_score
 from ebbline.models.base import AveragedModel, ChurnModel, Learner, feature_array, single_class_model
-from ebbline.operators.sampling import ClassCounts
+from ebbline.operators.sampling import ClassCounts, stratified_sample
 from ebbline.operators.scores import margin_range, scale_margin
 from ebbline.operators.validation import require_columns
 from ebbline.session import concurrently
+from ebbline.storage import materialize
+
+# The column in which the first stage of a pipeline finds the features as one vector.
+FEATURE_VECTOR = "features"
+MAX_CONCURRENT_FITS = 12
 
 _COLUMNS = {
-    "featuresCol": "_features",
     "labelCol": "_label",
     "weightCol": "_weight",
     "rawPredictionCol": "_raw",
     "probabilityCol": "_probability",
     "predictionCol": "_prediction",
 }
+_ROWS_PER_TASK = 25_000
+_VOTING_MODELS = classification.DecisionTreeClassificationModel, classification.RandomForestClassificationModel
+_LINEAR_MODELS = (
+    classification.FMClassificationModel,
+    classification.LinearSVCModel,
+    classification.LogisticRegressionModel,
+)
+
+# Learners, folds and groves each run side by side. This one limit holds for all their fits together.
+_fitting = threading.BoundedSemaphore(MAX_CONCURRENT_FITS)
 
 
 @dataclass(frozen=True)
 class MllibModel(ChurnModel):
-    """A fitted MLlib classifier.
+    """A fitted MLlib classifier, or a pipeline that ends in one.
 
     Its score is its probability if it has one, else its margin stretched over 0 to 1 among the scored rows,
-    else its hard prediction.
+    else its hard prediction. Its margin is the log-odds or the like; trees and forests have only a probability.
     """
 
     features: tuple[str, ...]
     fitted: Model
 
+    @property
+    def classifier(self) -> Model:
+        """The last stage."""
+        return stages_of(self.fitted)[-1]
+
     def margin(self, rows: DataFrame, output: str = "margin") -> DataFrame:
         require_columns(rows, self.features, "the rows to score")
-        predicted = self.fitted.transform(rows.withColumn("_features", _vector(self.features)))
-        vectors = [name for name in ("_probability", "_raw") if name in predicted.columns]
-        best = vector_to_array(vectors[0])[1] if vectors else F.col("_prediction")
-        return predicted.withColumn(output, best).drop(*_COLUMNS.values())
+        if isinstance(self.classifier, _VOTING_MODELS) or not self.classifier.hasParam("rawPredictionCol"):
+            return self._score(rows, output)
+        raw = vector_to_array("_raw")
+        # A linear model reports its margin for one class and the negative of it for the other.
+        times = 2 if isinstance(self.classifier, _LINEAR_MODELS) else 1
+        return self._predict(rows, output, (raw[1] - raw[0]) / times)
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        """The columns that the stages make, beside each whole input row as ``_row``."""
+        inputs = _inputs(self.features, stages_of(self.fitted))
+        return self.fitted.transform(rows.select(F.struct("*").alias("_row"), *inputs))
 
     def _score(self, rows: DataFrame, output: str) -> DataFrame:
-        scored, value = self.margin(rows, output), F.col(output)
-        if self.fitted.hasParam("probabilityCol") or not self.fitted.hasParam("rawPredictionCol"):
-            return scored.withColumn(output, repair_score(value))
-        low, high = scored.agg(*margin_range(value)).first()
-        return scored.withColumn(output, scale_margin(value, F.lit(low), F.lit(high)))
+        if self.classifier.hasParam("probabilityCol"):
+            scored = self._predict(rows, output, vector_to_array("_probability")[1])
+        elif not self.classifier.hasParam("rawPredictionCol"):
+            scored = self._predict(rows, output, F.col("_prediction"))
+        else:
+            margins = self.margin(rows, output)
+            low, high = margins.agg(*margin_range(F.col(output))).first()
+            return margins.withColumn(output, scale_margin(F.col(output), F.lit(low), F.lit(high)))
+        return scored.withColumn(output, repair_score(F.col(output)))
+
+    def _predict(self, rows: DataFrame, output: str, value: Column) -> DataFrame:
+        predicted = self.transform(rows).select("_row.*", value.alias("_value"))
+        return predicted.drop(output).withColumnRenamed("_value", output)
 
 
 @dataclass(frozen=True)
 class MllibLearner(Learner):
-    """Any ``pyspark.ml`` classifier. Classes are balanced if it takes row weights."""
+    """Any ``pyspark.ml`` classifier, or a ``Pipeline`` that ends in one, fitted on all training rows.
+
+    A pipeline's stages find each feature under its own name and all of them in the vector ``features``, with gaps
+    filled. Every stage is fitted anew for each model. Classes are ``balanced`` if the classifier takes row weights.
+    """
 
     name: str
     estimator: Estimator
+    balanced: bool = True
 
     def fit(self, train: DataFrame, features: Sequence[str]) -> ChurnModel:
         counts = ClassCounts.of(train)
         if min(counts) == 0:
             return single_class_model(counts, features)
-        return _fit(self.estimator, train, features, counts.balanced_weight())
+        weight = counts.balanced_weight() if self.balanced else F.lit(1.0)
+        return _fit(self.estimator, _examples(train, features, weight, stages_of(self.estimator)), features)
 
 
 @dataclass(frozen=True)
 class RandomForest(Learner):
     """A class-balanced forest on bootstrap samples that tries the square root of the features per split.
 
-    ``max_depth`` keeps the model's size independent of the number of customers. MLlib sends every tree it is
-    growing to every task at each level, so the forest is grown as ``groves`` smaller ones side by side.
+    Trees grow as deep as MLlib allows, so a forest grows with its rows, and MLlib holds it in one process. It is
+    therefore fitted on a stratified sample of at most ``max_training_rows``; scoring covers every row. MLlib sends
+    all unfinished trees to every task at each level, so the forest is grown as ``groves`` smaller ones side by side.
     """
 
     name: str = "RandomForest"
     trees: int = 300
-    max_depth: int = 12
+    max_depth: int = 30
     min_leaf_rows: int = 5
     groves: int = 6
+    max_training_rows: int = 50_000
     seed: int = SEED
 
     def fit(self, train: DataFrame, features: Sequence[str]) -> ChurnModel:
-        counts = ClassCounts.of(train)
+        sample, counts = stratified_sample(train, self.max_training_rows, self.seed)
         if min(counts) == 0:
             return single_class_model(counts, features)
+        examples = _stored(_examples(sample, features, counts.balanced_weight()), counts.total)
         sizes = [len(range(grove, self.trees, self.groves)) for grove in range(min(self.groves, self.trees))]
         estimators = [
-            RandomForestClassifier(
+            classification.RandomForestClassifier(
                 numTrees=size,
                 maxDepth=self.max_depth,
                 minInstancesPerNode=self.min_leaf_rows,
@@ -101,7 +147,7 @@ class RandomForest(Learner):
             )
             for grove, size in enumerate(sizes)
         ]
-        fits = [partial(_fit, estimator, train, features, counts.balanced_weight()) for estimator in estimators]
+        fits = [partial(_fit, estimator, examples, features) for estimator in estimators]
         return AveragedModel(tuple(features), tuple(concurrently(train.sparkSession, fits)), tuple(sizes))
 
 
@@ -109,7 +155,9 @@ class RandomForest(Learner):
 class BoostedTrees(Learner):
     """Gradient-boosted trees for log loss, in which churners weigh the ratio of active to churned rows.
 
-    MLlib does not shrink the values of thinly covered leaves, so ``min_leaf_rows`` keeps them from arising.
+    Each split tries ``feature_share`` of the features, rounded down. Every level of every tree is a pass over the
+    rows, so the trees are fitted on a stratified sample of at most ``max_training_rows``; scoring covers every row.
+    MLlib applies the learning rate from the second tree on.
     """
 
     name: str = "GBT"
@@ -118,34 +166,57 @@ class BoostedTrees(Learner):
     learning_rate: float = 0.05
     row_share: float = 0.9
     feature_share: float = 0.9
-    min_leaf_rows: int = 20
+    max_training_rows: int = 1_000_000
     seed: int = SEED
 
     def fit(self, train: DataFrame, features: Sequence[str]) -> ChurnModel:
-        counts = ClassCounts.of(train)
+        sample, counts = stratified_sample(train, self.max_training_rows, self.seed)
         if min(counts) == 0:
             return single_class_model(counts, features)
-        estimator = GBTClassifier(
+        estimator = classification.GBTClassifier(
             maxIter=self.trees,
             maxDepth=self.max_depth,
             stepSize=self.learning_rate,
             subsamplingRate=self.row_share,
-            minInstancesPerNode=self.min_leaf_rows,
-            featureSubsetStrategy=str(float(self.feature_share)),
+            featureSubsetStrategy=str(max(1, math.floor(self.feature_share * len(features)))),
             seed=self.seed,
         )
-        return _fit(estimator, train, features, counts.boost_weight())
+        return _fit(estimator, _stored(_examples(sample, features, counts.boost_weight()), counts.total), features)
+
+
+def stages_of(step: Params) -> list[Params]:
+    """The stages of a pipeline, fitted or not, with nested pipelines spelt out. Anything else is one stage."""
+    if not isinstance(step, (Pipeline, PipelineModel)):
+        return [step]
+    stages = step.getStages() if isinstance(step, Pipeline) else step.stages
+    return [inner for stage in stages for inner in stages_of(stage)]
+
+
+def _inputs(features: Sequence[str], stages: Sequence[Params]) -> list[Column]:
+    """The feature vector, unless a stage makes its own, and for a pipeline also the single features."""
+    vector = array_to_vector(feature_array(features))
+    described = vector.alias(FEATURE_VECTOR, metadata={"ml_attr": {"num_attrs": len(features)}})
+    if len(stages) < 2:
+        return [described]
+    is_made = any(stage.hasParam("outputCol") and stage.getOutputCol() == FEATURE_VECTOR for stage in stages)
+    return named({name: filled(name) for name in features}) + ([] if is_made else [described])
+
+
+def _examples(train: DataFrame, features: Sequence[str], weight: Column, stages: Sequence[Params] = ()) -> DataFrame:
+    label = F.col("churned").cast("double").alias("_label", metadata={"ml_attr": {"type": "binary"}})
+    return train.select(*_inputs(features, stages), label, weight.alias("_weight"))
 
 
-def _fit(estimator: Estimator, train: DataFrame, features: Sequence[str], weight: Column) -> MllibModel:
-    examples = train.select(
-        _vector(features).alias("_features", metadata={"ml_attr": {"num_attrs": len(features)}}),
-        F.col("churned").cast("double").alias("_label", metadata={"ml_attr": {"type": "binary"}}),
-        weight.alias("_weight"),
-    )
-    columns = {estimator.getParam(name): column for name, column in _COLUMNS.items() if estimator.hasParam(name)}
-    return MllibModel(tuple(features), estimator.fit(examples, columns))
+def _stored(examples: DataFrame, size: int) -> DataFrame:
+    """Examples in as few partitions as their number needs, since a tree fit runs many short jobs over them."""
+    return materialize(examples.repartition(math.ceil(size / _ROWS_PER_TASK)))
 
 
-def _vector(features: Sequence[str]) -> Column:
-    return array_to_vector(feature_array(features))
+def _fit(estimator: Estimator, examples: DataFrame, features: Sequence[str]) -> MllibModel:
+    *preparation, last = stages_of(estimator)
+    columns = _COLUMNS if preparation else {**_COLUMNS, "featuresCol": FEATURE_VECTOR}
+    last = last.copy({last.getParam(name): column for name, column in columns.items() if last.hasParam(name)})
+    # Folds are fitted side by side, and MLlib's stages are not meant to be shared between threads.
+    whole = Pipeline(stages=[*[stage.copy() for stage in preparation], last]) if preparation else last
+    with _fitting:
+        return MllibModel(tuple(features), whole.fit(examples))

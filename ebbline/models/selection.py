@@ -40,12 +40,15 @@ def default_candidates(seed: int = SEED) -> list[Learner]:
     return [Logistic(), RandomForest(seed=seed), BoostedTrees(seed=seed)]
 
 
-def cross_validate(candidates: Sequence[Learner], folds: Folds) -> CrossValidation:
-    """Compare candidates on the same folds. Ties, and folds too small for any AUC, go to the earliest."""
+def cross_validate(candidates: Sequence[Learner], folds: Folds, keep_models: bool = True) -> CrossValidation:
+    """Compare candidates on the same folds. Ties, and folds too small for any AUC, go to the earliest.
+
+    Only the winner's models outlive the comparison, and without ``keep_models`` none waits for its end.
+    """
     names = [candidate.name for candidate in candidates]
     if not names or len(set(names)) < len(names):
         raise InvalidInputError("cross-validation needs candidates with distinct names")
-    fits = dict(zip(names, fit_folds(candidates, folds)))
+    fits = dict(zip(names, fit_folds(candidates, folds, keep_models=keep_models)))
     cases = reduce(DataFrame.union, (fit.held_out.withColumn("model", F.lit(name)) for name, fit in fits.items()))
     fold_aucs = materialize(roc_auc(cases.withColumnRenamed("x", "score"), ["model", "fold"]))
     board = leaderboard(fold_aucs, "model", F.array_position(constant_array(names, "string"), F.col("model")))

@@ -1,15 +1,16 @@
 """Save a model with a manifest that says how it was made, and load it again from the files alone.
 
-A folder holds ``manifest.json`` and one subfolder per saved model. The manifest names the current one and
-is written last, so a save that stops halfway leaves the earlier model in force.
+A folder holds ``manifest.json`` and two subfolders that saves take in turns. The manifest names the current one
+and is written last, so a save that stops halfway leaves the earlier model in force, and models never pile up.
 """
 
 from __future__ import annotations
 
 import dataclasses
+import itertools
 import json
 import platform
-import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from typing import Any, NamedTuple
@@ -23,7 +24,7 @@ import ebbline
 from ebbline.config import ChurnConfig
 from ebbline.errors import InvalidInputError
 from ebbline.models.base import AveragedModel, ChurnModel, ConstantModel
-from ebbline.models.calibration import UNCALIBRATED, CalibratedModel, IsotonicCurve, SigmoidCurve
+from ebbline.models.calibration import UNCALIBRATED, CalibratedModel, IsotonicCurve, IsotonicTable, SigmoidCurve
 from ebbline.models.logistic import LogisticModel, Term
 from ebbline.models.mllib import MllibModel
 from ebbline.models.trees import TreeEnsemble
@@ -31,6 +32,7 @@ from ebbline.storage import child, exists, read_text, write_text
 
 MANIFEST_FILE = "manifest.json"
 
+_SLOTS = ("model-a", "model-b")
 _PARTS = {
     part.__name__: part
     for part in (
@@ -38,6 +40,7 @@ _PARTS = {
         CalibratedModel,
         ConstantModel,
         IsotonicCurve,
+        IsotonicTable,
         LogisticModel,
         MllibModel,
         SigmoidCurve,
@@ -81,6 +84,7 @@ def save_model(
     config: ChurnConfig = ChurnConfig(),
 ) -> Manifest:
     """Make ``model`` the current one in ``folder``. ``reference_time`` is that of its training data."""
+    earlier = _read_manifest(spark, folder)
     manifest = Manifest(
         train_features=list(model.features),
         model_name=name,
@@ -98,36 +102,42 @@ def save_model(
             "numpy": numpy.__version__,
             "pyarrow": pyarrow.__version__,
         },
-        model_folder=f"model-{uuid.uuid4().hex}",
+        model_folder=_SLOTS[earlier is not None and earlier.model_folder == _SLOTS[0]],
     )
     home = child(folder, manifest.model_folder)
-    write_text(spark, child(home, "model.json"), json.dumps(_encode(model, home)))
+    write_text(spark, child(home, "model.json"), json.dumps(_encode(model, home, itertools.count())))
     write_text(spark, child(folder, MANIFEST_FILE), json.dumps(dataclasses.asdict(manifest), indent=2) + "\n")
     return manifest
 
 
 def load_model(spark: SparkSession, folder: str) -> SavedModel:
     """Load the current model of ``folder``. It refuses to score rows that lack a manifest feature."""
-    if not exists(spark, child(folder, MANIFEST_FILE)):
+    manifest = _read_manifest(spark, folder)
+    if manifest is None:
         raise InvalidInputError(f"there is no saved model in {folder}")
-    manifest = Manifest(**json.loads(read_text(spark, child(folder, MANIFEST_FILE))))
     home = child(folder, manifest.model_folder)
     return SavedModel(_decode(json.loads(read_text(spark, child(home, "model.json"))), spark, home), manifest)
 
 
-def _encode(value: Any, home: str) -> Any:
+def _read_manifest(spark: SparkSession, folder: str) -> Manifest | None:
+    file = child(folder, MANIFEST_FILE)
+    return Manifest(**json.loads(read_text(spark, file))) if exists(spark, file) else None
+
+
+def _encode(value: Any, home: str, numbers: Iterator[int]) -> Any:
     """A model's parts as JSON values. MLlib models and tables are written beside the JSON and named in it."""
     if isinstance(value, (Model, DataFrame)):
-        name = f"part-{uuid.uuid4().hex}"
+        name = f"part-{next(numbers)}"
         if isinstance(value, DataFrame):
-            value.write.parquet(child(home, name))
+            value.write.parquet(child(home, name), mode="overwrite")
             return {"table": name}
-        PipelineModel([value]).save(child(home, name))
+        PipelineModel([value]).write().overwrite().save(child(home, name))
         return {"mllib": name}
     if type(value) in _PARTS.values():
-        fields = {field.name: _encode(getattr(value, field.name), home) for field in dataclasses.fields(value)}
+        names = [field.name for field in dataclasses.fields(value)]
+        fields = {name: _encode(getattr(value, name), home, numbers) for name in names}
         return {"kind": type(value).__name__, "fields": fields}
-    return [_encode(item, home) for item in value] if isinstance(value, tuple) else value
+    return [_encode(item, home, numbers) for item in value] if isinstance(value, tuple) else value
 
 
 def _decode(value: Any, spark: SparkSession, home: str) -> Any:

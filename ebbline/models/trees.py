@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
-from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel
+from pyspark.ml import classification, feature
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +17,9 @@ from ebbline.functions.columns import constant_array, each_of, named, quoted
 from ebbline.functions.numeric import sigmoid
 from ebbline.kernels.trees import Forest, Measure, evaluate_batches, tile_evaluator
 from ebbline.models.base import AveragedModel, ChurnModel, feature_array
-from ebbline.models.mllib import MllibModel
+from ebbline.models.calibration import CalibratedModel
+from ebbline.models.mllib import FEATURE_VECTOR, MllibModel, stages_of
+from ebbline.models.stages import SignedLog
 from ebbline.operators.validation import require_columns
 from ebbline.session import concurrently, shuffle_width
 from ebbline.storage import child, materialize, scratch_folder
@@ -25,6 +28,15 @@ from ebbline.storage import child, materialize, scratch_folder
 NODES_PER_TASK = 20_000
 ROWS_PER_TILE = 20_000
 
+_ELEMENTWISE_STAGES = (
+    SignedLog,
+    feature.ElementwiseProduct,
+    feature.MaxAbsScalerModel,
+    feature.MinMaxScalerModel,
+    feature.RobustScalerModel,
+    feature.StandardScalerModel,
+)
+
 
 class NotTreesError(TypeError):
     """A model's output is not a sum over trees with numeric splits."""
@@ -62,7 +74,10 @@ class TreeEnsemble(ChurnModel):
 
     @classmethod
     def from_model(cls, spark: SparkSession, model: ChurnModel) -> TreeEnsemble:
-        """The trees of a trained model. A forest's add up to its probability, boosted ones to log-odds."""
+        """The trees of a trained model. A forest's add up to its probability, boosted ones to log-odds.
+
+        Those of a calibrated model add up to the mean of what its base models give, before any curve.
+        """
         return cls.from_table(materialize(_tree_table(spark, model)), model.features)
 
     def margin(self, rows: DataFrame, output: str = "margin") -> DataFrame:
@@ -105,26 +120,58 @@ class TreeEnsemble(ChurnModel):
         return numbered.drop("_values").join(totals, "_row").select(*map(quoted, inputs.columns))
 
 
+def last_stage(model: ChurnModel, rows: DataFrame) -> tuple[ChurnModel, DataFrame]:
+    """A pipeline's classifier as a model of its own, and the rows as it sees them. Other models stay as they are.
+
+    That is possible if each of the classifier's inputs can be traced back to a named column.
+    """
+    if not isinstance(model, MllibModel) or len(stages_of(model.fitted)) == 1:
+        return model, rows
+    source, names = model.classifier.getFeaturesCol(), model.features
+    for stage in reversed(stages_of(model.fitted)[:-1]):
+        if stage.hasParam("outputCol") and stage.getOutputCol() == source:
+            if isinstance(stage, feature.VectorAssembler):
+                source, names = FEATURE_VECTOR, tuple(stage.getInputCols())
+                break
+            if not isinstance(stage, _ELEMENTWISE_STAGES):
+                raise NotTreesError(f"{type(stage).__name__} mixes the features")
+            source = stage.getInputCol()
+    if source != FEATURE_VECTOR or len(names) != model.classifier.numFeatures:
+        raise NotTreesError("the inputs of the classifier have no names")
+    inputs = vector_to_array(model.classifier.getFeaturesCol())
+    seen = model.transform(rows).select(*named({name: inputs[index] for index, name in enumerate(names)}))
+    return MllibModel(names, model.classifier), seen
+
+
 def _tree_table(spark: SparkSession, model: ChurnModel, scale: float = 1.0) -> DataFrame:
     """Read a trained model's trees from the Parquet files that MLlib saves them as."""
-    if isinstance(model, AveragedModel) and all(map(_is_forest, model.members)):
+    if isinstance(model, CalibratedModel):
+        return _tree_table(spark, model.base, scale)
+    if isinstance(model, AveragedModel):
         shares = [scale * weight / sum(model.weights) for weight in model.weights]
-        groves = concurrently(spark, [partial(_tree_table, spark, *grove) for grove in zip(model.members, shares)])
-        tree_id = F.col("tree_id") * len(groves)
-        return reduce(DataFrame.union, (grove.withColumn("tree_id", tree_id + n) for n, grove in enumerate(groves)))
-
-    node = F.col("nodeData")
-    if _is_forest(model):
-        active, churned = node["impurityStats"][0], node["impurityStats"][1]
-        leaf_value = churned / (active + churned) / len(model.fitted.treeWeights)
-    elif isinstance(model, MllibModel) and isinstance(model.fitted, GBTClassificationModel):
+        parts = concurrently(spark, [partial(_tree_table, spark, *member) for member in zip(model.members, shares)])
+        tree_id = F.col("tree_id") * len(parts)
+        return reduce(DataFrame.union, (part.withColumn("tree_id", tree_id + n) for n, part in enumerate(parts)))
+
+    fitted, node = getattr(model, "fitted", model), F.col("nodeData")
+    churned_share = node["impurityStats"][1] / (node["impurityStats"][0] + node["impurityStats"][1])
+    if isinstance(fitted, classification.DecisionTreeClassificationModel):
+        leaf_value = churned_share
+    elif isinstance(fitted, classification.RandomForestClassificationModel):
+        leaf_value = churned_share / len(fitted.treeWeights)
+    elif isinstance(fitted, classification.GBTClassificationModel):
         # MLlib's boosted margin is half the log-odds.
-        leaf_value = 2 * node["prediction"] * constant_array(model.fitted.treeWeights, "double")[F.col("treeID")]
+        leaf_value = 2 * node["prediction"] * constant_array(fitted.treeWeights, "double")[F.col("treeID")]
     else:
-        raise NotTreesError(f"{type(getattr(model, 'fitted', model)).__name__} is not a sum of trees")
+        raise NotTreesError(f"{type(fitted).__name__} is not a sum of trees")
 
     folder = scratch_folder(spark, "trees")
-    model.fitted.write().session(spark).save(folder)
+    fitted.write().session(spark).save(folder)
+    saved = spark.read.parquet(child(folder, "data"))
+    if "treeID" not in saved.columns:
+        saved = saved.select(F.lit(0).alias("treeID"), F.struct("*").alias("nodeData"))
+    if not saved.where(node["split"]["numCategories"] > 0).isEmpty():
+        raise NotTreesError("the trees split on categories")
     splits = node["leftChild"] >= 0
     fields = {
         "position": node["id"],
@@ -137,9 +184,4 @@ def _tree_table(spark: SparkSession, model: ChurnModel, scale: float = 1.0) -> D
     }
     ordered = F.array_sort(F.collect_list(F.struct(*named(fields))))
     nodes = F.transform(ordered, lambda entry: entry.dropFields("position"))
-    saved = spark.read.parquet(child(folder, "data"))
     return saved.groupBy(F.col("treeID").cast("long").alias("tree_id")).agg(nodes.alias("nodes"))
-
-
-def _is_forest(model: ChurnModel) -> bool:
-    return isinstance(model, MllibModel) and isinstance(model.fitted, RandomForestClassificationModel)

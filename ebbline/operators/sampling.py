@@ -15,9 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbline.config import FOLDS, SEED, TEST_SHARE
+from ebbline.functions.columns import quoted
 from ebbline.functions.numeric import filled, filled_sql
 from ebbline.operators.ordering import with_rank
-from ebbline.operators.validation import require_unique_customers
+from ebbline.operators.validation import count_unique_customers
 
 
 class ClassCounts(NamedTuple):
@@ -65,7 +66,7 @@ def shuffle_key(seed: int, *purpose: Column | str) -> Column:
 
 def stratified_split(rows: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
     """Add ``split``, train or test. The test places are shared between the classes by largest remainder."""
-    size = require_unique_customers(rows, "customers to split")
+    (size,) = count_unique_customers(rows, "customers to split")
     places = math.ceil(size * Fraction(str(test_share)))
     ranked = with_rank(rows, [shuffle_key(seed, "split"), F.col("customer_id")], ["churned"])
     # With two classes, largest remainder means rounding to nearest; an exact half goes to the churners.
@@ -86,6 +87,18 @@ def stratified_folds(rows: DataFrame, folds: int = FOLDS, seed: int = SEED) -> D
     return ranked.withColumn("fold", ((F.col("_rank") - 1) % folds).cast("int")).drop("_rank", "_rank_total")
 
 
+def stratified_sample(rows: DataFrame, max_rows: int, seed: int = SEED) -> tuple[DataFrame, ClassCounts]:
+    """At most ``max_rows`` of the labelled rows, and their classes. Those keep their ratio, and neither dies out."""
+    counts = ClassCounts.of(rows)
+    if counts.total <= max_rows:
+        return rows, counts
+    fair_share = round(max_rows * counts.churned / counts.total)
+    churned = min(max(fair_share, min(counts.churned, 1)), max_rows - min(counts.active, 1))
+    quota = F.when(F.col("churned") == 1, churned).otherwise(max_rows - churned)
+    ranked = with_rank(rows, [F.xxhash64(F.lit(seed).cast("long"), *map(quoted, rows.columns))], ["churned"])
+    return ranked.where(F.col("_rank") <= quota).drop("_rank", "_rank_total"), ClassCounts(max_rows - churned, churned)
+
+
 def class_weights(rows: DataFrame) -> DataFrame:
     """Add ``balanced_weight`` and ``boost_weight`` to labelled rows."""
     counts = ClassCounts.of(rows)

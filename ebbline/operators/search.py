@@ -29,8 +29,13 @@ def count_below(rows: DataFrame, output: str, edges: str, value: str, max_edges:
 def interpolate(rows: DataFrame, name: str, knots: Sequence[float], values: Sequence[float]) -> DataFrame:
     """Pass a column through the curve that is linear between strictly ascending ``knots`` and flat beyond."""
     curve = {"_knots": constant_array(knots, "double"), "_heights": constant_array(values, "double")}
-    placed = count_below(rows.withColumns(curve), "_right", "_knots", name, len(knots))
-    left, right = "greatest(_right - 1, 0)", f"least(_right, {len(knots) - 1})"
+    return interpolate_per_row(rows.withColumns(curve), name, len(knots))
+
+
+def interpolate_per_row(rows: DataFrame, name: str, max_knots: int) -> DataFrame:
+    """:func:`interpolate` for rows that bring their own curve as ``_knots`` and ``_heights``, which are dropped."""
+    placed = count_below(rows, "_right", "_knots", name, max_knots)
+    left, right = "greatest(_right - 1, 0)", "least(_right, size(_knots) - 1)"
     progress = f"coalesce(try_divide({quoted(name)} - _knots[{left}], _knots[{right}] - _knots[{left}]), 0D)"
     height = f"_heights[{left}] + (_heights[{right}] - _heights[{left}]) * {progress}"
-    return placed.withColumn(name, F.expr(height)).drop(*curve, "_right")
+    return placed.withColumn(name, F.expr(height)).drop("_knots", "_heights", "_right")

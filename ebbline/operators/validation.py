@@ -39,15 +39,15 @@ def require_rows(rows: DataFrame, what: str) -> DataFrame:
     return rows
 
 
-def require_unique_customers(rows: DataFrame, what: str) -> int:
-    """Return the number of rows, or fail if there are none or a ``customer_id`` is null or repeated."""
+def count_unique_customers(rows: DataFrame, what: str, *aggregates: Column) -> list[int]:
+    """The number of rows and any further aggregates. Fails without rows, or on a null or repeated ``customer_id``."""
     require_columns(rows, ["customer_id"], what)
-    size, customers = rows.agg(F.count("*"), F.count_distinct("customer_id")).first()
+    customers, size, *more = rows.agg(F.count_distinct("customer_id"), F.count("*"), *aggregates).first()
     if size == 0:
         raise EmptyInputError(f"there are no {what}")
     if size != customers:
         raise InvalidInputError(f"{size - customers} of the {what} have a null or repeated customer_id")
-    return size
+    return [size, *more]
 
 
 def unmatched_customers(left: DataFrame, right: DataFrame) -> DataFrame:

@@ -15,13 +15,14 @@ from ebbline.models.base import ChurnModel, Learner
 from ebbline.models.explain import feature_importance
 from ebbline.models.selection import default_candidates, leaderboard_report
 from ebbline.operators.anchors import time_anchors
-from ebbline.operators.cleaning import TRANSACTION_COLUMNS, NegativeAmounts, clean_orders
+from ebbline.operators.cleaning import NegativeAmounts, clean_orders
 from ebbline.operators.features import customer_table
 from ebbline.operators.profiling import stage_counts
 from ebbline.plans.export import Population, fit_release, publish_run
 from ebbline.plans.scoring import Release
 from ebbline.plans.training import (
     CALIBRATION_REPORT,
+    IMPORTANCE_REPORT,
     Holdout,
     ModelChoice,
     assess_winner,
@@ -31,12 +32,10 @@ from ebbline.plans.training import (
 from ebbline.session import concurrently, small_frame
 from ebbline.sinks.tables import TableStore
 from ebbline.sources.loader import OrderSources, load_orders
-from ebbline.storage import stage
 
 log = logging.getLogger(__name__)
 
 CV_REPORT = "cv_auc"
-IMPORTANCE_REPORT = "feature_importance"
 STAGE_REPORT = "stage_counts"
 
 
@@ -87,8 +86,7 @@ def churn_batch_run(
 
 def prepare(sources: OrderSources, output_dir: str, config: ChurnConfig, negatives: NegativeAmounts) -> Prepared:
     """Load and clean the orders and build the customer table. Fails at the first stage that has no rows."""
-    source, loaded = load_orders(sources, output_dir)
-    orders = stage(loaded.select(*TRANSACTION_COLUMNS))
+    source, orders = load_orders(sources, output_dir).stored()
     counts = stage_counts(orders, config.churn_days, negatives)
     stages = counts.collect()
     for name, rows, customers in stages:

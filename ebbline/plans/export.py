@@ -20,12 +20,12 @@ from ebbline.operators.bands import band_order, risk_band_summary
 from ebbline.operators.features import ORDER_FEATURES, with_log_monetary
 from ebbline.operators.sampling import ClassCounts
 from ebbline.operators.trends import churn_trend_snapshot
-from ebbline.operators.validation import require_columns, require_unique_customers, unmatched_customers
+from ebbline.operators.validation import count_unique_customers, require_columns, unmatched_customers
 from ebbline.plans.scoring import SCORE_COLUMNS, Release, score_customers
 from ebbline.session import concurrently
 from ebbline.sinks.reports import report_path, write_reports
 from ebbline.sinks.tables import SCORES_TABLE, TREND_TABLE, ParquetTables, TableStore, publish_tables
-from ebbline.storage import child, exists, materialize
+from ebbline.storage import child, exists, materialize, stage
 
 BAND_REPORT = "riskband_summary"
 MODEL_FOLDER = "model"
@@ -62,8 +62,8 @@ class Population:
         if not features:
             raise InvalidInputError("an export needs at least one feature")
         require_columns(customers, ["customer_id", "churned", "first_purchase", "last_purchase"], "the customers")
-        size = require_unique_customers(customers, "customers")
-        classes = ClassCounts.of(customers)
+        size, *counts = count_unique_customers(customers, "customers", *ClassCounts.aggregates())
+        classes = ClassCounts(*counts)
         if classes.total != size:
             raise InvalidInputError(f"{size - classes.total} of the customers have no label of 0 or 1")
         if matrix is not None:
@@ -120,7 +120,7 @@ def publish_run(
     """
     spark, anchors = population.rows.sparkSession, population.anchors
     scored = score_customers(release, population.rows, anchors.reference.date())
-    scores = materialize(scored.select(*map(quoted, population.columns), *SCORE_COLUMNS))
+    scores = stage(scored.select(*map(quoted, population.columns), *SCORE_COLUMNS))
     trend = materialize(trend_of(scores, anchors.churn_days))
 
     reports = {
@@ -145,7 +145,7 @@ def publish_run(
 def _aligned(customers: DataFrame, matrix: DataFrame, features: Sequence[str]) -> DataFrame:
     """The customers with the features that their own table lacks, matched by id."""
     require_columns(matrix, features, "the feature matrix")
-    require_unique_customers(matrix, "feature rows")
+    count_unique_customers(matrix, "feature rows")
     strays = sum(unmatched_customers(customers, matrix).first())
     if strays:
         raise InvalidInputError(f"the customers and the feature matrix do not align: {strays} ids are in only one")

@@ -11,11 +11,11 @@ from ebbline.config import CHURN_DAYS, MODEL_VERSION
 from ebbline.models.base import ChurnModel
 from ebbline.models.calibration import UNCALIBRATED
 from ebbline.operators.activity import customer_activity
-from ebbline.operators.anchors import time_anchors
+from ebbline.operators.anchors import Anchors, time_anchors
 from ebbline.operators.bands import risk_bands, stamp_scores
 from ebbline.operators.features import with_log_monetary
 from ebbline.sinks.tables import TableStore
-from ebbline.storage import materialize
+from ebbline.storage import stage
 
 CURRENT_SCORES_TABLE = "current_scores"
 SCORE_COLUMNS = ("risk_score", "risk_band", "scored_at", "reference_date", "model_name", "model_version")
@@ -33,7 +33,7 @@ class Release:
 
 def score_customers(release: Release, customers: DataFrame, reference_date: date) -> DataFrame:
     """Add risk score, risk band and the run's fields to rows that hold the model's features."""
-    banded = risk_bands(materialize(release.model.score(customers))).drop("risk_rank")
+    banded = risk_bands(stage(release.model.score(customers))).drop("risk_rank")
     return stamp_scores(banded, release.name, release.version, reference_date)
 
 
@@ -42,13 +42,15 @@ def score_activity(release: Release, activity: DataFrame, reference_date: date)
     return score_customers(release, with_log_monetary(activity), reference_date).drop("log_monetary_lifetime")
 
 
+def anchors_of_today(transactions: DataFrame, churn_days: int = CHURN_DAYS) -> Anchors:
+    """Anchors whose cutoff is the day after the latest transaction, so that all transactions are history."""
+    return time_anchors(transactions, churn_days, allow_empty=True).shifted(1)
+
+
 def score_current_customers(
     release: Release, transactions: DataFrame, store: TableStore, churn_days: int = CHURN_DAYS
 ) -> DataFrame:
-    """Score everyone, newcomers included, for the churn period that starts today, and store the result.
-
-    The cutoff moves to the day after the latest transaction, so all transactions are history.
-    """
-    today = time_anchors(transactions, churn_days, allow_empty=True).shifted(1)
+    """Score everyone, newcomers included, for the churn period that starts today, and store the result."""
+    today = anchors_of_today(transactions, churn_days)
     activity = customer_activity(transactions, today).drop("frequency_future", "monetary_future", "churned")
     return store.replace(CURRENT_SCORES_TABLE, score_activity(release, activity, today.cutoff.date()))

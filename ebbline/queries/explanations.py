@@ -9,14 +9,16 @@ from pyspark.sql import functions as F
 
 from ebbline.models import explain
 from ebbline.models.base import Learner
+from ebbline.models.mllib import BoostedTrees
 from ebbline.models.selection import default_candidates
 from ebbline.operators.features import ORDER_FEATURES
+from ebbline.plans import training
 from ebbline.queries import inputs
 from ebbline.session import concurrently
 from ebbline.sinks.reports import write_report
 from ebbline.storage import materialize
 
-_REPORT = "feature_importance"
+_REPORT = training.IMPORTANCE_REPORT
 
 
 def permutation_importance(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -59,3 +61,11 @@ def explain_trained_models(
     report = importance.orderBy("model", F.desc("importance"), "feature")
     write_report(report, inputs.output_folder(spark, output_dir), _REPORT)
     return importance
+
+
+def explain_calibrated_trees(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, learner: Learner = BoostedTrees()
+) -> DataFrame:
+    """Explain a calibrated tree model by the Shapley values of the trees inside it; also a CSV report."""
+    folder = inputs.output_folder(spark, output_dir)
+    return training.explain_calibrated_trees(learner, inputs.holdout(spark, data_dir), folder)

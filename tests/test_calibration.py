@@ -6,18 +6,23 @@ from fractions import Fraction
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml.classification import LinearSVC
+from pyspark.ml.classification import LinearSVC, LogisticRegression
 from pyspark.sql import functions as F
 
+from ebbline.errors import NoConvergenceError
+from ebbline.models import calibration, platt
 from ebbline.models.calibration import calibrate
 from ebbline.models.isotonic import isotonic_blocks
 from ebbline.models.logistic import Logistic
 from ebbline.models.mllib import MllibLearner
 from ebbline.models.platt import sigmoid_curves, sigmoid_map
+from ebbline.models.store import load_model, save_model
 from ebbline.operators import joins
-from ebbline.queries import evaluation, training
+from ebbline.operators.sampling import stratified_folds
+from ebbline.queries import evaluation, inputs, training
+from ebbline.queries.inputs import INPUT_FEATURES
 from ebbline.session import small_frame
-from tests.support import assert_same_rows, newton_logistic, report_rows, run_sql, sigmoid
+from tests.support import assert_same_rows, exact_baseline, newton_logistic, report_rows, run_sql, sigmoid
 
 CASES = "model_name string, customer_id long, x double, churned int"
 
@@ -115,6 +120,42 @@ def test_calibration_makes_scores_read_as_probabilities(spark, data_dir, tmp_pat
     assert reported == [learner.name, f"{learner.name} (Calibrated)"]
 
 
+@pytest.mark.parametrize("method, literal_blocks", [("sigmoid", 0), ("isotonic", 1000), ("isotonic", 3)])
+def test_a_calibrated_score_is_the_mean_of_five_mapped_margins(
+    spark, small_data_dir, tmp_path, monkeypatch, method, literal_blocks
+):
+    monkeypatch.setattr(calibration, "MAX_LITERAL_BLOCKS", literal_blocks)
+    monkeypatch.setattr(calibration, "BLOCKS_PER_RANGE", 2)
+    rows = inputs.training_rows(spark, small_data_dir)
+    table, mapped = stratified_folds(rows).toPandas().sort_values("customer_id"), []
+    for fold in range(5):
+        probability = exact_baseline(table[table.fold != fold], INPUT_FEATURES)[1](table)
+        outputs = table.assign(model_name="m", x=np.log(probability / (1 - probability)))
+        outputs["churned"] = outputs.churned.where(outputs.fold == fold)
+        points = [(x, block[-1]) for block in stacked_blocks(outputs) for x in block[2:4]]
+        curve = np.interp(outputs.x, *zip(*points))
+        mapped.append(curve if method == "isotonic" else [row[-1] for row in solved_sigmoids(outputs)])
+
+    model, used = calibrate(Logistic(), rows, INPUT_FEATURES, method)
+    assert used == method and isinstance(model.members[0].curve, calibration.IsotonicTable) == (literal_blocks == 3)
+    save_model(spark, model, tmp_path, "calibrated")
+    scores = load_model(spark, tmp_path).model.score(rows).toPandas().sort_values("customer_id").score
+    np.testing.assert_allclose(scores, np.mean(mapped, axis=0), atol=1e-5)
+
+
+def test_an_mllib_model_is_calibrated_from_its_margin(spark, data_dir):
+    rows = inputs.training_rows(spark, data_dir)
+    learners = Logistic(), MllibLearner("MLlib", LogisticRegression())
+    own, theirs = (calibrate(learner, rows, INPUT_FEATURES, "sigmoid").model for learner in learners)
+    assert own.score(theirs.score(rows, "other")).selectExpr("max(abs(score - other))").first()[0] < 0.005
+
+
+def test_a_sigmoid_that_has_not_settled_is_an_error(spark, monkeypatch, hard_cases):
+    monkeypatch.setattr(platt, "MAX_PASSES", 1)
+    with pytest.raises(NoConvergenceError):
+        sigmoid_curves(small_frame(spark, hard_cases.itertuples(index=False), CASES), ["model_name"])
+
+
 @pytest.mark.parametrize("size, churners, method", [(4, 0, "none"), (12, 1, "sigmoid"), (3, 1, "sigmoid")])
 def test_scarce_classes_fall_back(spark, size, churners, method):
     rows = spark.range(size).selectExpr("id AS customer_id", "id AS a", f"int(id < {churners}) AS churned")

@@ -170,10 +170,10 @@ def test_each_kind_of_model_gets_its_method(spark, data_dir):
         assert model.importance["f6"] == 0
 
 
-def test_calibrated_trees_fall_back_to_permutation_and_say_so(spark, small_data_dir, caplog):
+@pytest.mark.parametrize("learner, method", [(BoostedTrees(trees=1), "shapley"), (Logistic(), "permutation")])
+def test_a_calibrated_model_is_explained_by_its_trees_or_says_why_not(spark, small_data_dir, caplog, learner, method):
     rows = inputs.training_rows(spark, small_data_dir)
-    boosted = BoostedTrees(trees=1).fit(rows, INPUT_FEATURES)
-    model = CalibratedModel(INPUT_FEATURES, boosted, SigmoidCurve(0.5, 4.0, 0.0))
+    model = CalibratedModel(INPUT_FEATURES, learner.fit(rows, INPUT_FEATURES), SigmoidCurve(0.5, 4.0, 0.0))
     with caplog.at_level(logging.INFO, "ebbline"):
-        assert {row.method for row in feature_importance(model, rows).collect()} == {"permutation"}
-    assert "Explaining by permutation" in caplog.text
+        assert {row.method for row in feature_importance(model, rows).collect()} == {method}
+    assert ("Explaining by permutation" in caplog.text) == (method == "permutation")
