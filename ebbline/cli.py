@@ -9,22 +9,23 @@ import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from ebbline.config import ChurnConfig
 from ebbline.errors import InvalidInputError, NoSourceError
 from ebbline.models.selection import default_candidates
 from ebbline.models.store import load_model
 from ebbline.operators.bands import risk_band_summary
-from ebbline.operators.cleaning import TRANSACTION_COLUMNS, clean_orders
+from ebbline.operators.cleaning import clean_orders
 from ebbline.plans.batch_run import churn_batch_run
 from ebbline.plans.scoring import Release, score_current_customers
 from ebbline.plans.study import churn_study_run
 from ebbline.queries.catalog import all_queries
 from ebbline.session import build_session
+from ebbline.sinks.batch_tables import BatchTable
 from ebbline.sinks.tables import CatalogTables, ParquetTables, TableStore
 from ebbline.sources.api_client import ApiSettings
 from ebbline.sources.loader import OrderSources, load_orders
-from ebbline.storage import stage
 
 log = logging.getLogger(__name__)
 
@@ -82,6 +83,9 @@ def build_parser() -> argparse.ArgumentParser:
     query.add_argument("--data", metavar="FOLDER", required=True, help="holds the Parquet tables")
     query.add_argument("--output", metavar="FOLDER", required=True, help="receives the result and any reports")
     query.set_defaults(run=_query)
+    expired = commands.add_parser("expired", parents=[cluster], help="list the batches that a table no longer needs")
+    expired.add_argument("table", metavar="FOLDER", help="a table that a stream or an incremental job keeps")
+    expired.set_defaults(run=_expired)
     commands.add_parser("list", help="describe the ready-made queries").set_defaults(run=_list)
     return parser
 
@@ -103,8 +107,7 @@ def _score(options: argparse.Namespace) -> None:
     spark = _session(options)
     model, manifest = load_model(spark, options.model)
     release = Release(model, manifest.model_name, manifest.model_version, manifest.calibration_used)
-    orders = load_orders(_sources(spark, options), options.output).orders
-    transactions = stage(clean_orders(orders).select(*TRANSACTION_COLUMNS))
+    transactions = clean_orders(load_orders(_sources(spark, options), options.output).stored().orders)
     _show_bands(score_current_customers(release, transactions, _store(options), manifest.churn_days))
 
 
@@ -115,6 +118,11 @@ def _query(options: argparse.Namespace) -> None:
     ParquetTables(options.output).replace(f"{options.name}_result", result).show()
 
 
+def _expired(options: argparse.Namespace) -> None:
+    for folder in BatchTable(_session(options), options.table, StructType()).expired_folders():
+        print(folder)
+
+
 def _list(options: argparse.Namespace) -> None:
     for name, query in all_queries().items():
         print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")

@@ -52,6 +52,8 @@ class CustomerRefresh:
         anchors = self._anchors(bundles)
         self.state.replace(_fold(bundles, anchors), len(merged), load_name)
         self._refresh(len(merged), load_name, anchors)
+        self.state.clear_own_expired()
+        self.customers.clear_own_expired()
         return True
 
     def _anchors(self, bundles: DataFrame) -> Anchors:

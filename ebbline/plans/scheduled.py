@@ -57,6 +57,7 @@ class ScoreLedger:
         }
         columns = {name: F.when(new.isNull(), old[name]).otherwise(value) for name, value in updated.items()}
         self.table.replace(both.select("customer_id", *named(columns)), run, _label(cutoff))
+        self.table.clear_own_expired()
         return True
 
 

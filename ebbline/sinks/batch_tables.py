@@ -2,7 +2,7 @@
 
 A batch is written to a folder of its own and then made visible by an empty marker file that names the
 folder. A stop before the marker leaves the table as it was, and a batch that already has a marker is
-skipped. No file is ever changed or removed. Each table must have a single writer at a time.
+skipped. No file is ever changed. Each table must have a single writer at a time.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from ebbline.errors import InvalidInputError
 from ebbline.session import small_frame
-from ebbline.storage import child, names_descending, touch
+from ebbline.storage import NewFolder, child, names_descending, touch
 
 _WHOLE, _CHANGE = "whole", "change"
 
@@ -38,6 +38,7 @@ class BatchTable:
     def __init__(self, spark: SparkSession, folder: str, schema: StructType | str) -> None:
         self.spark, self.folder = spark, str(folder)
         self.schema = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
+        self._written: dict[str, NewFolder] = {}
 
     def commits(self) -> list[Commit]:
         """The finished batches, oldest first."""
@@ -67,6 +68,11 @@ class BatchTable:
         older = [name for name in names if int(name.partition("_")[0]) <= newest]
         return [child(self.folder, "data", name) for name in older if name not in needed]
 
+    def clear_own_expired(self) -> None:
+        """Remove the expired folders that this object wrote. Those of earlier runs are left to a retention job."""
+        for folder in self._written.keys() & self.expired_folders():
+            self._written.pop(folder).remove()
+
     def _newest_first(self, pattern: str = "*") -> Iterator[Commit]:
         for name in names_descending(self.spark, child(self.folder, "commits"), pattern):
             number, kind, _, label = name.split("_", 3)
@@ -93,7 +99,8 @@ class BatchTable:
             raise InvalidInputError(f"the label {label!r} may hold only letters, digits, '_', '.' and '-'")
         if not self.has(number):
             name = f"{number:012d}_{kind}_{uuid.uuid4().hex}_{label}"
-            rows.select(*self.schema.names).write.parquet(child(self.folder, "data", name))
+            folder = child(self.folder, "data", name)
+            self._written[folder] = NewFolder(rows.select(*self.schema.names), folder)
             touch(self.spark, child(self.folder, "commits", name))
 
 

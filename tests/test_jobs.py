@@ -76,7 +76,7 @@ def test_the_batch_job_publishes_everything(spark, data_dir, tmp_path):
     purchases = [row[1:3] for row in plain_readers.api_transactions(table_rows(data_dir, "order_api_pages"))]
     assert sorted(scores.customer_id) == customers_with_history(purchases)
     assert_useful_scores(scores)
-    assert names(tmp_path / "reports") == RUN_REPORTS | {"orders_api_export"}
+    assert names(tmp_path / "reports") == RUN_REPORTS | {"orders_api_export", "api_pull_audit"}
     assert names(tmp_path / "tables") == {"churn_scores", "churn_over_time"}
     assert set(scores.model_name) == {report_rows(tmp_path, "cv_auc")[0]["model"]} == {manifest(tmp_path)["model_name"]}
     assert [row["method"] for row in report_rows(tmp_path, "feature_importance")] == ["permutation"] * 13
@@ -213,6 +213,18 @@ def test_scheduled_scoring_resumes_with_the_first_unfinished_run(spark, small_da
     assert len(markers) == 5
 
 
+def test_a_run_clears_its_own_old_batches_and_lists_those_of_earlier_runs(spark, tmp_path, capsys):
+    scores = small_frame(spark, [(1, 0.5, "Low")], "customer_id long, risk_score double, risk_band string")
+    ScoreLedger(spark, tmp_path).merge(datetime(2024, 1, 1), scores)
+    ledger = ScoreLedger(spark, tmp_path)
+    for month in (2, 3, 4):
+        ledger.merge(datetime(2024, month, 1), scores)
+    left = sorted((tmp_path / "score_ledger" / "data").iterdir())
+    assert [int(folder.name[:12]) for folder in left] == [0, 2, 3] and ledger.read().first().runs == 4
+    assert cli.main(["expired", str(tmp_path / "score_ledger")]) == 0
+    assert capsys.readouterr().out.split() == [str(left[0])]
+
+
 def test_any_division_into_loads_gives_the_same_customers(spark, small_data_dir, tmp_path):
     rows = [tuple(row.values()) for row in table_rows(small_data_dir, "order_lines")]
     late = random.Random(4).sample(rows[1::2], len(rows) // 2)
