@@ -8,7 +8,7 @@ from ebbline.models.logistic import Logistic
 from ebbline.operators import backtesting, drift
 from ebbline.operators.bands import risk_bands
 from ebbline.operators.features import ORDER_FEATURES
-from ebbline.plans import training
+from ebbline.plans import retraining, training
 from ebbline.queries import inputs
 from ebbline.storage import materialize
 
@@ -37,6 +37,19 @@ def out_of_time_training(spark: SparkSession, data_dir: str, output_dir: str | N
     return training.out_of_time_training(Logistic(), snapshots, ORDER_FEATURES, folder)
 
 
+def feature_group_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The AUC on the latest period after retraining without each group of features."""
+    return retraining.feature_group_ablation(Logistic(), rolling_cutoff_features(spark, data_dir))
+
+
+def retrain_and_promote(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Today's scores from the saved model, or from a retrained one if that does better on the latest period."""
+    saved, folder = inputs.saved_logistic(spark, data_dir), inputs.output_folder(spark, output_dir)
+    scores = retraining.retrain_and_promote(saved, Logistic(), inputs.transactions(spark, data_dir), folder)
+    decision = "saved_auc", "challenger_auc", "promoted"
+    return scores.select("customer_id", "risk_score", "risk_band", "reference_date", *decision)
+
+
 def churn_window_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the churn rate and the two churn definitions change with the length of the churn period."""
     return backtesting.churn_window_sensitivity(*inputs.anchored(spark, data_dir))

@@ -28,7 +28,7 @@ INPUT_FEATURES = ("f0", "f1", "f2", "f3", "f4", "f5", "f6")
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
-    """The given output folder, or a new one in shared storage."""
+    """The given output folder, or for a trial run a new one among the intermediate results."""
     folder = str(output_dir) if output_dir else new_folder(spark, "output")
     log.info("Writing results to %s", folder)
     return folder

@@ -16,9 +16,11 @@ from ebbline.operators.bands import risk_bands
 from ebbline.operators.features import customer_table, feature_matrix
 from ebbline.operators.trends import churn_trend_snapshot
 from ebbline.plans import scoring
+from ebbline.plans.campaigns import plan_campaigns
 from ebbline.plans.scheduled import ScoreLedger
 from ebbline.queries import inputs
 from ebbline.sinks.tables import ParquetTables, publish_tables
+from ebbline.sources.tables import read_table
 from ebbline.storage import materialize
 
 
@@ -45,6 +47,13 @@ def score_current_customers(spark: SparkSession, data_dir: str, output_dir: str
     return scores.select("customer_id", "recency", "frequency_recent", "risk_score", "risk_band", "reference_date")
 
 
+def retention_campaigns(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The playbook's action for every customer's segment and risk band as of today, with a report of the costs."""
+    release, transactions = inputs.saved_logistic(spark, data_dir), inputs.transactions(spark, data_dir)
+    playbook = read_table(spark, data_dir, "campaign_playbook")
+    return plan_campaigns(release, transactions, playbook, inputs.output_folder(spark, output_dir))
+
+
 def score_with_saved_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's margin and churn probability under the saved boosted trees."""
     margins = inputs.saved_trees(spark, data_dir).margin(inputs.order_features(spark, data_dir))

@@ -1,6 +1,6 @@
 """DuckDB statements of the queries that score with saved models."""
 
-from ebbline.queries.customers_sql import CUSTOMER_TABLE, FEATURE_MATRIX, features_at
+from ebbline.queries.customers_sql import CUSTOMER_TABLE, FEATURE_MATRIX, features_at, segments_at
 from ebbline.queries.orders_sql import CUTOFF_TIME, REFERENCE_TIME
 from ebbline.queries.risk_sql import BAND_NAMES, banded
 
@@ -44,6 +44,14 @@ SELECT customer_id, recency::BIGINT AS recency, frequency_recent::BIGINT AS freq
 FROM ({scores_at(REFERENCE_TIME)})
 """
 
+PROPOSED_ACTIONS = f"""
+SELECT customer_id, segment, monetary, risk_score, risk_band, rule_id, action, if(isnan(cost), NULL, cost) AS cost,
+       reference_date
+FROM (SELECT * EXCLUDE (recency) FROM ({CURRENT_SCORES})) JOIN ({segments_at(REFERENCE_TIME)}) USING (customer_id)
+LEFT JOIN campaign_playbook USING (segment, risk_band)
+QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY rule_id DESC) = 1
+"""
+
 PUBLISHED_SCORES = f"""
 SELECT customer_id AS CustomerID, first_purchase AS FirstPurchase, last_purchase AS LastPurchase,
        frequency_lifetime AS FrequencyLifetime, monetary_lifetime AS MonetaryLifetime,

@@ -23,6 +23,7 @@ SCHEMAS = {
         "customer_id bigint, model_name string, fold int, probability double, margin double, predicted int, "
         "churned int"
     ),
+    "campaign_playbook": "rule_id bigint, segment string, risk_band string, action string, cost double",
     "model_terms": "feature string, center double, spread double, weight double",
     "model_trees": (
         "tree_id bigint, nodes array<struct<feature: string, threshold: double, left_pos: int, right_pos: int, "

@@ -25,7 +25,7 @@ def write_awkward_tables(folder, template_dir):
         "order_api_pages": _api_pages(chance),
     }.items():
         write_table(folder, name, list(rows), template_dir)
-    for name in ("model_terms", "model_trees"):
+    for name in ("model_terms", "model_trees", "campaign_playbook"):
         shutil.copyfile(Path(template_dir) / f"{name}.parquet", Path(folder) / f"{name}.parquet")
 
 
