@@ -7,6 +7,7 @@ import pytest
 
 from ebbline.operators import ordering
 from ebbline.session import build_session
+from tests.support import assert_scalable_plan
 
 
 @pytest.fixture(scope="session")
@@ -51,6 +52,15 @@ def configure(spark):
         spark.conf.unset(name)
 
 
+@pytest.fixture
+def checked_plans(spark, monkeypatch):
+    """Hold every checkpointed or written table to the plan check, since a result's own plan starts after them."""
+    frame_type = type(spark.range(0))
+    checkpoint, write = frame_type.checkpoint, frame_type.write.fget
+    monkeypatch.setattr(frame_type, "checkpoint", lambda rows: assert_scalable_plan(rows) or checkpoint(rows))
+    monkeypatch.setattr(frame_type, "write", property(lambda rows: assert_scalable_plan(rows) or write(rows)))
+
+
 @pytest.fixture
 def tiny_slices(monkeypatch):
     """Cut even a handful of rows into many slices, as happens to large tables."""
