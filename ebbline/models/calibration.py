@@ -131,7 +131,7 @@ def calibrate_fits(fits: FoldFits, method: Method = "isotonic") -> Calibration:
     if min(folds.classes) == 0:
         return Calibration(single_class_model(folds.classes, folds.features), UNCALIBRATED)
     if method == "isotonic" and min(folds.classes) >= folds.count:
-        curves = _isotonic_curves(fits.held_out, folds.count)
+        curves = _isotonic_curves(fits.held_out, folds)
     else:
         rows = sigmoid_curves(fits.held_out, ["fold"]).collect()
         method, curves = "sigmoid", {row.fold: SigmoidCurve(row.center, row.slope, row.offset) for row in rows}
@@ -139,12 +139,12 @@ def calibrate_fits(fits: FoldFits, method: Method = "isotonic") -> Calibration:
     return Calibration(AveragedModel(folds.features, members, (1,) * len(members)), method)
 
 
-def _isotonic_curves(held_out: DataFrame, folds: int) -> dict[int, IsotonicCurve | IsotonicTable]:
-    table = isotonic_blocks(held_out, ["fold"])
+def _isotonic_curves(held_out: DataFrame, folds: Folds) -> dict[int, IsotonicCurve | IsotonicTable]:
+    table = isotonic_blocks(held_out, ["fold"], folds.classes.total)
     blocks = table.take(MAX_LITERAL_BLOCKS + 1)
     if len(blocks) > MAX_LITERAL_BLOCKS:
         table = materialize(table)
-        return {fold: IsotonicTable.of(table.where(F.col("fold") == fold)) for fold in range(folds)}
+        return {fold: IsotonicTable.of(table.where(F.col("fold") == fold)) for fold in range(folds.count)}
     points: dict[int, dict[float, float]] = {}
     for block in sorted(blocks, key=lambda block: block.block_no):
         points.setdefault(block.fold, {}).update({block.x_min: block.calibrated, block.x_max: block.calibrated})

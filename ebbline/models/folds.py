@@ -34,8 +34,8 @@ class Folds:
         """Divide labelled rows into stratified folds; with very few rows there are fewer folds."""
         require_features(train, features)
         narrow = train.select("customer_id", "churned", *map(quoted, features))
-        rows = materialize(stratified_folds(narrow, count, seed))
-        classes = ClassCounts.of(rows)
+        classes = ClassCounts.of(narrow)
+        rows = materialize(stratified_folds(narrow, count, seed, classes.total))
         return cls(rows, tuple(features), min(count, classes.total), classes)
 
 

@@ -13,12 +13,12 @@ from ebbline.operators.ordering import slice_count
 from ebbline.storage import materialize
 
 
-def isotonic_blocks(cases: DataFrame, by: Sequence[str]) -> DataFrame:
+def isotonic_blocks(cases: DataFrame, by: Sequence[str], size: int | None = None) -> DataFrame:
     """The least-squares non-decreasing map from ``x`` to ``churned`` per group, as its constant blocks.
 
     Neighbours that break the order can be pooled in any sequence without changing the result. Ranges of
     ``x`` are therefore pooled in parallel, which leaves few blocks each, and ranges are widened until a
-    group's remaining blocks are known to fit in one task.
+    group's remaining blocks are known to fit in one task. ``size`` is the number of cases, if that is known.
     """
     blocks = materialize(
         cases.groupBy(*by, F.col("x").alias("x_min")).agg(
@@ -31,7 +31,7 @@ def isotonic_blocks(cases: DataFrame, by: Sequence[str]) -> DataFrame:
         return ordered.mapInArrow(partial(pool_partition, by=tuple(by)), ordered.schema)
 
     spark, previous_total = cases.sparkSession, None
-    while True:
+    while size is None or slice_count(spark, size) > 1:
         largest, total = blocks.groupBy(*by).count().agg(F.max("count"), F.sum("count")).first()
         if total == previous_total or slice_count(spark, largest) == 1:
             break

@@ -33,14 +33,14 @@ def band_order(band: Column) -> Column:
 
 
 def risk_bands(
-    scored: DataFrame, by: Sequence[str] = (), percentiles: Sequence[float] = BAND_PERCENTILES
+    scored: DataFrame, by: Sequence[str] = (), percentiles: Sequence[float] = BAND_PERCENTILES, size: int | None = None
 ) -> DataFrame:
     """Replace ``score`` by ``risk_rank``, the rounded ``risk_score`` and ``risk_band``.
 
     Customers are ranked by unrounded score, ties by id, and the bands cut the ranking rather than the
-    score. Band sizes therefore depend only on the number of customers.
+    score. Band sizes therefore depend only on the number of customers. A known ``size`` saves counting the rows.
     """
-    ranked = with_rank(scored, [F.col("score"), F.col("customer_id")], by)
+    ranked = with_rank(scored, [F.col("score"), F.col("customer_id")], by, size=size)
     band = _first_band([F.col("_rank") * 100 <= F.col("_rank_total") * limit for limit in percentiles])
     return ranked.withColumns(
         {"risk_rank": F.col("_rank"), "risk_score": round_half_even(F.col("score"), SCORE_PLACES), "risk_band": band}

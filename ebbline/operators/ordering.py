@@ -26,13 +26,19 @@ _SLICES_PER_TASK = 4
 _SAMPLES_PER_SLICE = 32
 
 
-def with_rank(rows: DataFrame, order: Sequence[Column], by: Sequence[str] = (), name: str = "_rank") -> DataFrame:
+def with_rank(
+    rows: DataFrame, order: Sequence[Column], by: Sequence[str] = (), name: str = "_rank", size: int | None = None
+) -> DataFrame:
     """Add each row's rank from 1 within its ``by`` group, and the group's size as ``<name>_total``."""
-    return running_totals(rows, order, {name: F.lit(1)}, by)
+    return running_totals(rows, order, {name: F.lit(1)}, by, size)
 
 
 def running_totals(
-    rows: DataFrame, order: Sequence[Column], counts: Mapping[str, Column], by: Sequence[str] = ()
+    rows: DataFrame,
+    order: Sequence[Column],
+    counts: Mapping[str, Column],
+    by: Sequence[str] = (),
+    size: int | None = None,
 ) -> DataFrame:
     """Add the running sum of each count under its name, and its group total as ``<name>_total``.
 
@@ -41,11 +47,12 @@ def running_totals(
         order: Ascending sort keys that are unique within a group. Negate a number to descend.
         counts: Whole, non-null amounts to accumulate.
         by: Columns whose groups are accumulated separately. There may be any number of groups.
+        size: About how many rows there are, if that is known. It saves counting them.
     """
     group = F.struct(*named({f"g{i}": F.col(name) for i, name in enumerate(by)} or {"g0": 0}))
     key = F.struct(group.alias("grp"), *named({f"k{i}": column for i, column in enumerate(order)}))
     keyed = rows.withColumn("_key", key)
-    cuts = _sample_cuts(keyed.select("_key"))
+    cuts = _sample_cuts(keyed.select("_key"), rows.count() if size is None else size)
     parted = _with_part(keyed, cuts)
     shared = []
     if cuts:
@@ -69,9 +76,8 @@ def slice_count(spark: SparkSession, size: int) -> int:
     return max(1, filling, math.ceil(size / MAX_SLICE_ROWS))
 
 
-def _sample_cuts(keys: DataFrame) -> list[dict]:
+def _sample_cuts(keys: DataFrame, size: int) -> list[dict]:
     """Ascending keys that divide the rows into slices of similar size."""
-    size = keys.count()
     slices = slice_count(keys.sparkSession, size)
     if slices == 1:
         return []

@@ -68,7 +68,7 @@ def stratified_split(rows: DataFrame, test_share: float = TEST_SHARE, seed: int
     """Add ``split``, train or test. The test places are shared between the classes by largest remainder."""
     (size,) = count_unique_customers(rows, "customers to split")
     places = math.ceil(size * Fraction(str(test_share)))
-    ranked = with_rank(rows, [shuffle_key(seed, "split"), F.col("customer_id")], ["churned"])
+    ranked = with_rank(rows, [shuffle_key(seed, "split"), F.col("customer_id")], ["churned"], size=size)
     # With two classes, largest remainder means rounding to nearest; an exact half goes to the churners.
     wide = "decimal(19, 0)"
     claim = F.col("_rank_total").cast(wide) * (2 * places) + F.col("churned")
@@ -81,9 +81,9 @@ def split_summary(rows: DataFrame) -> DataFrame:
     return rows.groupBy("split").agg(F.count("*").alias("customers"), F.avg("churned").alias("churn_rate"))
 
 
-def stratified_folds(rows: DataFrame, folds: int = FOLDS, seed: int = SEED) -> DataFrame:
+def stratified_folds(rows: DataFrame, folds: int = FOLDS, seed: int = SEED, size: int | None = None) -> DataFrame:
     """Add ``fold`` by dealing out one shuffled class after the other, which evens out classes and totals."""
-    ranked = with_rank(rows, [F.col("churned"), shuffle_key(seed, "fold"), F.col("customer_id")])
+    ranked = with_rank(rows, [F.col("churned"), shuffle_key(seed, "fold"), F.col("customer_id")], size=size)
     return ranked.withColumn("fold", ((F.col("_rank") - 1) % folds).cast("int")).drop("_rank", "_rank_total")
 
 
@@ -95,7 +95,8 @@ def stratified_sample(rows: DataFrame, max_rows: int, seed: int = SEED) -> tuple
     fair_share = round(max_rows * counts.churned / counts.total)
     churned = min(max(fair_share, min(counts.churned, 1)), max_rows - min(counts.active, 1))
     quota = F.when(F.col("churned") == 1, churned).otherwise(max_rows - churned)
-    ranked = with_rank(rows, [F.xxhash64(F.lit(seed).cast("long"), *map(quoted, rows.columns))], ["churned"])
+    lot = F.xxhash64(F.lit(seed).cast("long"), *map(quoted, rows.columns))
+    ranked = with_rank(rows, [lot], ["churned"], size=counts.total)
     return ranked.where(F.col("_rank") <= quota).drop("_rank", "_rank_total"), ClassCounts(max_rows - churned, churned)
 
 

@@ -7,7 +7,6 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ebbline.config import ChurnConfig
 from ebbline.errors import InvalidInputError
@@ -16,7 +15,7 @@ from ebbline.models.base import Learner
 from ebbline.models.calibration import calibrate
 from ebbline.models.store import save_model
 from ebbline.operators.anchors import Anchors
-from ebbline.operators.bands import band_order, risk_band_summary
+from ebbline.operators.bands import risk_band_summary
 from ebbline.operators.features import ORDER_FEATURES, with_log_monetary
 from ebbline.operators.sampling import ClassCounts
 from ebbline.operators.trends import churn_trend_snapshot
@@ -24,7 +23,7 @@ from ebbline.operators.validation import count_unique_customers, require_columns
 from ebbline.plans.scoring import SCORE_COLUMNS, Release, score_customers
 from ebbline.session import concurrently
 from ebbline.sinks.reports import report_path, write_reports
-from ebbline.sinks.tables import SCORES_TABLE, TREND_TABLE, ParquetTables, TableStore, publish_tables
+from ebbline.sinks.tables import SCORES_TABLE, TREND_TABLE, ParquetTables, TableStore, by_date_and_band, publish_tables
 from ebbline.storage import child, exists, materialize, stage
 
 BAND_REPORT = "riskband_summary"
@@ -119,7 +118,7 @@ def publish_run(
         store: Another home for the reporting tables.
     """
     spark, anchors = population.rows.sparkSession, population.anchors
-    scored = score_customers(release, population.rows, anchors.reference.date())
+    scored = score_customers(release, population.rows, anchors.reference.date(), population.classes.total)
     scores = stage(scored.select(*map(quoted, population.columns), *SCORE_COLUMNS))
     trend = materialize(trend_of(scores, anchors.churn_days))
 
@@ -130,7 +129,7 @@ def publish_run(
     }
     # An empty trend is written only to replace an earlier run's, which would otherwise look current.
     if not trend.isEmpty() or exists(spark, report_path(output_dir, TREND_TABLE)):
-        reports[TREND_TABLE] = trend.orderBy("ReferenceDate", band_order(F.col("RiskBand")))
+        reports[TREND_TABLE] = by_date_and_band(trend)
 
     provenance = release.name, release.calibration, anchors.reference, config
     writes = [

@@ -31,9 +31,9 @@ class Release:
     calibration: str = UNCALIBRATED
 
 
-def score_customers(release: Release, customers: DataFrame, reference_date: date) -> DataFrame:
-    """Add risk score, risk band and the run's fields to rows that hold the model's features."""
-    banded = risk_bands(stage(release.model.score(customers))).drop("risk_rank")
+def score_customers(release: Release, customers: DataFrame, reference_date: date, size: int | None = None) -> DataFrame:
+    """Add risk score, risk band and the run's fields to rows, ``size`` of them if known, that hold the features."""
+    banded = risk_bands(stage(release.model.score(customers)), size=size).drop("risk_rank")
     return stamp_scores(banded, release.name, release.version, reference_date)
 
 

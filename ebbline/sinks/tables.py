@@ -97,6 +97,11 @@ def to_bi_schema(scores: DataFrame) -> DataFrame:
     return scores.withColumnsRenamed(REPORTING_NAMES)
 
 
+def by_date_and_band(trend: DataFrame) -> DataFrame:
+    """The monthly trend in reading order. It has four rows a month, so one task sorts it."""
+    return trend.coalesce(1).sortWithinPartitions("ReferenceDate", band_order(F.col("RiskBand")))
+
+
 def publish_tables(scores: DataFrame, trend: DataFrame, store: TableStore) -> DataFrame:
     """Replace both reporting tables, and return the scores as stored.
 
@@ -106,6 +111,6 @@ def publish_tables(scores: DataFrame, trend: DataFrame, store: TableStore) -> Da
     require_columns(scores, ["customer_id", "risk_score", "risk_band"], "the scores")
     tables = {
         SCORES_TABLE: to_bi_schema(scores.orderBy(band_order(F.col("risk_band")), "customer_id")),
-        TREND_TABLE: trend.orderBy("ReferenceDate", band_order(F.col("RiskBand"))),
+        TREND_TABLE: by_date_and_band(trend),
     }
     return concurrently(scores.sparkSession, [partial(store.replace, *table) for table in tables.items()])[0]
