@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import json
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 
 from ebbline.llm.kernels.arrays import small_batches
-from ebbline.llm.kernels.markup import OPEN, Block, Page
+from ebbline.llm.kernels.markup import OPEN, Block, Element, Page
 
 # Elements that hold page furniture by their tag, and words that mark it in class names, roles and ids.
 _FURNITURE_TAGS = frozenset(
@@ -30,6 +30,7 @@ _PARTS = _HEADINGS | frozenset("blockquote dd dl dt figcaption figure li ol p pr
 
 _MENU_LINK_SHARE = 0.7
 _RECORD_WEIGHT = 0.1
+_FAIR_SHARE = 0.2
 
 
 class Template:
@@ -46,7 +47,7 @@ class Template:
         for each in known["classes"]:
             opened = [token for token in each["tokens"] if token & 3 == OPEN]
             if each["total"] > each["support"] and len(opened) > 2:
-                self.records.update(opened)
+                self.records.add(opened[0])
 
     def link_share(self, block: Block) -> float:
         """How much of the text in a block's slot lies in links. In an unknown slot the block speaks for itself."""
@@ -55,9 +56,11 @@ class Template:
 
     def weights(self, blocks: list[Block]) -> list[float]:
         """The prose of each block, such that the blocks in a slot add up to what it holds on an average page."""
-        sharing = Counter(block.slot for block in blocks)
-        known = {slot: self.slots[slot]["prose"] / self.pages / n for slot, n in sharing.items() if slot in self.slots}
-        return [known.get(block.slot, block.prose) for block in blocks]
+        here = Counter()
+        for block in blocks:
+            here[block.slot] += block.prose
+        scale = {slot: self.slots[slot]["prose"] / self.pages / n for slot, n in (+here).items() if slot in self.slots}
+        return [block.prose * scale.get(block.slot, 1) for block in blocks]
 
 
 def extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,29 +82,56 @@ def main_text(page: Page, template: Template) -> str:
     fixed_prose = sum(block.prose for block in blocks) - sum(block.prose for block in filled)
     if fixed_prose <= template.prose_per_page and filled or _headline(page, filled):
         blocks = filled
-    if not blocks:
-        return ""
-    region = _region(page, blocks, template)
-    inside = _inherited(page, [number == region for number in range(len(page.elements))])
-    return "\n\n".join(block.text for block in blocks if inside[block.element])
+    return "\n\n".join(block.text for block in _article(page, blocks, template))
 
 
-def _region(page: Page, blocks: list[Block], template: Template) -> int:
-    """The innermost element around the headline, or the weightiest block, that is an article or has half the weight."""
-    in_record = _inherited(page, [element.path in template.records for element in page.elements])
+def _article(page: Page, blocks: list[Block], template: Template) -> list[Block]:
+    """The headline and the blocks of the main region, without a list of records that follows its last paragraph."""
+    in_record, headline = _in_records(page, template), _headline(page, blocks)
     weights = zip([block.element for block in blocks], template.weights(blocks))
-    totals = _totals(page, ((at, weight * (_RECORD_WEIGHT if in_record[at] else 1)) for at, weight in weights))
-    core = max(number for number, total in enumerate(totals) if 2 * total > totals[0] or number == 0)
-    headline = _headline(page, blocks)
-    number = headline.element if headline else core
-    while number and page.elements[number].tag != "article":
-        if page.elements[number].tag not in _PARTS and 2 * totals[number] > totals[0]:
-            break
-        number = page.elements[number].parent
-    outer = number
-    while outer and page.elements[outer].tag != "article":
-        outer = page.elements[outer].parent
-    return outer or number
+    discounted = [(at, weight * (_RECORD_WEIGHT if in_record[at] else 1)) for at, weight in weights]
+    region = _region(page, discounted, headline)
+    inside = _inherited(page, [number == region for number in range(len(page.elements))])
+    kept = [block for block in blocks if inside[block.element] or block is headline]
+    is_body = [not in_record[block.element] and page.elements[block.element].tag not in _HEADINGS for block in kept]
+    if any(is_body) and in_record[kept[-1].element]:
+        return kept[: len(kept) - is_body[::-1].index(True)]
+    return kept
+
+
+def _region(page: Page, weights: list[tuple[int, float]], headline: Block | None) -> int:
+    """The headline's container if it has a fair share of the weight, else the innermost one with most of it.
+
+    Either is widened to an ``article`` element around it, and one of several sections to all of them.
+    """
+    elements, totals = page.elements, _totals(page, weights)
+    container = _nearest(page, [element.tag not in _PARTS for element in elements])
+    article = _nearest(page, [element.tag == "article" for element in elements])
+    if headline:
+        home = article[headline.element] or container[headline.element]
+        beside = totals[home] if home else sum(weight for at, weight in weights if container[at] == 0)
+        if beside - totals[headline.element] > (0 if article[home] else _FAIR_SHARE * totals[0]):
+            return home
+    core = container[max(number for number, total in enumerate(totals) if 2 * total > totals[0] or number == 0)]
+    has_twin = sum(element.path == elements[core].path for element in elements) > 1
+    is_section = has_twin and (elements[core].tag == "section" or elements[core].names)
+    return article[core] or (elements[core].parent if is_section else core)
+
+
+def _in_records(page: Page, template: Template) -> list[bool]:
+    """Which elements lie in a record, such as a comment: an element with fields that recurs and is no section."""
+    times, fields, titled = Counter(element.path for element in page.elements), defaultdict(set), set()
+    for element in page.elements[1:]:
+        fields[page.elements[element.parent].path].add(element.path)
+        if element.tag in ("h1", "h2", "h3"):
+            titled.add(page.elements[element.parent].path)
+
+    def is_record(element: Element) -> bool:
+        recurs_here = bool(element.names) and times[element.path] > 1 and len(fields[element.path]) > 1
+        may_be = element.tag in ("article", "div", "li") and element.path not in titled
+        return may_be and (recurs_here or element.path in template.records)
+
+    return _inherited(page, list(map(is_record, page.elements)))
 
 
 def _furniture(page: Page) -> list[bool]:
@@ -143,6 +173,14 @@ def _totals(page: Page, amounts: Iterable[tuple[int, float]]) -> list[float]:
     return totals
 
 
+def _nearest(page: Page, flags: list[bool]) -> list[int]:
+    """Per element, the innermost flagged one among itself and those around it; the root if there is none."""
+    nearest = [0]
+    for number, element in enumerate(page.elements[1:], start=1):
+        nearest.append(number if flags[number] else nearest[element.parent])
+    return nearest
+
+
 def _inherited(page: Page, flags: list[bool]) -> list[bool]:
     """Per element, whether it or an element around it is flagged."""
     for number, element in enumerate(page.elements):

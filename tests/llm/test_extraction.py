@@ -4,17 +4,23 @@ import html
 import json
 import random
 import re
+from collections import Counter
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from ebbline.llm import joins, queries
 from ebbline.llm.extraction import deduce_templates, extract_main_text
 from ebbline.llm.kernels.articles import Template, main_text
-from ebbline.llm.kernels.markup import Page
+from ebbline.llm.kernels.markup import CLOSE, OPEN, Page
 from ebbline.llm.kernels.templates import valid_orders
 from tests.llm.support import pages, prose
 from tests.support import assert_same_rows, table_rows
 
+TAGS = ("a href=x", "article", "div class=k", "div", "form", "h1", "header", "li", "main", "p", "section", "td", "tr")
+SOUP = [*[f"<{tag}>" for tag in TAGS], *[f"</{tag}>" for tag in TAGS], *"<>&'\"", "<!--", "word", "some more words"]
+
 
 def opaque_page(chance, paragraphs):
     """A page whose tags and class names give nothing away, and its article."""
@@ -96,6 +102,21 @@ def test_a_class_must_be_ordered_and_nested():
         ("<form><div class=with-sidebar><h1>Title</h1><p>Body</div><div class=sidebar>Side</div>", "Title\n\nBody"),
         ("<table><tr><td>a<td>b<tr><td>c</table>", "a\n\nb\n\nc"),
         ("<div><h2>Title</h2><p>The longest part</div><div><a href=x>Home</a></div>", "Title\n\nThe longest part"),
+        (
+            "<div class=a><div class=b><h1>Title</h1></div><div class=c>Aside</div><div class=d><p>The story, told at "
+            "some length</div><div class=e>Small print</div></div>",
+            "Title\n\nThe story, told at some length",
+        ),
+        (
+            "<div><h1>Title</h1><p>The story<h4>Two remarks</h4>"
+            + "<div class=k><div>A reader</div><p>A remark that is far longer than the story itself</div>" * 2,
+            "Title\n\nThe story",
+        ),
+        (
+            "<div><p>Lead<section><h2>One</h2><p>The longest part by far</section><section><h2>Two</h2><p>End</div>",
+            "Lead\n\nOne\n\nThe longest part by far\n\nTwo\n\nEnd",
+        ),
+        ("<table><tr><td>Left<td><h1>Title</h1><p>The story<td>A column on the right</table>", "Title\n\nThe story"),
         ("<nav>Only a menu</nav><div class=ad>And an advert</div><article></article>", ""),
         ("<div>" * 20_000 + "deep &#" + "9" * 5000 + ";<a href='" + "<" * 50_000, "deep �"),
     ],
@@ -105,6 +126,16 @@ def test_a_lone_page_is_judged_by_its_markup(markup, expected):
     assert main_text(Page(markup), Template(None)) == expected
 
 
+@given(st.lists(st.sampled_from(SOUP), max_size=25))
+@settings(max_examples=500, deadline=None, database=None)
+def test_any_tag_soup_gives_balanced_tokens_and_some_of_its_blocks_in_order(pieces):
+    page = Page("".join(pieces))
+    kinds = Counter(token & 3 for token in page.tokens)
+    assert kinds[OPEN] == kinds[CLOSE] == len(page.elements)
+    remaining = (block.text for block in page.blocks)
+    assert all(text in remaining for text in filter(None, main_text(page, Template(None)).split("\n\n")))
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert extract_main_text(pages(spark, [])).collect() == []
 
