@@ -16,14 +16,14 @@ from ebbline.llm.jaccard import drop_near_duplicates
 from ebbline.llm.pii import examples_from, fit_tagger, redact_personal_data
 from ebbline.llm.quality import fit_quality, keep_good_documents
 from ebbline.llm.queries import training_pieces
-from ebbline.session import spread
+from ebbline.llm.session import spread_texts
 from ebbline.sources.tables import read_table
 from ebbline.storage import child, scratch_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier, fitted on the labelled ones, rejects."""
-    return keep_good_documents(spread(docs), fit_quality(docs, read_table(spark, sf_dir, "labels")))
+    return keep_good_documents(spread_texts(docs), fit_quality(docs, read_table(spark, sf_dir, "labels")))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,12 +33,12 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that contain a benchmark item."""
-    return drop_contaminated(spread(docs), read_table(spark, sf_dir, "benchmark"))
+    return drop_contaminated(spread_texts(docs), read_table(spark, sf_dir, "benchmark"))
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by placeholders, and bring ``n_chars`` up to date if there is such a column."""
-    redacted = redact_personal_data(spread(docs), fit_tagger(examples_from(docs)))
+    redacted = redact_personal_data(spread_texts(docs), fit_tagger(examples_from(docs)))
     if "n_chars" not in docs.columns:
         return redacted
     return redacted.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
@@ -46,7 +46,7 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the documents' token ids into the pieces of sequences of 2,048 tokens."""
-    return training_pieces(spread(docs))
+    return training_pieces(spread_texts(docs))
 
 
 STAGES = [

@@ -7,16 +7,19 @@ shuffled to their block, so the texts themselves never go through a shuffle.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbline.llm.bucketed import stage_bucketed
-from ebbline.llm.kernels.blocks import REPLIES, ROW_BITS, Tally, row_numberer
+from ebbline.llm.kernels.blocks import REPLIES, ROW_BITS, RowNumbers, Tally
 from ebbline.session import shuffle_width
 
+Batches = Iterator[pa.RecordBatch]
+
 BLOCK_BYTES = 4 << 20
 
 # The amount of text whose keys one task aggregates: about two million words.
@@ -25,9 +28,27 @@ _TEXT_BYTES_PER_BUCKET = 12 << 20
 
 def in_blocks(rows: DataFrame, long_column: str) -> DataFrame:
     """Store ``rows`` with a unique number ``row`` and their ``block``, which is sized by ``long_column``."""
-    number = F.arrow_udf(row_numberer(BLOCK_BYTES), "long").asNondeterministic()
-    numbered = rows.withColumn("row", number(F.octet_length(long_column)))
-    return stage_bucketed(numbered.withColumn("block", block_of("row")), "block")
+    block_bytes = BLOCK_BYTES
+
+    def number(sizes: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return map(RowNumbers(block_bytes).take, sizes)
+
+    row = F.arrow_udf(number, "long").asNondeterministic()(F.octet_length(long_column))
+    return _stored(rows.withColumn("row", row))
+
+
+def map_into_blocks(
+    rows: DataFrame, function: Callable[[Batches], Batches], schema: str, long_column: str
+) -> DataFrame:
+    """:func:`in_blocks` of ``rows.mapInArrow(function, schema)``, with one Python worker per task instead of two."""
+    block_bytes = BLOCK_BYTES
+
+    def numbered(batches: Batches) -> Batches:
+        numbers = RowNumbers(block_bytes)
+        for batch in function(batches):
+            yield batch.append_column("row", numbers.take(pc.binary_length(batch[long_column])))
+
+    return _stored(rows.mapInArrow(numbered, f"{schema}, row long"))
 
 
 def block_of(row: str) -> Column:
@@ -69,5 +90,9 @@ def answer(requests: DataFrame, tally: Tally) -> DataFrame:
     return requests.groupBy("bucket").applyInArrow(tally.replier(), REPLIES)
 
 
+def _stored(numbered: DataFrame) -> DataFrame:
+    return stage_bucketed(numbered.withColumn("block", block_of("row")), "block")
+
+
 def _by_block(rows: DataFrame) -> DataFrame:
     return rows.toDF("row").groupBy(block_of("row").alias("block")).agg(F.collect_set("row").alias("_rows"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,21 +19,22 @@ REQUESTS = "block long, bucket long, keys binary, values binary"
 REPLIES = "block long, bucket long, values binary, hits long"
 
 
-def row_numberer(block_bytes: int) -> Callable[[Iterator[pa.Array]], Iterator[pa.Array]]:
-    """A function that numbers a partition's rows by their sizes, starting a new block whenever one is full."""
+class RowNumbers:
+    """Numbers the rows of a task's partition, and starts a new block whenever one is full."""
 
-    def number(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        row, filled = TaskContext.get().partitionId() << _BLOCK_BITS + ROW_BITS, 0
-        for sizes in batches:
-            rows = []
-            for size in sizes.fill_null(0).to_pylist():
-                if filled and filled + size > block_bytes:
-                    row, filled = (row >> ROW_BITS) + 1 << ROW_BITS, 0
-                rows.append(row)
-                row, filled = row + 1, filled + size
-            yield pa.array(rows, pa.int64())
+    def __init__(self, block_bytes: int) -> None:
+        self._block_bytes, self._filled = block_bytes, 0
+        self._next = TaskContext.get().partitionId() << (_BLOCK_BITS + ROW_BITS)
 
-    return number
+    def take(self, sizes: pa.Array) -> pa.Array:
+        """The numbers of the next rows, which have these sizes."""
+        rows = []
+        for size in sizes.fill_null(0).to_pylist():
+            if self._filled and self._filled + size > self._block_bytes:
+                self._next, self._filled = ((self._next >> ROW_BITS) + 1) << ROW_BITS, 0
+            rows.append(self._next)
+            self._next, self._filled = self._next + 1, self._filled + size
+        return pa.array(rows, pa.int64())
 
 
 @dataclass(frozen=True)

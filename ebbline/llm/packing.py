@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbline.errors import InvalidInputError
-from ebbline.llm.blocks import block_of, in_blocks, per_block
+from ebbline.llm.blocks import Batches, block_of, map_into_blocks, per_block
 from ebbline.llm.columns import doc_id, whole_text
 from ebbline.llm.kernels.tokens import PIECES, TOKENIZED, Encoder, cut_pieces, tokenize
 from ebbline.llm.kernels.words import Words
@@ -53,7 +53,7 @@ def pack_documents(
     """
     if sequence_tokens < 1 or not 1 <= dimensions <= 16:
         raise InvalidInputError("a sequence needs a token, and the curve 1 to 16 dimensions")
-    blocks = in_blocks(_tokenized(docs, tokenizer_file, end_id, dimensions, by_word), "ids")
+    blocks = _token_blocks(docs, tokenizer_file, end_id, dimensions, by_word)
     order = [F.col("curve_key"), F.coalesce("doc_id", F.lit(0)), F.col("row")]
     ends = running_totals(blocks.drop("ids", "block"), order, {"end": F.col("doc_tokens")})
     places = ends.select(block_of("row").alias("block"), "row", (F.col("end") - F.col("doc_tokens")).alias("place"))
@@ -74,7 +74,7 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, sequence_tokens: int = 20
     return sequences.select("sequence_id", "n_tokens", *boundaries, padded.alias("ids"))
 
 
-def _tokenized(docs: DataFrame, tokenizer_file: str, end_id: int, dimensions: int, by_word: bool) -> DataFrame:
+def _token_blocks(docs: DataFrame, tokenizer_file: str, end_id: int, dimensions: int, by_word: bool) -> DataFrame:
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     if by_word:
         probe = pa.array([_WHITE_SPACE_PROBE])
@@ -83,11 +83,11 @@ def _tokenized(docs: DataFrame, tokenizer_file: str, end_id: int, dimensions: in
             raise InvalidInputError("this tokenizer depends on white space, so it cannot be applied word by word")
     shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
 
-    def encode(batches):
+    def encode(batches: Batches) -> Batches:
         # A worker keeps a broadcast value from task to task, and with it the words that it has already encoded.
         kept = shared.value
         if "encoder" not in kept:
             kept["encoder"] = Encoder(kept["definition"], by_word)
         return tokenize(batches, kept["encoder"], end_id, dimensions)
 
-    return docs.select(doc_id(), whole_text()).mapInArrow(encode, TOKENIZED)
+    return map_into_blocks(docs.select(doc_id(), whole_text()), encode, TOKENIZED, "ids")

@@ -70,7 +70,7 @@ def examples_from(docs: DataFrame, size: int = 12_000) -> DataFrame:
     lots = smallest_lots(materialize(texts.select("lot").distinct()), max(1, size // 4))
     drawn = texts.join(F.broadcast(docs.sparkSession.createDataFrame(lots, "lot long")), "lot").distinct()
     per_text = math.ceil(size / max(1, len(lots)))
-    return drawn.mapInArrow(lambda batches: made_examples(batches, per_text), from_arrow_schema(EXAMPLES))
+    return materialize(drawn.mapInArrow(lambda batches: made_examples(batches, per_text), from_arrow_schema(EXAMPLES)))
 
 
 def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:

@@ -15,10 +15,10 @@ from ebbline.llm.kernels.personal_data import KINDS
 from ebbline.llm.packing import pack_documents
 from ebbline.llm.pii import examples_from, find_personal_data, fit_tagger
 from ebbline.llm.quality import fit_quality, score_quality
+from ebbline.llm.session import spread_texts
 from ebbline.llm.sharding import SHARD_COLUMNS, assign_shards, write_shards
 from ebbline.llm.substrings import remove_repeated_passages
 from ebbline.llm.warc import archive_pages, base32, header_field, read_archive
-from ebbline.session import spread
 from ebbline.sources.tables import read_table
 from ebbline.storage import scratch_folder
 
@@ -37,12 +37,13 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     model = fit_quality(docs, read_table(spark, data_dir, "labels").where(~held_out))
-    return score_quality(spread(docs), model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+    scored = score_quality(spread_texts(docs), model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack all documents into sequences of 2,048 tokens, and list the pieces with a checksum of their ids."""
-    pieces = training_pieces(spread(read_table(spark, data_dir, "documents")), tokenizer_dir)
+    pieces = training_pieces(spread_texts(read_table(spark, data_dir, "documents")), tokenizer_dir)
     return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
 
 
@@ -83,7 +84,7 @@ def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the personal data in each document, with counts and a digest of what the patterns alone find."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    found = find_personal_data(spread(docs), fit_tagger(examples_from(docs)))
+    found = find_personal_data(spread_texts(docs), fit_tagger(examples_from(docs)))
     found = found.withColumn("base", F.filter("spans", lambda span: ~span.learned))
     counts = [F.expr(f"bigint(size(filter(base, span -> span.kind = '{kind}')))").alias(f"n_{kind}") for kind in KINDS]
     digest = F.sha2(_listed("base"), 256).alias("base_sha256")
@@ -92,7 +93,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each document whether it contains benchmark items, which ones, and how closely."""
-    docs = spread(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    docs = spread_texts(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     return find_benchmark_items(docs, read_table(spark, data_dir, "benchmark")).select(
         "doc_id",
         (F.size("matches") > 0).alias("contaminated"),
@@ -104,7 +105,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the article of every page."""
-    texts = extract_main_text(spread(read_table(spark, data_dir, "pages")))
+    texts = extract_main_text(spread_texts(read_table(spark, data_dir, "pages")))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 
