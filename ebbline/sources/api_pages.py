@@ -16,7 +16,7 @@ from ebbline.functions.json_text import list_items, object_fields, single_value
 from ebbline.functions.parsing import parse_id, parse_instant, parse_number
 from ebbline.operators.joins import GroupFacts
 from ebbline.session import spread
-from ebbline.storage import stage
+from ebbline.storage import materialize, stage
 
 MAX_PAGES = 10_000
 DATE_FIELD = "created_at"
@@ -70,7 +70,7 @@ def walk_pages(pages: DataFrame, first_page: Column | int = 1) -> DataFrame:
 
 def audit_pulls(responses: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
     """Per pull: why and at which page it stopped, and how many pages and records were accepted."""
-    return _audit(parse_pages(responses, max_pages=max_pages), max_pages)
+    return _audit(walk_pages(parse_pages(responses, max_pages=max_pages)), max_pages)
 
 
 def page_orders(pages: DataFrame) -> DataFrame:
@@ -88,32 +88,39 @@ def page_orders(pages: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class ParsedPulls:
-    """Responses that have been parsed once and stored, each with a number of its own, ``response``."""
+    """Responses that have been parsed and walked once.
+
+    Attributes:
+        pages: Each response with a number of its own, ``response``.
+        walked: Each distinct page with its number of ``copies`` and the ``first`` of them.
+    """
 
     pages: DataFrame
+    walked: DataFrame
     max_pages: int
 
     @classmethod
     def of(cls, responses: DataFrame, date_field: str = DATE_FIELD, max_pages: int = MAX_PAGES) -> ParsedPulls:
         """Parse and store live or logged responses."""
-        pages = parse_pages(responses, date_field, max_pages)
-        return cls(stage(pages.withColumn("response", F.monotonically_increasing_id())), max_pages)
+        parsed = parse_pages(responses, date_field, max_pages)
+        pages = stage(parsed.withColumn("response", F.monotonically_increasing_id()))
+        copies = F.count("*").alias("copies"), F.min("response").alias("first")
+        return cls(pages, materialize(walk_pages(pages.groupBy(*PAGE_KEY, "verdict", "size").agg(*copies))), max_pages)
 
     def audit(self) -> DataFrame:
         """See :func:`audit_pulls`."""
-        return _audit(self.pages.drop("response"), self.max_pages)
+        return _audit(self.walked, self.max_pages)
 
     def orders(self) -> DataFrame:
         """The orders on one copy of each accepted page.
 
-        Which responses to skip is worked out without their records. If they are few, as usual, no record is shuffled.
+        Only refused and repeated pages have to be looked up. If they are few, as usual, no record is shuffled.
         """
-        copies = self.pages.drop("records")
-        firsts = copies.groupBy(*PAGE_KEY, "verdict", "size").agg(F.min("response").alias("response"))
-        used = walk_pages(firsts).where("accepted")
-        skipped = GroupFacts.compute(copies.join(used, "response", "left_anti").select("response"), ["response"])
-        table = F.broadcast(skipped.table) if skipped.is_small else skipped.table
-        return page_orders(self.pages.join(table, "response", "left_anti"))
+        kept = F.when(F.col("accepted"), F.col("first")).otherwise(-1).alias("kept")
+        unusual = GroupFacts.compute(self.walked.where("NOT accepted OR copies > 1").select(*PAGE_KEY, kept), PAGE_KEY)
+        table = F.broadcast(unusual.table) if unusual.is_small else unusual.table
+        marked = self.pages.dropna(subset=PAGE_KEY).join(table, PAGE_KEY, "left")
+        return page_orders(marked.where("kept IS NULL OR kept = response"))
 
 
 def read_api_orders(responses: DataFrame, date_field: str = DATE_FIELD, max_pages: int = MAX_PAGES) -> DataFrame:
@@ -121,11 +128,11 @@ def read_api_orders(responses: DataFrame, date_field: str = DATE_FIELD, max_page
     return ParsedPulls.of(responses, date_field, max_pages).orders()
 
 
-def _audit(pages: DataFrame, max_pages: int) -> DataFrame:
+def _audit(walked: DataFrame, max_pages: int) -> DataFrame:
     reached, accepted, verdict = F.col("reached"), F.col("accepted"), F.col("verdict")
     full_pages = F.count_if(reached & (verdict == FULL))
     ran_out = F.when(full_pages == max_pages, "max_pages").otherwise("missing")
-    return walk_pages(pages).groupBy("pull_id").agg(
+    return walked.groupBy("pull_id").agg(
         F.coalesce(F.max(F.when(reached & (verdict != FULL), verdict)), ran_out).alias("stop_reason"),
         F.least(full_pages + 1, F.lit(max_pages)).cast("int").alias("stop_page"),
         F.count_if(accepted).alias("pages_accepted"),
