@@ -1,9 +1,12 @@
 """Order-independent document fingerprints that can be updated without reading the document again.
 
-Each paragraph is hashed to a vector of 256 lanes with SHAKE128, and a fingerprint is the sum of these vectors
-modulo 2**32 (a lattice hash, after Bellare and Micciancio, 1997). Texts with the same paragraphs, equally often
-and in any order, have the same fingerprint. Inserting a paragraph adds its vector and deleting one subtracts it.
-The width guards against accidents, not against an attacker who searches for collisions.
+Each paragraph is hashed to a vector of 256 lanes, and a fingerprint is the sum of these vectors modulo 2**32 (a
+lattice hash, after Bellare and Micciancio, 1997). Texts with the same paragraphs, equally often and in any order,
+have the same fingerprint. Inserting a paragraph adds its vector and deleting one subtracts it.
+
+SHAKE128 of the whole paragraph fills 32 lanes, so any change shows. The others are hashed from its three-word
+phrases, so an edited paragraph stays close to the original. The width guards against accidents, not against an
+attacker who searches for collisions.
 
 A paragraph is a non-empty line, byte for byte. A null or empty text has the fingerprint zero, and a null
 fingerprint counts as zero. All functions here are column expressions: they need no shuffle, treat every row on
@@ -43,9 +46,10 @@ def after_deleting(current: Column | str, paragraphs: Column | str) -> Column:
 
 
 def likeness(one: Column | str, other: Column | str) -> Column:
-    """From two fingerprints alone, the share of their texts that lies in common paragraphs, from 0 to 1.
+    """From two fingerprints alone, the share of their texts that lies in common phrases, from 0 to 1.
 
-    Equal fingerprints give exactly 1. Otherwise it is an estimate with a standard error below 0.04.
+    Equal fingerprints give exactly 1, and so do texts whose paragraphs differ only in white space. Otherwise it is
+    an estimate with a standard error below 0.04, in which a phrase counts with the square of its repetitions.
     """
     return _expression(multiset.likenesses, "double", one, other)
 

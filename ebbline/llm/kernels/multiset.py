@@ -7,15 +7,19 @@ from hashlib import shake_128
 import numpy as np
 import pyarrow as pa
 
-from ebbline.llm.kernels.arrays import owners, run_starts
+from ebbline.llm.kernels.arrays import GOLDEN, mix, owners, run_starts
 from ebbline.llm.kernels.words import Words, utf8
 
-# The first lanes are uniformly random and settle equality. The others are random signs times the root of the
-# paragraph's length, so their inner products estimate how many bytes of paragraphs two texts have in common.
+# The first lanes of a paragraph's vector are uniformly random and settle equality. The others are a signed sketch
+# of its phrases, so their inner products estimate how many bytes of phrases two texts have in common.
 LANES = 256
 _RANDOM_LANES = 32
 
-_DIGEST_BYTES = 4 * _RANDOM_LANES + (LANES - _RANDOM_LANES) // 8
+# A phrase is a word with the next two in its paragraph. Each 16 bits of its hash choose a lane of one group.
+_PHRASE_WORDS = 3
+_GROUPS = 4
+_GROUP_LANES = (LANES - _RANDOM_LANES) // _GROUPS
+
 _NOT_LINE_FEED = bytes(byte != ord("\n") for byte in range(256))
 _PARAGRAPHS_AT_ONCE = 4096
 
@@ -23,13 +27,7 @@ _PARAGRAPHS_AT_ONCE = 4096
 def fingerprints(texts: pa.Array) -> pa.Array:
     """The sum of each text's paragraph vectors."""
     paragraphs = Words.split(texts, _NOT_LINE_FEED)
-    owner, sums = owners(paragraphs.counts), np.zeros((len(texts), LANES), np.uint32)
-    for first in range(0, len(owner), _PARAGRAPHS_AT_ONCE):
-        part = slice(first, first + _PARAGRAPHS_AT_ONCE)
-        vectors = _vectors(paragraphs.data, paragraphs.starts[part], paragraphs.lengths[part])
-        starts = run_starts(owner[part])
-        sums[owner[part][starts]] += np.add.reduceat(vectors, starts, dtype=np.uint32)
-    return _packed(sums)
+    return _packed(np.hstack([_random_sums(paragraphs), _phrase_sums(Words.split(texts), paragraphs.starts)]))
 
 
 def added(one: pa.Array, other: pa.Array) -> pa.Array:
@@ -49,13 +47,30 @@ def likenesses(one: pa.Array, other: pa.Array) -> pa.Array:
     return pa.array(np.divide(common, common + apart, out=np.ones(len(one)), where=apart > 0).clip(0, 1))
 
 
-def _vectors(data: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    spans = zip(starts.tolist(), (starts + lengths).tolist())
-    digests = b"".join([shake_128(data[start:end]).digest(_DIGEST_BYTES) for start, end in spans])
-    digests = np.frombuffer(digests, np.uint8).reshape(-1, _DIGEST_BYTES)
-    signs = np.unpackbits(digests[:, 4 * _RANDOM_LANES :], axis=1).view(np.int8) * 2 - 1
-    weights = np.rint(np.sqrt(lengths)).astype(np.int32)[:, None]
-    return np.hstack([digests[:, : 4 * _RANDOM_LANES].view("<u4"), (signs * weights).view(np.uint32)])
+def _random_sums(paragraphs: Words) -> np.ndarray:
+    owner, sums = owners(paragraphs.counts), np.zeros((len(paragraphs.counts), _RANDOM_LANES), np.uint32)
+    ends = paragraphs.starts + paragraphs.lengths
+    for first in range(0, len(owner), _PARAGRAPHS_AT_ONCE):
+        part = slice(first, first + _PARAGRAPHS_AT_ONCE)
+        spans = zip(paragraphs.starts[part].tolist(), ends[part].tolist())
+        digests = b"".join([shake_128(paragraphs.data[start:end]).digest(4 * _RANDOM_LANES) for start, end in spans])
+        vectors, starts = np.frombuffer(digests, "<u4").reshape(-1, _RANDOM_LANES), run_starts(owner[part])
+        sums[owner[part][starts]] += np.add.reduceat(vectors, starts, dtype=np.uint32)
+    return sums
+
+
+def _phrase_sums(words: Words, paragraph_starts: np.ndarray) -> np.ndarray:
+    """A phrase weighs the root of its first word's bytes. None crosses a line feed, so paragraphs still add up."""
+    paragraph, phrases = np.searchsorted(paragraph_starts, words.starts, "right"), words.hashes
+    for step in range(1, _PHRASE_WORDS):
+        following = np.zeros_like(phrases)
+        following[:-step] = words.hashes[step:] * (paragraph[step:] == paragraph[:-step])
+        phrases = mix(phrases * GOLDEN + following)
+    weights, first_cell, groups = np.rint(2 * np.sqrt(words.lengths + 1)), words.texts * _GROUP_LANES, []
+    for lots in phrases.astype("<u8").view("<u2").reshape(-1, _GROUPS).T:
+        cells, signed = first_cell + (lots >> 1) % _GROUP_LANES, np.where(lots & 1, weights, -weights)
+        groups.append(np.bincount(cells, signed, len(words.counts) * _GROUP_LANES).reshape(-1, _GROUP_LANES))
+    return np.hstack(groups).astype(np.int64).astype(np.uint32)
 
 
 def _lanes(prints: pa.Array) -> np.ndarray:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ebbline.llm.fingerprints import after_deleting, after_inserting, combined, fingerprint, likeness
 from ebbline.session import small_frame
-from tests.llm.support import ODD_TEXTS, documents, prose
+from tests.llm.support import ODD_TEXTS, documents, edited, prose
 from tests.support import plan_of
 
 
@@ -50,3 +50,22 @@ def test_likeness_estimates_the_share_of_text_in_common_paragraphs(spark):
     errors = found.estimate - found.share
     assert list(errors[:3]) == [0, 0, 0] and found.estimate.between(0, 1).all()
     assert np.sqrt(np.mean(errors**2)) < 0.04 and errors.abs().max() < 0.15
+
+
+def phrases(paragraph):
+    words = paragraph.split()
+    return Counter({tuple(words[place : place + 3]): len(word) + 1 for place, word in enumerate(words)})
+
+
+def test_likeness_follows_edits_inside_a_paragraph(spark):
+    chance, rows = random.Random(3), [("a b  c", " a\tb c\r", 1.0), (" ", "", 1.0)]
+    for edits in range(200):
+        one = prose(chance, chance.randint(300, 400))
+        other = " ".join([*edited(chance, one.split(), edits), "end"])
+        rows.append((one, other, (phrases(one) & phrases(other)).total() / (phrases(one) | phrases(other)).total()))
+    one, other = fingerprint("one"), fingerprint("other")
+    pairs = small_frame(spark, rows, "one string, other string, share double")
+    found = pairs.select("share", likeness(one, other).alias("estimate"), (one == other).alias("same")).toPandas()
+    errors = found.estimate - found.share
+    assert list(errors[:2]) == [0, 0] and not found.same.any() and found.share.min() < 0.3
+    assert np.sqrt(np.mean(errors**2)) < 0.04 and errors.abs().max() < 0.15
