@@ -12,7 +12,7 @@ import pyarrow as pa
 from ebbline.llm.kernels.arrays import small_batches
 from ebbline.llm.kernels.markup import OPEN, Block, Element, Page
 
-# Elements that hold page furniture by their tag, and words that mark it in class names, roles and ids.
+# Elements that hold page furniture by their tag, and words that mark it in class names, roles, ids and custom tags.
 _FURNITURE_TAGS = frozenset(
     "aside audio button canvas dialog footer form header iframe label menu nav noscript object select svg template "
     "video".split()
@@ -141,7 +141,8 @@ def _furniture(page: Page) -> list[bool]:
     in_article = _inherited(page, [element.tag in ("article", "main") for element in page.elements])
     marked = []
     for number, element in enumerate(page.elements):
-        named = any(word.lower() in _FURNITURE_WORDS for word in _NAME_WORD.findall(element.names))
+        names = f"{element.names} {element.tag}" if "-" in element.tag else element.names
+        named = any(word.lower() in _FURNITURE_WORDS for word in _NAME_WORD.findall(names))
         holds_article = headlines[number] and (in_article[number] or 2 * prose[number] > prose[0])
         excused = (holds_article or prose[number] == prose[0] > 0) and element.tag not in _FURNITURE_TAGS - {"form"}
         excused |= element.tag == "header" and bool(headlines[number]) and in_article[number]

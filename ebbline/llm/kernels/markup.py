@@ -28,6 +28,18 @@ _INLINE = frozenset(
     "nobr param picture q rp rt ruby s samp small source span strike strong sub sup time track tt u var wbr".split()
 )
 _BREAKS = frozenset("body head hr html".split())
+# The block tags of HTML. Inside a paragraph or a heading, any other tag belongs to the running text.
+_BLOCKS = _BREAKS | frozenset(
+    "address article aside blockquote caption center dd details dialog dir div dl dt fieldset figcaption figure footer "
+    "form h1 h2 h3 h4 h5 h6 header hgroup legend li main menu nav ol p pre search section summary table tbody td tfoot "
+    "th thead tr ul".split()
+)
+_RUNNING_TEXT = frozenset("h1 h2 h3 h4 h5 h6 p pre".split())
+# Controls and media that may stand in the middle of a sentence, and tags that never have content.
+_EMBEDDED = frozenset("audio button canvas iframe label noscript object select svg template video".split())
+_VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+# Class names that mark an advert even inside a sentence.
+_ADVERT = re.compile(r"(?<![a-z0-9])(?:ads?|advert(?:isement)?|sponsored)(?![a-z0-9])", re.IGNORECASE)
 # The open elements that a start tag ends, besides a paragraph.
 _IMPLIED_ENDS = {
     "li": ("li",),
@@ -67,38 +79,55 @@ class Block:
 
 
 class Page:
-    """A page's elements, blocks and tokens in order. Any text is accepted, and missing end tags are supplied."""
+    """A page's elements, blocks and tokens in order. Any text is accepted, and missing end tags are supplied.
+
+    Controls, media, adverts and hidden elements inside a sentence are left out, and the sentence goes on after them.
+    """
 
     def __init__(self, markup: str) -> None:
         self.elements, self.blocks, self.tokens = [Element("", 0, 0)], [], [OPEN]
         self._open, self._open_tags, self._parts, self._linked = [0], Counter(), [], 0
-        done, in_link = 0, False
+        done, in_link, inset = 0, False, None
         for match in _MARKUP.finditer(markup):
-            if match.start() > done:
+            if match.start() > done and not inset:
                 self._add_text(markup[done : match.start()], in_link)
             done, (_, closing, tag, attributes) = match.end(), match.groups("")
             tag = tag.lower()
-            if tag == "a":
-                in_link = not closing and "href" in attributes.lower()
-            elif tag == "br":
-                self._parts.append(" ")
-            elif tag and tag not in _INLINE:
+            if not tag or inset and inset.takes(tag, bool(closing), attributes):
+                continue
+            inset = None
+            if not self._is_inline(tag, bool(closing)):
                 self._end_block()
                 if closing:
                     in_link = False
                     self._close(tag)
                 elif tag not in _BREAKS and not attributes.endswith("/"):
                     self._start(tag, attributes)
-        self._add_text(markup[done:], in_link)
+            elif not closing and _starts_inset(tag, attributes):
+                inset = _Inset(tag)
+            elif tag == "a":
+                in_link = not closing and "href" in attributes.lower()
+            elif tag == "br":
+                self._add_text(" ", False)
+        if not inset:
+            self._add_text(markup[done:], in_link)
         self._end_block()
         while self._open:
             self._pop()
 
+    def _is_inline(self, tag: str, closing: bool) -> bool:
+        if tag in _BLOCKS or tag in _INLINE:
+            return tag in _INLINE
+        if closing:
+            return not self._open_tags[tag]
+        return self.elements[self._open[-1]].tag in _RUNNING_TEXT or tag in _EMBEDDED and bool(self._parts)
+
     def _add_text(self, text: str, in_link: bool) -> None:
         if "&" in text:
             text = html.unescape(_ENDLESS_REFERENCE.sub("�", text))
-        self._parts.append(text)
-        self._linked += len(text) * in_link
+        if self._parts or not text.isspace():
+            self._parts.append(text)
+            self._linked += len(text) * in_link
 
     def _end_block(self) -> None:
         if self._parts and (text := " ".join("".join(self._parts).split())):
@@ -130,6 +159,35 @@ class Page:
         self.tokens.append(element.path | CLOSE)
 
 
+class _Inset:
+    """An element whose content is left out of the text around it. It is true for as long as it is open."""
+
+    def __init__(self, tag: str) -> None:
+        self._tag, self._open_tags = tag, Counter([tag])
+
+    def __bool__(self) -> bool:
+        return self._open_tags[self._tag] > 0
+
+    def takes(self, tag: str, closing: bool, attributes: str) -> bool:
+        """Whether the next tag is part of the element. If its end tag is missing, it ends with the block around it."""
+        if closing and self._open_tags[tag]:
+            self._open_tags[tag] -= 1
+        elif tag in _BLOCKS and (closing or self._tag not in _EMBEDDED):
+            return False
+        elif not closing and not attributes.endswith("/"):
+            self._open_tags[tag] += 1
+        return True
+
+
+def _starts_inset(tag: str, attributes: str) -> bool:
+    if tag in _VOID or attributes.endswith("/"):
+        return False
+    if tag in _EMBEDDED or not attributes:
+        return tag in _EMBEDDED
+    names, hidden = _described(attributes)
+    return hidden or bool(_ADVERT.search(names))
+
+
 def _described(attributes: str) -> tuple[str, bool]:
     """An element's class names, role and id, and whether it is hidden."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}

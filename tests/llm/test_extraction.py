@@ -148,3 +148,21 @@ def test_the_query_returns_the_article_of_every_page(spark, data_dir):
         text = "\n\n".join(filter(None, blocks))
         expected.append((row["page_id"], row["url"], text, len(text)))
     assert_same_rows(queries.page_main_texts(spark, data_dir), expected)
+
+
+def test_a_sentence_goes_on_around_controls_adverts_and_hidden_text(spark):
+    cases = {
+        '<p>One <svg><g><path d="m"/><text>icon</text></g></svg> two</p>': "One two",
+        "<p>One <button><span>Share</span></button> two <select><option>a<option>b</select>.</p>": "One two .",
+        "<ul><li>One <noscript><div>Enable scripts</div></noscript>two</li></ul>": "One two",
+        '<p>One <span class="inline-ad">Buy <span>it</span> now</span> two</p>': "One two",
+        '<p>One<span hidden>no<br>no</span> <a href="#x" aria-hidden="true">#</a>two</p>': "One two",
+        '<p>One <span class="lead loaded">and</span> <img class="ad" hidden> two</p>': "One and two",
+        "<p>One <glossary-term>and</glossary-term> <math><mi>x</mi></math> two</p>": "One and x two",
+        "<p>One <span hidden>never closed<p>Two</p>": "One\n\nTwo",
+        "<p>One <button>never closed</p><p>Two <svg/> three</p>": "One\n\nTwo three",
+        "<p>One</p><cookie-banner><p>We use cookies</p></cookie-banner><p>Two</p>": "One\n\nTwo",
+    }
+    rows = [(number, None, f"<article><h1>Title</h1>{body}</article>") for number, body in enumerate(cases)]
+    found = extract_main_text(pages(spark, rows)).orderBy("page_id").collect()
+    assert [row.text for row in found] == [f"Title\n\n{text}" for text in cases.values()]
