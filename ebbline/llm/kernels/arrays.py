@@ -63,6 +63,12 @@ def covered(starts: np.ndarray, length: int, size: int) -> np.ndarray:
     return np.cumsum(steps[:-1]) > 0
 
 
+def packed(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The bytes of each of consecutive runs of ``values``, as one binary value per run."""
+    buffers = [None, pa.py_buffer(values.itemsize * offsets), pa.py_buffer(np.ascontiguousarray(values))]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
+
+
 def chunks(texts: pa.Array) -> Iterator[slice]:
     """Consecutive slices of about ``CHUNK_BYTES``. No text is cut, so a longer one is a slice of its own."""
     ends = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy())

@@ -9,7 +9,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 
-from ebbline.llm.kernels.arrays import run_starts
+from ebbline.llm.kernels.arrays import offsets_of, packed, run_starts
+from ebbline.llm.kernels.words import utf8
 
 # A row number consists of its input partition, its block within that, and its place in the block.
 ROW_BITS = 13
@@ -42,7 +43,8 @@ class Tally:
     """A grouped aggregation over the keys of all blocks, whose results return to the blocks.
 
     A block sends each distinct key once, so a hot key costs one entry per block. Replies keep the order of the
-    request, so neither positions nor keys travel back.
+    request, so neither positions nor keys travel back. The larger the corpus, the fewer keys a message holds, so
+    messages are packed and unpacked as whole arrays and never one by one.
 
     Attributes:
         buckets: Into how many ranges the hashes are divided; each range is aggregated by one task.
@@ -62,16 +64,13 @@ class Tally:
         """One message per bucket of the ascending ``hashes``, and one that hands ``memo`` back to the block."""
         buckets = ((hashes >> 32) * np.uint64(self.buckets) >> 32).astype(np.int64)
         starts = run_starts(buckets)
-
-        def packed(array: np.ndarray, kind: type) -> list[bytes]:
-            return [part.tobytes() for part in np.split(array.astype(kind), starts)[1:]]
-
+        offsets = np.append(starts, len(buckets))
         return pa.table(
             {
                 "block": np.full(len(starts) + 1, block),
                 "bucket": np.append(-1 - block, buckets[starts]),
-                "keys": [b"", *packed(keys, self.key_type)],
-                "values": [memo, *packed(values, self.value_type)],
+                "keys": pa.concat_arrays([pa.array([b""]), packed(keys.astype(self.key_type), offsets)]),
+                "values": pa.concat_arrays([pa.array([memo]), packed(values.astype(self.value_type), offsets)]),
             }
         )
 
@@ -82,17 +81,21 @@ class Tally:
             senders = {name: requests[name] for name in ("block", "bucket")}
             if requests["bucket"][0].as_py() < 0:
                 return pa.table({**senders, "values": requests["values"], "hits": [0]})
-            keys = [np.frombuffer(part, self.key_type) for part in requests["keys"].to_pylist()]
-            values = np.frombuffer(b"".join(requests["values"].to_pylist()), self.value_type)
-            groups = np.unique(np.concatenate(keys), return_inverse=True)[1]
-            answers = self.answer(groups, values).astype(self.answer_type)
-            parts = np.split(answers, np.cumsum([len(part) for part in keys[:-1]], dtype=np.int64))
-            hits = [np.count_nonzero(part) for part in parts]
-            return pa.table({**senders, "values": [part.tobytes() for part in parts], "hits": hits})
+            keys, offsets = _unpacked(requests["keys"], self.key_type)
+            values, _ = _unpacked(requests["values"], self.value_type)
+            answers = self.answer(np.unique(keys, return_inverse=True)[1], values).astype(self.answer_type)
+            hits = np.diff(offsets_of(answers != 0)[offsets])
+            return pa.table({**senders, "values": packed(answers, offsets), "hits": hits})
 
         return reply
 
     def read(self, replies: pa.Table) -> tuple[np.ndarray, bytes]:
         """A block's answers in the order of its hashes, and its memo."""
-        memo, *parts = replies.sort_by("bucket")["values"].to_pylist()
-        return np.frombuffer(b"".join(parts), self.answer_type), memo
+        messages = replies.sort_by("bucket")["values"]
+        return _unpacked(messages[1:], self.answer_type)[0], messages[0].as_py()
+
+
+def _unpacked(messages: pa.ChunkedArray, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers in all messages, and where each message starts and the last one ends."""
+    data, offsets = utf8(messages)
+    return np.frombuffer(data, kind), offsets // np.dtype(kind).itemsize

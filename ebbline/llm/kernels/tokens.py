@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from ebbline.llm.kernels.arrays import offsets_of, owners, ranges, small_batches
+from ebbline.llm.kernels.arrays import offsets_of, owners, packed, ranges, small_batches
 from ebbline.llm.kernels.words import Words, utf8
 
 TOKENIZED = "doc_id long, curve_key long, doc_tokens long, ids binary"
@@ -75,7 +75,7 @@ def tokenize(
         bits = min(62 // dimensions, 16)
         keys = hilbert_keys(np.minimum(projected(words, dimensions) * 2**bits, 2**bits - 1).astype(np.int64), bits)
         sized = {"doc_id": batch["doc_id"], "curve_key": keys, "doc_tokens": np.diff(offsets)}
-        yield pa.record_batch({**sized, "ids": _binary(ids.astype("<u4").tobytes(), offsets)})
+        yield pa.record_batch({**sized, "ids": packed(ids.astype("<u4"), offsets)})
 
 
 def cut_pieces(docs: pa.Table, places: pa.Table, sequence_tokens: int) -> pa.Table:
@@ -92,7 +92,7 @@ def cut_pieces(docs: pa.Table, places: pa.Table, sequence_tokens: int) -> pa.Tab
             "doc_id": docs["doc_id"].take(owner),
             "start": first - begin[owner],
             "length": length,
-            "ids": _binary(utf8(docs["ids"])[0], offsets_of(length)),
+            "ids": packed(np.frombuffer(utf8(docs["ids"])[0], "<u4"), offsets_of(length)),
             "doc_tokens": docs["doc_tokens"].take(owner),
             "sequence_id": sequence,
             "offset": first % sequence_tokens,
@@ -128,8 +128,3 @@ def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
         # The interleaved bits are the key's Gray code, so each is combined with the key bit before it.
         keys = keys << 1 | (axis >> level ^ keys) & 1
     return keys
-
-
-def _binary(data: bytes, offsets: np.ndarray) -> pa.Array:
-    buffers = [None, pa.py_buffer(4 * offsets), pa.py_buffer(data)]
-    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
