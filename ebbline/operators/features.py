@@ -16,7 +16,7 @@ from ebbline.operators.activity import customer_activity, lapsed_before_cutoff
 from ebbline.operators.anchors import Anchors
 from ebbline.operators.rfm import SCORE_COLUMNS, rfm_base, rfm_scores
 from ebbline.operators.validation import require_columns
-from ebbline.storage import materialize
+from ebbline.storage import stage
 
 log = logging.getLogger(__name__)
 
@@ -54,7 +54,8 @@ def customer_table(
     transactions: DataFrame, anchors: Anchors, frequency_threshold: int = FREQUENCY_THRESHOLD
 ) -> DataFrame:
     """The 30-column table of activity, RFM scores, segment and churn labels per customer with history."""
-    activity = materialize(customer_activity(transactions, anchors))
+    # Quantiles, checks and model fits each read only some of the columns, which Parquet lets them do.
+    activity = stage(customer_activity(transactions, anchors))
     return rfm_scores(rfm_base(activity, keep=activity.columns)).select(
         *activity.columns,
         F.col("recency").alias("recency_rfm"),

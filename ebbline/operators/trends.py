@@ -32,7 +32,11 @@ class MonthEnds:
     @classmethod
     def covering(cls, rows: DataFrame, start: str, end: str) -> MonthEnds:
         """The month ends from the earliest ``start`` to the latest ``end``; none if there are no rows."""
-        first, last = rows.agg(F.min(start), F.max(end)).first()
+        return cls.between(*rows.agg(F.min(start), F.max(end)).first())
+
+    @classmethod
+    def between(cls, first: datetime | None, last: datetime | None) -> MonthEnds:
+        """The month ends between two times; none if both are unknown."""
         never = datetime(2000, 1, 1)
         return cls(first or never, last or never)
 

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ebbline.config import ChurnConfig
 from ebbline.errors import InvalidInputError
@@ -18,10 +19,10 @@ from ebbline.operators.anchors import Anchors
 from ebbline.operators.bands import risk_band_summary
 from ebbline.operators.features import ORDER_FEATURES, with_log_monetary
 from ebbline.operators.sampling import ClassCounts
-from ebbline.operators.trends import churn_trend_snapshot
+from ebbline.operators.trends import MonthEnds, churn_trend_snapshot
 from ebbline.operators.validation import count_unique_customers, require_columns, unmatched_customers
 from ebbline.plans.scoring import SCORE_COLUMNS, Release, score_customers
-from ebbline.session import concurrently
+from ebbline.session import concurrently, small_frame
 from ebbline.sinks.reports import report_path, write_reports
 from ebbline.sinks.tables import SCORES_TABLE, TREND_TABLE, ParquetTables, TableStore, by_date_and_band, publish_tables
 from ebbline.storage import child, exists, materialize, stage
@@ -38,6 +39,7 @@ class Population:
     Attributes:
         rows: The customer table together with the model features.
         columns: The customer table's own columns, which are the ones that get published.
+        month_ends: The month ends from the customers' first purchase to their last.
     """
 
     rows: DataFrame
@@ -45,6 +47,7 @@ class Population:
     features: tuple[str, ...]
     classes: ClassCounts
     anchors: Anchors
+    month_ends: MonthEnds
 
     @classmethod
     def checked(
@@ -61,7 +64,8 @@ class Population:
         if not features:
             raise InvalidInputError("an export needs at least one feature")
         require_columns(customers, ["customer_id", "churned", "first_purchase", "last_purchase"], "the customers")
-        size, *counts = count_unique_customers(customers, "customers", *ClassCounts.aggregates())
+        span = F.min("first_purchase"), F.max("last_purchase")
+        size, first, last, *counts = count_unique_customers(customers, "customers", *span, *ClassCounts.aggregates())
         classes = ClassCounts(*counts)
         if classes.total != size:
             raise InvalidInputError(f"{size - classes.total} of the customers have no label of 0 or 1")
@@ -70,7 +74,7 @@ class Population:
         else:
             rows = with_log_monetary(customers) if "monetary_lifetime" in customers.columns else customers
             require_columns(rows, features, "the customers")
-        return cls(rows, tuple(customers.columns), tuple(features), classes, anchors)
+        return cls(rows, tuple(customers.columns), tuple(features), classes, anchors, MonthEnds.between(first, last))
 
 
 def export_scores(
@@ -103,7 +107,7 @@ def publish_run(
     output_dir: str,
     config: ChurnConfig = ChurnConfig(),
     reports: Mapping[str, DataFrame] | None = None,
-    trend_of: Callable[[DataFrame, int], DataFrame] = churn_trend_snapshot,
+    trend_of: Callable[[DataFrame, int], DataFrame] | None = None,
     store: TableStore | None = None,
 ) -> DataFrame:
     """Score the customers and replace a run's outputs. Returns the scores.
@@ -114,13 +118,17 @@ def publish_run(
         output_dir: Receives the CSV reports, the model and, by default, the reporting tables.
         config: Recorded in the model's manifest.
         reports: Further CSV reports by name, besides scores, band summary and trend.
-        trend_of: Builds the monthly trend from the scores and the churn days.
+        trend_of: Builds the monthly trend from the scores and the churn days; by default by last purchase.
         store: Another home for the reporting tables.
     """
     spark, anchors = population.rows.sparkSession, population.anchors
     scored = score_customers(release, population.rows, anchors.reference.date(), population.classes.total)
     scores = stage(scored.select(*map(quoted, population.columns), *SCORE_COLUMNS))
-    trend = materialize(trend_of(scores, anchors.churn_days))
+    trend_of = trend_of or partial(churn_trend_snapshot, month_ends=population.month_ends)
+    # The trend has four rows a month, however many customers there are.
+    trend = trend_of(scores, anchors.churn_days)
+    months = trend.collect()
+    trend = small_frame(spark, months, trend.schema)
 
     reports = {
         SCORES_TABLE: scores.drop("model_name", "model_version"),
@@ -128,7 +136,7 @@ def publish_run(
         **(reports or {}),
     }
     # An empty trend is written only to replace an earlier run's, which would otherwise look current.
-    if not trend.isEmpty() or exists(spark, report_path(output_dir, TREND_TABLE)):
+    if months or exists(spark, report_path(output_dir, TREND_TABLE)):
         reports[TREND_TABLE] = by_date_and_band(trend)
 
     provenance = release.name, release.calibration, anchors.reference, config
