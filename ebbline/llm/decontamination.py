@@ -5,6 +5,10 @@ A window as long as each item slides over every document, one word at a time. Wi
 exact weighted Jaccard similarity of the two bags of shingles decides. Case, punctuation and line breaks do not
 matter. The index travels to the documents, so the corpus is never shuffled.
 
+A large benchmark is indexed in parts. A Bloom filter over all of them first rules out the documents that cannot
+match, and only the others are stored and searched part by part. The corpus is then read twice, however many parts
+there are, and the result is the same.
+
 Null and empty texts match nothing, and neither do items with fewer words than a shingle. Items with the same
 text count as one, under their smallest ``item_id``. Each document row is judged on its own, whatever its id.
 """
@@ -12,20 +16,23 @@ text count as one, under their smallest ``item_id``. Each document row is judged
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from ebbline.errors import InvalidInputError
 from ebbline.llm.columns import of_text, whole_text
-from ebbline.llm.kernels.simhash import MATCHES, Matcher
+from ebbline.llm.kernels.simhash import MATCHES, Matcher, Sieve
 from ebbline.operators.ordering import running_totals
 from ebbline.storage import materialize, stage
 
-# A larger benchmark is indexed in parts of this size, and the corpus is searched once for each part.
+# A larger benchmark is indexed in parts of this size.
 MAX_INDEX_BYTES = 8 << 20
+MAX_SIEVE_BYTES = 64 << 20
 
 
 @dataclass(frozen=True)
@@ -50,30 +57,41 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, matching: Matchi
     A match has ``item_id``, the window's ``start`` and ``end`` in words (end exclusive) and its ``similarity``. Of
     equally good windows the first is named. An existing column ``matches`` is replaced; all others are kept.
     """
-    for part, matches in enumerate(_searches(benchmark, matching)):
-        if part:
-            docs, matches = stage(docs), F.concat("matches", matches)
-        docs = docs.withColumn("matches", F.sort_array(matches))
-    return docs
+
+    def extended(rows: DataFrame, matches: Column) -> DataFrame:
+        return rows.withColumn("matches", F.sort_array(F.concat("matches", matches)))
+
+    return _search(docs.withColumn("matches", F.array().cast(from_arrow_type(MATCHES))), benchmark, matching, extended)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """The rows in which :func:`find_benchmark_items` finds nothing, unchanged."""
-    for part, matches in enumerate(_searches(benchmark, matching)):
-        docs = (stage(docs) if part else docs).where(F.size(matches) == 0)
-    return docs
+    return _search(docs, benchmark, matching, lambda rows, matches: rows.where(F.size(matches) == 0))
 
 
-def _searches(benchmark: DataFrame, matching: Matching) -> Iterator[Column]:
-    """For each part of the benchmark, an expression for a document's matches in it."""
+def _search(
+    docs: DataFrame, benchmark: DataFrame, matching: Matching, apply: Callable[[DataFrame, Column], DataFrame]
+) -> DataFrame:
+    """Have ``apply`` act on the matches in each part of the benchmark. It must leave a row without any as it is."""
     if matching.shingle_words < 1 or not 0 < matching.threshold <= 1 or not 0 <= matching.radius <= 64:
         raise InvalidInputError(f"{matching} needs a word per shingle, a threshold in (0, 1] and a radius of 0 to 64")
     items = materialize(benchmark.groupBy(whole_text()).agg(F.min("item_id").cast("long").alias("item_id")))
-    size = F.octet_length("text")
-    parts = [items]
-    count = math.ceil((items.agg(F.sum(size)).first()[0] or 0) / MAX_INDEX_BYTES)
-    if count > 1:
-        lined_up = materialize(running_totals(items, [F.xxhash64("text")], {"end": size}))
-        parts = [lined_up.where(F.ceil(F.col("end") / MAX_INDEX_BYTES) == part + 1) for part in range(count)]
+    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    if size <= MAX_INDEX_BYTES:
+        return apply(docs, _matches(items, matching))
+
+    lined_up = materialize(running_totals(items, [F.xxhash64("text")], {"end": F.octet_length("text")}))
+    numbers = range(1, math.ceil(size / MAX_INDEX_BYTES) + 1)
+    parts = [lined_up.where(F.ceil(F.col("end") / MAX_INDEX_BYTES) == number) for number in numbers]
+    sieve = Sieve(min(size, MAX_SIEVE_BYTES), matching.shingle_words, matching.threshold)
     for part in parts:
-        yield of_text(Matcher(part.toArrow(), matching.shingle_words, matching.threshold, matching.radius), MATCHES)
+        sieve.add(part.toArrow()["text"])
+    may_match = of_text(sieve, pa.bool_())
+    suspects = docs.where(may_match)
+    for part in parts:
+        suspects = apply(stage(suspects), _matches(part, matching))
+    return docs.where(~may_match).union(suspects)
+
+
+def _matches(items: DataFrame, matching: Matching) -> Column:
+    return of_text(Matcher(items.toArrow(), matching.shingle_words, matching.threshold, matching.radius), MATCHES)

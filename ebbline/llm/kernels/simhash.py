@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from ebbline.llm.kernels.arrays import distinct, offsets_of, ranges
+from ebbline.llm.kernels.arrays import distinct, offsets_of, owners, ranges
 from ebbline.llm.kernels.words import Words, window_hashes
 
 MATCHES = pa.list_(
@@ -22,6 +22,8 @@ BLOCKS = 8
 _LETTER_OR_DIGIT = bytes(byte > 127 or chr(byte).isalnum() for byte in range(256))
 _WIDE_PUNCTUATION = r"[^\x00-\x7F\pL\pN\pM]"
 _WINDOWS_AT_ONCE = 1024
+# The sieve rounds the threshold down to this many steps, so that its sums are whole numbers.
+_THRESHOLD_STEPS = 256
 
 
 @dataclass(frozen=True)
@@ -143,6 +145,43 @@ class Matcher:
                     yield start, length, item
 
 
+class Sieve:
+    """Rules out texts that cannot match any item, by a Bloom filter of ``size`` bytes over the items' shingles.
+
+    A match needs a window, no shorter than the shortest item, in which the items' shingles have at least the
+    threshold's share of the weight. A fuller filter lets more texts through, and never holds back one that matches.
+    """
+
+    def __init__(self, size: int, shingle_words: int, threshold: float) -> None:
+        self._bits, self._shortest = np.zeros(size, np.uint8), np.iinfo(np.int32).max
+        self._shingle_words, self._needed = shingle_words, int(threshold * _THRESHOLD_STEPS)
+
+    def add(self, items: pa.Array) -> None:
+        """Take in the texts of further items."""
+        shingles = Shingles.of(items, self._shingle_words)
+        lengths = np.diff(shingles.bounds)
+        self._shortest = int(lengths[lengths > 0].min(initial=self._shortest))
+        np.bitwise_or.at(self._bits, *self._probes(shingles.hashes))
+
+    def __call__(self, texts: pa.Array) -> pa.Array:
+        docs = Shingles.of(texts, self._shingle_words)
+        places, masks = self._probes(docs.hashes)
+        known = (self._bits[places] & masks).all(axis=1)
+        surplus = offsets_of(np.diff(docs.weight_before) * (known * _THRESHOLD_STEPS - self._needed))
+        text = owners(np.diff(docs.bounds))
+        # Each text is shifted below all before it, so that the running minimum starts afresh with it.
+        shift = text * (np.ptp(surplus) + 1)
+        lowest = np.minimum.accumulate(surplus[:-1] - shift) + shift
+        starts = np.flatnonzero(np.arange(len(text)) + self._shortest <= docs.bounds[text + 1])
+        promising = starts[surplus[starts + self._shortest] >= lowest[starts]]
+        return pa.array(np.bincount(text[promising], minlength=len(texts)) > 0)
+
+    def _probes(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The bytes and the masks of each shingle's two bits, one for each half of its hash."""
+        halves = hashes.view(np.uint32).reshape(-1, 2)
+        return (halves >> 3) % len(self._bits), (1 << (halves & 7)).astype(np.uint8)
+
+
 def _block_keys(prints: np.ndarray) -> np.ndarray:
     return prints.view(np.uint8).reshape(-1, BLOCKS) + 256 * np.arange(BLOCKS)
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ebbline.llm import decontamination, queries
 from ebbline.llm.decontamination import Matching, drop_contaminated, find_benchmark_items
-from ebbline.llm.kernels.simhash import HammingIndex, Shingles
+from ebbline.llm.kernels.simhash import HammingIndex, Shingles, Sieve
 from ebbline.session import small_frame
 from tests.llm.support import ODD_TEXTS, documents, edited, prose
 from tests.support import assert_same_rows, plan_of, table_rows
@@ -68,6 +68,30 @@ def test_matches_are_those_of_all_windows(spark, monkeypatch, tiny_blocks, leaks
     assert "Exchange" not in plan_of(clean)
 
 
+@pytest.mark.parametrize("size", [1, 40, 10_000])
+@pytest.mark.parametrize("shortest_item", [0, 1, 2])
+def test_a_sieve_of_any_size_lets_every_matching_text_through(leaks, size, shortest_item):
+    items, texts = leaks[0][shortest_item:], [text or "" for _, text in leaks[1]]
+    sieve = Sieve(size, 5, 0.8)
+    assert not any(sieve(pa.array(texts)).to_pylist())
+    for part in ([], items[:2], [(8, "too short")], items[2:]):
+        sieve.add(pa.array([text for _, text in part], pa.string()))
+    passed = sieve(pa.array(texts)).to_pylist()
+    assert all(through for through, text in zip(passed, texts) if all_matches(text, items, Matching()))
+    assert passed == [sieve(pa.array([text]))[0].as_py() for text in texts]
+
+
+def test_a_benchmark_in_parts_stores_no_clean_document(spark, monkeypatch, leaks):
+    items, chance, stored = leaks[0][1:], random.Random(3), []
+    stage = decontamination.stage
+    monkeypatch.setattr(decontamination, "MAX_INDEX_BYTES", 500)
+    monkeypatch.setattr(decontamination, "stage", lambda rows: stored.append(stage(rows)) or stored[-1])
+    clean = [(doc, prose(chance, 300)) for doc in range(100, 300)]
+    docs = documents(spark, [*clean, *[(item, f"{prose(chance, 50)} {text}") for item, text in items]])
+    assert_same_rows(drop_contaminated(docs, small_frame(spark, items, ITEMS)).select("doc_id", "text"), clean)
+    assert len(stored) > 2 and max(rows.count() for rows in stored) == len(items)
+
+
 @pytest.mark.parametrize("radius", [0, 7, 8, 20])
 def test_the_index_returns_exactly_the_fingerprints_within_its_radius(radius):
     chance = random.Random(radius)
