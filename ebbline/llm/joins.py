@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,18 +30,28 @@ def look_up(
         how: "inner" or "left".
         keys: A cheaper table with some columns of the same rows, to count keys in and to take the salt from.
     """
-    spark = rows.sparkSession
-    width = shuffle_width(spark)
     keys = rows if keys is None else keys
-    sizes = keys.groupBy(F.col(key).alias("_hot")).count().where(F.col("count") > HOT_KEY_ROWS)
-    ways = F.least(F.ceil(F.col("count") / HOT_KEY_ROWS), F.lit(width)).alias("_ways")
-    largest = sizes.orderBy(F.desc("count")).limit(_HOT_KEYS_PER_TASK * width).select("_hot", ways)
-    found = largest.toArrow()
+    hot = hot_keys(keys, key)
+    found = hot.toArrow()
     if found.num_rows == 0:
         return rows.join(facts, key, how)
+    return salted_join(rows, facts, key, rows.sparkSession.createDataFrame(found, hot.schema), keys.columns, how)
 
-    hot, is_hot = F.broadcast(spark.createDataFrame(found, largest.schema)), F.col(key).eqNullSafe(F.col("_hot"))
-    salt = F.pmod(F.xxhash64(*map(quoted, keys.columns)), F.col("_ways"))
+
+def hot_keys(rows: DataFrame, key: str) -> DataFrame:
+    """The largest keys, at most four per shuffle partition, and in how many ways to split each."""
+    width = shuffle_width(rows.sparkSession)
+    sizes = rows.groupBy(F.col(key).alias("_hot")).count().where(F.col("count") > HOT_KEY_ROWS)
+    ways = F.least(F.ceil(F.col("count") / HOT_KEY_ROWS), F.lit(width)).alias("_ways")
+    return sizes.orderBy(F.desc("count")).limit(_HOT_KEYS_PER_TASK * width).select("_hot", ways)
+
+
+def salted_join(
+    rows: DataFrame, facts: DataFrame, key: str, hot: DataFrame, salt_columns: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """The join of :func:`look_up`, given a stored result of :func:`hot_keys`."""
+    hot, is_hot = F.broadcast(hot), F.col(key).eqNullSafe(F.col("_hot"))
+    salt = F.pmod(F.xxhash64(*map(quoted, salt_columns)), F.col("_ways"))
     salted = rows.join(hot, is_hot).withColumn("_salt", salt).drop("_hot", "_ways")
     copies = facts.join(hot, is_hot).withColumn("_salt", each_of(0, F.col("_ways") - 1)).drop("_hot", "_ways")
     plain = rows.join(hot, is_hot, "left_anti").join(facts, key, how)

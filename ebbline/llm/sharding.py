@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ebbline.errors import InvalidInputError
 from ebbline.functions.columns import each_of, named, quoted
-from ebbline.llm.joins import look_up
+from ebbline.llm.joins import hot_keys, salted_join
 from ebbline.operators.ordering import running_totals
 from ebbline.storage import materialize, stage
 
@@ -81,7 +81,8 @@ def assign_shards(rows: DataFrame, max_bytes: int, key: str = "doc_id", size: Co
     if 2**directory.bits + count <= MAX_BROADCAST_SLOTS:
         slotted = slotted.join(F.broadcast(directory.slots()), "_slot")
     else:
-        slotted = look_up(slotted, materialize(directory.slots()), "_slot", keys=slotted.drop("_row"))
+        hot = materialize(hot_keys(slotted, "_slot"))
+        slotted = salted_join(slotted, materialize(directory.slots()), "_slot", hot, ["_address", "row_bytes"])
     own_bucket = F.expr(f"filter(_buckets, b -> shiftright(_address, {ADDRESS_BITS} - b.depth) = b.prefix)")
     name = F.expr("concat('s', substr(bin(shiftleft(1L, depth) | prefix), 2))")
     placed = slotted.select("_row", "row_bytes", F.inline(own_bucket)).withColumn("shard", name)
