@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from ebbline.llm.kernels.arrays import distinct, offsets_of, owners, ranges
+from ebbline.llm.kernels.arrays import distinct, mix, offsets_of, owners, ranges, run_starts
 from ebbline.llm.kernels.words import Words, window_hashes
 
 MATCHES = pa.list_(
@@ -22,6 +22,7 @@ BLOCKS = 8
 _LETTER_OR_DIGIT = bytes(byte > 127 or chr(byte).isalnum() for byte in range(256))
 _WIDE_PUNCTUATION = r"[^\x00-\x7F\pL\pN\pM]"
 _WINDOWS_AT_ONCE = 1024
+_SHINGLES_VERIFIED_AT_ONCE = 1 << 16
 # The sieve rounds the threshold down to this many steps, so that its sums are whole numbers.
 _THRESHOLD_STEPS = 256
 
@@ -57,12 +58,26 @@ class Shingles:
         majority = 2 * (votes[first + length] - votes[first]) > self.weight(starts, length)[:, None]
         return np.packbits(majority).view(np.uint64)
 
-    def bag(self, start: int, length: int) -> Counter:
-        """The weight that each distinct shingle has in a window."""
-        weights, bag = np.diff(self.weight_before[start : start + length + 1]), Counter()
-        for shingle, weight in zip(self.hashes[start : start + length].tolist(), weights.tolist()):
-            bag[shingle] += weight
-        return bag
+    def similarities(self, starts: np.ndarray, other: Shingles, other_starts: np.ndarray, length: int) -> np.ndarray:
+        """The weighted Jaccard similarity of each window's bag of shingles to that of its partner in ``other``."""
+        own, theirs = starts[:, None] + np.arange(length), other_starts[:, None] + np.arange(length)
+        hashes = np.hstack([self.hashes[own], other.hashes[theirs]])
+        signed = np.hstack([self.weight(own, 1), -other.weight(theirs, 1)])
+        pair, order = np.repeat(np.arange(len(starts)), 2 * length), np.argsort(hashes).ravel()
+        runs = run_starts(pair, hashes[pair, order])
+        unshared = np.bincount(pair[runs], np.abs(np.add.reduceat(signed[pair, order], runs)))
+        total = np.abs(signed).sum(axis=1)
+        return (total - unshared) / (total + unshared)
+
+    def without_repeats(self, starts: np.ndarray, length: int) -> np.ndarray:
+        """Of the windows at the ascending ``starts``, the first that each text has with each bag of shingles."""
+        text = np.searchsorted(self.bounds, starts, "right").astype(np.uint64)
+        bags = self._hashes_before[starts + length] - self._hashes_before[starts]
+        return starts[np.sort(np.unique(bags + mix(text), return_index=True)[1])]
+
+    @cached_property
+    def _hashes_before(self) -> np.ndarray:
+        return np.append(np.uint64(0), np.cumsum(self.hashes))
 
 
 @dataclass(frozen=True)
@@ -116,21 +131,27 @@ class Matcher:
     def __call__(self, texts: pa.Array) -> pa.Array:
         docs = Shingles.of(texts, self._shingle_words)
         best: list[dict] = [{} for _ in texts]
-        for start, length, item in self._candidates(docs):
-            window, wanted = docs.bag(start, length), self._items.bag(self._items.bounds[item], length)
-            common = (window & wanted).total()
-            similarity = common / (window.total() + wanted.total() - common)
+        for start, length, item, similarity in self._verified(docs):
             text = np.searchsorted(docs.bounds, start, "right") - 1
-            if similarity >= self._threshold and similarity > best[text].get(item, (0,))[-1]:
+            if similarity > best[text].get(item, (0,))[-1]:
                 first = start - int(docs.bounds[text])
                 best[text][item] = self._ids[item], first, first + length + self._shingle_words - 1, similarity
         return pa.array([list(found.values()) for found in best], MATCHES)
 
-    def _candidates(self, docs: Shingles) -> Iterator[tuple[int, int, int]]:
-        """Start, length and item of each item-sized window whose fingerprint is near the item's.
+    def _verified(self, docs: Shingles) -> Iterator[tuple[int, int, int, float]]:
+        """Start, length, item and similarity of the candidates that reach the threshold."""
+        for starts, length, items in self._candidates(docs):
+            for part in _parts(np.arange(len(starts)), 1 + _SHINGLES_VERIFIED_AT_ONCE // length):
+                similarities = docs.similarities(starts[part], self._items, self._items.bounds[items[part]], length)
+                close = similarities >= self._threshold
+                for pair, similarity in zip(part[close], similarities[close].tolist()):
+                    yield int(starts[pair]), length, int(items[pair]), similarity
+
+    def _candidates(self, docs: Shingles) -> Iterator[tuple[np.ndarray, int, np.ndarray]]:
+        """Starts, length and items of the item-sized windows whose fingerprint is near the item's, in batches.
 
         A window is not fingerprinted if too little of its weight occurs anywhere in the benchmark to reach the
-        threshold. That bound is exact, so it changes no result.
+        threshold, or if an earlier window of its text has the same shingles. Neither changes a result.
         """
         known = pc.is_in(docs.hashes, pa.array(self._vocabulary)).to_numpy(zero_copy_only=False)
         known_before = offsets_of(np.diff(docs.weight_before) * known)
@@ -139,10 +160,9 @@ class Matcher:
             texts = np.flatnonzero((sizes >= length) & (known_per_text / lightest >= self._threshold))
             starts = ranges(docs.bounds[texts], sizes[texts] - length + 1)
             known_share = (known_before[starts + length] - known_before[starts]) / docs.weight(starts, length)
-            for part in _parts(starts[known_share >= self._threshold]):
+            for part in _parts(docs.without_repeats(starts[known_share >= self._threshold], length)):
                 windows, members = index.near(docs.fingerprints(part, length))
-                for start, item in zip(part[windows].tolist(), numbers[members].tolist()):
-                    yield start, length, item
+                yield part[windows], length, numbers[members]
 
 
 class Sieve:
@@ -186,5 +206,5 @@ def _block_keys(prints: np.ndarray) -> np.ndarray:
     return prints.view(np.uint8).reshape(-1, BLOCKS) + 256 * np.arange(BLOCKS)
 
 
-def _parts(starts: np.ndarray) -> Iterator[np.ndarray]:
-    return (starts[first : first + _WINDOWS_AT_ONCE] for first in range(0, len(starts), _WINDOWS_AT_ONCE))
+def _parts(values: np.ndarray, size: int = _WINDOWS_AT_ONCE) -> Iterator[np.ndarray]:
+    return (values[first : first + size] for first in range(0, len(values), size))

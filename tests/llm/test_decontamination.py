@@ -4,6 +4,7 @@ import itertools
 import random
 import re
 from collections import Counter
+from dataclasses import astuple
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ebbline.llm import decontamination, queries
 from ebbline.llm.decontamination import Matching, drop_contaminated, find_benchmark_items
-from ebbline.llm.kernels.simhash import HammingIndex, Shingles, Sieve
+from ebbline.llm.kernels.simhash import HammingIndex, Matcher, Shingles, Sieve
 from ebbline.session import small_frame
 from tests.llm.support import ODD_TEXTS, documents, edited, prose
 from tests.support import assert_same_rows, plan_of, table_rows
@@ -107,10 +108,30 @@ def test_the_index_returns_exactly_the_fingerprints_within_its_radius(radius):
 def test_a_sliding_fingerprint_is_the_weighted_majority_of_its_bits():
     shingles, starts = Shingles.of(pa.array([prose(random.Random(1), 60)]), 3), [0, 1, 2, 9, 40]
     for start, found in zip(starts, shingles.fingerprints(np.array(starts), 10).tolist()):
-        votes = [sum(w if h >> bit & 1 else -w for h, w in shingles.bag(start, 10).items()) for bit in range(64)]
+        window = list(zip(shingles.hashes.tolist(), np.diff(shingles.weight_before).tolist()))[start : start + 10]
+        votes = [sum(w if h >> bit & 1 else -w for h, w in window) for bit in range(64)]
         assert found == sum(1 << bit for bit, vote in enumerate(votes) if vote > 0)
 
 
+def test_a_repetitive_text_has_each_distinct_window_verified_once(monkeypatch):
+    items, verified, verify = [(1, "to be or not " * 10 + "to"), (2, "ha " * 20)], [], Shingles.similarities
+    texts = ["well " + "to be or not " * 100, "ha " * 300, "ha " * 300, "ha " * 19]
+    matcher = Matcher(pa.table(list(zip(*items)), ["item_id", "text"]), 5, 0.8, 20)
+    monkeypatch.setattr(Shingles, "similarities", lambda *pairs: verified.extend(pairs[1]) or verify(*pairs))
+    assert matcher(pa.array(texts)).to_pylist() == [all_matches(text, items, Matching()) for text in texts]
+    assert len(verified) < 10
+
+
+@pytest.mark.parametrize("matching", [Matching(2, 0.5, 64), Matching(3, 0.8, 64)])
+def test_similarities_are_exact_where_few_words_recur_in_any_order(matching):
+    chance = random.Random(5)
+    texts = [" ".join(chance.choices(["a", "of", "then"], k=size)) for size in (6, 9, 9, 25, 0, 5, 40, 90, 200)]
+    items = list(enumerate(texts[:4]))
+    matcher = Matcher(pa.table(list(zip(*items)), ["item_id", "text"]), *astuple(matching))
+    found = [sorted(matches, key=lambda match: match["item_id"]) for matches in matcher(pa.array(texts)).to_pylist()]
+    assert found == [all_matches(text, items, matching) for text in texts]
+
+
 def test_empty_tables(spark, leaks):
     items, rows = leaks
     assert drop_contaminated(documents(spark, rows), small_frame(spark, [], ITEMS)).count() == len(rows)
