@@ -6,22 +6,27 @@
    a host's pages.
 3. Classes that are ordered and nest in one another on nearly all their pages make up the template.
 4. What the template leaves are slots. The article is the element whose slots carry most of the host's prose.
+5. Pages with a recurring element that is too rare for this template are grouped into layouts by the most common
+   such element, and the deduction is repeated within each layout until no such element is left.
 
 Tags and class names that mark furniture help where a host has too few pages to show a template.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from ebbline.errors import InvalidInputError
-from ebbline.llm.columns import whole_text
+from ebbline.llm.columns import of_text, whole_text
 from ebbline.llm.joins import attach_text, look_up
 from ebbline.llm.kernels.articles import extract
 from ebbline.llm.kernels.markup import OPEN, TEXT
-from ebbline.llm.kernels.templates import EVIDENCE, OUTLINES, evidence, outlines
+from ebbline.llm.kernels.templates import EVIDENCE, OUTLINES, element_tokens, evidence, outlines
 from ebbline.storage import materialize, stage
 
 # The share of cases in which a rule must hold, so that a few odd pages do not break a large host's template.
@@ -31,24 +36,36 @@ _CONVINCING_PAGES = 10
 
 
 def deduce_templates(pages: DataFrame, min_pages: int = 3, min_share: float = 0.2) -> DataFrame:
-    """The ``template`` of each ``host`` (a hash of its name), as JSON: valid classes, and sizes of slots.
+    """The ``template`` of each ``layout`` of each ``host`` (a hash of its name).
+
+    At ``depth`` 0 a layout is the whole host. A deeper one is marked by an element that ``support`` pages of the
+    layout around it have. A template has a line of JSON per depth down to its own: valid classes, and sizes of slots.
 
-    A template token occurs on at least ``min_pages`` and ``min_share`` of its host's distinct pages. A template
-    therefore has at most ``1 / min_share`` times the tokens of an average page, however large the host is.
+    A token of a line occurs on at least ``min_pages`` and ``min_share`` of that layout's distinct pages. A line
+    therefore has at most ``1 / min_share`` times the tokens of an average page, however large the host is. A layout
+    has under ``min_share`` of the pages of the one around it, so the depth grows with the logarithm of a host's size.
     """
     if min_pages < 2 or not 0 < min_share <= 1:
         raise InvalidInputError("a template needs at least two pages, and a share above 0 and at most 1")
-    hosted = pages.select(_host(), whole_text("html")).where(F.col("host").isNotNull())
-    distinct = stage(hosted.mapInArrow(outlines, from_arrow_schema(OUTLINES)).distinct())
-    classes = materialize(_equivalence_classes(distinct, min_pages, min_share))
-
-    checked = attach_text(distinct.drop("counts"), classes, "host", "classes").where(F.col("classes").isNotNull())
-    sums = [F.sum(name).alias(name) for name in ("n", "prose", "linked")]
-    found = checked.mapInArrow(evidence, from_arrow_schema(EVIDENCE)).groupBy("host", "ordered", "slot").agg(*sums)
-    valid = F.collect_list(F.when(F.col("n") >= _NEARLY_ALL * F.col("ordered.support"), F.col("ordered")))
-    slots = F.collect_list(F.when(F.col("slot").isNotNull(), F.struct("slot", "prose", "linked")))
-    template = F.to_json(F.struct(F.sort_array(valid).alias("classes"), F.sort_array(slots).alias("slots")))
-    return materialize(found.groupBy("host").agg(template.alias("template")))
+    hosted = pages.select(_host().alias("layout"), whole_text("html")).where(F.col("layout").isNotNull())
+    distinct = hosted.mapInArrow(outlines, from_arrow_schema(OUTLINES)).distinct()
+    members = stage(distinct.withColumn("page", F.xxhash64("layout", "tokens", "prose", "linked")))
+    is_frequent = F.col("support") >= min_share * F.col("pages")
+    levels, markers = [], None
+    while True:
+        tokens = _recurring_tokens(members, min_pages)
+        found = _templates(members, materialize(_equivalence_classes(tokens.where(is_frequent))))
+        if levels:
+            found = _nested(found.join(markers, "layout"), levels[-1])
+        else:
+            found = found.select(F.col("layout").alias("host"), "*", F.lit(None).cast("long").alias("support"))
+        levels.append(materialize(found.withColumn("depth", F.lit(len(levels)))))
+
+        rare = tokens.where(~is_frequent & (F.col("token").bitwiseAND(3) == OPEN))
+        if rare.isEmpty():
+            return _stacked(levels)
+        markers = rare.select(F.col("layout").alias("outer"), _marked_layout(), "support")
+        members = stage(_regrouped(members, markers))
 
 
 def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFrame:
@@ -63,34 +80,93 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
         templates: The result of :func:`deduce_templates`, for example for an earlier crawl; by default for ``pages``.
     """
     templates = deduce_templates(pages) if templates is None else templates
-    hosted = attach_text(pages.select("page_id", "url", _host(), whole_text("html")), templates, "host", "template")
+    placed = _with_layout(pages.select("page_id", "url", _host(), whole_text("html")), templates)
+    hosted = attach_text(placed, templates.select("layout", "template"), "layout", "template")
     schema = pages.select("page_id", "url", F.lit("").alias("text")).schema.toNullable()
     return hosted.select("page_id", "url", "html", "template").mapInArrow(extract, schema)
 
 
-def _equivalence_classes(pages: DataFrame, min_pages: int, min_share: float) -> DataFrame:
-    """Each host's frequent tokens, grouped by occurrence vector, as JSON."""
-    occurrences = pages.withColumn("page", F.xxhash64("tokens", "linked"))
-    occurrences = occurrences.select("host", "page", F.inline(F.arrays_zip("tokens", "counts"))).where("counts > 0")
-    tokens = occurrences.groupBy("host", F.col("tokens").alias("token")).agg(
+def _recurring_tokens(pages: DataFrame, min_pages: int) -> DataFrame:
+    """The tokens on at least ``min_pages`` of a layout's ``pages``, each with the hash of its occurrence vector."""
+    occurrences = pages.select("layout", "page", F.inline(F.arrays_zip("tokens", "counts"))).where("counts > 0")
+    tokens = occurrences.groupBy("layout", F.col("tokens").alias("token")).agg(
         F.bit_xor(F.xxhash64("page", "counts")).alias("vector"),
         F.count("*").alias("support"),
         F.sum("counts").alias("total"),
     )
-    sizes = pages.groupBy("host").agg(F.count("*").alias("pages"))
-    frequent = look_up(materialize(tokens.where(F.col("support") >= min_pages)), sizes, "host")
-    frequent = frequent.where(F.col("support") >= min_share * F.col("pages"))
+    sizes = pages.groupBy("layout").agg(F.count("*").alias("pages"))
+    return materialize(look_up(materialize(tokens.where(F.col("support") >= min_pages)), sizes, "layout"))
+
 
+def _equivalence_classes(frequent: DataFrame) -> DataFrame:
+    """Each layout's frequent tokens, grouped by occurrence vector, as JSON."""
     # A line that many articles happen to share is content. Template text fills its element nearly every time.
-    kind, same_element = F.col("token").bitwiseAND(3), Window.partitionBy("host", F.shiftright("token", 32))
-    elements = F.max(F.when(kind == OPEN, F.col("total"))).over(same_element)
-    frequent = frequent.withColumn("in_place", (kind != TEXT) | (F.col("total") >= _NEARLY_ALL * elements))
-    everywhere = F.col("support") >= F.greatest(_NEARLY_ALL * F.col("pages"), F.lit(_CONVINCING_PAGES))
+    kind, same_element = F.col("token").bitwiseAND(3), Window.partitionBy("layout", F.shiftright("token", 32))
+    frequent = frequent.withColumn("tag", F.max(F.when(kind == OPEN, F.struct("total", "support"))).over(same_element))
+    frequent = frequent.withColumn("in_place", (kind != TEXT) | (F.col("total") >= _NEARLY_ALL * F.col("tag.total")))
+
+    # Or it is on nearly all pages that have its element, or is a lesser part of a frame with which it comes and goes.
+    same_vector = Window.partitionBy("layout", "vector")
+    in_frame = F.count_if(kind == OPEN).over(same_vector) >= F.count_if(~F.col("in_place")).over(same_vector)
+    everywhere = (F.col("support") >= _NEARLY_ALL * F.col("tag.support")) | in_frame
+    frequent = frequent.withColumn("everywhere", everywhere & (F.col("support") >= _CONVINCING_PAGES))
     identity = F.when(F.col("in_place"), F.col("vector")).otherwise(F.col("token")).alias("identity")
-    classes = frequent.where(F.col("in_place") | everywhere).groupBy("host", identity, "support", "total")
+    classes = frequent.where("in_place OR everywhere").groupBy("layout", identity, "support", "total")
     classes = classes.agg(F.sort_array(F.collect_list("token")).alias("tokens"))
     listed = F.sort_array(F.collect_list(F.struct("tokens", "support", "total")))
-    return classes.groupBy("host").agg(F.to_json(listed).alias("classes"))
+    return classes.groupBy("layout").agg(F.to_json(listed).alias("classes"))
+
+
+def _templates(pages: DataFrame, classes: DataFrame) -> DataFrame:
+    """Each layout's valid classes and the sizes of its slots, as JSON."""
+    checked = attach_text(pages.drop("counts"), classes, "layout", "classes").where(F.col("classes").isNotNull())
+    sums = [F.sum(name).alias(name) for name in ("n", "prose", "linked")]
+    found = checked.mapInArrow(evidence, from_arrow_schema(EVIDENCE)).groupBy("layout", "ordered", "slot").agg(*sums)
+    valid = F.collect_list(F.when(F.col("n") >= _NEARLY_ALL * F.col("ordered.support"), F.col("ordered")))
+    slots = F.collect_list(F.when(F.col("slot").isNotNull(), F.struct("slot", "prose", "linked")))
+    template = F.to_json(F.struct(F.sort_array(valid).alias("classes"), F.sort_array(slots).alias("slots")))
+    return found.groupBy("layout").agg(template.alias("template"))
+
+
+def _nested(templates: DataFrame, outer: DataFrame) -> DataFrame:
+    """Give each template the host of the layout around it, and put that layout's lines before its own."""
+    outer = outer.select(F.col("layout").alias("outer"), "host", F.col("template").alias("before"))
+    lines = F.concat_ws("\n", "before", "template").alias("template")
+    return look_up(materialize(templates), outer, "outer").select("host", "layout", lines, "support")
+
+
+def _regrouped(pages: DataFrame, markers: DataFrame) -> DataFrame:
+    """The pages that have an element which marks a layout within theirs, moved to that of the most common one."""
+    elements = pages.select("layout", "page", F.explode(F.array_distinct("tokens")).alias("token"))
+    options = elements.where(F.col("token").bitwiseAND(3) == OPEN).select("page", _marked_layout())
+    options = attach_text(options, markers.select("layout", "support"), "layout", "support").dropna(subset="support")
+    chosen = options.groupBy("page").agg(F.max(F.struct("support", "layout"))["layout"].alias("layout"))
+    return pages.drop("layout").join(chosen, "page")
+
+
+def _with_layout(pages: DataFrame, templates: DataFrame) -> DataFrame:
+    """Add each page's innermost ``layout``. Only the pages of hosts that have several are parsed for this."""
+    deepest = templates.agg(F.max("depth")).first()[0]
+    if not deepest:
+        return pages.withColumn("layout", F.col("host"))
+    pages = pages.withColumn("page", F.xxhash64("host", "html"))
+    divided = templates.where("depth = 1").select("host", "depth").distinct()
+    members = attach_text(pages.select("page", "host", F.col("html").alias("text")), divided, "host", "depth")
+    tokens = of_text(element_tokens, pa.list_(pa.int64())).alias("tokens")
+    levels = [stage(members.where("depth = 1").select("page", F.col("host").alias("layout"), tokens).distinct())]
+    for depth in range(1, deepest + 1):
+        moved = _regrouped(levels[-1], templates.where(F.col("depth") == depth))
+        levels.append(stage(moved.withColumn("depth", F.lit(depth))))
+    innermost = _stacked(levels[1:]).groupBy("page").agg(F.max_by("layout", "depth").alias("own"))
+    return attach_text(pages, materialize(innermost), "page", "own").withColumn("layout", F.coalesce("own", "host"))
+
+
+def _stacked(levels: list[DataFrame]) -> DataFrame:
+    return reduce(lambda above, below: above.unionByName(below), levels)
+
+
+def _marked_layout() -> Column:
+    return F.xxhash64("layout", "token").alias("layout")
 
 
 def _host() -> Column:

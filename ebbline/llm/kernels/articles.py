@@ -34,7 +34,7 @@ _FAIR_SHARE = 0.2
 
 
 class Template:
-    """A host's valid classes and the sizes of its slots. Without a description, nothing is known."""
+    """A layout's valid classes and the sizes of its slots. Without a description, nothing is known."""
 
     def __init__(self, description: str | None) -> None:
         known = json.loads(description) if description else {"classes": [], "slots": []}
@@ -66,23 +66,27 @@ class Template:
 def extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace ``html`` and ``template`` by the page's main ``text``."""
     for batch in small_batches(batches, "html"):
-        descriptions = batch["template"].to_pylist()
-        templates = {description: Template(description) for description in set(descriptions)}
+        descriptions = batch["template"].fill_null("").to_pylist()
+        templates = {description: list(map(Template, description.split("\n"))) for description in set(descriptions)}
         pages = zip(batch["html"].to_pylist(), descriptions)
-        texts = [main_text(Page(markup), templates[description]) for markup, description in pages]
+        texts = [main_text(Page(markup), *templates[description]) for markup, description in pages]
         yield batch.drop_columns(["html", "template"]).append_column("text", pa.array(texts, pa.string()))
 
 
-def main_text(page: Page, template: Template) -> str:
-    """The blocks of the article that are neither the template's own text, nor menus, nor marked as furniture."""
-    furniture = _furniture(page)
-    blocks = [block for block in page.blocks if not furniture[block.element] and not _is_menu(page, block, template)]
-    filled = [block for block in blocks if block.token not in template.tokens]
-    # If a host's pages are copies of one article, that article looks like template text.
-    fixed_prose = sum(block.prose for block in blocks) - sum(block.prose for block in filled)
-    if fixed_prose <= template.prose_per_page and filled or _headline(page, filled):
-        blocks = filled
-    return "\n\n".join(block.text for block in _article(page, blocks, template))
+def main_text(page: Page, *templates: Template) -> str:
+    """The blocks of the article that are neither a template's own text, nor menus, nor marked as furniture.
+
+    The templates are those of the page's layouts, from the whole host to the innermost, whose slots count.
+    """
+    furniture, innermost = _furniture(page), templates[-1]
+    blocks = [block for block in page.blocks if not furniture[block.element] and not _is_menu(page, block, innermost)]
+    for template in templates:
+        filled = [block for block in blocks if block.token not in template.tokens]
+        # If a layout's pages are copies of one article, that article looks like template text.
+        fixed_prose = sum(block.prose for block in blocks) - sum(block.prose for block in filled)
+        if fixed_prose <= template.prose_per_page and filled or _headline(page, filled):
+            blocks = filled
+    return "\n\n".join(block.text for block in _article(page, blocks, innermost))
 
 
 def _article(page: Page, blocks: list[Block], template: Template) -> list[Block]:

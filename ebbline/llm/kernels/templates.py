@@ -1,4 +1,4 @@
-"""Check a host's equivalence classes against its pages, and measure the slots between their tokens."""
+"""Check a layout's equivalence classes against its pages, and measure the slots between their tokens."""
 
 from __future__ import annotations
 
@@ -9,15 +9,15 @@ from collections.abc import Iterable, Iterator
 import pyarrow as pa
 
 from ebbline.llm.kernels.arrays import small_batches
-from ebbline.llm.kernels.markup import TEXT, Page
+from ebbline.llm.kernels.markup import OPEN, TEXT, Page
 
 _NUMBERS = pa.list_(pa.int32())
 OUTLINES = pa.schema(
-    {"host": pa.int64(), "tokens": pa.list_(pa.int64()), "counts": _NUMBERS, "prose": _NUMBERS, "linked": _NUMBERS}
+    {"layout": pa.int64(), "tokens": pa.list_(pa.int64()), "counts": _NUMBERS, "prose": _NUMBERS, "linked": _NUMBERS}
 )
 EVIDENCE = pa.schema(
     {
-        "host": pa.int64(),
+        "layout": pa.int64(),
         "ordered": pa.struct({"tokens": pa.list_(pa.int64()), "support": pa.int64(), "total": pa.int64()}),
         "slot": pa.int64(),
         "n": pa.int64(),
@@ -31,33 +31,39 @@ def outlines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each page's tokens, their counts (stated at the first occurrence), and the sizes of its texts."""
     for batch in small_batches(batches, "html"):
         rows = []
-        for host, markup in zip(batch["host"].to_pylist(), batch["html"].to_pylist()):
+        for layout, markup in zip(batch["layout"].to_pylist(), batch["html"].to_pylist()):
             page = Page(markup)
             counts = Counter(page.tokens)
             sizes = [block.prose for block in page.blocks], [block.linked for block in page.blocks]
-            rows.append((host, page.tokens, [counts.pop(token, 0) for token in page.tokens], *sizes))
+            rows.append((layout, page.tokens, [counts.pop(token, 0) for token in page.tokens], *sizes))
         yield pa.record_batch(list(map(list, zip(*rows))), OUTLINES)
 
 
+def element_tokens(markups: pa.Array) -> pa.Array:
+    """The distinct start tags of each page."""
+    tags = [sorted({element.path | OPEN for element in Page(markup).elements}) for markup in markups.to_pylist()]
+    return pa.array(tags, pa.list_(pa.int64()))
+
+
 def evidence(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Summed over each batch: the pages on which a class is valid in some order, and the text in each slot."""
     for batch in batches:
-        hosts, orders, slots = {}, Counter(), defaultdict(lambda: [0, 0, 0])
+        layouts, orders, slots = {}, Counter(), defaultdict(lambda: [0, 0, 0])
         lists = [batch[name].to_numpy(zero_copy_only=False) for name in ("tokens", "prose", "linked")]
-        for host, described, tokens, prose, linked in zip(batch["host"].to_pylist(), batch["classes"], *lists):
-            if host not in hosts:
+        for layout, described, tokens, prose, linked in zip(batch["layout"].to_pylist(), batch["classes"], *lists):
+            if layout not in layouts:
                 classes = json.loads(described.as_py())
-                hosts[host] = classes, {token: n for n, each in enumerate(classes) for token in each["tokens"]}
-            (classes, class_of), tokens = hosts[host], tokens.tolist()
+                layouts[layout] = classes, {token: n for n, each in enumerate(classes) for token in each["tokens"]}
+            (classes, class_of), tokens = layouts[layout], tokens.tolist()
             for number, order in valid_orders(tokens, classes, class_of).items():
-                orders[host, order, classes[number]["support"], classes[number]["total"]] += 1
+                orders[layout, order, classes[number]["support"], classes[number]["total"]] += 1
             texts = [(slot, token) for slot, token in zip(tokens, tokens[1:]) if token & 3 == TEXT]
             for (slot, token), plain, in_links in zip(texts, prose.tolist(), linked.tolist()):
                 if slot in class_of and token not in class_of:
-                    sums = slots[host, slot]
+                    sums = slots[layout, slot]
                     sums[:] = sums[0] + 1, sums[1] + plain, sums[2] + in_links
-        rows = [(host, tuple(ordered), None, pages, 0, 0) for (host, *ordered), pages in orders.items()]
-        rows += [(host, None, slot, *sums) for (host, slot), sums in slots.items()]
+        rows = [(layout, tuple(ordered), None, pages, 0, 0) for (layout, *ordered), pages in orders.items()]
+        rows += [(layout, None, slot, *sums) for (layout, slot), sums in slots.items()]
         if rows:
             yield pa.record_batch(list(map(list, zip(*rows))), EVIDENCE)
 

@@ -62,6 +62,31 @@ def test_the_template_finds_articles_that_markup_alone_does_not(spark, monkeypat
     assert_same_rows(extract_main_text(pages(spark, rows)), expected)
 
 
+def restyled(site, name, classes="[a-z]"):
+    """The same pages in another layout: with other class names and another last paragraph."""
+    renamed = [(re.sub(f'class="({classes})"', rf'class="{name}\1"', markup), article) for markup, article in site]
+    return [(markup.replace("for reading", f"for reading {name}"), article) for markup, article in renamed]
+
+
+def test_every_layout_of_a_hot_host_gets_a_template(spark, tiny_blocks, site):
+    chance = random.Random(2)
+    plain = [(f"<main><p>{text}</main>", text) for text in (prose(chance, 30) for _ in range(121))]
+    pictured = [(markup.replace("<p>Thank", "<figure></figure><p>Thank"), article) for markup, article in site[:4]]
+    hosts = {
+        "six": [page for name in "abcdef" for page in restyled(site, name)],
+        "framed": [page for name in "abcdef" for page in restyled(site, name, "[yf]")],
+        "two": [*site, *restyled(site, "a")],
+        "two-framed": [*site, *restyled(site, "a", "y")],
+        "minor": [*plain, *pictured, *site[4:]],
+    }
+    cases = list(enumerate((f"//{host}.example/", *page) for host, found in hosts.items() for page in found))
+    crawl = pages(spark, [(number, url, markup) for number, (url, markup, _) in cases])
+    templates = deduce_templates(crawl.where("page_id > 0"))
+    assert_same_rows(extract_main_text(crawl, templates), [(number, url, text) for number, (url, _, text) in cases])
+    lines = [line for row in templates.collect() for line in row.template.split("\n")]
+    assert max(len(Template(line).tokens) for line in lines) < 80
+
+
 def test_classes_are_the_tokens_with_equal_occurrence_vectors(spark, site):
     parsed = [Page(markup) for markup, _ in site[:20]]
     templates = deduce_templates(pages(spark, [(0, "http://a.example", markup) for markup, _ in site[:20]]))
