@@ -5,6 +5,10 @@ A window as long as each item slides over every document, one word at a time. Wi
 exact weighted Jaccard similarity of the two bags of shingles decides. Case, punctuation and line breaks do not
 matter. The index travels to the documents, so the corpus is never shuffled.
 
+One changed word costs a short item too many shingles for that. So an item is also compared word by word wherever a
+document shares enough shingles with it, and counts as quoted if the threshold's share of its weight is there. A
+quote may be a part of the item, have words replaced, and lack or add one word. It has at least one whole shingle.
+
 A large benchmark is indexed in parts. A Bloom filter over all of them first rules out the documents that cannot
 match, and only the others are stored and searched part by part. The corpus is then read twice, however many parts
 there are, and the result is the same.
@@ -41,7 +45,7 @@ class Matching:
 
     Attributes:
         shingle_words: The words of a shingle.
-        threshold: The least weighted Jaccard similarity.
+        threshold: The least weighted Jaccard similarity, and the least share of an item's weight in a quote.
         radius: The most bits in which the fingerprints of a candidate differ. An unchanged item is always found.
             At a similarity of 0.8 about ten bits differ, and fewer than one window in a thousand is beyond 20.
     """
@@ -55,7 +59,8 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, matching: Matchi
     """Add ``matches``: for each item of ``benchmark`` (``item_id``, ``text``) in the document, its best window.
 
     A match has ``item_id``, the window's ``start`` and ``end`` in words (end exclusive) and its ``similarity``. Of
-    equally good windows the first is named. An existing column ``matches`` is replaced; all others are kept.
+    equally good windows the first is named. If no window reaches the threshold, the best quote is named, with its
+    share of the item as similarity. An existing column ``matches`` is replaced; all others are kept.
     """
 
     def extended(rows: DataFrame, matches: Column) -> DataFrame:

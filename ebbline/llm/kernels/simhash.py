@@ -11,6 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from ebbline.llm.kernels.arrays import distinct, mix, offsets_of, owners, ranges, run_starts
+from ebbline.llm.kernels.quotes import Quotes, least_intact
 from ebbline.llm.kernels.words import Words, window_hashes
 
 MATCHES = pa.list_(
@@ -29,11 +30,17 @@ _THRESHOLD_STEPS = 256
 
 @dataclass(frozen=True)
 class Shingles:
-    """The shingles of consecutive texts, and the running sum of their weights. Text ``i`` begins at ``bounds[i]``."""
+    """The shingles of consecutive texts, and the running sum of their weights. Text ``i`` begins at ``bounds[i]``.
+
+    The hashes and weights of its ``words`` begin at ``word_bounds[i]``.
+    """
 
     hashes: np.ndarray
     weight_before: np.ndarray
     bounds: np.ndarray
+    words: np.ndarray
+    word_weights: np.ndarray
+    word_bounds: np.ndarray
 
     @classmethod
     def of(cls, texts: pa.Array, shingle_words: int) -> Shingles:
@@ -42,7 +49,8 @@ class Shingles:
         starts, bytes_before = np.flatnonzero(words.room >= shingle_words), offsets_of(words.lengths)
         weights = bytes_before[starts + shingle_words] - bytes_before[starts]
         hashes = window_hashes(words.hashes, shingle_words)[starts]
-        return cls(hashes, offsets_of(weights), np.searchsorted(starts, words.bounds))
+        bounds = np.searchsorted(starts, words.bounds)
+        return cls(hashes, offsets_of(weights), bounds, words.hashes, words.lengths.astype(np.int32), words.bounds)
 
     def weight(self, starts: np.ndarray, length: np.ndarray | int) -> np.ndarray:
         """The total weight of each window."""
@@ -114,12 +122,12 @@ class HammingIndex:
 
 
 class Matcher:
-    """Finds, for each text and benchmark item, the most similar window if it reaches the threshold."""
+    """Finds, for each text and benchmark item, the most similar window if it reaches the threshold, else a quote."""
 
     def __init__(self, items: pa.Table, shingle_words: int, threshold: float, radius: int) -> None:
         self._shingle_words, self._threshold = shingle_words, threshold
         self._ids, self._items = items["item_id"].to_pylist(), Shingles.of(items["text"], shingle_words)
-        self._vocabulary = distinct(self._items.hashes)
+        self._vocabulary, self._quotes = distinct(self._items.hashes), Quotes(self._items, shingle_words, threshold)
         starts, lengths = self._items.bounds[:-1], np.diff(self._items.bounds)
         self._by_length = {}
         for length in distinct(lengths[lengths > 0]).tolist():
@@ -130,30 +138,32 @@ class Matcher:
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         docs = Shingles.of(texts, self._shingle_words)
+        known = pc.is_in(docs.hashes, pa.array(self._vocabulary)).to_numpy(zero_copy_only=False)
         best: list[dict] = [{} for _ in texts]
-        for start, length, item, similarity in self._verified(docs):
+        for start, length, item, similarity in self._verified(docs, known):
             text = np.searchsorted(docs.bounds, start, "right") - 1
             if similarity > best[text].get(item, (0,))[-1]:
                 first = start - int(docs.bounds[text])
                 best[text][item] = self._ids[item], first, first + length + self._shingle_words - 1, similarity
+        for (text, item), quote in self._quotes(docs, known).items():
+            best[text].setdefault(item, (self._ids[item], *quote))
         return pa.array([list(found.values()) for found in best], MATCHES)
 
-    def _verified(self, docs: Shingles) -> Iterator[tuple[int, int, int, float]]:
+    def _verified(self, docs: Shingles, known: np.ndarray) -> Iterator[tuple[int, int, int, float]]:
         """Start, length, item and similarity of the candidates that reach the threshold."""
-        for starts, length, items in self._candidates(docs):
+        for starts, length, items in self._candidates(docs, known):
             for part in _parts(np.arange(len(starts)), 1 + _SHINGLES_VERIFIED_AT_ONCE // length):
                 similarities = docs.similarities(starts[part], self._items, self._items.bounds[items[part]], length)
                 close = similarities >= self._threshold
                 for pair, similarity in zip(part[close], similarities[close].tolist()):
                     yield int(starts[pair]), length, int(items[pair]), similarity
 
-    def _candidates(self, docs: Shingles) -> Iterator[tuple[np.ndarray, int, np.ndarray]]:
+    def _candidates(self, docs: Shingles, known: np.ndarray) -> Iterator[tuple[np.ndarray, int, np.ndarray]]:
         """Starts, length and items of the item-sized windows whose fingerprint is near the item's, in batches.
 
         A window is not fingerprinted if too little of its weight occurs anywhere in the benchmark to reach the
         threshold, or if an earlier window of its text has the same shingles. Neither changes a result.
         """
-        known = pc.is_in(docs.hashes, pa.array(self._vocabulary)).to_numpy(zero_copy_only=False)
         known_before = offsets_of(np.diff(docs.weight_before) * known)
         known_per_text, sizes = np.diff(known_before[docs.bounds]), np.diff(docs.bounds)
         for length, (numbers, lightest, index) in self._by_length.items():
@@ -169,12 +179,13 @@ class Sieve:
     """Rules out texts that cannot match any item, by a Bloom filter of ``size`` bytes over the items' shingles.
 
     A match needs a window, no shorter than the shortest item, in which the items' shingles have at least the
-    threshold's share of the weight. A fuller filter lets more texts through, and never holds back one that matches.
+    threshold's share of the weight, or are as many as a quote keeps. A fuller filter lets more texts through, and
+    never holds back one that matches.
     """
 
     def __init__(self, size: int, shingle_words: int, threshold: float) -> None:
         self._bits, self._shortest = np.zeros(size, np.uint8), np.iinfo(np.int32).max
-        self._shingle_words, self._needed = shingle_words, int(threshold * _THRESHOLD_STEPS)
+        self._shingle_words, self._threshold = shingle_words, threshold
 
     def add(self, items: pa.Array) -> None:
         """Take in the texts of further items."""
@@ -187,18 +198,26 @@ class Sieve:
         docs = Shingles.of(texts, self._shingle_words)
         places, masks = self._probes(docs.hashes)
         known = (self._bits[places] & masks).all(axis=1)
-        surplus = offsets_of(np.diff(docs.weight_before) * (known * _THRESHOLD_STEPS - self._needed))
-        text = owners(np.diff(docs.bounds))
+        gains = known * _THRESHOLD_STEPS - int(self._threshold * _THRESHOLD_STEPS)
+        similar = self._has_window(docs, np.diff(docs.weight_before) * gains, 0)
+        quoting = self._has_window(docs, gains, -(self._shingle_words + 1) * _THRESHOLD_STEPS)
+        quoting |= np.diff(docs.bounds) < self._shortest
+        needed = least_intact(self._shortest, self._shingle_words, self._threshold)
+        return pa.array(similar | quoting & (np.diff(offsets_of(known)[docs.bounds]) >= needed))
+
+    def _has_window(self, docs: Shingles, gains: np.ndarray, least: int) -> np.ndarray:
+        """Which texts have a window, no shorter than the shortest item, whose gains add up to ``least``."""
+        surplus, text = offsets_of(gains), owners(np.diff(docs.bounds))
         # Each text is shifted below all before it, so that the running minimum starts afresh with it.
         shift = text * (np.ptp(surplus) + 1)
         lowest = np.minimum.accumulate(surplus[:-1] - shift) + shift
         starts = np.flatnonzero(np.arange(len(text)) + self._shortest <= docs.bounds[text + 1])
-        promising = starts[surplus[starts + self._shortest] >= lowest[starts]]
-        return pa.array(np.bincount(text[promising], minlength=len(texts)) > 0)
+        promising = starts[surplus[starts + self._shortest] - lowest[starts] >= least]
+        return np.bincount(text[promising], minlength=len(docs.bounds) - 1) > 0
 
     def _probes(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The bytes and the masks of each shingle's two bits, one for each half of its hash."""
-        halves = hashes.view(np.uint32).reshape(-1, 2)
+        """The bytes and the masks of each shingle's four bits. Few shingles make a quote, so few may pass by chance."""
+        halves = np.column_stack([hashes, mix(hashes)]).view(np.uint32)
         return (halves >> 3) % len(self._bits), (1 << (halves & 7)).astype(np.uint8)
 
 

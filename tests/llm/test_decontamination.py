@@ -28,6 +28,22 @@ def bag(words, size):
     return weights
 
 
+def best_quote(words, wanted, matching):
+    size, span, quotes, word_at = len(wanted), matching.shingle_words, [], dict(enumerate(words))
+    shared = [at - n for at in word_at for n in range(size - span + 1) if words[at : at + span] == wanted[n : n + span]]
+    starts = {start + step for start in shared for step in (-1, 0, 1)}
+    for start, shift, cut in itertools.product(starts, (-1, 0, 1), range(size)):
+        equal = [word_at.get(start + n + shift * (n >= cut)) == word for n, word in enumerate(wanted)]
+        equal[cut] &= shift >= 0
+        sides = (equal[:cut], equal[cut:]) if shift else (equal,)
+        share = len("".join(itertools.compress(wanted, equal)).encode()) / len("".join(wanted).encode())
+        intact = (all(side[n : n + span]) for side in sides for n in range(len(side) - span + 1))
+        if share >= matching.threshold and sum(intact) >= max(1, matching.threshold * (size - span + 1) - span):
+            quotes.append((share, shift == 0, -start, start + size + shift))
+    best = sorted(quotes)[-1:]
+    return [{"start": max(0, -back), "end": min(end, len(words)), "similarity": share} for share, _, back, end in best]
+
+
 def all_matches(text, items, matching):
     words, found = re.findall(r"[^\W_]+", (text or "").lower()), []
     for item, wanted in items:
@@ -39,6 +55,8 @@ def all_matches(text, items, matching):
         similarity, start = max(windows, default=(0, 0))
         if similarity >= matching.threshold:
             found.append({"item_id": item, "start": -start, "end": len(wanted) - start, "similarity": similarity})
+        else:
+            found += [{"item_id": item, **quote} for quote in best_quote(words, wanted, matching)]
     return found
 
 
@@ -132,6 +150,26 @@ def test_similarities_are_exact_where_few_words_recur_in_any_order(matching):
     assert found == [all_matches(text, items, matching) for text in texts]
 
 
+def test_an_item_is_found_with_any_word_edited_and_when_most_of_it_is_quoted(data_dir):
+    items = table_rows(data_dir, "benchmark")
+    matcher, sieve = Matcher(pa.Table.from_pylist(items), *astuple(Matching())), Sieve(100_000, 5, 0.8)
+    sieve.add(pa.array([item["text"] for item in items]))
+    for item in items:
+        words = re.findall(r"[^\W_]+", item["text"].lower())
+        weights = [len(word.encode()) for word in words]
+        # The edits and the words around them are made up for the test.
+        light = [at for at, weight in enumerate(weights) if 5 * weight < sum(weights)]
+        edits = itertools.product(light, [(["qqq"], 1), ([], 1), (["qqq"], 0)])
+        quotes = [words[:at] + new + words[at + gone :] for at, (new, gone) in edits]
+        for first in (0, 1, 2):
+            ends = [end for end in range(len(words) + 1) if 5 * sum(weights[first:end]) >= 4 * sum(weights)]
+            quotes += [words[first:end] for end in ends[:1]]
+        texts = pa.array([" ".join([*pad, *quote, *pad]) for quote in quotes for pad in ([], ["zzz"] * 20)])
+        assert all(item["item_id"] in [each["item_id"] for each in found] for found in matcher(texts).to_pylist())
+        assert all(sieve(texts).to_pylist())
+        assert matcher(pa.array([" ".join(words[: len(words) // 2] + ["zzz"] * 40)])).to_pylist() == [[]]
+
+
 def test_empty_tables(spark, leaks):
     items, rows = leaks
     assert drop_contaminated(documents(spark, rows), small_frame(spark, [], ITEMS)).count() == len(rows)
