@@ -3,7 +3,8 @@
 A window as long as each item slides over every document, one word at a time. Windows get a 64-bit SimHash
 (Charikar, 2002), a multi-index over the items' fingerprints returns all that lie within a Hamming radius, and the
 exact weighted Jaccard similarity of the two bags of shingles decides. Case, punctuation and line breaks do not
-matter. The index travels to the documents, so the corpus is never shuffled.
+matter. A document shorter than the item is one window. The index travels to the documents, so the corpus is never
+shuffled.
 
 One changed word costs a short item too many shingles for that. So an item is also compared word by word wherever a
 document shares enough shingles with it, and counts as quoted if the threshold's share of its weight is there. A

@@ -66,12 +66,14 @@ class Shingles:
         majority = 2 * (votes[first + length] - votes[first]) > self.weight(starts, length)[:, None]
         return np.packbits(majority).view(np.uint64)
 
-    def similarities(self, starts: np.ndarray, other: Shingles, other_starts: np.ndarray, length: int) -> np.ndarray:
+    def similarities(
+        self, starts: np.ndarray, length: int, other: Shingles, other_starts: np.ndarray, other_length: int
+    ) -> np.ndarray:
         """The weighted Jaccard similarity of each window's bag of shingles to that of its partner in ``other``."""
-        own, theirs = starts[:, None] + np.arange(length), other_starts[:, None] + np.arange(length)
+        own, theirs = starts[:, None] + np.arange(length), other_starts[:, None] + np.arange(other_length)
         hashes = np.hstack([self.hashes[own], other.hashes[theirs]])
         signed = np.hstack([self.weight(own, 1), -other.weight(theirs, 1)])
-        pair, order = np.repeat(np.arange(len(starts)), 2 * length), np.argsort(hashes).ravel()
+        pair, order = np.repeat(np.arange(len(starts)), length + other_length), np.argsort(hashes).ravel()
         runs = run_starts(pair, hashes[pair, order])
         unshared = np.bincount(pair[runs], np.abs(np.add.reduceat(signed[pair, order], runs)))
         total = np.abs(signed).sum(axis=1)
@@ -151,47 +153,57 @@ class Matcher:
 
     def _verified(self, docs: Shingles, known: np.ndarray) -> Iterator[tuple[int, int, int, float]]:
         """Start, length, item and similarity of the candidates that reach the threshold."""
-        for starts, length, items in self._candidates(docs, known):
-            for part in _parts(np.arange(len(starts)), 1 + _SHINGLES_VERIFIED_AT_ONCE // length):
-                similarities = docs.similarities(starts[part], self._items, self._items.bounds[items[part]], length)
+        for starts, length, items, item_length in self._candidates(docs, known):
+            for part in _parts(np.arange(len(starts)), 1 + _SHINGLES_VERIFIED_AT_ONCE // item_length):
+                item_starts = self._items.bounds[items[part]]
+                similarities = docs.similarities(starts[part], length, self._items, item_starts, item_length)
                 close = similarities >= self._threshold
                 for pair, similarity in zip(part[close], similarities[close].tolist()):
                     yield int(starts[pair]), length, int(items[pair]), similarity
 
-    def _candidates(self, docs: Shingles, known: np.ndarray) -> Iterator[tuple[np.ndarray, int, np.ndarray]]:
-        """Starts, length and items of the item-sized windows whose fingerprint is near the item's, in batches.
+    def _candidates(self, docs: Shingles, known: np.ndarray) -> Iterator[tuple[np.ndarray, int, np.ndarray, int]]:
+        """Starts and length of the windows whose fingerprint is near an item's, those items and their length.
 
+        A window is as long as the item, or is the whole text if that is shorter.
         A window is not fingerprinted if too little of its weight occurs anywhere in the benchmark to reach the
         threshold, or if an earlier window of its text has the same shingles. Neither changes a result.
         """
         known_before = offsets_of(np.diff(docs.weight_before) * known)
         known_per_text, sizes = np.diff(known_before[docs.bounds]), np.diff(docs.bounds)
+        whole = np.flatnonzero((sizes > 0) & (sizes < max(self._by_length, default=0)))
+        whole = whole[known_per_text[whole] / docs.weight(docs.bounds[whole], sizes[whole]) >= self._threshold]
         for length, (numbers, lightest, index) in self._by_length.items():
-            texts = np.flatnonzero((sizes >= length) & (known_per_text / lightest >= self._threshold))
+            heavy = known_per_text / lightest >= self._threshold
+            texts, short = np.flatnonzero((sizes >= length) & heavy), whole[(sizes[whole] < length) & heavy[whole]]
             starts = ranges(docs.bounds[texts], sizes[texts] - length + 1)
             known_share = (known_before[starts + length] - known_before[starts]) / docs.weight(starts, length)
-            for part in _parts(docs.without_repeats(starts[known_share >= self._threshold], length)):
-                windows, members = index.near(docs.fingerprints(part, length))
-                yield part[windows], length, numbers[members]
+            by_size = {size: docs.bounds[short[sizes[short] == size]] for size in distinct(sizes[short]).tolist()}
+            by_size[length] = docs.without_repeats(starts[known_share >= self._threshold], length)
+            for size, starts in by_size.items():
+                for part in _parts(starts):
+                    windows, members = index.near(docs.fingerprints(part, size))
+                    yield part[windows], size, numbers[members], length
 
 
 class Sieve:
     """Rules out texts that cannot match any item, by a Bloom filter of ``size`` bytes over the items' shingles.
 
     A match needs a window, no shorter than the shortest item, in which the items' shingles have at least the
-    threshold's share of the weight, or are as many as a quote keeps. A fuller filter lets more texts through, and
-    never holds back one that matches.
+    threshold's share of the weight, or are as many as a quote keeps. A shorter text is one whole window. A fuller
+    filter lets more texts through, and never holds back one that matches.
     """
 
     def __init__(self, size: int, shingle_words: int, threshold: float) -> None:
         self._bits, self._shortest = np.zeros(size, np.uint8), np.iinfo(np.int32).max
-        self._shingle_words, self._threshold = shingle_words, threshold
+        self._shingle_words, self._threshold, self._lightest = shingle_words, threshold, np.iinfo(np.int64).max
 
     def add(self, items: pa.Array) -> None:
         """Take in the texts of further items."""
         shingles = Shingles.of(items, self._shingle_words)
         lengths = np.diff(shingles.bounds)
         self._shortest = int(lengths[lengths > 0].min(initial=self._shortest))
+        weights = shingles.weight(shingles.bounds[:-1], lengths)
+        self._lightest = int(weights[lengths > 0].min(initial=self._lightest))
         np.bitwise_or.at(self._bits, *self._probes(shingles.hashes))
 
     def __call__(self, texts: pa.Array) -> pa.Array:
@@ -199,9 +211,11 @@ class Sieve:
         places, masks = self._probes(docs.hashes)
         known = (self._bits[places] & masks).all(axis=1)
         gains = known * _THRESHOLD_STEPS - int(self._threshold * _THRESHOLD_STEPS)
-        similar = self._has_window(docs, np.diff(docs.weight_before) * gains, 0)
-        quoting = self._has_window(docs, gains, -(self._shingle_words + 1) * _THRESHOLD_STEPS)
-        quoting |= np.diff(docs.bounds) < self._shortest
+        weights, short = np.diff(docs.weight_before), np.diff(docs.bounds) < self._shortest
+        union = np.maximum(np.diff(docs.weight_before[docs.bounds]), self._lightest)
+        similar = short & (np.diff(offsets_of(weights * known)[docs.bounds]) / union >= self._threshold)
+        similar |= self._has_window(docs, weights * gains, 0)
+        quoting = short | self._has_window(docs, gains, -(self._shingle_words + 1) * _THRESHOLD_STEPS)
         needed = least_intact(self._shortest, self._shingle_words, self._threshold)
         return pa.array(similar | quoting & (np.diff(offsets_of(known)[docs.bounds]) >= needed))
 

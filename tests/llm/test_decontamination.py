@@ -49,12 +49,13 @@ def all_matches(text, items, matching):
     for item, wanted in items:
         wanted = re.findall(r"[^\W_]+", wanted.lower())
         target, windows = bag(wanted, matching.shingle_words), []
-        for start in range(len(words) - len(wanted) + 1):
+        for start in range(max(1, len(words) - len(wanted) + 1)):
             window = bag(words[start : start + len(wanted)], matching.shingle_words)
             windows.append(((window & target).total() / (window | target).total(), -start))
         similarity, start = max(windows, default=(0, 0))
         if similarity >= matching.threshold:
-            found.append({"item_id": item, "start": -start, "end": len(wanted) - start, "similarity": similarity})
+            end = min(len(wanted) - start, len(words))
+            found.append({"item_id": item, "start": -start, "end": end, "similarity": similarity})
         else:
             found += [{"item_id": item, **quote} for quote in best_quote(words, wanted, matching)]
     return found
@@ -170,6 +171,16 @@ def test_an_item_is_found_with_any_word_edited_and_when_most_of_it_is_quoted(dat
         assert matcher(pa.array([" ".join(words[: len(words) // 2] + ["zzz"] * 40)])).to_pylist() == [[]]
 
 
+def test_a_text_shorter_than_an_item_is_one_window():
+    words = prose(random.Random(4), 300).split()
+    items, sieve = [(1, " ".join(words))], Sieve(10_000, 5, 0.8)
+    sieve.add(pa.array([items[0][1]]))
+    texts = [" ".join(kept) for kept in (words[:-1], words[:150] + words[160:], words[150:] + words[:140], words[:99])]
+    found = Matcher(pa.table(list(zip(*items)), ["item_id", "text"]), 5, 0.8, 20)(pa.array(texts)).to_pylist()
+    assert found == [all_matches(text, items, Matching()) for text in texts]
+    assert list(map(bool, found)) == sieve(pa.array(texts)).to_pylist() == [True, True, True, False]
+
+
 def test_empty_tables(spark, leaks):
     items, rows = leaks
     assert drop_contaminated(documents(spark, rows), small_frame(spark, [], ITEMS)).count() == len(rows)
