@@ -10,9 +10,9 @@ One changed word costs a short item too many shingles for that. So an item is al
 document shares enough shingles with it, and counts as quoted if the threshold's share of its weight is there. A
 quote may be a part of the item, have words replaced, and lack or add one word. It has at least one whole shingle.
 
-A large benchmark is indexed in parts. A Bloom filter over all of them first rules out the documents that cannot
-match, and only the others are stored and searched part by part. The corpus is then read twice, however many parts
-there are, and the result is the same.
+A large benchmark stays on the executors and is indexed there in parts. A Bloom filter over all of them first rules
+out the documents that cannot match. Only the others are stored, and each goes to the parts with which it shares a
+shingle. The corpus is then read twice, however many parts there are, and the result is the same.
 
 Null and empty texts match nothing, and neither do items with fewer words than a shingle. Items with the same
 text count as one, under their smallest ``item_id``. Each document row is judged on its own, whatever its id.
@@ -21,23 +21,30 @@ text count as one, under their smallest ``item_id``. Each document row is judged
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
-from dataclasses import dataclass
+import uuid
+from collections.abc import Callable, Iterator
+from dataclasses import astuple, dataclass
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 from ebbline.errors import InvalidInputError
+from ebbline.functions.columns import each_of
 from ebbline.llm.columns import of_text, whole_text
-from ebbline.llm.kernels.simhash import MATCHES, Matcher, Sieve
+from ebbline.llm.joins import look_up
+from ebbline.llm.kernels.arrays import chunk_by_chunk, small_batches
+from ebbline.llm.kernels.simhash import MATCHES, SIEVE_PIECES, Matcher, Sieve, united_pieces
 from ebbline.operators.ordering import running_totals
+from ebbline.session import shuffle_width
 from ebbline.storage import materialize, stage
 
 # A larger benchmark is indexed in parts of this size.
 MAX_INDEX_BYTES = 8 << 20
 MAX_SIEVE_BYTES = 64 << 20
+# The texts that go to one part are shared among tasks in lots of about this size.
+LOT_BYTES = 16 << 20
 
 
 @dataclass(frozen=True)
@@ -78,26 +85,64 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching
 def _search(
     docs: DataFrame, benchmark: DataFrame, matching: Matching, apply: Callable[[DataFrame, Column], DataFrame]
 ) -> DataFrame:
-    """Have ``apply`` act on the matches in each part of the benchmark. It must leave a row without any as it is."""
+    """Have ``apply`` act on each document's matches. It must leave a row without any as it is."""
     if matching.shingle_words < 1 or not 0 < matching.threshold <= 1 or not 0 <= matching.radius <= 64:
         raise InvalidInputError(f"{matching} needs a word per shingle, a threshold in (0, 1] and a radius of 0 to 64")
     items = materialize(benchmark.groupBy(whole_text()).agg(F.min("item_id").cast("long").alias("item_id")))
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     if size <= MAX_INDEX_BYTES:
-        return apply(docs, _matches(items, matching))
-
-    lined_up = materialize(running_totals(items, [F.xxhash64("text")], {"end": F.octet_length("text")}))
-    numbers = range(1, math.ceil(size / MAX_INDEX_BYTES) + 1)
-    parts = [lined_up.where(F.ceil(F.col("end") / MAX_INDEX_BYTES) == number) for number in numbers]
-    sieve = Sieve(min(size, MAX_SIEVE_BYTES), matching.shingle_words, matching.threshold)
-    for part in parts:
-        sieve.add(part.toArrow()["text"])
-    may_match = of_text(sieve, pa.bool_())
-    suspects = docs.where(may_match)
-    for part in parts:
-        suspects = apply(stage(suspects), _matches(part, matching))
-    return docs.where(~may_match).union(suspects)
-
+        return apply(docs, of_text(Matcher(items.toArrow(), *astuple(matching)), MATCHES))
 
-def _matches(items: DataFrame, matching: Matching) -> Column:
-    return of_text(Matcher(items.toArrow(), matching.shingle_words, matching.threshold, matching.radius), MATCHES)
+    lined_up = running_totals(items, [F.xxhash64("text")], {"end": F.octet_length("text")})
+    parts = materialize(lined_up.select(F.ceil(F.col("end") / MAX_INDEX_BYTES).alias("part"), "item_id", "text"))
+    sieve = _sieve(parts, size, matching)
+    may_match = of_text(sieve, pa.bool_())
+    suspects, digest = stage(docs.where(may_match)), F.unhex(F.sha2(whole_text(), 256))
+    texts = stage(suspects.select(digest.alias("digest"), whole_text()).distinct())
+
+    key, matches = (f"{name}_{uuid.uuid4().hex}" for name in ("digest", "matches"))
+    found = materialize(_matches_in_parts(texts, parts, sieve, matching)).toDF(key, matches)
+    judged = suspects.withColumn(key, digest).join(found, key, "left")
+    judged = apply(judged, F.coalesce(matches, F.array().cast(from_arrow_type(MATCHES))))
+    return docs.where(~may_match).union(stage(judged.drop(key, matches)))
+
+
+def _sieve(items: DataFrame, size: int, matching: Matching) -> Sieve:
+    """The filter over items of ``size`` bytes. Tasks set and unite its bits, and only those are collected."""
+    settings = min(size, MAX_SIEVE_BYTES), matching.shingle_words, matching.threshold
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = Sieve(*settings)
+        for batch in small_batches(batches, "text"):
+            own.add(batch["text"])
+        yield own.pieces()
+
+    tasks = min(math.ceil(size / MAX_INDEX_BYTES), shuffle_width(items.sparkSession))
+    schema, sieve = from_arrow_schema(SIEVE_PIECES), Sieve(*settings)
+    pieces = items.select("text").repartition(tasks, "text").mapInArrow(fill, schema)
+    sieve.add_pieces(pieces.groupBy("offset").applyInArrow(united_pieces, schema).toArrow())
+    return sieve
+
+
+def _matches_in_parts(texts: DataFrame, parts: DataFrame, sieve: Sieve, matching: Matching) -> DataFrame:
+    """The ``digest`` and the matches of the texts that have any. Every match shares a shingle with its item."""
+    hashes = of_text(sieve.known_shingles, pa.list_(pa.int64())).alias("hashes")
+    shingle = F.explode(F.array_distinct("hashes")).alias("shingle")
+    wanted = materialize(texts.select("digest", hashes).select("digest", shingle))
+    held = parts.select("part", hashes).select("part", shingle)
+    held = materialize(held.groupBy("shingle").agg(F.collect_set("part").alias("parts")))
+    routes = look_up(wanted, held, "shingle").select("digest", F.explode("parts").alias("part")).distinct()
+    routed = materialize(routes.join(texts, "digest"))
+
+    lots = F.broadcast(routed.groupBy("part").agg(F.ceil(F.sum(F.octet_length("text")) / LOT_BYTES).alias("lots")))
+    dealt = routed.join(lots, "part").withColumn("salt", F.pmod(F.xxhash64("digest"), F.col("lots")))
+    copies = materialize(parts.join(lots, "part")).withColumn("salt", each_of(0, F.col("lots") - 1))
+
+    def search(lot: pa.Table, items: pa.Table) -> pa.Table:
+        matches = chunk_by_chunk(Matcher(items, *astuple(matching)))(lot["text"].combine_chunks())
+        return pa.table({"digest": lot["digest"], "matches": matches})
+
+    schema = from_arrow_schema(pa.schema({"digest": pa.binary(), "matches": MATCHES}))
+    meetings = dealt.drop("lots").groupBy("part", "salt").cogroup(copies.drop("lots").groupBy("part", "salt"))
+    found = meetings.applyInArrow(search, schema).where(F.size("matches") > 0)
+    return found.groupBy("digest").agg(F.flatten(F.collect_list("matches")))

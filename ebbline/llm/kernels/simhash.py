@@ -17,6 +17,7 @@ from ebbline.llm.kernels.words import Words, window_hashes
 MATCHES = pa.list_(
     pa.struct({"item_id": pa.int64(), "start": pa.int64(), "end": pa.int64(), "similarity": pa.float64()})
 )
+SIEVE_PIECES = pa.schema({"offset": pa.int64(), "bits": pa.binary(), "shortest": pa.int64(), "lightest": pa.int64()})
 # A fingerprint is indexed by each of its eight bytes.
 BLOCKS = 8
 
@@ -26,6 +27,7 @@ _WINDOWS_AT_ONCE = 1024
 _SHINGLES_VERIFIED_AT_ONCE = 1 << 16
 # The sieve rounds the threshold down to this many steps, so that its sums are whole numbers.
 _THRESHOLD_STEPS = 256
+_PIECE_BYTES = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -206,10 +208,28 @@ class Sieve:
         self._lightest = int(weights[lengths > 0].min(initial=self._lightest))
         np.bitwise_or.at(self._bits, *self._probes(shingles.hashes))
 
+    def pieces(self) -> pa.RecordBatch:
+        """The filter in pieces, so that filters of one size can be united by many tasks."""
+        offsets = range(0, len(self._bits), _PIECE_BYTES)
+        rows = [(at, self._bits[at : at + _PIECE_BYTES].tobytes(), self._shortest, self._lightest) for at in offsets]
+        return pa.record_batch(list(map(list, zip(*rows))), SIEVE_PIECES)
+
+    def add_pieces(self, pieces: pa.Table) -> None:
+        """Take in the items of other filters of the same size."""
+        for piece in pieces.to_pylist():
+            self._bits[piece["offset"] : piece["offset"] + _PIECE_BYTES] |= np.frombuffer(piece["bits"], np.uint8)
+            self._shortest = min(self._shortest, piece["shortest"])
+            self._lightest = min(self._lightest, piece["lightest"])
+
+    def known_shingles(self, texts: pa.Array) -> pa.Array:
+        """For each text, the hashes of its shingles that an item may have."""
+        docs = Shingles.of(texts, self._shingle_words)
+        known = self._known(docs.hashes)
+        return pa.ListArray.from_arrays(offsets_of(known)[docs.bounds], docs.hashes[known].view(np.int64))
+
     def __call__(self, texts: pa.Array) -> pa.Array:
         docs = Shingles.of(texts, self._shingle_words)
-        places, masks = self._probes(docs.hashes)
-        known = (self._bits[places] & masks).all(axis=1)
+        known = self._known(docs.hashes)
         gains = known * _THRESHOLD_STEPS - int(self._threshold * _THRESHOLD_STEPS)
         weights, short = np.diff(docs.weight_before), np.diff(docs.bounds) < self._shortest
         union = np.maximum(np.diff(docs.weight_before[docs.bounds]), self._lightest)
@@ -229,12 +249,23 @@ class Sieve:
         promising = starts[surplus[starts + self._shortest] - lowest[starts] >= least]
         return np.bincount(text[promising], minlength=len(docs.bounds) - 1) > 0
 
+    def _known(self, hashes: np.ndarray) -> np.ndarray:
+        places, masks = self._probes(hashes)
+        return (self._bits[places] & masks).all(axis=1)
+
     def _probes(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The bytes and the masks of each shingle's four bits. Few shingles make a quote, so few may pass by chance."""
         halves = np.column_stack([hashes, mix(hashes)]).view(np.uint32)
         return (halves >> 3) % len(self._bits), (1 << (halves & 7)).astype(np.uint8)
 
 
+def united_pieces(pieces: pa.Table) -> pa.Table:
+    """One piece in place of those that several filters have at one offset."""
+    bits = np.bitwise_or.reduce([np.frombuffer(each, np.uint8) for each in pieces["bits"].to_pylist()])
+    least = {name: pc.min(pieces[name]).as_py() for name in ("offset", "shortest", "lightest")}
+    return pa.Table.from_pylist([{"bits": bits.tobytes(), **least}], SIEVE_PIECES)
+
+
 def _block_keys(prints: np.ndarray) -> np.ndarray:
     return prints.view(np.uint8).reshape(-1, BLOCKS) + 256 * np.arange(BLOCKS)
 

@@ -112,6 +112,20 @@ def test_a_benchmark_in_parts_stores_no_clean_document(spark, monkeypatch, leaks
     assert len(stored) > 2 and max(rows.count() for rows in stored) == len(items)
 
 
+def test_a_benchmark_in_parts_is_read_only_by_tasks(spark, monkeypatch, leaks):
+    (items, rows), collected, stored = leaks, [], []
+    docs, benchmark = documents(spark, rows), small_frame(spark, items, ITEMS)
+    to_arrow, stage = type(docs).toArrow, decontamination.stage
+    monkeypatch.setattr(decontamination, "MAX_INDEX_BYTES", 200)
+    monkeypatch.setattr(decontamination, "LOT_BYTES", 700, raising=False)
+    monkeypatch.setattr(decontamination, "stage", lambda table: stored.append(table) or stage(table))
+    monkeypatch.setattr(type(docs), "toArrow", lambda table: collected.extend(table.columns) or to_arrow(table))
+    found = find_benchmark_items(docs, benchmark)
+    assert "text" not in collected and len(stored) == 3
+    expected = [(doc, all_matches(text, items, Matching())) for doc, text in rows]
+    assert_same_rows(found.select("doc_id", "matches"), expected)
+
+
 @pytest.mark.parametrize("radius", [0, 7, 8, 20])
 def test_the_index_returns_exactly_the_fingerprints_within_its_radius(radius):
     chance = random.Random(radius)
