@@ -3,8 +3,9 @@
 import numpy as np
 import pytest
 
+from ebbline.models import mllib
 from ebbline.models.base import AveragedModel
-from ebbline.models.mllib import MllibModel, RandomForest
+from ebbline.models.mllib import BoostedTrees, MllibModel, RandomForest
 from tests.support import plan_of
 
 FEATURES = ("a", "b", "c")
@@ -28,3 +29,10 @@ def test_a_forest_scores_like_mllib_without_holding_or_shipping_its_objects(spar
     groves = tuple(MllibModel(FEATURES, grove.fitted) for grove in forest.members)
     both = AveragedModel(FEATURES, groves, forest.weights).score(scored, "expected").toPandas()
     np.testing.assert_allclose(both.score, both.expected, rtol=0, atol=1e-14)
+
+
+@pytest.mark.parametrize("size, tasks", [(20_000, 1), (50_000, 2), (400_000, 4)])
+def test_boosting_passes_over_all_rows_in_few_tasks(spark, monkeypatch, size, tasks):
+    monkeypatch.setattr(mllib, "_fit", lambda estimator, examples, features: examples)
+    examples = BoostedTrees().fit(customers(spark, size), FEATURES)
+    assert (examples.count(), examples.rdd.getNumPartitions()) == (size, tasks)
