@@ -1,11 +1,17 @@
 """What keeps large tree models quick to fit, score and explain. All customers and trees here are made up."""
 
+import threading
+import time
+from functools import partial
+
 import numpy as np
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
 
 from ebbline.models import mllib
 from ebbline.models.base import AveragedModel
 from ebbline.models.mllib import BoostedTrees, MllibModel, RandomForest
+from ebbline.session import concurrently
 from tests.support import plan_of
 
 FEATURES = ("a", "b", "c")
@@ -36,3 +42,17 @@ def test_boosting_passes_over_all_rows_in_few_tasks(spark, monkeypatch, size, ta
     monkeypatch.setattr(mllib, "_fit", lambda estimator, examples, features: examples)
     examples = BoostedTrees().fit(customers(spark, size), FEATURES)
     assert (examples.count(), examples.rdd.getNumPartitions()) == (size, tasks)
+
+
+def test_several_forests_hold_no_more_groves_in_memory_than_one(spark, monkeypatch):
+    held, peaks = [], []
+
+    def fit(estimator, examples):
+        held.append(estimator)
+        peaks.append(len(held))
+        time.sleep(1)
+
+    monkeypatch.setattr(RandomForestClassifier, "fit", fit)
+    monkeypatch.setattr(mllib, "save_trees", lambda session, fitted: held.pop(), raising=False)
+    concurrently(spark, [partial(RandomForest().fit, customers(spark, 50), FEATURES)] * 3)
+    assert len(peaks) == 3 * RandomForest.groves and max(peaks) <= RandomForest.groves
