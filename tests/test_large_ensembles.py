@@ -1,5 +1,6 @@
 """What keeps large tree models quick to fit, score and explain. All customers and trees here are made up."""
 
+import random
 import threading
 import time
 from functools import partial
@@ -11,8 +12,11 @@ from pyspark.ml.classification import RandomForestClassifier
 from ebbline.models import mllib
 from ebbline.models.base import AveragedModel
 from ebbline.models.mllib import BoostedTrees, MllibModel, RandomForest
-from ebbline.session import concurrently
+from ebbline.models.trees import TreeEnsemble
+from ebbline.session import concurrently, small_frame
+from ebbline.sources.tables import SCHEMAS
 from tests.support import plan_of
+from tests.test_explanations import random_tree, shapley_by_definition
 
 FEATURES = ("a", "b", "c")
 
@@ -56,3 +60,18 @@ def test_several_forests_hold_no_more_groves_in_memory_than_one(spark, monkeypat
     monkeypatch.setattr(mllib, "save_trees", lambda session, fitted: held.pop(), raising=False)
     concurrently(spark, [partial(RandomForest().fit, customers(spark, 50), FEATURES)] * 3)
     assert len(peaks) == 3 * RandomForest.groves and max(peaks) <= RandomForest.groves
+
+
+def test_two_thousand_shallow_trees_are_explained_exactly_without_a_shuffle(spark):
+    chance, features = random.Random(3), list("abcdefg")
+    trees = [random_tree(chance, features[:-1], depth) for depth in [0, 1, 2, 3, *[4] * 16]]
+    ensemble = TreeEnsemble.from_table(small_frame(spark, enumerate(trees * 100), SCHEMAS["model_trees"]), features)
+    values = [[chance.randrange(5) for _ in features] for _ in range(50)]
+    rows = small_frame(spark, values + values[:7], ", ".join(f"{name} int" for name in features)).coalesce(2)
+    explained = ensemble.shapley_values(rows)
+    assert "Exchange" not in plan_of(explained)
+
+    found = explained.toPandas()
+    contributions, (expected, _) = np.stack(found.contributions), shapley_by_definition(trees, found, features)
+    np.testing.assert_allclose(contributions, 100 * expected, rtol=0, atol=1e-9)
+    assert (contributions[:7] == contributions[50:]).all() and not contributions[:, -1].any()
