@@ -6,10 +6,14 @@ import time
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.ml.classification import RandomForestClassifier
 
+from ebbline.kernels import boxes
+from ebbline.kernels import trees as tree_kernels
 from ebbline.models import mllib
+from ebbline.models import trees as tree_models
 from ebbline.models.base import AveragedModel
 from ebbline.models.mllib import BoostedTrees, MllibModel, RandomForest
 from ebbline.models.trees import TreeEnsemble
@@ -75,3 +79,28 @@ def test_two_thousand_shallow_trees_are_explained_exactly_without_a_shuffle(spar
     contributions, (expected, _) = np.stack(found.contributions), shapley_by_definition(trees, found, features)
     np.testing.assert_allclose(contributions, 100 * expected, rtol=0, atol=1e-9)
     assert (contributions[:7] == contributions[50:]).all() and not contributions[:, -1].any()
+
+
+@pytest.mark.parametrize("max_cells", [200, 1_000_000], ids=["in halves", "one grid"])
+def test_deep_trees_are_explained_exactly_without_pairing_rows_and_leaves(spark, monkeypatch, max_cells):
+    monkeypatch.setattr(boxes, "_MAX_CELLS", max_cells)
+    monkeypatch.delattr(tree_kernels, "_leaf_shapley")
+    chance, features = random.Random(5), list("abcdef")
+    trees = [random_tree(chance, features[:-1], depth) for depth in (0, 2, 8, 9, 9)]
+    values = np.random.default_rng(5).choice([-np.inf, 0, 0.5, 1, 2, 3, np.inf], (400, 6))
+    rows = pd.DataFrame(values, columns=features)
+    table = small_frame(spark, enumerate(trees), SCHEMAS["model_trees"]).toArrow()
+    found = tree_kernels.Forest(table, features).contributions(rows.to_numpy())
+    np.testing.assert_allclose(found, shapley_by_definition(trees, rows, features)[0], rtol=0, atol=1e-12)
+    assert not found[:, -1].any()
+
+
+def test_a_forest_is_explained_alike_whole_and_grove_by_grove(spark, monkeypatch, forest):
+    ensemble, rows = TreeEnsemble.from_model(spark, forest), customers(spark, 200)
+    whole = ensemble.shapley_values(rows).toPandas().sort_values("customer_id")
+    monkeypatch.setattr(tree_models, "NODES_PER_TASK", 10)
+    monkeypatch.setattr(tree_models, "NODES_PER_TILE", ensemble.size // 3)
+    monkeypatch.setattr(tree_models, "ROWS_PER_TILE", 100)
+    tiled = ensemble.shapley_values(rows).toPandas().sort_values("customer_id")
+    assert ensemble.fits == 2
+    np.testing.assert_allclose(np.stack(tiled.contributions), np.stack(whole.contributions), rtol=0, atol=1e-12)
