@@ -8,6 +8,10 @@ import pytest
 
 from ebbline.kernels.leaf_sums import sum_of_trees
 from ebbline.kernels.trees import Tree
+from ebbline.models.mllib import BoostedTrees, MllibModel
+from ebbline.models.store import load_model, save_model
+from tests.support import plan_of
+from tests.test_large_ensembles import FEATURES, customers
 
 
 def made_up_tree(chance, width, depth, thresholds):
@@ -39,3 +43,16 @@ def test_packed_trees_reach_the_same_leaves_without_comparing_thresholds(monkeyp
     leaf_sums, vectors = sum_of_trees(trees, width), pa.array(x.tolist())
     for part in (slice(None), slice(1000, 1007), slice(0)):
         assert leaf_sums(vectors[part]).to_pylist() == expected[part].tolist()
+
+
+def test_boosted_trees_score_whole_batches_like_mllib_also_after_loading(spark, tmp_path):
+    trained = BoostedTrees(trees=4).fit(customers(spark, 600), FEATURES)
+    save_model(spark, trained, tmp_path, "boosted")
+    rows = customers(spark, 900).union(spark.sql("SELECT -1L, double(NULL), double('NaN'), double('Infinity'), 0"))
+    by_row = MllibModel(FEATURES, trained.fitted)
+    for model in (trained, load_model(spark, tmp_path).model):
+        scored = model.score(model.margin(rows))
+        assert "ArrowEvalPython" in plan_of(scored) and "UDF(" not in plan_of(scored)
+        assert scored.columns == [*rows.columns, "margin", "score"]
+        both = by_row.score(by_row.margin(scored, "log_odds"), "probability").toPandas()
+        np.testing.assert_allclose(both[["margin", "score"]], both[["log_odds", "probability"]], rtol=0, atol=1e-14)
