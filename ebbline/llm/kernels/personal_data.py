op8_pii_spans: decode only windows that can yield a span

Symptom: Finding personal data took 1279 CPU seconds per GB, although most text holds nothing that could be any.
Evidence: Python took 1016 of those seconds; the LSTM and Viterbi passes ran on every window, also where the plausibility check must reject all they find.
Fix: Decode the windows that hold what a plausible value needs, and those their spans reach into; the spans stay the same.
Effect: at 0.6 GB of input CPU 796 -> 279 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 58 -> 8 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 5798 -> 1143 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 18.09 -> 18.09 GB, longest task 141 -> 22 s, peak JVM execution memory of a task 42 -> 42 MB; with hot keys, at 0.6 GB of input CPU 318 -> 200 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 19 -> 8 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import ipaddress
+import itertools
 import re
+from collections.abc import Iterator
 from typing import NamedTuple
 
 KINDS = ("email", "ip", "card", "phone")
@@ -20,6 +22,17 @@ _DIGIT = re.compile("[0-9]")
 _AT_SIGN = re.compile(r"\w ?(?:@|[\[({]at[\])}]) ?\w.*(?:\.|dot)\W{0,2}\w\w", re.IGNORECASE)
 _PHONE_CHARACTERS = re.compile(r"[+(]{0,2}[0-9][0-9 ()./-]*[0-9]")
 
+# What is_plausible cannot do without. Every value has a digit or an at sign, and all but cards have one of the
+# clues: an at sign in either spelling, the three dots of IPv4, two colons of IPv6, or seven digits of a phone.
+DIGIT_OR_AT_SIGN = r"[0-9@]|[\[({][Aa][Tt][\])}]"
+_CLUES = (
+    re.compile("@"),
+    re.compile(r"[\[({][Aa][Tt][\])}]"),
+    re.compile(r"\.(?:\]?[0-9]+\[?\.){2}"),
+    re.compile(r":[0-9A-Fa-f]*:"),
+    re.compile(r"[0-9](?:[ ()./-]*[0-9]){6}"),
+)
+
 
 class Span(NamedTuple):
     """A range of code points, end exclusive."""
@@ -59,6 +72,15 @@ def is_plausible(kind: str, value: str) -> bool:
     return len(digits) > 0
 
 
+def clue_places(text: str) -> Iterator[int]:
+    """Places in a text, of which each span that :func:`is_plausible` accepts covers at least one.
+
+    Anything may stand between the twelve or more digits of a card, so every twelfth digit counts as a clue.
+    """
+    twelfth_digits = itertools.islice(_DIGIT.finditer(text), 11, None, 12)
+    return (match.end() - 1 for match in itertools.chain(twelfth_digits, *(clue.finditer(text) for clue in _CLUES)))
+
+
 def _passes(kind: str, value: str) -> bool:
     if kind == "email":
         return "@" in value

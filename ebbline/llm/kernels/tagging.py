@@ -13,7 +13,15 @@ import pyarrow.compute as pc
 
 from ebbline.llm.kernels.arrays import offsets_of, owners, ranges
 from ebbline.llm.kernels.lstm_crf import Network
-from ebbline.llm.kernels.personal_data import KINDS, Span, in_order, is_plausible, pattern_spans
+from ebbline.llm.kernels.personal_data import (
+    DIGIT_OR_AT_SIGN,
+    KINDS,
+    Span,
+    clue_places,
+    in_order,
+    is_plausible,
+    pattern_spans,
+)
 from ebbline.llm.kernels.words import starts_character, utf8
 
 SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "learned": pa.bool_()}))
@@ -68,31 +76,50 @@ class Tagger:
             yield text, [(*span, span in learned) for span in in_order([*certain, *learned])]
 
     def _votes(self, texts: pa.Array) -> dict[int, list[tuple[Span, float]]]:
-        """Per text, the spans of all its windows, each with its lead in score over being no span."""
+        """Per text, the spans of its windows, each with its lead in score over being no span.
+
+        A vote counts only if it covers a clue, alone or joined with votes that overlap it. So the network reads the
+        windows with a clue, then those that their votes reach into, and, where votes go on even further, the rest
+        of that text. Votes of the other windows could not change what :func:`reconciled` returns.
+        """
         symbols, bounds = _symbols(texts)
         stride, sizes = self.window - 2 * self.margin, np.diff(bounds)
         counts = np.where(sizes > 0, 1 + -(-np.maximum(sizes - self.window, 0) // stride), 0)
         text, starts = owners(counts), stride * ranges(0, counts)
         lengths = np.minimum(sizes[text] - starts, self.window)
-        by_length, votes = np.argsort(-lengths, kind="stable"), defaultdict(list)
-        for first in range(0, len(text), _WINDOWS_AT_ONCE):
-            batch = by_length[first : first + _WINDOWS_AT_ONCE]
-            places = np.arange(lengths[batch[0]])[:, None]
-            read = symbols.take(bounds[text[batch]] + starts[batch] + places, mode="clip")
-            scores = self.network.emissions(np.where(places < lengths[batch], read, _PADDING))
-            tags = self.network.decode(scores)
-            for column in np.flatnonzero(tags.any(axis=0)):
-                number, origin = int(text[batch[column]]), int(starts[batch[column]])
+        begins = bounds[text] + starts
+        ends = begins + lengths
+        wanted, unread, votes = _have_clues(texts, bounds, begins, ends), np.ones(len(text), bool), defaultdict(list)
+        for whole_texts in (False, False, True):
+            chosen = unread & (np.isin(text, text[unread & wanted]) if whole_texts else wanted)
+            unread &= ~chosen
+            for window, scores, tags in self._tagged_windows(symbols, begins, lengths, chosen):
+                number, origin = int(text[window]), int(starts[window])
                 # Near a cut a window lacks context, so it leaves spans that lie wholly there to its neighbour.
                 low = self.margin if origin else 0
                 high = self.window - self.margin if origin + self.window < sizes[number] else self.window
-                for kind, start, end in _tagged_spans(tags[:, column]):
+                for kind, start, end in _tagged_spans(tags):
                     if end > low and start < high:
-                        inside = scores[start:end, :, column]
-                        lead = inside[np.arange(end - start), tags[start:end, column]].sum() - inside[:, 0].sum()
+                        inside = scores[start:end]
+                        lead = inside[np.arange(end - start), tags[start:end]].sum() - inside[:, 0].sum()
                         votes[number].append((Span(kind, origin + start, origin + end), float(lead)))
+                        first_reached = ends.searchsorted(begins[window] + start, "right")
+                        wanted[first_reached : begins.searchsorted(begins[window] + end)] = True
         return votes
 
+    def _tagged_windows(
+        self, symbols: np.ndarray, begins: np.ndarray, lengths: np.ndarray, chosen: np.ndarray
+    ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """The number, scores and tags of each chosen window in which the network tags something."""
+        for batch, width in _batches(lengths, chosen):
+            places = np.arange(width)[:, None]
+            read = symbols.take(begins[batch] + places, mode="clip")
+            scores = self.network.emissions(np.where(places < lengths[batch], read, _PADDING))
+            tags = self.network.decode(scores)
+            for column in np.flatnonzero(tags.any(axis=0)):
+                # Copies, since views would keep this batch in memory while the next one is decoded.
+                yield batch[column], scores[:, :, column].copy(), tags[:, column].copy()
+
 
 def reconciled(text: str, votes: list[tuple[Span, float]]) -> list[Span]:
     """The plausible spans of one text that do not overlap and have the greatest total score.
@@ -151,6 +178,29 @@ def _symbols(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.minimum(data[starts_character(data)], _OTHER), offsets_of(pc.utf8_length(texts).to_numpy())
 
 
+def _have_clues(texts: pa.Array, bounds: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Which windows, given as ranges of the symbols of all texts, hold a clue to personal data."""
+    marked = pc.indices_nonzero(pc.match_substring_regex(texts, DIGIT_OR_AT_SIGN)).to_pylist()
+    places = (bounds[number] + place for number in marked for place in clue_places(texts[number].as_py()))
+    clues = np.fromiter(places, np.int64)
+    clues.sort()
+    return clues.searchsorted(begins) < clues.searchsorted(ends)
+
+
+def _batches(lengths: np.ndarray, chosen: np.ndarray) -> Iterator[tuple[np.ndarray, int]]:
+    """The chosen windows in batches of similar length, each with the width to pad it to.
+
+    Padding can change a window's last tags, so the widths are taken from all windows, whichever are chosen.
+    """
+    by_length = np.argsort(-lengths, kind="stable")
+    widths = lengths[by_length[::_WINDOWS_AT_ONCE]].repeat(_WINDOWS_AT_ONCE)[: len(lengths)]
+    windows, widths = by_length[chosen[by_length]], widths[chosen[by_length]]
+    for width in np.unique(widths):
+        alike = windows[widths == width]
+        for first in range(0, len(alike), _WINDOWS_AT_ONCE):
+            yield alike[first : first + _WINDOWS_AT_ONCE], width
+
+
 def _tagged_spans(tags: np.ndarray) -> Iterator[Span]:
     edges = [0, *(np.flatnonzero((tags[1:] == 0) | (tags[1:] % 2 == 1)) + 1).tolist(), len(tags)]
     return (Span(KINDS[(tags[start] - 1) // 2], start, end) for start, end in zip(edges, edges[1:]) if tags[start])

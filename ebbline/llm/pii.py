@@ -1,9 +1,10 @@
 """Find and redact e-mail addresses, IP addresses, card numbers and phone numbers.
 
-Patterns with checksums find the usual spellings. A character-level bidirectional LSTM with CRF transitions reads
-every character of every text and adds what they miss: national phone formats, disguised addresses, IPv6, and
-numbers that run into each other. It decodes overlapping windows, whose spans are then reconciled over the whole
-text. The network is fitted on a bounded sample and applied without a shuffle.
+Patterns with checksums find the usual spellings. A character-level bidirectional LSTM with CRF transitions adds
+what they miss: national phone formats, disguised addresses, IPv6, and numbers that run into each other. It decodes
+overlapping windows, whose spans are then reconciled over the whole text and checked. A window is passed over only
+if no tags in it could lead to a span that passes the checks. The network is fitted on a bounded sample and applied
+without a shuffle.
 
 Each row is handled on its own, whatever its id, and a null or empty text has no spans.
 """

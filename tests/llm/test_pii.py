@@ -3,6 +3,7 @@
 All addresses and numbers here are made up for the tests.
 """
 
+import dataclasses
 import hashlib
 import itertools
 import random
@@ -16,9 +17,10 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from ebbline.llm import queries
+from ebbline.llm.kernels import tagging
 from ebbline.llm.kernels.lstm_crf import Network
-from ebbline.llm.kernels.personal_data import KINDS, Span, is_plausible, pattern_spans
-from ebbline.llm.kernels.tagging import reconciled
+from ebbline.llm.kernels.personal_data import KINDS, Span, clue_places, is_plausible, pattern_spans
+from ebbline.llm.kernels.tagging import Tagger, reconciled
 from ebbline.llm.pii import TaggerTraining, examples_from, find_personal_data, fit_tagger, redact_personal_data
 from ebbline.session import small_frame
 from ebbline.sources.tables import read_table
@@ -33,6 +35,12 @@ PLAIN_PATTERNS = {
 }
 CARD = "4111111111111111"
 FRAGMENTS = [*"@..+- (_é1٣", "a", "x.y", "255", "256", "0007", "1.2.3.4", "+49 30 ", CARD]
+SPELLINGS = {
+    "email": ["ann@example.org", "é @ ü.de", "ann [AT] example [dot] org", "ann{at)example.org"],
+    "ip": ["1.2.3.4", "1[.]2.3[.]4", "::1", "a:B:c:d:e:f:a:1", "fe80::a%eth"],
+    "card": [CARD, "0" * 12, " and\n".join(CARD)],
+    "phone": ["5550147", "(212) 555-0147", "0/1.2-3 (4)   5 6"],
+}
 
 
 def plain_spans(text):
@@ -63,6 +71,19 @@ def small_network():
     return Network(*[weight + random.normal(0, 0.5, weight.shape) for weight in shapes])
 
 
+@pytest.fixture
+def batch_sizes(monkeypatch):
+    """How many windows each batch has that a network decodes."""
+    sizes, decode = [], Network.decode
+
+    def counted(network, scores):
+        sizes.append(scores.shape[2])
+        return decode(network, scores)
+
+    monkeypatch.setattr(Network, "decode", counted)
+    return sizes
+
+
 @given(st.lists(st.sampled_from(FRAGMENTS), max_size=14))
 @settings(max_examples=1500, deadline=None, database=None)
 def test_the_linear_patterns_find_what_the_plain_ones_find(pieces):
@@ -133,6 +154,54 @@ def test_a_span_is_found_once_wherever_the_windows_are_cut(tagger):
     assert found == [[{"kind": "phone", "start": at, "end": at + 12, "learned": True}] for at in offsets]
 
 
+@given(st.lists(st.sampled_from([*FRAGMENTS, ":", "[.]", "(at)"]), max_size=8))
+@settings(max_examples=300, deadline=None, database=None)
+def test_every_plausible_value_covers_a_clue_whatever_surrounds_it(pieces):
+    around = "".join(pieces)
+    for kind, values in SPELLINGS.items():
+        for value in values:
+            assert is_plausible(kind, value)
+            assert any(0 <= place - len(around) < len(value) for place in clue_places(around + value + around))
+
+
+def test_windows_that_cannot_hold_personal_data_are_not_decoded(tagger, batch_sizes):
+    filler = "the weather was fine all day " * 400
+    texts = [filler, f"in 1999 at 10:30 {filler}", f"{filler[:203]}212-555-0147 {filler}", ""]
+    found = tagger.spans(pa.array(texts)).to_pylist()
+    assert found == [[], [], [{"kind": "phone", "start": 203, "end": 215, "learned": True}], []]
+    assert sum(batch_sizes) == 1
+
+
+@pytest.mark.parametrize("window, margin", [(512, 32), (40, 4), (16, 6)])
+def test_spans_are_those_of_decoding_every_window(monkeypatch, tagger, window, margin):
+    chance, pieces = random.Random(3), [*FRAGMENTS, *itertools.chain(*SPELLINGS.values())]
+    texts = [text or "" for text in ODD_TEXTS]
+    for _ in range(600):
+        texts.append(" ".join(f"{prose(chance, chance.randrange(90))} {chance.choice(pieces)}" for _ in range(3)))
+    tagger = dataclasses.replace(tagger, window=window, margin=margin)
+    found = tagger.spans(pa.array(texts)).to_pylist()
+    monkeypatch.setattr(tagging, "_have_clues", lambda texts, bounds, begins, ends: np.ones(len(begins), bool))
+    assert found == tagger.spans(pa.array(texts)).to_pylist()
+    assert any(span["learned"] for spans in found for span in spans)
+
+
+def test_a_span_is_followed_through_windows_without_clues_in_few_batches(batch_sizes):
+    all_card = Tagger.fit(pa.table({}), hidden=2, steps=0, rate=0.0, seed=0)
+    all_card.network.bias[2 * KINDS.index("card") + 2] = 10
+    text = ("x" * 2000).join(CARD)
+    found = all_card.spans(pa.array(["no digits", text, "none here"])).to_pylist()
+    assert found == [[], [{"kind": "card", "start": 0, "end": len(text), "learned": True}], []]
+    assert len(batch_sizes) <= 3
+
+
+def test_null_empty_and_repeated_rows_keep_their_own_spans(spark, tiny_blocks, tagger):
+    call = "call us on (212) 555-0147 today"
+    rows = [(doc, text) for doc in (None, 1, 1) for text in (call, *ODD_TEXTS)]
+    found = find_personal_data(documents(spark, rows), tagger).select("doc_id", "text", F.size("spans"))
+    assert_same_rows(found, [[doc, text, int(text == call)] for doc, text in rows])
+    assert tagger.spans(pa.array([], pa.string())).to_pylist() == []
+
+
 def test_reconciling_joins_halves_and_takes_the_best_set_of_spans():
     text = f"{'a' * 90}@example.org 212-555-0147 10.0.0.7"
     halves = [(Span("email", 0, 70), 7.0), (Span("email", 40, 102), 6.0)]
